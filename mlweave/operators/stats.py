@@ -2,14 +2,17 @@
 
 Every statistic is one or two aggregation passes with map-side partial
 aggregation; intermediate tables are per-category counts, whose size is
-bounded by the number of categories, not by the data.
+bounded by the number of categories, not by the data.  Only aggregated
+values (a matrix of feature correlations, one statistic per test) reach
+the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.stat import KolmogorovSmirnovTest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, KolmogorovSmirnovTest, Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,27 +60,25 @@ def pearson_corr(df: DataFrame, x: str, y: str) -> DataFrame:
 def correlation_matrix(points: DataFrame, features_col: str, width: int) -> DataFrame:
     """The width x width Pearson matrix as ``(i, j, corr)`` rows.
 
-    One aggregation pass computes every standard deviation and every
-    covariance of a pair i < j (stable online algorithms), so the cost is one
-    scan and no explode of the row data."""
-    f = [F.element_at(features_col, k + 1) for k in range(width)]
-    aggs = [F.stddev_samp(f[k]).alias(f"s{k}") for k in range(width)]
-    aggs += [F.covar_samp(f[a], f[b]).alias(f"c{a}_{b}")
-             for a in range(width) for b in range(a + 1, width)]
-    row = points.agg(*aggs)
-    cells = []
-    for a in range(width):
-        for b in range(width):
-            sa, sb = F.col(f"s{a}"), F.col(f"s{b}")
-            if a == b:
-                val = F.when(sa > 0, F.lit(1.0))
-            else:
-                lo, hi = min(a, b), max(a, b)
-                val = F.greatest(F.lit(-1.0), F.least(
-                    F.lit(1.0), F.try_divide(F.col(f"c{lo}_{hi}"), sa * sb)))
-            cells.append(F.struct(F.lit(a).alias("i"), F.lit(b).alias("j"),
-                                  val.cast("double").alias("corr")))
-    return row.select(F.inline(F.array(*cells)))
+    Spark's distributed covariance (mean-centred Gram matrix, tree
+    aggregated) gives the matrix; a one-pass min/max/count summary marks
+    constant features, whose pairs are null, as is everything with fewer
+    than two points."""
+    vec = points.select(array_to_vector(features_col).alias("v"))
+    summary = vec.select(Summarizer.metrics("min", "max", "count").summary(F.col("v")).alias("s")).first()["s"]
+    n = int(summary["count"] or 0)
+    cells = [[None] * width for _ in range(width)]
+    if n >= 2:
+        lo, hi = summary["min"].toArray(), summary["max"].toArray()
+        varying = [bool(hi[k] > lo[k]) for k in range(width)]
+        matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+        for a in range(width):
+            for b in range(width):
+                if varying[a] and varying[b]:
+                    val = 1.0 if a == b else float(matrix[a, b])
+                    cells[a][b] = None if math.isnan(val) else max(-1.0, min(1.0, val))
+    rows = [(a, b, cells[a][b]) for a in range(width) for b in range(width)]
+    return points.sparkSession.createDataFrame(rows, "i int, j int, corr double")
 
 
 def _with_p_value(stats: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ Gradient update (linear and logistic), for t = 1..iterations::
 For squared loss the mean gradient is (X'X w - X'y) / m, so one aggregate
 of the batch's sufficient statistics serves all steps.  For logistic loss
 each step needs a pass; a batch known to be small is stepped inside one
-task instead of one job per step.
+task by a single JVM expression instead of one job per step.
 
 K-means update, with decay a, centre weight n and m new points summing to
 s: n' = a n + m and c' = (a n c + s) / n'.  When the lightest centre falls
@@ -25,20 +25,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import sys
-
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mlweave.functions.draws import standard_normal
 
-# Batch steps run inside tasks; ship this module's code with the task so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 @dataclass(frozen=True)
 class SGDConfig:
@@ -154,22 +146,54 @@ def update_batch(points: DataFrame, w: np.ndarray, cfg: SGDConfig) -> tuple[np.n
     return w, int(m or 0)
 
 
-def steps_in_task(points: DataFrame, w: np.ndarray, cfg: SGDConfig) -> tuple[np.ndarray, int]:
-    """All steps of one small batch inside a single task: the batch's rows
-    are gathered into one group (the caller bounds its size)."""
-    w0 = [float(v) for v in w]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.array(pdf["features"].tolist(), dtype=float).reshape(len(pdf), cfg.width)
-        y = pdf["label"].to_numpy(dtype=float)
-        w_new = steps_on_arrays(np.array(w0), x, y, cfg)
-        return pd.DataFrame({"m": [len(pdf)], "w": [list(map(float, w_new))]})
-
-    out = (points.select("label", "features").groupBy(F.lit(0).alias("_g"))
-           .applyInPandas(run, "m long, w array<double>").first())
-    if out is None:
-        return np.asarray(w, dtype=float), 0
-    return np.array(out["w"]), int(out["m"])
+def _norm(arr: Column) -> Column:
+    return F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v * v))
+
+
+def batch_steps_column(points: Column, w0, cfg: SGDConfig) -> Column:
+    """All gradient steps of one batch as a single expression over the
+    batch's ``array<struct<label, features>>``; evaluates to the new
+    weights.  ``w0`` is the starting weights (constants or an array
+    column).  Runs in the JVM inside one task, for batches of bounded size.
+    """
+    zeros = F.array_repeat(F.lit(0.0), cfg.width)
+    m = F.size(points).cast("double")
+
+    def residual(p, w):
+        margin = F.aggregate(F.zip_with(p["features"], w, lambda a, b: a * b), F.lit(0.0),
+                             lambda acc, v: acc + v)
+        if cfg.loss == "logistic":
+            return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - p["label"]
+        return margin - p["label"]
+
+    def step(state, t):
+        w = state["w"]
+        eta = F.lit(cfg.step) / F.sqrt(t.cast("double"))
+        terms = F.transform(points, lambda p: F.struct(residual(p, w).alias("r"),
+                                                       p["features"].alias("x")))
+        g_sum = F.aggregate(terms, zeros, lambda acc, q: F.zip_with(
+            acc, q["x"], lambda a, x: a + q["r"] * x))
+        w_new = F.zip_with(w, g_sum, lambda wi, gi: wi * (F.lit(1.0) - eta * F.lit(cfg.reg))
+                           - eta * (gi / m))
+        # Bind w_new once, then test the stopping rule on it.
+        bound = F.transform(F.array(w_new), lambda wn: F.struct(
+            wn.alias("w"),
+            ((t >= 2) & (_norm(F.zip_with(wn, w, lambda a, b: a - b))
+                         < F.lit(cfg.tol) * F.greatest(_norm(wn), F.lit(1.0)))).alias("done")))
+        return F.when(state["done"], state).otherwise(F.element_at(bound, 1))
+
+    w_start = w0 if isinstance(w0, Column) else F.array(*[F.lit(float(v)) for v in w0])
+    init = F.struct(w_start.alias("w"), F.lit(False).alias("done"))
+    final = F.aggregate(F.sequence(F.lit(1), F.lit(cfg.iterations)), init, step)
+    return F.when(F.size(points) > 0, final["w"]).otherwise(init["w"])
+
+
+def collect_batches(points: DataFrame, key: str = "file_name") -> DataFrame:
+    """One row per batch with its points gathered: ``(key, m, pts)``.  Use
+    only for batches of bounded size."""
+    return (points.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("m"),
+                 F.collect_list(F.struct("label", "features")).alias("pts")))
 
 
 # ---------------------------------------------------------------- k-means
@@ -202,25 +226,32 @@ def nearest_index(values: Column, centres) -> Column:
     return (F.array_position(dist, best) - 1).cast("int")
 
 
-def kmeans_update(points: DataFrame, centres: np.ndarray, weights: np.ndarray,
-                  cfg: KMeansConfig) -> tuple[np.ndarray, np.ndarray, int]:
-    """One assign-and-update pass: per-centre counts and coordinate sums in
-    one aggregate, then the weighted move of each centre."""
-    idx = nearest_index(F.col("values"), centres)
-    assigned = points.select(idx.alias("c"), "values")
-    aggs = [F.count(F.lit(1)).alias("m")]
-    aggs += [F.sum(F.element_at("values", d + 1)).alias(f"s{d}") for d in range(cfg.width)]
-    rows = assigned.groupBy("c").agg(*aggs).collect()
+def cluster_sums_column(values: Column, centres, k: int | None = None,
+                        width: int | None = None) -> Column:
+    """Per-centre ``(count, coordinate sums)`` of a batch's
+    ``array<array<double>>`` of points, as one expression.  ``centres`` are
+    constants or an ``array<array<double>>`` column (then give k, width)."""
+    if not isinstance(centres, Column):
+        k, width = len(centres), len(centres[0])
+    zero = F.array(*[F.struct(F.lit(0).cast("bigint").alias("m"),
+                              F.array_repeat(F.lit(0.0), width).alias("s")) for _ in range(k)])
+
+    def add(acc, v):
+        c = nearest_index(v, centres)
+        return F.transform(acc, lambda cell, i: F.when(
+            i == c, F.struct((cell["m"] + 1).alias("m"),
+                             F.zip_with(cell["s"], v, lambda a, b: a + b).alias("s"))
+        ).otherwise(cell))
+
+    return F.aggregate(values, zero, add)
+
+
+def apply_kmeans_sums(centres: np.ndarray, weights: np.ndarray, counts: np.ndarray,
+                      sums: np.ndarray, cfg: KMeansConfig) -> tuple[np.ndarray, np.ndarray]:
+    """Move the centres by a batch's per-centre counts and sums."""
     centres = centres.copy()
     weights = weights.copy()
     a = cfg.decay
-    total = 0
-    counts = np.zeros(cfg.k)
-    sums = np.zeros((cfg.k, cfg.width))
-    for r in rows:
-        counts[r["c"]] = r["m"]
-        sums[r["c"]] = [r[f"s{d}"] for d in range(cfg.width)]
-        total += r["m"]
     for c in range(cfg.k):
         new_w = a * weights[c] + counts[c]
         if counts[c] > 0:
@@ -234,4 +265,22 @@ def kmeans_update(points: DataFrame, centres: np.ndarray, weights: np.ndarray,
         nudge = 1e-14 * np.maximum(np.abs(base), 1.0)
         centres[heaviest] = base + nudge
         centres[lightest] = base - nudge
-    return centres, weights, total
+    return centres, weights
+
+
+def kmeans_update(points: DataFrame, centres: np.ndarray, weights: np.ndarray,
+                  cfg: KMeansConfig) -> tuple[np.ndarray, np.ndarray, int]:
+    """One assign-and-update pass: per-centre counts and coordinate sums in
+    one aggregate, then the weighted move of each centre."""
+    idx = nearest_index(F.col("values"), centres)
+    assigned = points.select(idx.alias("c"), "values")
+    aggs = [F.count(F.lit(1)).alias("m")]
+    aggs += [F.sum(F.element_at("values", d + 1)).alias(f"s{d}") for d in range(cfg.width)]
+    rows = assigned.groupBy("c").agg(*aggs).collect()
+    counts = np.zeros(cfg.k)
+    sums = np.zeros((cfg.k, cfg.width))
+    for r in rows:
+        counts[r["c"]] = r["m"]
+        sums[r["c"]] = [r[f"s{d}"] for d in range(cfg.width)]
+    centres, weights = apply_kmeans_sums(centres, weights, counts, sums, cfg)
+    return centres, weights, int(counts.sum())

@@ -109,8 +109,11 @@ def replay_online_regression(lines: DataFrame, model: str,
         stats = {r["file_name"]: online.statistics_from_row(r, cfg.width)
                  for r in online.sufficient_statistics(train, cfg.width, ["file_name"]).collect()}
     else:
-        train = train.repartition("file_name").cache()
-        sizes = {r["file_name"]: r["count"] for r in train.groupBy("file_name").count().collect()}
+        sizes = {r["file_name"]: int(r["count"]) for r in train.groupBy("file_name").count().collect()}
+        small = [f for f, m in sizes.items() if m <= SMALL_BATCH_ROWS]
+        gathered = online.collect_batches(
+            train.filter(F.col("file_name").isin(small) if small else F.lit(False))).cache()
+        steps = online.batch_steps_column(F.col("pts"), F.col("w0"), cfg)
     w = cfg.initial()
     batch_no = 0
     state_rows, test_rows = [], []
@@ -127,15 +130,17 @@ def replay_online_regression(lines: DataFrame, model: str,
                 if m:
                     w = online.steps_from_statistics(w, m, xtx, xty, cfg)
             else:
-                m = int(sizes.get(name, 0))
-                batch = train.filter(F.col("file_name") == name)
+                m = sizes.get(name, 0)
                 if 0 < m <= SMALL_BATCH_ROWS:
-                    w, _ = online.steps_in_task(batch, w, cfg)
+                    start = F.array(*[F.lit(float(v)) for v in w])
+                    row = (gathered.filter(F.col("file_name") == name)
+                           .withColumn("w0", start).select(steps.alias("w")).collect()[0])
+                    w = np.array(row["w"])
                 elif m > SMALL_BATCH_ROWS:
-                    w, _ = online.update_batch(batch, w, cfg)
+                    w, _ = online.update_batch(train.filter(F.col("file_name") == name), w, cfg)
         state_rows.append((model, name, int(batch_no), int(m), [float(v) for v in w]))
     if cfg.loss != "squared":
-        train.unpersist()
+        gathered.unpersist()
     state = spark.createDataFrame(
         state_rows, "model string, file_name string, batch_no int, points bigint, weights array<double>")
     current = spark.createDataFrame(test_rows, "file_name string, w array<double>")
@@ -162,20 +167,34 @@ def replay_online_kmeans(lines: DataFrame, cfg: online.KMeansConfig = online.KMe
     mine = lines.filter(F.col("model") == "kmeans")
     order = batch_order(mine, "kmeans")
     vectors, _ = vector_stream_points(mine)
-    vectors = vectors.repartition("file_name").cache()
+    sizes = {r["file_name"]: int(r["count"]) for r in vectors.groupBy("file_name").count().collect()}
+    small = [f for f, m in sizes.items() if m <= SMALL_BATCH_ROWS]
+    gathered = (vectors.filter(F.col("file_name").isin(small) if small else F.lit(False))
+                .groupBy("file_name").agg(F.collect_list("values").alias("vals")).cache())
+    sums_col = online.cluster_sums_column(F.col("vals"), F.col("c0"), cfg.k, cfg.width)
     centres, weights = online.random_centres(spark, cfg)
     batch_no = 0
     state_rows, test_rows = [], []
     for name, role in order:
-        batch = vectors.filter(F.col("file_name") == name)
         if role == "test":
             test_rows.append((name, centres.tolist()))
             if not feedback:
                 continue
-        centres, weights, m = online.kmeans_update(batch, centres, weights, cfg)
+        m = sizes.get(name, 0)
+        if 0 < m <= SMALL_BATCH_ROWS:
+            current = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+            cells = (gathered.filter(F.col("file_name") == name).withColumn("c0", current)
+                     .select(sums_col.alias("c")).collect()[0]["c"])
+            counts = np.array([c["m"] for c in cells], dtype=float)
+            sums = np.array([c["s"] for c in cells], dtype=float)
+            centres, weights = online.apply_kmeans_sums(centres, weights, counts, sums, cfg)
+        elif m > SMALL_BATCH_ROWS:
+            centres, weights, m = online.kmeans_update(
+                vectors.filter(F.col("file_name") == name), centres, weights, cfg)
         batch_no += 1
         state_rows.append(("kmeans", name, batch_no, int(m), centres.ravel().tolist(),
                            weights.tolist()))
+    gathered.unpersist()
     state = spark.createDataFrame(
         state_rows, "model string, file_name string, batch_no int, points bigint, "
                     "centres array<double>, weights array<double>")
