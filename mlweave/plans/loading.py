@@ -62,3 +62,25 @@ def assemble_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations as points: category as the label, [x, y] as features."""
     obs = read_table(spark, tables_dir, "observations")
     return labeled_points(obs, "obs_id", "category", ["x", "y"])
+
+
+# Reference SQL (DuckDB) stating what each landing job returns.
+LOAD_SVM_POINTS_SQL = common.SVM_POINTS_SQL
+LOAD_LPSA_POINTS_SQL = common.LPSA_POINTS_SQL
+LOAD_VECTORS_SQL = common.VECTORS_SQL
+LOAD_LIBSVM_POINTS_SQL = common.LIBSVM_POINTS_SQL
+
+LOAD_BASKETS_SQL = r"""
+SELECT basket_id, list_filter(toks, lambda x, i: list_position(toks, x) = i) AS items
+FROM (SELECT basket_id, regexp_split_to_array(body, '[ \t]+') AS toks
+      FROM (SELECT basket_id,
+                   regexp_replace(line, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS body
+            FROM baskets)
+      WHERE body <> '')
+"""
+
+ASSEMBLE_LABELED_POINTS_SQL = """
+SELECT obs_id, CAST(category AS DOUBLE) AS label, [x, y] AS features
+FROM observations
+WHERE category IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+"""

@@ -35,3 +35,41 @@ def rows_to_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entries_to_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matrices.unit_blocks(_cells(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the matrix jobs.
+_CELLS_SQL = "SELECT i, j, sum(value) AS value FROM matrix_entries GROUP BY i, j"
+
+ROW_MATRIX_SHAPE_SQL = f"""
+SELECT count(*) AS n_rows,
+       CAST(CASE WHEN min(len("values")) = max(len("values")) THEN min(len("values")) END AS INTEGER) AS n_cols,
+       CAST(min(len("values")) AS INTEGER) AS min_width, CAST(max(len("values")) AS INTEGER) AS max_width
+FROM ({common.VECTORS_SQL})
+"""
+
+INDEXED_ROW_MATRIX_SQL = f"""
+SELECT i, list(j ORDER BY j) AS cols, list(value ORDER BY j) AS vals
+FROM ({_CELLS_SQL}) GROUP BY i
+"""
+
+COORDINATE_MATRIX_SHAPE_SQL = """
+SELECT max(i) + 1 AS n_rows, max(j) + 1 AS n_cols, count(DISTINCT (i, j)) AS entries,
+       count(*) AS stored
+FROM matrix_entries
+"""
+
+ROWS_TO_BLOCKS_SQL = f"""
+WITH c AS ({_CELLS_SQL}), s AS (SELECT max(i) + 1 AS h, max(j) + 1 AS w FROM c)
+SELECT i // 1024 AS block_i, j // 1024 AS block_j,
+       CAST(least(1024, h - 1024 * (i // 1024)) AS INTEGER) AS n_rows,
+       CAST(least(1024, w - 1024 * (j // 1024)) AS INTEGER) AS n_cols,
+       list({{'i': i % 1024, 'j': j % 1024, 'value': value}} ORDER BY i, j) AS entries
+FROM c, s
+GROUP BY i // 1024, j // 1024, h, w
+"""
+
+ENTRIES_TO_BLOCKS_SQL = f"""
+SELECT i AS block_i, j AS block_j, 1 AS n_rows, 1 AS n_cols,
+       [{{'i': CAST(0 AS BIGINT), 'j': CAST(0 AS BIGINT), 'value': value}}] AS entries
+FROM ({_CELLS_SQL})
+"""

@@ -165,3 +165,61 @@ def regression_eval(spark: SparkSession, tables_dir: str, seed: int = 12345) ->
         results = m if results is None else results.unionByName(m)
     return results
 
+
+
+# Reference SQL (DuckDB) for the jobs whose result SQL can state.
+NAIVE_BAYES_MODEL_SQL = f"""
+WITH pts AS ({common.LIBSVM_POINTS_SQL}),
+cls AS (SELECT label, count(*) AS n_c FROM pts GROUP BY label),
+tot AS (SELECT sum(n_c) AS n, count(*) AS c FROM cls),
+f AS (SELECT label, unnest(range(len(features))) AS j, unnest(features) AS x FROM pts),
+s AS (SELECT label, j, sum(x) AS s FROM f GROUP BY label, j),
+r AS (SELECT label, sum(s) AS rs, count(*) AS d FROM s GROUP BY label)
+SELECT cls.label, ln((n_c + 0.05) / (tot.n + tot.c * 0.05)) AS log_prior,
+       list(ln((s.s + 0.05) / (r.rs + r.d * 0.05)) ORDER BY s.j) AS log_likelihood
+FROM cls, tot, s, r
+WHERE s.label = cls.label AND r.label = cls.label
+GROUP BY cls.label, n_c, tot.n, tot.c
+"""
+
+KMEANS_COST_SQL = f"""
+SELECT count(*) AS points, sum(least(d0, d1)) AS cost, count(*) FILTER (WHERE d0 <= d1) AS nearest_0
+FROM (SELECT list_sum(list_transform("values", lambda x: x * x)) AS d0,
+             list_sum(list_transform("values", lambda x: (x - 2.0) * (x - 2.0))) AS d1
+      FROM ({common.VECTORS_SQL}))
+"""
+
+ROC_AUC_SQL = f"""
+WITH p AS (SELECT label, features[1] AS s FROM ({common.SVM_POINTS_SQL})),
+pos AS (SELECT s FROM p WHERE label = 1), neg AS (SELECT s FROM p WHERE label = 0),
+pairs AS (SELECT sum(CASE WHEN a.s > b.s THEN 1.0 WHEN a.s = b.s THEN 0.5 ELSE 0.0 END) AS wins
+          FROM pos a, neg b)
+SELECT CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0
+            THEN wins / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END AS auc,
+       (SELECT count(*) FROM pos) AS positives, (SELECT count(*) FROM neg) AS negatives
+FROM pairs
+"""
+
+MULTICLASS_METRICS_SQL = f"""
+WITH p AS (SELECT label, CASE WHEN f < 1.0 / 3 THEN 0.0 WHEN f < 2.0 / 3 THEN 1.0 ELSE 2.0 END AS pred
+           FROM (SELECT label, coalesce(features[1], 0.0) AS f FROM ({common.LIBSVM_POINTS_SQL}))),
+per AS (SELECT label AS c, count(*) AS actual, count(*) FILTER (WHERE pred = label) AS tp
+        FROM p GROUP BY label),
+pr AS (SELECT pred AS c, count(*) AS predicted FROM p GROUP BY pred),
+m AS (SELECT per.*, coalesce(predicted, 0) AS predicted FROM per LEFT JOIN pr USING (c)),
+f AS (SELECT *, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0.0 END AS prec,
+             tp / actual AS rec FROM m)
+SELECT sum(actual) AS n, sum(tp) / sum(actual) AS precision, sum(tp) / sum(actual) AS recall,
+       sum(tp) / sum(actual) AS f1,
+       sum(actual * CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0.0 END)
+         / sum(actual) AS weighted_f1
+FROM f
+"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH p AS (SELECT label AS y, 2.5 + features[1] AS p FROM ({common.LPSA_POINTS_SQL}))
+SELECT count(*) AS n, sqrt(avg((p - y) * (p - y))) AS rmse,
+       avg((p - (SELECT avg(y) FROM p)) * (p - (SELECT avg(y) FROM p))) AS explained_variance,
+       avg(abs(p - y)) AS mae
+FROM p
+"""

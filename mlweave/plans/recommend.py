@@ -74,3 +74,46 @@ def implicit_recommender_report(spark: SparkSession, tables_dir: str, seed: int
     scored = recommend.score_pairs(fact, indexed)
     return scored.select("user_id", "product_id", "total_count",
                          F.col("prediction").cast("float").alias("prediction"))
+
+
+# Reference SQL (DuckDB) for the ranking jobs.
+_CURRENT_SQL = """
+SELECT user_id, product_id, rating
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, product_id
+                                   ORDER BY rated_at DESC, rating_id DESC) AS rn
+      FROM ratings WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 1 AND 5)
+WHERE rn = 1
+"""
+
+RELEVANT_ITEMS_SQL = f"""
+SELECT user_id,
+       coalesce(list(DISTINCT product_id ORDER BY product_id) FILTER (WHERE rating - 2.5 > 0),
+                CAST([] AS BIGINT[])) AS liked
+FROM ({_CURRENT_SQL}) GROUP BY user_id
+"""
+
+RANKING_METRICS_SQL = f"""
+WITH liked AS ({RELEVANT_ITEMS_SQL}),
+tot AS (SELECT user_id, product_id, sum("count") AS total_count
+        FROM (SELECT DISTINCT usage_id, user_id, product_id, "count" FROM usage
+              WHERE product_id IS NOT NULL)
+        GROUP BY user_id, product_id),
+top AS (SELECT * FROM (SELECT user_id, product_id,
+                              row_number() OVER (PARTITION BY user_id
+                                                 ORDER BY total_count DESC, product_id) AS r
+                       FROM tot) WHERE r <= 10),
+j AS (SELECT t.user_id, t.r, list_contains(l.liked, t.product_id) AS hit, len(l.liked) AS nrel
+      FROM top t JOIN liked l USING (user_id)),
+h AS (SELECT *, sum(CAST(hit AS INTEGER)) OVER (PARTITION BY user_id ORDER BY r) AS cum FROM j),
+per AS (SELECT user_id, max(nrel) AS nrel, sum(CAST(hit AS INTEGER)) / 10.0 AS prec,
+               sum(CASE WHEN hit THEN 1 / log2(r + 1) ELSE 0 END) AS dcg,
+               sum(CASE WHEN hit THEN cum / r ELSE 0 END) AS ap_sum
+        FROM h GROUP BY user_id)
+SELECT avg(prec) AS precision_at_10,
+       avg(CASE WHEN nrel > 0 THEN dcg / list_sum(list_transform(range(1, least(10, nrel) + 1),
+                                                                lambda k: 1 / log2(k + 1)))
+                ELSE 0.0 END) AS ndcg_at_10,
+       avg(CASE WHEN nrel > 0 THEN ap_sum / nrel ELSE 0.0 END) AS map,
+       count(*) AS users
+FROM per
+"""

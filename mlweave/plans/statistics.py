@@ -111,3 +111,59 @@ def current_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     feedback.rating_rejects(ratings).write.mode("overwrite").parquet(
         f"{out_dir.rstrip('/')}/ratings_quarantine")
     return (spark.read.parquet(target).filter(F.col("version") == version + 1).drop("version"))
+
+
+# Reference SQL (DuckDB) for the statistics whose result SQL can state.
+CURRENT_RATINGS_SQL = """
+SELECT user_id, product_id, rating, rated_at, rating_id
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, product_id
+                                   ORDER BY rated_at DESC, rating_id DESC) AS rn
+      FROM (SELECT DISTINCT * FROM ratings
+            WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 1 AND 5))
+WHERE rn = 1
+"""
+
+USAGE_PAIR_TOTALS_SQL = """
+SELECT user_id, product_id, sum("count") AS total_count, count(*) AS tallies
+FROM (SELECT DISTINCT usage_id, user_id, product_id, "count" FROM usage
+      WHERE product_id IS NOT NULL)
+GROUP BY user_id, product_id
+"""
+
+COLUMN_SUMMARY_SQL = f"""
+SELECT CAST(dim AS INTEGER) AS dim, count(*) AS count, max(x) AS max, min(x) AS min,
+       sum(abs(x)) AS l1, sqrt(sum(x * x)) AS l2, var_samp(x) AS variance,
+       count(*) FILTER (WHERE x <> 0) AS nonzeros
+FROM (SELECT unnest(range(3)) AS dim, unnest("values") AS x FROM ({common.VECTORS_SQL}))
+GROUP BY dim
+"""
+
+PEARSON_CORR_SQL = """
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN greatest(-1.0, least(1.0, covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y))))
+       END AS r
+FROM observations
+WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)
+"""
+
+CORRELATION_MATRIX_SQL = f"""
+WITH p AS (SELECT line_id, features FROM ({common.SVM_POINTS_SQL})),
+e AS (SELECT line_id, unnest(range(16)) AS k, unnest(features) AS v FROM p),
+s AS (SELECT k, stddev_samp(v) AS sd, min(v) < max(v) AS varying FROM e GROUP BY k),
+c AS (SELECT a.k AS i, b.k AS j, covar_samp(a.v, b.v) AS cov
+      FROM e a JOIN e b ON a.line_id = b.line_id GROUP BY a.k, b.k)
+SELECT CAST(c.i AS INTEGER) AS i, CAST(c.j AS INTEGER) AS j,
+       CASE WHEN sa.varying AND sb.varying AND (SELECT count(*) FROM p) >= 2
+            THEN CASE WHEN c.i = c.j THEN 1.0
+                      ELSE greatest(-1.0, least(1.0, c.cov / (sa.sd * sb.sd))) END
+       END AS corr
+FROM c JOIN s sa ON sa.k = c.i JOIN s sb ON sb.k = c.j
+"""
+
+KERNEL_DENSITY_SQL = """
+SELECT point, avg(exp(-0.5 * ((point - x) / 1.0) * ((point - x) / 1.0)) / (1.0 * sqrt(2 * pi()))) AS density
+FROM (SELECT unnest(CAST([-1.0, 0.0, 1.0, 2.0] AS DOUBLE[])) AS point) p
+LEFT JOIN (SELECT x FROM observations WHERE x IS NOT NULL AND NOT isnan(x)) s ON true
+GROUP BY point
+"""

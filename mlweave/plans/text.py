@@ -76,3 +76,18 @@ def lda_topics_report(spark: SparkSession, tables_dir: str, seed: int = 3,
     table = clustering.topic_term_table(spark, model, vocab)
     common.write(table, out_dir, "topic_terms")
     return table
+
+
+# Reference SQL (DuckDB) for the text jobs SQL can state.
+TOKENIZE_DOCS_SQL = r"""
+SELECT doc_id,
+       CASE WHEN text = '' THEN ['']
+            WHEN body = '' THEN CAST([] AS VARCHAR[])
+            ELSE string_split_regex(body, '[ \t\n\x0B\f\r]') END AS tokens
+FROM (SELECT doc_id, text, regexp_replace(lower(text), '[ \t\n\x0B\f\r]+$', '') AS body
+      FROM text_docs WHERE text IS NOT NULL)
+"""
+
+ASSIGN_DOC_IDS_SQL = """
+SELECT doc_id, row_number() OVER (ORDER BY doc_id) - 1 AS seq FROM text_docs
+"""
