@@ -46,7 +46,8 @@ def column_summary(vectors: DataFrame, values_col: str, width: int) -> DataFrame
 
 def _pearson(x: Column, y: Column, sx: Column, sy: Column) -> Column:
     r = F.try_divide(F.covar_samp(x, y), sx * sy)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip nulls, so clamp only a defined value.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pearson_corr(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -94,7 +94,7 @@ def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multiclass_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = common.libsvm_points(spark, tables_dir).rows
-    f = F.coalesce(F.element_at("features", 1), F.lit(0.0))
+    f = F.coalesce(F.try_element_at("features", F.lit(1)), F.lit(0.0))
     pred = F.when(f < 1.0 / 3.0, 0.0).when(f < 2.0 / 3.0, 1.0).otherwise(2.0)
     return evaluation.multiclass_metrics(pts.withColumn("prediction", pred), "prediction", "label")
 

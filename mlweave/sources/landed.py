@@ -90,7 +90,7 @@ def parse_sparse_points(lines: DataFrame) -> Parsed:
 
 def sparse_width(sparse_rows: DataFrame) -> int:
     """The largest index over all rows (0 when there are none)."""
-    width = sparse_rows.agg(F.max(F.element_at("indices", -1))).first()[0]
+    width = sparse_rows.agg(F.max(F.try_element_at("indices", F.lit(-1)))).first()[0]
     return int(width or 0)
 
 
