@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, KolmogorovSmirnovTest, Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -65,7 +66,8 @@ def correlation_matrix(points: DataFrame, features_col: str, width: int) -> Data
     aggregated) gives the matrix; a one-pass min/max/count summary marks
     constant features, whose pairs are null, as is everything with fewer
     than two points."""
-    vec = points.select(array_to_vector(features_col).alias("v"))
+    # Several passes follow (summary, means, covariance): keep the vectors.
+    vec = points.select(array_to_vector(features_col).alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
     summary = vec.select(Summarizer.metrics("min", "max", "count").summary(F.col("v")).alias("s")).first()["s"]
     n = int(summary["count"] or 0)
     cells = [[None] * width for _ in range(width)]
@@ -78,6 +80,7 @@ def correlation_matrix(points: DataFrame, features_col: str, width: int) -> Data
                 if varying[a] and varying[b]:
                     val = 1.0 if a == b else float(matrix[a, b])
                     cells[a][b] = None if math.isnan(val) else max(-1.0, min(1.0, val))
+    vec.unpersist()
     rows = [(a, b, cells[a][b]) for a in range(width) for b in range(width)]
     return points.sparkSession.createDataFrame(rows, "i int, j int, corr double")
 

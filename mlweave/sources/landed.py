@@ -5,9 +5,9 @@ raw ``line``.  Each parser returns a :class:`Parsed` pair: the typed rows of
 valid lines, and a quarantine table of every other line with the reason it
 was set aside.  Together they account for every input line exactly once.
 
-All parsing is done with Spark SQL string and higher-order array functions,
-so it is a narrow, code-generated projection over the scan: no shuffle and
-no Python per row.
+All parsing is done with Spark SQL string and array functions: a narrow,
+code-generated projection over the scan, with no shuffle and no Python per
+row.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mlweave.functions.numbers import (NUMBER_BODY, all_numbers, split_blanks,
-                                       strip_blanks, to_number, to_numbers)
+from mlweave.functions.numbers import BLANKS, NUMBER_BODY, strip_blanks, to_number
 
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason"]
 
@@ -43,49 +42,66 @@ def _split(staged: DataFrame, reason: Column, row_cols: list) -> Parsed:
     return Parsed(rows, rejects)
 
 
+def _fields_pattern(n: int) -> str:
+    """A whole trimmed line of exactly ``n`` numbers separated by blanks."""
+    return f"^{NUMBER_BODY}({BLANKS}+{NUMBER_BODY}){{{n - 1}}}$"
+
+
+def _finite(values: Column) -> Column:
+    """All elements finite (no element overflowed to an infinity)."""
+    inf = F.lit(float("inf"))
+    return (F.array_max(values) < inf) & (F.array_min(values) > -inf)
+
+
 def parse_dense_points(lines: DataFrame, n_features: int,
                        binary_label: bool = True) -> Parsed:
     """``label x1 ... xd`` lines: exactly ``d + 1`` numbers; with
-    ``binary_label`` the label must equal 0 or 1."""
-    toks = split_blanks(F.col("line"))
-    staged = lines.withColumn("_toks", toks)
-    label = to_number(F.col("_toks")[0])
-    reason = (F.when(strip_blanks(F.col("line")) == "", F.lit("blank"))
-              .when(F.size("_toks") != n_features + 1, F.lit("field_count"))
-              .when(~all_numbers(F.col("_toks")), F.lit("bad_number")))
+    ``binary_label`` the label must equal 0 or 1.
+
+    The whole trimmed line is checked by one regular expression and the
+    split tokens are cast as one array, so the parse is a code-generated
+    projection without per-token lambdas."""
+    body = strip_blanks(F.col("line"))
+    staged = (lines.withColumn("_body", body)
+              .withColumn("_vals", F.split("_body", f"{BLANKS}+").try_cast("array<double>")))
+    vals = F.col("_vals")
+    label = vals[0]
+    reason = (F.when(F.col("_body") == "", F.lit("blank"))
+              .when(F.size(vals) != n_features + 1, F.lit("field_count"))
+              .when(~F.col("_body").rlike(_fields_pattern(n_features + 1)) | ~_finite(vals),
+                    F.lit("bad_number")))
     if binary_label:
         reason = reason.when(~label.isin(0.0, 1.0), F.lit("bad_label"))
     staged = staged.withColumn("label", F.when(label == 1.0, 1.0).otherwise(0.0)
                                if binary_label else label)
-    staged = staged.withColumn("features", to_numbers(F.slice("_toks", 2, n_features)))
+    staged = staged.withColumn("features", F.slice(vals, 2, n_features))
     return _split(staged, reason, ["line_id", "label", "features"])
 
 
-_PAIR = r"^([0-9]+):(" + NUMBER_BODY + r")$"
+_PAIRS_LINE = rf"^\S+({BLANKS}+[0-9]+:{NUMBER_BODY})*$"
 
 
 def parse_sparse_points(lines: DataFrame) -> Parsed:
     """``label index:value ...`` lines with 1-based, strictly increasing
     indices.  Rows hold the label and the sparse indices and values; see
     :func:`densify` for fixed-width dense features."""
-    staged = (lines.withColumn("_toks", split_blanks(F.col("line")))
-              .withColumn("_pairs", F.slice("_toks", 2, 1 << 30))
-              .withColumn("_idx", F.transform("_pairs", lambda t: F.regexp_extract(t, _PAIR, 1)
-                                              .try_cast("bigint")))
-              .withColumn("_vals", F.transform("_pairs", lambda t: to_number(
-                  F.regexp_extract(t, _PAIR, 2)))))
-    well_formed = F.forall("_pairs", lambda t: t.rlike(_PAIR))
-    reason = (F.when(strip_blanks(F.col("line")) == "", F.lit("blank"))
-              .when(to_number(F.col("_toks")[0]).isNull(), F.lit("bad_label"))
-              .when(~well_formed, F.lit("bad_pair"))
-              .when(~F.forall("_vals", lambda v: v.isNotNull()), F.lit("bad_number"))
-              .when(~F.forall("_idx", lambda i: i.isNotNull() & (i >= 1)), F.lit("bad_index"))
-              .when(F.array_sort(F.array_distinct("_idx")) != F.col("_idx"),
-                    F.lit("index_order")))
-    staged = (staged.withColumn("reason", reason)
-              .withColumn("label", to_number(F.col("_toks")[0]))
-              .withColumnRenamed("_idx", "indices").withColumnRenamed("_vals", "values"))
-    return _split(staged, F.col("reason"), ["line_id", "label", "indices", "values"])
+    body = strip_blanks(F.col("line"))
+    staged = (lines.withColumn("_body", body)
+              .withColumn("_label", to_number(F.split(F.col("_body"), f"{BLANKS}+")[0]))
+              .withColumn("indices", F.regexp_extract_all(
+                  F.col("_body"), F.lit(f"{BLANKS}([0-9]+):"), 1).try_cast("array<bigint>"))
+              .withColumn("values", F.regexp_extract_all(
+                  F.col("_body"), F.lit(f":({NUMBER_BODY})"), 1).try_cast("array<double>")))
+    idx, vals = F.col("indices"), F.col("values")
+    reason = (F.when(F.col("_body") == "", F.lit("blank"))
+              .when(F.col("_label").isNull(), F.lit("bad_label"))
+              .when(~F.col("_body").rlike(_PAIRS_LINE), F.lit("bad_pair"))
+              .when(F.size(vals) > 0, F.when(~_finite(vals), F.lit("bad_number"))
+                    .when((F.size(F.array_compact(idx)) != F.size(idx)) | (F.array_min(idx) < 1),
+                          F.lit("bad_index"))
+                    .when(F.array_sort(F.array_distinct(idx)) != idx, F.lit("index_order"))))
+    staged = staged.withColumn("label", F.col("_label"))
+    return _split(staged, reason, ["line_id", "label", "indices", "values"])
 
 
 def sparse_width(sparse_rows: DataFrame) -> int:
@@ -108,26 +124,30 @@ def parse_target_features(lines: DataFrame, n_features: int) -> Parsed:
     """``target,x1 x2 ... xd`` lines, cut at the first comma."""
     comma = F.instr(F.col("line"), ",")
     head = strip_blanks(F.substring_index(F.col("line"), ",", 1))
-    tail = F.expr("substring(line, instr(line, ',') + 1)")
-    staged = (lines.withColumn("_head", head)
-              .withColumn("_toks", split_blanks(tail)))
+    tail = strip_blanks(F.expr("substring(line, instr(line, ',') + 1)"))
+    staged = (lines.withColumn("_head", head).withColumn("_tail", tail)
+              .withColumn("_vals", F.split("_tail", f"{BLANKS}+").try_cast("array<double>")))
+    vals = F.col("_vals")
     reason = (F.when(strip_blanks(F.col("line")) == "", F.lit("blank"))
               .when(comma == 0, F.lit("no_comma"))
               .when(to_number(F.col("_head")).isNull(), F.lit("bad_label"))
-              .when(F.size("_toks") != n_features, F.lit("field_count"))
-              .when(~all_numbers(F.col("_toks")), F.lit("bad_number")))
-    staged = (staged.withColumn("label", to_number(F.col("_head")))
-              .withColumn("features", to_numbers(F.col("_toks"))))
+              .when(F.size(vals) != n_features, F.lit("field_count"))
+              .when(~F.col("_tail").rlike(_fields_pattern(n_features)) | ~_finite(vals),
+                    F.lit("bad_number")))
+    staged = staged.withColumn("label", to_number(F.col("_head"))).withColumn("features", vals)
     return _split(staged, reason, ["line_id", "label", "features"])
 
 
 def parse_vectors(lines: DataFrame, width: int) -> Parsed:
     """Lines of exactly ``width`` numbers separated by spaces or tabs."""
-    staged = lines.withColumn("_toks", split_blanks(F.col("line")))
-    reason = (F.when(strip_blanks(F.col("line")) == "", F.lit("blank"))
-              .when(F.size("_toks") != width, F.lit("field_count"))
-              .when(~all_numbers(F.col("_toks")), F.lit("bad_number")))
-    staged = staged.withColumn("values", to_numbers(F.col("_toks")))
+    staged = (lines.withColumn("_body", strip_blanks(F.col("line")))
+              .withColumn("_vals", F.split("_body", f"{BLANKS}+").try_cast("array<double>")))
+    vals = F.col("_vals")
+    reason = (F.when(F.col("_body") == "", F.lit("blank"))
+              .when(F.size(vals) != width, F.lit("field_count"))
+              .when(~F.col("_body").rlike(_fields_pattern(width)) | ~_finite(vals),
+                    F.lit("bad_number")))
+    staged = staged.withColumn("values", vals)
     return _split(staged, reason, ["line_id", "values"])
 
 
