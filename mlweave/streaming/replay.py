@@ -10,6 +10,7 @@ a Spark aggregate (or, for a small batch, one task).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,12 @@ SMALL_BATCH_ROWS = 100_000
 BROADCAST_BATCHES = 100_000
 
 
+def _partitions_for(rows: int, rows_per_partition: int = 100_000) -> int:
+    """Partitions for the table of gathered small batches: each per-batch
+    job scans it, so keep it as few partitions as its size allows."""
+    return max(1, math.ceil(rows / rows_per_partition))
+
+
 def first_arrivals(lines: DataFrame) -> DataFrame:
     """Rows of each file name's first arrival; later arrivals are replays."""
     first = lines.groupBy("file_name").agg(F.min("file_time").alias("_t0"))
@@ -112,7 +119,8 @@ def replay_online_regression(lines: DataFrame, model: str,
         sizes = {r["file_name"]: int(r["count"]) for r in train.groupBy("file_name").count().collect()}
         small = [f for f, m in sizes.items() if m <= SMALL_BATCH_ROWS]
         gathered = online.collect_batches(
-            train.filter(F.col("file_name").isin(small) if small else F.lit(False))).cache()
+            train.filter(F.col("file_name").isin(small) if small else F.lit(False)))
+        gathered = gathered.coalesce(_partitions_for(sum(sizes[f] for f in small))).cache()
         steps = online.batch_steps_column(F.col("pts"), F.col("w0"), cfg)
     w = cfg.initial()
     batch_no = 0
@@ -170,7 +178,8 @@ def replay_online_kmeans(lines: DataFrame, cfg: online.KMeansConfig = online.KMe
     sizes = {r["file_name"]: int(r["count"]) for r in vectors.groupBy("file_name").count().collect()}
     small = [f for f, m in sizes.items() if m <= SMALL_BATCH_ROWS]
     gathered = (vectors.filter(F.col("file_name").isin(small) if small else F.lit(False))
-                .groupBy("file_name").agg(F.collect_list("values").alias("vals")).cache())
+                .groupBy("file_name").agg(F.collect_list("values").alias("vals"))
+                .coalesce(_partitions_for(sum(sizes[f] for f in small))).cache())
     sums_col = online.cluster_sums_column(F.col("vals"), F.col("c0"), cfg.k, cfg.width)
     centres, weights = online.random_centres(spark, cfg)
     batch_no = 0
