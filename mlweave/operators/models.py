@@ -121,6 +121,13 @@ def naive_bayes_table(points: DataFrame, smoothing: float = 0.05) -> DataFrame:
         F.transform("s", lambda v: F.log((v + L) / (row_total + F.col("d") * L))).alias("log_likelihood"))
 
 
+def score(model, points: DataFrame, keep: list[str], outputs: list[str] | None = None) -> DataFrame:
+    """Apply a fitted model to points and keep its outputs next to the
+    chosen input columns (features arrive as arrays)."""
+    scored = model.transform(with_vectors(points))
+    return scored.select(*keep, *(outputs or ["prediction"]))
+
+
 def predict_linear(points: DataFrame, weights, intercept: float = 0.0,
                    features_col: str = "features") -> DataFrame:
     """Add ``margin`` = w.x + b with the weights inlined as constants."""

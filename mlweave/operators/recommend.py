@@ -64,6 +64,25 @@ def recommend_top_k(fact: Factorisation, k: int = 10) -> DataFrame:
             .select("user_id", "rank", "product_id", "score"))
 
 
+def centre_ratings(ratings: DataFrame, offset: float = 2.5, rating_col: str = "rating",
+                   out_col: str = "centred") -> DataFrame:
+    """Shift ratings so that a positive value means liked."""
+    return ratings.withColumn(out_col, F.col(rating_col) - F.lit(offset))
+
+
+def binarize_ratings(ratings: DataFrame, col: str = "centred", threshold: float = 0.0,
+                     out_col: str = "liked") -> DataFrame:
+    """1.0 where the value is strictly above the threshold, else 0.0."""
+    return ratings.withColumn(out_col, (F.col(col) > F.lit(threshold)).cast("double"))
+
+
+def rating_pairs(ratings: DataFrame, with_value: str | None = None) -> DataFrame:
+    """The (user_id, product_id) key of each rating, optionally with its
+    value; duplicates are kept."""
+    cols = ["user_id", "product_id"] + ([with_value] if with_value else [])
+    return ratings.select(*cols)
+
+
 def clamp_unit(score) -> F.Column:
     """Clamp to [0, 1]; null and NaN give null."""
     s = F.col(score) if isinstance(score, str) else score

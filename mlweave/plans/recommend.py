@@ -13,8 +13,7 @@ CENTRE = 2.5
 
 
 def _explicit(spark, tables_dir, seed):
-    current = common.current_ratings(spark, tables_dir).withColumn(
-        "centred", F.col("rating") - F.lit(CENTRE))
+    current = recommend.centre_ratings(common.current_ratings(spark, tables_dir), CENTRE)
     fact, indexed = recommend.fit_als(current, "centred", rank=5, max_iter=10, reg=0.1, seed=seed)
     return current, fact, indexed
 

@@ -95,3 +95,18 @@ def test_relevant_items_keep_users_without_likes(spark):
                                "user_id bigint, product_id bigint, rating double")
     got = {r.user_id: r.liked for r in recommend.relevant_items(df).collect()}
     assert got == {1: [10, 13], 2: []}
+
+
+def test_rating_helpers_and_scoring(spark):
+    from mlweave.operators import models
+    df = spark.createDataFrame([(1, 10, 5.0), (1, 10, 5.0), (2, 11, 2.5)],
+                               "user_id bigint, product_id bigint, rating double")
+    c = recommend.binarize_ratings(recommend.centre_ratings(df)).collect()
+    assert [(r.centred, r.liked) for r in c] == [(2.5, 1.0), (2.5, 1.0), (0.0, 0.0)]
+    assert recommend.rating_pairs(df).count() == 3
+    assert recommend.rating_pairs(df, "rating").columns == ["user_id", "product_id", "rating"]
+    pts = spark.createDataFrame([(0.0, [0.0, 1.0]), (1.0, [1.0, 0.0])] * 10,
+                                "label double, features array<double>")
+    model = models.fit_naive_bayes(pts)
+    out = models.score(model, pts, ["label"]).collect()
+    assert all(r.prediction == r.label for r in out)
