@@ -54,15 +54,15 @@ def rating_rejects(ratings: DataFrame) -> DataFrame:
 def usage_pair_totals(usage: DataFrame) -> DataFrame:
     """Total count and number of distinct tallies per (user_id, product_id).
 
-    Copies of a tally share user and product, so after one hash
-    repartition on the pair both the de-duplication (by usage_id within the
-    pair) and the total run without a second exchange.
+    Copies of a tally share a usage_id: de-duplicating by usage_id first
+    collapses copies map-side (however many there are), and the totals are
+    then a hash aggregate that combines map-side too, so neither a hot user,
+    a hot (user, product) pair nor a heavily copied tally sends its raw rows
+    to one task.
     """
     tallies = (usage.filter(F.col("product_id").isNotNull())
-               .select("user_id", "product_id", "usage_id", "count")
-               .repartition("user_id", "product_id")
-               .groupBy("user_id", "product_id", "usage_id")
-               .agg(F.first("count").alias("count")))
+               .select("usage_id", "user_id", "product_id", "count")
+               .dropDuplicates(["usage_id"]))
     return (tallies.groupBy("user_id", "product_id")
             .agg(F.sum("count").alias("total_count"),
                  F.count(F.lit(1)).alias("tallies")))
