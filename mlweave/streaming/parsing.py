@@ -20,10 +20,10 @@ LABELED = r"^" + _S + r"\(" + _S + "(" + _NUM + ")" + _S + "," + _S + "(" + VECT
 
 
 def _numbers(list_text: Column) -> Column:
-    inner = F.regexp_replace(list_text, r"^\s*\[|\]\s*$", "")
-    toks = F.split(F.trim(inner), r"\s*,\s*")
-    return F.when(F.trim(inner) == "", F.array().cast("array<double>")).otherwise(
-        F.transform(toks, lambda t: to_number(F.trim(t))))
+    inner = F.regexp_replace(list_text, r"^\s*\[\s*|\s*\]\s*$", "")
+    toks = F.split(inner, r"\s*,\s*")
+    return F.when(inner == "", F.array().cast("array<double>")).otherwise(
+        F.transform(toks, lambda t: to_number(t)))
 
 
 def vector_values(text: Column) -> Column:

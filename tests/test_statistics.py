@@ -109,3 +109,52 @@ def test_kernel_density(spark):
         return math.exp(-z * z / 2) / math.sqrt(2 * math.pi)
 
     assert got[0.0] == pytest.approx((phi(0) + phi(1) + phi(3)) / 3)
+
+
+def exact_ks_cdf(d, n):
+    """P(D_n < d) by the Marsaglia-Tsang-Wang matrix method, with scaling."""
+    k = int(math.floor(n * d)) + 1
+    m = 2 * k - 1
+    h = k - n * d
+    H = np.zeros((m, m))
+    for i in range(m):
+        for j in range(m):
+            if i - j + 1 >= 0:
+                H[i, j] = 1.0
+    for i in range(m):
+        H[i, 0] -= h ** (i + 1)
+        H[m - 1, i] -= h ** (m - i)
+    if 2 * h - 1 > 0:
+        H[m - 1, 0] += (2 * h - 1) ** m
+    for i in range(m):
+        for j in range(m):
+            if i - j + 1 > 0:
+                H[i, j] *= math.exp(-math.lgamma(i - j + 2))
+    result, log_scale = np.eye(m), 0.0
+    base, power = H.copy(), n
+    base_scale = 0.0
+    while power:
+        if power & 1:
+            result = result @ base
+            log_scale += base_scale
+            s = np.abs(result).max()
+            result /= s
+            log_scale += math.log(s)
+        power >>= 1
+        if power:
+            base = base @ base
+            base_scale *= 2
+            s = np.abs(base).max()
+            base /= s
+            base_scale += math.log(s)
+    log_p = math.log(result[k - 1, k - 1]) + log_scale + math.lgamma(n + 1) - n * math.log(n)
+    return math.exp(log_p)
+
+
+def test_ks_p_value_matches_exact_distribution(spark):
+    rng = np.random.default_rng(11)
+    for n, shift in ((500, 0.0), (3000, 0.05)):
+        xs = rng.normal(size=n) + shift
+        df = spark.createDataFrame([(float(v),) for v in xs], "x double")
+        r = stats.ks_test_normal(df, "x").first()
+        assert r.p_value == pytest.approx(1.0 - exact_ks_cdf(r.statistic, n), abs=1e-4)
