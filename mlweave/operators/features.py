@@ -71,3 +71,8 @@ def assign_doc_ids(docs: DataFrame, id_col: str = "doc_id", out_col: str = "seq"
     """Consecutive numbers from 0 in ascending ``id_col`` order (ids are
     assumed unique): ``seq`` is the number of documents with a smaller id."""
     return ordinal_positions(docs.select(id_col), id_col, out_col)
+
+
+def union_points(new: DataFrame, previous: DataFrame) -> DataFrame:
+    """Bag union of new and earlier points by column name; duplicates stay."""
+    return new.unionByName(previous)

@@ -151,6 +151,27 @@ def parse_vectors(lines: DataFrame, width: int) -> Parsed:
     return _split(staged, reason, ["line_id", "values"])
 
 
+_INT = "[+-]?[0-9]+"
+
+
+def parse_rating_lines(lines: DataFrame) -> Parsed:
+    """``user,product,value`` lines (explicit ratings or usage counts):
+    two integer ids and a finite number, spaces around fields allowed."""
+    fields = F.split(F.col("line"), ",")
+    f = [strip_blanks(fields[k]) for k in range(3)]
+    staged = lines.withColumn("_n", F.size(fields))
+    reason = (F.when(strip_blanks(F.col("line")) == "", F.lit("blank"))
+              .when(F.col("_n") != 3, F.lit("field_count"))
+              .when(~f[0].rlike(f"^{_INT}$") | ~f[1].rlike(f"^{_INT}$")
+                    | f[0].try_cast("bigint").isNull() | f[1].try_cast("bigint").isNull(),
+                    F.lit("bad_id"))
+              .when(to_number(f[2]).isNull(), F.lit("bad_number")))
+    staged = staged.select("*", f[0].try_cast("bigint").alias("user_id"),
+                           f[1].try_cast("bigint").alias("product_id"),
+                           to_number(f[2]).alias("rating"))
+    return _split(staged, reason, ["line_id", "user_id", "product_id", "rating"])
+
+
 def parse_baskets(baskets: DataFrame, id_col: str = "basket_id",
                   line_col: str = "line") -> DataFrame:
     """One row per non-blank line: the distinct items in order of first

@@ -60,3 +60,18 @@ def test_baskets_keep_first_order_and_drop_blank(spark):
                                "basket_id bigint, line string")
     got = {r.basket_id: r.items for r in landed.parse_baskets(df).collect()}
     assert got == {1: ["b", "a", "c"], 4: ["Z", "z"]}
+
+
+def test_rating_lines(spark):
+    lines = ["1,2,5.0", " 3 , 4 , 1e0 ", "1,2", "a,2,3", "1,2,x", "", "9,8,7,6"]
+    parsed = landed.parse_rating_lines(lines_df(spark, lines))
+    rows = {r.line_id: (r.user_id, r.product_id, r.rating) for r in parsed.rows.collect()}
+    assert rows == {0: (1, 2, 5.0), 1: (3, 4, 1.0)}
+    reasons = {r.line_id: r.reason for r in parsed.rejects.collect()}
+    assert reasons == {2: "field_count", 3: "bad_id", 4: "bad_number", 5: "blank", 6: "field_count"}
+
+
+def test_union_points_keeps_duplicates(spark):
+    from mlweave.operators.features import union_points
+    a = spark.createDataFrame([([1.0],), ([2.0],)], "values array<double>")
+    assert union_points(a, a).count() == 4
