@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mlweave.operators.models import with_vectors
+from mlweave.session import use_configured_checkpoint_dir
 
 
 def squared_distance(values: Column, centre) -> Column:
@@ -66,6 +67,7 @@ def fit_lda_em(term_counts_long: DataFrame, k: int = 3, max_iter: int = 5, seed:
 
     Returns ``(model, vocabulary)``.  The vocabulary is every distinct
     term (CountVectorizer with no size or frequency cut)."""
+    use_configured_checkpoint_dir(term_counts_long.sparkSession)
     alpha = doc_concentration if doc_concentration is not None else 50.0 / k + 1.0
     cv = CountVectorizer(inputCol="terms", outputCol="vec", vocabSize=1 << 30, minDF=1.0)
     cv_model = cv.fit(term_counts_long)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mlweave.operators.ordering import dense_index
+from mlweave.session import use_configured_checkpoint_dir
 
 
 @dataclass
@@ -38,6 +39,7 @@ def fit_als(pairs: DataFrame, rating_col: str, rank: int = 5, max_iter: int = 10
             user_col: str = "user_id", product_col: str = "product_id") -> tuple[Factorisation, DataFrame]:
     """Fit explicit (or implicit-feedback) ALS; return the factorisation and
     the indexed training pairs."""
+    use_configured_checkpoint_dir(pairs.sparkSession)
     indexed, users, products = index_pairs(pairs, user_col, product_col)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=implicit,
               alpha=alpha, userCol="user", itemCol="item", ratingCol=rating_col,

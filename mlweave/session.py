@@ -37,14 +37,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def use_configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """Point iterative estimators (ALS, LDA) at the shared checkpoint folder
+    named by ``spark.checkpoint.dir``, when one is named; never invent one."""
+    existing = checkpoint_dir(spark)
+    if existing and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(existing)
+    return existing
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the session's checkpoint folder; only when none is configured
-    (a local run or a test) create a private one under the temp folder."""
+    """Use the shared checkpoint folder the session names.  Only a local
+    session without one (a laptop run or a test) gets a private folder under
+    the temp directory; a cluster session without one is an error, since a
+    machine-local folder is not visible to other executors."""
     existing = checkpoint_dir(spark)
     if existing:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(existing)
         return existing
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     local = tempfile.mkdtemp(prefix="mlweave-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
