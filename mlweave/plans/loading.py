@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mlweave.operators.features import labeled_points
 from mlweave.plans import common
+from mlweave.sources import landed
 from mlweave.sources.tables import read_table
 from mlweave.streaming.parsing import point_text
 
@@ -37,6 +38,27 @@ def load_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return _land(common.vectors(spark, tables_dir), out_dir, "vectors")
 
 
+def landed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed point or vector line that does not parse, with the
+    table it came from and the reason: ``source, line_id, file_name,
+    line_no, line, reason``."""
+    parsed = {"svm_lines": common.svm_points(spark, tables_dir),
+              "libsvm_lines": landed_sparse(spark, tables_dir),
+              "lpsa_lines": common.lpsa_points(spark, tables_dir),
+              "vector_lines": common.vectors(spark, tables_dir)}
+    out = None
+    for source, p in parsed.items():
+        part = p.rejects.select(F.lit(source).alias("source"), "line_id", "file_name",
+                                "line_no", "line", "reason")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def landed_sparse(spark: SparkSession, tables_dir: str) -> landed.Parsed:
+    """Sparse three-class lines before densifying (rows and quarantine)."""
+    return landed.parse_sparse_points(read_table(spark, tables_dir, "libsvm_lines"))
+
+
 def load_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct items per non-blank basket line, in first-seen order."""
     return common.baskets(spark, tables_dir)

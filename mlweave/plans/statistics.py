@@ -85,6 +85,13 @@ def usage_pair_totals(spark: SparkSession, tables_dir: str, out_dir: str | None
     return totals
 
 
+def ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows that can never become current (null rating, or outside
+    1..5), once per rating_id, with the reason."""
+    return feedback.rating_rejects(read_table(spark, tables_dir, "ratings")).select(
+        "rating_id", "user_id", "product_id", "rating", "rated_at", "reason")
+
+
 def current_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest valid rating per user and product.
 
@@ -123,6 +130,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id, product_id
 WHERE rn = 1
 """
 
+RATINGS_QUARANTINE_SQL = """
+SELECT DISTINCT rating_id, user_id, product_id, rating, rated_at,
+       CASE WHEN rating IS NULL THEN 'null_rating' ELSE 'out_of_range' END AS reason
+FROM ratings
+WHERE rating IS NULL OR isnan(rating) OR rating < 1 OR rating > 5
+"""
+
 USAGE_PAIR_TOTALS_SQL = """
 SELECT user_id, product_id, sum("count") AS total_count, count(*) AS tallies
 FROM (SELECT DISTINCT usage_id, user_id, product_id, "count" FROM usage

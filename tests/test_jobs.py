@@ -161,3 +161,14 @@ def test_online_history_restart_on_tables(spark, data_dir):
     weights = streams.online_linear_weights(spark, data_dir).orderBy("feature").collect()
     last = max((r for r in rows if r.model == "linear"), key=lambda r: r.batch_no)
     assert np.allclose([w.weight for w in weights], last.weights)
+
+
+def test_landed_quarantine_accounts_for_every_line(spark, data_dir):
+    bad = loading.landed_line_quarantine(spark, data_dir)
+    counts = {r.source: r["count"] for r in bad.groupBy("source").count().collect()}
+    for source, rows in (("svm_lines", common.svm_points(spark, data_dir).rows),
+                         ("lpsa_lines", common.lpsa_points(spark, data_dir).rows),
+                         ("vector_lines", common.vectors(spark, data_dir).rows)):
+        total = spark.read.parquet(f"{data_dir}/{source}.parquet").count()
+        assert rows.count() + counts.get(source, 0) == total
+    assert bad.filter(F.col("reason").isNull()).count() == 0

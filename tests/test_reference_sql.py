@@ -19,6 +19,7 @@ CASES = [
     ("assemble_labeled_points", loading.assemble_labeled_points, loading.ASSEMBLE_LABELED_POINTS_SQL),
     ("current_ratings", statistics.current_ratings, statistics.CURRENT_RATINGS_SQL),
     ("usage_pair_totals", statistics.usage_pair_totals, statistics.USAGE_PAIR_TOTALS_SQL),
+    ("ratings_quarantine", statistics.ratings_quarantine, statistics.RATINGS_QUARANTINE_SQL),
     ("column_summary", statistics.column_summary, statistics.COLUMN_SUMMARY_SQL),
     ("pearson_corr", statistics.pearson_corr, statistics.PEARSON_CORR_SQL),
     ("correlation_matrix", statistics.correlation_matrix, statistics.CORRELATION_MATRIX_SQL),
