@@ -22,22 +22,7 @@ def strip_blanks(col: Column) -> Column:
     return F.regexp_replace(col, f"^{BLANKS}+|{BLANKS}+$", "")
 
 
-def split_blanks(col: Column) -> Column:
-    """Trim, then split on runs of spaces or tabs ('' gives [''])."""
-    return F.split(strip_blanks(col), f"{BLANKS}+")
-
-
 def to_number(tok: Column) -> Column:
     """The token's double when it is a finite number, else null."""
     val = tok.try_cast("double")
     return F.when(tok.rlike(NUMBER_PATTERN) & (F.abs(val) < F.lit(float("inf"))), val)
-
-
-def all_numbers(tokens: Column) -> Column:
-    """True when every token of the array is a finite number."""
-    return F.forall(tokens, lambda t: to_number(t).isNotNull())
-
-
-def to_numbers(tokens: Column) -> Column:
-    """Array of doubles for an array of numeric tokens."""
-    return F.transform(tokens, lambda t: to_number(t))

@@ -3,7 +3,6 @@ the shared checkpoint folder that iterative jobs use to cut lineage."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -61,11 +60,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="mlweave-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    return max(1, int(spark.sparkContext.defaultParallelism))
-
-
-def env_path(name: str) -> str | None:
-    return os.environ.get(name)

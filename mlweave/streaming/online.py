@@ -67,7 +67,8 @@ def steps_from_statistics(w: np.ndarray, m: int, xtx: np.ndarray, xty: np.ndarra
 
 
 def steps_on_arrays(w: np.ndarray, x: np.ndarray, y: np.ndarray, cfg: SGDConfig) -> np.ndarray:
-    """Gradient steps on an in-memory batch (used inside one task)."""
+    """Gradient steps on a batch held in NumPy arrays: the update rule for
+    data already in memory (a unit of work inside one task, or a check)."""
     if len(y) == 0:
         return w
     w = np.asarray(w, dtype=float)
