@@ -10,6 +10,7 @@ a Spark aggregate (or, for a small batch, one task).
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -37,6 +38,12 @@ def _partitions_for(rows: int, rows_per_partition: int = 100_000) -> int:
     return max(1, math.ceil(rows / rows_per_partition))
 
 
+def _array_literal(values, type_: str = "array<double>"):
+    """A model-sized array as one JSON literal (doubles round-trip exactly),
+    cheaper to build than one literal per element."""
+    return F.from_json(F.lit(json.dumps(np.asarray(values, dtype=float).tolist())), type_)
+
+
 def first_arrivals(lines: DataFrame) -> DataFrame:
     """Rows of each file name's first arrival; later arrivals are replays."""
     first = lines.groupBy("file_name").agg(F.min("file_time").alias("_t0"))
@@ -140,7 +147,7 @@ def replay_online_regression(lines: DataFrame, model: str,
             else:
                 m = sizes.get(name, 0)
                 if 0 < m <= SMALL_BATCH_ROWS:
-                    start = F.array(*[F.lit(float(v)) for v in w])
+                    start = _array_literal(w)
                     row = (gathered.filter(F.col("file_name") == name)
                            .withColumn("w0", start).select(steps.alias("w")).collect()[0])
                     w = np.array(row["w"])
@@ -191,7 +198,7 @@ def replay_online_kmeans(lines: DataFrame, cfg: online.KMeansConfig = online.KMe
                 continue
         m = sizes.get(name, 0)
         if 0 < m <= SMALL_BATCH_ROWS:
-            current = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+            current = _array_literal(centres, "array<array<double>>")
             cells = (gathered.filter(F.col("file_name") == name).withColumn("c0", current)
                      .select(sums_col.alias("c")).collect()[0]["c"])
             counts = np.array([c["m"] for c in cells], dtype=float)
