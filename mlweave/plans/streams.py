@@ -22,6 +22,16 @@ def stream_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.vector_stream_points(_lines(spark, tables_dir))[0]
 
 
+def stream_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed lines of non-replayed files that do not parse as the point
+    or vector their model and role expect, with the reason."""
+    lines = _lines(spark, tables_dir)
+    _, bad_points = replay.labeled_stream_points(lines)
+    _, bad_vectors = replay.vector_stream_points(lines)
+    cols = ["line_id", "model", "file_name", "line_no", "line", "reason"]
+    return bad_points.select(*cols).unionByName(bad_vectors.select(*cols))
+
+
 def streaming_linear_regression_job(spark: SparkSession, tables_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
     res = replay.replay_online_regression(_lines(spark, tables_dir), "linear")

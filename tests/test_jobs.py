@@ -172,3 +172,13 @@ def test_landed_quarantine_accounts_for_every_line(spark, data_dir):
         total = spark.read.parquet(f"{data_dir}/{source}.parquet").count()
         assert rows.count() + counts.get(source, 0) == total
     assert bad.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_stream_lines_split_into_points_vectors_and_quarantine(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/stream_lines.parquet")
+    first = lines.groupBy("file_name").agg(F.min("file_time").alias("t"))
+    kept = lines.join(first, "file_name").filter(F.col("file_time") == F.col("t")).count()
+    n = (streams.stream_labeled_points(spark, data_dir).count()
+         + streams.stream_vectors(spark, data_dir).count()
+         + streams.stream_line_quarantine(spark, data_dir).count())
+    assert n == kept
