@@ -43,7 +43,7 @@ def landed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     table it came from and the reason: ``source, line_id, file_name,
     line_no, line, reason``."""
     parsed = {"svm_lines": common.svm_points(spark, tables_dir),
-              "libsvm_lines": landed_sparse(spark, tables_dir),
+              "libsvm_lines": _landed_sparse(spark, tables_dir),
               "lpsa_lines": common.lpsa_points(spark, tables_dir),
               "vector_lines": common.vectors(spark, tables_dir)}
     out = None
@@ -54,7 +54,7 @@ def landed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def landed_sparse(spark: SparkSession, tables_dir: str) -> landed.Parsed:
+def _landed_sparse(spark: SparkSession, tables_dir: str) -> landed.Parsed:
     """Sparse three-class lines before densifying (rows and quarantine)."""
     return landed.parse_sparse_points(read_table(spark, tables_dir, "libsvm_lines"))
 
