@@ -34,7 +34,8 @@ def kmeans_cost(vectors: DataFrame, centres, values_col: str = "values") -> Data
     """``(points, cost, nearest_0)``: sum of squared distances to the nearest
     of the given centres, and how many points are nearest the first."""
     idx, dist = nearest_centre(F.col(values_col), centres)
-    return vectors.agg(F.count(F.lit(1)).alias("points"), F.sum(dist).alias("cost"),
+    return vectors.agg(F.count(F.lit(1)).alias("points"),
+                       F.coalesce(F.sum(dist), F.lit(0.0)).alias("cost"),
                        F.count(F.when(idx == 0, 1)).alias("nearest_0"))
 
 

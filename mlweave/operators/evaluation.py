@@ -57,7 +57,7 @@ def multiclass_metrics(scored: DataFrame, prediction_col: str, label_col: str) -
     agg = per_class.agg(F.sum("actual").alias("n"), F.sum("tp").alias("tp"),
                         F.sum(f1 * F.col("actual")).alias("wf1"))
     accuracy = F.col("tp") / F.col("n")
-    return agg.select(F.col("n").cast("bigint").alias("n"), accuracy.alias("precision"),
+    return agg.select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), accuracy.alias("precision"),
                       accuracy.alias("recall"), accuracy.alias("f1"),
                       (F.col("wf1") / F.col("n")).alias("weighted_f1"))
 

@@ -68,10 +68,10 @@ def correlation_matrix(points: DataFrame, features_col: str, width: int) -> Data
     than two points."""
     # Several passes follow (summary, means, covariance): keep the vectors.
     vec = points.select(array_to_vector(features_col).alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
-    summary = vec.select(Summarizer.metrics("min", "max", "count").summary(F.col("v")).alias("s")).first()["s"]
-    n = int(summary["count"] or 0)
+    n = vec.count()
     cells = [[None] * width for _ in range(width)]
     if n >= 2:
+        summary = vec.select(Summarizer.metrics("min", "max").summary(F.col("v")).alias("s")).first()["s"]
         lo, hi = summary["min"].toArray(), summary["max"].toArray()
         varying = [bool(hi[k] > lo[k]) for k in range(width)]
         matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
@@ -135,7 +135,7 @@ def chisq_expected(df: DataFrame, category: str, weights: dict) -> DataFrame:
     for k, w in weights.items():
         o = F.coalesce(F.element_at("obs", F.lit(k)), F.lit(0)).cast("double")
         e = F.col("n") * F.lit(float(w) / total_w)
-        terms.append((o - e) ** 2 / e)
+        terms.append(F.try_divide((o - e) ** 2, e))
     stat = terms[0]
     for t in terms[1:]:
         stat = stat + t
@@ -164,7 +164,7 @@ def chisq_independence(df: DataFrame, a: str, b: str) -> DataFrame:
     stats = stats.select(
         "n",
         F.coalesce(F.col("_nonempty") + (F.col("n") - F.col("_mass")), F.lit(0.0)).alias("statistic"),
-        F.coalesce((F.col("r") - 1) * (F.col("c") - 1), F.lit(0)).cast("int").alias("df"))
+        (F.greatest(F.col("r") - 1, F.lit(0)) * F.greatest(F.col("c") - 1, F.lit(0))).cast("int").alias("df"))
     stats = stats.withColumn("statistic", F.when(F.col("df") == 0, 0.0).otherwise(F.col("statistic")))
     return _with_p_value(stats).select("n", "statistic", "df", "p_value")
 

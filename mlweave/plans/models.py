@@ -183,7 +183,7 @@ GROUP BY cls.label, n_c, tot.n, tot.c
 """
 
 KMEANS_COST_SQL = f"""
-SELECT count(*) AS points, sum(least(d0, d1)) AS cost, count(*) FILTER (WHERE d0 <= d1) AS nearest_0
+SELECT count(*) AS points, coalesce(sum(least(d0, d1)), 0.0) AS cost, count(*) FILTER (WHERE d0 <= d1) AS nearest_0
 FROM (SELECT list_sum(list_transform("values", lambda x: x * x)) AS d0,
              list_sum(list_transform("values", lambda x: (x - 2.0) * (x - 2.0))) AS d1
       FROM ({common.VECTORS_SQL}))
