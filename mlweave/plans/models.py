@@ -80,7 +80,7 @@ def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_report(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
-    vecs = common.vectors(spark, tables_dir).rows.cache()
+    vecs = common.vectors(spark, tables_dir).rows
     model = clustering.fit_kmeans(vecs, k=2, max_iter=20, tol=1e-4, seed=seed)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     return clustering.cluster_report(vecs, centres)

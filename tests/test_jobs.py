@@ -182,3 +182,21 @@ def test_stream_lines_split_into_points_vectors_and_quarantine(spark, data_dir):
          + streams.stream_vectors(spark, data_dir).count()
          + streams.stream_line_quarantine(spark, data_dir).count())
     assert n == kept
+
+
+def test_current_ratings_merge_in_batches_and_rerun(spark, data_dir, tmp_path):
+    from mlweave.sources import feedback
+    ratings = spark.read.parquet(f"{data_dir}/ratings.parquet")
+    whole = feedback.current_ratings(ratings)
+    early = ratings.filter(F.col("rating_id") % 2 == 0)
+    late = ratings.filter(F.col("rating_id") % 2 == 1)
+    merged = feedback.merge_current_ratings(feedback.current_ratings(late), early)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+    out = str(tmp_path / "out")
+    first = sorted(map(tuple, statistics.current_ratings(spark, data_dir, out_dir=out).collect()))
+    second = sorted(map(tuple, statistics.current_ratings(spark, data_dir, out_dir=out).collect()))
+    assert first == second == sorted(map(tuple, whole.collect()))
+    versions = spark.read.parquet(f"{out}/current_ratings").select("version").distinct().count()
+    assert versions == 2
+    bad = spark.read.parquet(f"{out}/ratings_quarantine")
+    assert bad.count() == bad.select("rating_id").distinct().count() > 0
