@@ -53,6 +53,27 @@ def label_std(points: DataFrame) -> float:
     return float(std or 0.0)
 
 
+def gram_matrix(points: DataFrame, width: int) -> np.ndarray:
+    """X'X of the points' features from one aggregation pass (upper
+    triangle summed in the executors, d x d on the driver)."""
+    x = [F.element_at("features", i + 1) for i in range(width)]
+    row = points.agg(*[F.sum(x[i] * x[j]).alias(f"g{i}_{j}")
+                       for i in range(width) for j in range(i, width)]).first()
+    g = np.zeros((width, width))
+    for i in range(width):
+        for j in range(i, width):
+            g[i, j] = g[j, i] = row[f"g{i}_{j}"] or 0.0
+    return g
+
+
+def require_full_rank(points: DataFrame, width: int) -> None:
+    """Fail when X'X is singular, so unpenalised least squares has no
+    unique solution (Spark's solver would otherwise fall back silently)."""
+    g = gram_matrix(points, width)
+    if np.linalg.matrix_rank(g) < width:
+        raise ValueError("X'X is singular: least squares has no unique solution")
+
+
 def fit_least_squares(points: DataFrame, l2: float = 0.0, fit_intercept: bool = False):
     """Minimise (1/2n) |Xw - y|^2 + l2/2 |w|^2 exactly, by Spark's normal
     equation solver (one distributed pass building X'X and X'y)."""

@@ -18,7 +18,9 @@ def _weights(spark, coefficients) -> DataFrame:
 
 
 def least_squares_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordinary least squares without intercept; fails when X'X is singular."""
     pts = common.lpsa_points(spark, tables_dir).rows
+    models.require_full_rank(pts, common.LPSA_WIDTH)
     return _weights(spark, models.fit_least_squares(pts).coefficients)
 
 

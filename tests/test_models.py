@@ -101,3 +101,12 @@ def test_kmeans_finds_blobs_and_cost(spark):
         sum(((p - np.array(centres[1])) ** 2).sum() for p in b)
     assert report[0].cost == pytest.approx(cost)
     assert sum(r.points for r in report) == 100
+
+
+def test_singular_least_squares_fails(spark):
+    rows = [(1.0, [1.0, 2.0]), (2.0, [2.0, 4.0]), (3.0, [3.0, 6.0])]
+    df = spark.createDataFrame(rows, "label double, features array<double>")
+    with pytest.raises(ValueError):
+        models.require_full_rank(df, 2)
+    ok = spark.createDataFrame([(1.0, [1.0, 0.0]), (2.0, [0.0, 1.0])], "label double, features array<double>")
+    models.require_full_rank(ok, 2)
