@@ -68,6 +68,7 @@ def cross_validate_text(labelled: DataFrame, bucket_counts: list[int], regs: lis
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
     model = cv.fit(folded)
+    folded.unpersist()
     metrics = list(model.avgMetrics)
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     rows = [(int(pm[tf.numFeatures]), float(pm[lr.regParam]), float(m), i == best)

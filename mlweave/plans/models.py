@@ -139,14 +139,14 @@ def multiclass_classifier_eval(spark: SparkSession, tables_dir: str, seed: int =
         "naive_bayes": models.fit_naive_bayes(train, 0.05),
         "random_forest": models.fit_random_forest(train, seed=seed),
     }
-    results = None
+    rows = []
     test_vec = models.with_vectors(test)
     for name, model in fitted.items():
-        m = evaluation.multiclass_metrics(model.transform(test_vec), "prediction", "label")
-        m = m.select(F.lit(name).alias("model"), "precision", "recall", "f1",
-                     F.col("n").alias("test_rows"))
-        results = m if results is None else results.unionByName(m)
-    return results
+        m = evaluation.multiclass_metrics(model.transform(test_vec), "prediction", "label").first()
+        rows.append((name, m.precision, m.recall, m.f1, int(m.n)))
+    pts.unpersist()
+    return spark.createDataFrame(
+        rows, "model string, precision double, recall double, f1 double, test_rows bigint")
 
 
 def regression_eval(spark: SparkSession, tables_dir: str, seed: int = 12345) -> DataFrame:
@@ -159,13 +159,14 @@ def regression_eval(spark: SparkSession, tables_dir: str, seed: int = 12345) ->
         "lasso": models.fit_lasso(train, 0.05, max_iter=100),
         "ridge": models.fit_least_squares(train, l2=0.05),
     }
-    results = None
+    rows = []
     for name, model in fitted.items():
         scored = models.predict_linear(test, model.coefficients)
-        m = evaluation.regression_metrics(scored, "margin", "label").select(
-            F.lit(name).alias("model"), "rmse", "explained_variance", F.col("n").alias("test_rows"))
-        results = m if results is None else results.unionByName(m)
-    return results
+        m = evaluation.regression_metrics(scored, "margin", "label").first()
+        rows.append((name, m.rmse, m.explained_variance, int(m.n)))
+    pts.unpersist()
+    return spark.createDataFrame(
+        rows, "model string, rmse double, explained_variance double, test_rows bigint")
 
 
 

@@ -35,6 +35,7 @@ def regression_train_validation_job(spark: SparkSession, tables_dir: str, seed:
         refit = lr.fit(work, grid[best])
         holdout = refit.transform(pts.filter("outer = 'test'")).select("line_id", "label", "prediction")
         common.write(holdout, out_dir, "holdout_predictions")
+    pts.unpersist()
     return spark.createDataFrame(rows, "reg_param double, fit_intercept boolean, elastic_net double, "
                                        "validation_rmse double, chosen boolean")
 
