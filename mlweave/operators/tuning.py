@@ -54,9 +54,15 @@ def text_logistic_pipeline(max_iter: int, reg: float, num_features: int = 10,
     return Pipeline(stages=[tf, lr]), tf, lr
 
 
+def fit_parallelism(df: DataFrame, cap: int = 10) -> int:
+    """Candidates fitted at once: the cluster's parallelism, at most ``cap``
+    (each fit is itself a set of distributed jobs)."""
+    return max(1, min(cap, int(df.sparkSession.sparkContext.defaultParallelism)))
+
+
 def cross_validate_text(labelled: DataFrame, bucket_counts: list[int], regs: list[float],
                         folds: int = 5, max_iter: int = 10, seed: int = 11,
-                        key: str = "doc_id", parallelism: int = 4):
+                        key: str = "doc_id", parallelism: int | None = None):
     """Grid search by mean held-out AUC over folds; returns (cv_model,
     metrics rows [(num_features, reg, mean_auc, chosen)])."""
     pipeline, tf, lr = text_logistic_pipeline(max_iter, regs[0])
@@ -66,7 +72,8 @@ def cross_validate_text(labelled: DataFrame, bucket_counts: list[int], regs: lis
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                               metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
+                        numFolds=folds, foldCol="fold", seed=seed,
+                        parallelism=parallelism or fit_parallelism(labelled))
     model = cv.fit(folded)
     folded.unpersist()
     metrics = list(model.avgMetrics)
@@ -77,7 +84,7 @@ def cross_validate_text(labelled: DataFrame, bucket_counts: list[int], regs: lis
 
 
 def train_validation_search(train: DataFrame, validation: DataFrame, estimator: Estimator,
-                            param_maps: list, parallelism: int = 4) -> list[float]:
+                            param_maps: list, parallelism: int | None = None) -> list[float]:
     """Fit every candidate on ``train`` and return its RMSE on
     ``validation`` (candidates run in parallel threads)."""
     evaluator = RegressionEvaluator(predictionCol="prediction", labelCol="label",
@@ -86,7 +93,7 @@ def train_validation_search(train: DataFrame, validation: DataFrame, estimator:
     def score(pm):
         return float(evaluator.evaluate(estimator.fit(train, pm).transform(validation)))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism or fit_parallelism(train)) as pool:
         return list(pool.map(score, param_maps))
 
 
