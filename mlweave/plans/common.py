@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlweave.sources import feedback, landed
-from mlweave.sources.tables import read_table
+from mlweave.sources.tables import read_table, write_new
 
 SVM_WIDTH = 16
 LPSA_WIDTH = 8
@@ -46,8 +46,10 @@ def usage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write(df: DataFrame, out_dir: str | None, name: str) -> None:
+    """Write a job output to ``out_dir/name``; an existing folder there is
+    an error, never replaced."""
     if out_dir:
-        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+        write_new(df, f"{out_dir.rstrip('/')}/{name}")
 
 
 def one_row(spark: SparkSession, values: tuple, schema: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mlweave.operators.features import labeled_points
 from mlweave.plans import common
 from mlweave.sources import landed
-from mlweave.sources.tables import read_table
+from mlweave.sources.tables import read_table, write_new
 from mlweave.streaming.parsing import point_text
 
 
@@ -70,7 +70,7 @@ def export_points_text(spark: SparkSession, tables_dir: str, out_dir: str | None
     pts = common.svm_points(spark, tables_dir).rows
     lines = pts.select("line_id", point_text(F.col("label"), F.col("features")).alias("line"))
     if out_dir:
-        lines.select("line").write.mode("overwrite").text(f"{out_dir}/points_text")
+        write_new(lines.select("line"), f"{out_dir.rstrip('/')}/points_text", "text")
     return lines
 
 

@@ -115,8 +115,8 @@ def current_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None =
             raise
     (current.withColumn("version", F.lit(version + 1))
      .write.mode("append").partitionBy("version").parquet(target))
-    feedback.rating_rejects(ratings).write.mode("overwrite").parquet(
-        f"{out_dir.rstrip('/')}/ratings_quarantine")
+    (feedback.rating_rejects(ratings).withColumn("version", F.lit(version + 1))
+     .write.mode("append").partitionBy("version").parquet(f"{out_dir.rstrip('/')}/ratings_quarantine"))
     return (spark.read.parquet(target).filter(F.col("version") == version + 1).drop("version"))
 
 

@@ -29,9 +29,11 @@ class Parsed:
     rows: DataFrame
     rejects: DataFrame
 
-    def write(self, rows_path: str, rejects_path: str, mode: str = "overwrite") -> None:
-        self.rows.write.mode(mode).parquet(rows_path)
-        self.rejects.write.mode(mode).parquet(rejects_path)
+    def write(self, rows_path: str, rejects_path: str) -> None:
+        """Write rows and quarantine to new folders (existing ones are an
+        error, never replaced)."""
+        self.rows.write.mode("errorifexists").parquet(rows_path)
+        self.rejects.write.mode("errorifexists").parquet(rejects_path)
 
 
 def _split(staged: DataFrame, reason: Column, row_cols: list) -> Parsed:

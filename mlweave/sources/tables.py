@@ -2,9 +2,40 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker
+    exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+    """Write ``df`` to ``path`` unless a complete write is already there.
+
+    Nothing is ever deleted: a finished earlier write (say, of a replayed
+    stream batch) is kept and the call returns False; otherwise the rows are
+    appended to the folder, which an interrupted earlier attempt left without
+    committed files."""
+    if is_complete(df.sparkSession, path):
+        return False
+    df.write.mode("append").format(fmt).save(path)
+    return True
+
+
+def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to a folder that must not exist yet (never replaces)."""
+    df.write.mode("errorifexists").format(fmt).save(path)

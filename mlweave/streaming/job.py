@@ -10,8 +10,9 @@ N, ``foreachBatch``:
    learned twice;
 2. updates the model with the batch's valid training lines (every pass a
    distributed aggregate) and writes state N;
-3. scores the batch's valid test lines with the updated model and
-   overwrites ``out_dir/batch_id=N`` when there is anything to write.
+3. scores the batch's valid test lines with the updated model and writes
+   ``out_dir/batch_id=N`` once, when there is anything to write (a replayed
+   batch finds its complete output and leaves it as it is).
 
 The state table lives beside the stream checkpoint, because batch ids start
 again from 0 with a new checkpoint.
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mlweave.streaming import online
 from mlweave.streaming.parsing import parse_training_lines, parse_vector_lines, vector_text
+from mlweave.sources.tables import write_once
 from mlweave.streaming.replay import CONFIGS
 
 STATE_SCHEMA = "batch_id long, file_name string, points long, weights array<double>"
@@ -57,13 +59,16 @@ def _latest_state(spark: SparkSession, state_dir: str, batch_id: int, schema: st
 
 
 def _write_state(spark: SparkSession, state_dir: str, batch_id: int, row: tuple, schema: str) -> None:
-    (spark.createDataFrame([row], schema).drop("batch_id").coalesce(1)
-     .write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}"))
+    """State N, written once: a replay of batch N recomputes the same state
+    from state N - 1, so a complete earlier copy is kept."""
+    write_once(spark.createDataFrame([row], schema).drop("batch_id").coalesce(1),
+               f"{state_dir}/batch_id={batch_id}")
 
 
 def _publish(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Scored rows of batch N, written once and only when there are any."""
     if not df.isEmpty():
-        df.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_once(df, f"{out_dir}/batch_id={batch_id}")
 
 
 def online_regression_batch(model: str, state_dir: str, out_dir: str):
@@ -135,8 +140,8 @@ def online_kmeans_batch(cfg: online.KMeansConfig, state_dir: str, out_dir: str,
                       weights.tolist()), KMEANS_STATE_SCHEMA)
         _publish(scored, out_dir, batch_id)
         if feedback_dir and not scored.isEmpty():
-            (scored.select(vector_text(F.col("values")).alias("value")).coalesce(1)
-             .write.mode("overwrite").text(f"{feedback_dir.rstrip('/')}/fed-{batch_id:08d}"))
+            write_once(scored.select(vector_text(F.col("values")).alias("value")).coalesce(1),
+                       f"{feedback_dir.rstrip('/')}/fed-{batch_id:08d}", "text")
         batch.unpersist()
 
     return process

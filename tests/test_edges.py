@@ -22,3 +22,19 @@ def test_empty_inputs(spark):
     assert evaluation.regression_metrics(v, "prediction", "label").first().n == 0
     assert clustering.kmeans_cost(v, [[0, 0, 0], [1, 1, 1]]).first().cost == 0.0
     assert matrices.row_matrix_shape(v).first().n_rows == 0
+
+
+def test_writers_never_replace(spark, tmp_path):
+    import pytest
+    from mlweave.sources.tables import write_new, write_once
+    a = spark.createDataFrame([(1,)], "x int")
+    b = spark.createDataFrame([(2,), (3,)], "x int")
+    path = str(tmp_path / "once")
+    assert write_once(a, path)
+    assert not write_once(b, path)
+    assert [r.x for r in spark.read.parquet(path).collect()] == [1]
+    fresh = str(tmp_path / "new")
+    write_new(a, fresh)
+    with pytest.raises(Exception):
+        write_new(b, fresh)
+    assert [r.x for r in spark.read.parquet(fresh).collect()] == [1]

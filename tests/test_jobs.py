@@ -198,5 +198,5 @@ def test_current_ratings_merge_in_batches_and_rerun(spark, data_dir, tmp_path):
     assert first == second == sorted(map(tuple, whole.collect()))
     versions = spark.read.parquet(f"{out}/current_ratings").select("version").distinct().count()
     assert versions == 2
-    bad = spark.read.parquet(f"{out}/ratings_quarantine")
+    bad = spark.read.parquet(f"{out}/ratings_quarantine").filter("version = 2")
     assert bad.count() == bad.select("rating_id").distinct().count() > 0
