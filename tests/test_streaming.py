@@ -201,3 +201,27 @@ def test_streaming_kmeans_job_runs_and_feeds_back(spark):
     assert len(scored) == 10
     assert len({r.cluster for r in scored}) == 2
     assert os.path.isdir(os.path.join(folder, "train", "feedback"))
+
+
+def test_three_logistic_update_paths_agree(spark):
+    from pyspark.sql import functions as F
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(200, 16))
+    y = (rng.random(200) < 0.5).astype(float)
+    cfg = replay.CONFIGS["logistic"]
+    w0 = rng.normal(size=16) * 0.1
+    want = online.steps_on_arrays(w0, x, y, cfg)
+    pts = spark.createDataFrame([(float(b), [float(v) for v in a]) for a, b in zip(x, y)],
+                                "label double, features array<double>")
+    got, m = online.update_batch(pts, w0, cfg)
+    assert m == 200 and np.allclose(got, want, rtol=1e-10, atol=1e-12)
+    gathered = online.collect_batches(pts.withColumn("file_name", F.lit("f")))
+    row = gathered.select(online.batch_steps_column(F.col("pts"), w0, cfg).alias("w")).collect()[0]
+    assert np.allclose(row.w, want, rtol=1e-10, atol=1e-12)
+    lin = replay.CONFIGS["linear"]
+    xl = x[:, :8]
+    yl = xl @ np.arange(8) + rng.normal(size=200)
+    pl = spark.createDataFrame([(float(b), [float(v) for v in a]) for a, b in zip(xl, yl)],
+                               "label double, features array<double>")
+    got, _ = online.update_batch(pl, np.zeros(8), lin)
+    assert np.allclose(got, online.steps_on_arrays(np.zeros(8), xl, yl, lin), rtol=1e-10)
