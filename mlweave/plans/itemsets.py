@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mlweave.operators import itemsets
 from mlweave.plans import common
+from mlweave.plans.loading import LOAD_BASKETS_SQL
 
 MIN_SUPPORT = 0.2
 MIN_CONFIDENCE = 0.8
@@ -27,3 +28,37 @@ def basket_mining_report(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itemsets.rules_from_itemsets(_itemsets(spark, tables_dir), MIN_CONFIDENCE)
+
+
+# Reference SQL (DuckDB): frequent itemsets level by level (Apriori as a
+# recursive query), their ranks, and the single-consequent rules.
+_FREQUENT_ITEMSETS_CTES = f"""
+WITH RECURSIVE b AS ({LOAD_BASKETS_SQL}),
+need AS (SELECT CAST(ceil({MIN_SUPPORT} * count(*)) AS BIGINT) AS k FROM b),
+singles AS (
+  SELECT item, count(*) AS freq
+  FROM (SELECT DISTINCT basket_id, unnest(items) AS item FROM b)
+  GROUP BY item HAVING count(*) >= (SELECT k FROM need)),
+fi(items, freq) AS (
+  SELECT [item], freq FROM singles
+  UNION ALL
+  SELECT cand, count(*) FROM (
+      SELECT list_append(fi.items, s.item) AS cand
+      FROM fi JOIN singles s ON s.item > fi.items[-1]) c
+    JOIN b ON list_has_all(b.items, c.cand)
+  GROUP BY cand HAVING count(*) >= (SELECT k FROM need))
+"""
+
+BASKET_MINING_REPORT_SQL = _FREQUENT_ITEMSETS_CTES + """
+SELECT items, CAST(freq AS BIGINT) AS freq,
+       CAST(rank() OVER (ORDER BY freq DESC) AS INTEGER) AS rank
+FROM fi
+"""
+
+ASSOCIATION_RULES_SQL = _FREQUENT_ITEMSETS_CTES + f""",
+c AS (SELECT items, freq, unnest(items) AS consequent FROM fi WHERE len(items) >= 2),
+r AS (SELECT list_filter(items, lambda x: x <> consequent) AS antecedent, consequent, freq FROM c)
+SELECT r.antecedent, r.consequent, r.freq / f.freq AS confidence, CAST(r.freq AS BIGINT) AS freq
+FROM r JOIN fi f ON f.items = r.antecedent
+WHERE r.freq / f.freq >= {MIN_CONFIDENCE}
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from mlweave.plans import loading, matrices, models, recommend, statistics, text
+from mlweave.plans import itemsets, loading, matrices, models, recommend, statistics, text
 from tests.helpers import as_bag
 
 CASES = [
@@ -38,6 +38,8 @@ CASES = [
     ("ranking_metrics", recommend.ranking_metrics, recommend.RANKING_METRICS_SQL),
     ("tokenize_docs", text.tokenize_docs, text.TOKENIZE_DOCS_SQL),
     ("assign_doc_ids", text.assign_doc_ids, text.ASSIGN_DOC_IDS_SQL),
+    ("basket_mining_report", itemsets.basket_mining_report, itemsets.BASKET_MINING_REPORT_SQL),
+    ("association_rules", itemsets.association_rules, itemsets.ASSOCIATION_RULES_SQL),
 ]
 
 
