@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mlweave.plans import common
 from mlweave.sources.tables import read_table
 from mlweave.streaming import replay
+from mlweave.streaming.parsing import DENSE, LABELED, SPARSE
 
 
 def _lines(spark, tables_dir) -> DataFrame:
@@ -94,3 +95,59 @@ def online_kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = [(c, last["centres"][c * width:(c + 1) * width], float(last["weights"][c]))
             for c in range(k)]
     return spark.createDataFrame(rows, "cluster int, center array<double>, weight double")
+
+
+# Reference SQL (DuckDB) for the stream parsers, with the same line patterns.
+def _vector_sql(text: str) -> str:
+    """DuckDB expression: dense values of a vector literal, or NULL."""
+    inner = f"regexp_replace({text}, '^\\s*[\\[]\\s*|\\s*[\\]]\\s*$', '', 'g')"
+    dense = (f"CASE WHEN {inner} = '' THEN CAST([] AS DOUBLE[]) ELSE list_transform("
+             f"string_split_regex({inner}, '\\s*,\\s*'), lambda x: CAST(x AS DOUBLE)) END")
+    lists = f"regexp_extract_all({text}, '(\\[[^\\]]*\\])', 1)"
+
+    def part(k):
+        body = f"regexp_replace({lists}[{k}], '^\\s*[\\[]\\s*|\\s*[\\]]\\s*$', '', 'g')"
+        return (f"CASE WHEN {body} = '' THEN CAST([] AS DOUBLE[]) ELSE list_transform("
+                f"string_split_regex({body}, '\\s*,\\s*'), lambda x: CAST(x AS DOUBLE)) END")
+
+    size = f"CAST(regexp_extract({text}, '^\\(\\s*([0-9]+)', 1) AS INTEGER)"
+    idx, vals = part(1), part(2)
+    sparse = (f"CASE WHEN len({idx}) = len({vals}) AND len(list_distinct({idx})) = len({idx}) "
+              f"AND coalesce(list_bool_and(list_transform({idx}, lambda i: i >= 0 AND i < {size})), true) "
+              f"THEN list_transform(range({size}), lambda k: coalesce({vals}[list_position({idx}, k)], 0.0)) END")
+    return (f"CASE WHEN regexp_full_match({text}, '{DENSE}') THEN {dense} "
+            f"WHEN regexp_full_match({text}, '{SPARSE}') THEN {sparse} END")
+
+
+_WIDTH_SQL = "CASE model WHEN 'linear' THEN 8 WHEN 'logistic' THEN 16 WHEN 'kmeans' THEN 3 END"
+_FIRST_ARRIVALS_SQL = """
+SELECT s.* FROM stream_lines s
+JOIN (SELECT file_name, min(file_time) AS t0 FROM stream_lines GROUP BY file_name) f
+  ON s.file_name = f.file_name AND s.file_time = f.t0
+"""
+
+STREAM_LABELED_POINTS_SQL = f"""
+WITH p AS (
+  SELECT line_id, model, file_name, {_WIDTH_SQL} AS d,
+         TRY_CAST(regexp_extract(line, '{LABELED}', 1) AS DOUBLE) AS y,
+         {_vector_sql(f"regexp_extract(line, '{LABELED}', 2)")} AS features
+  FROM ({_FIRST_ARRIVALS_SQL})
+  WHERE role = 'train' AND model IN ('linear', 'logistic') AND regexp_full_match(line, '{LABELED}'))
+SELECT line_id, model, file_name, CASE WHEN y = 0 THEN 0.0 ELSE y END AS label, features
+FROM p
+WHERE isfinite(y) AND features IS NOT NULL AND len(features) = d
+  AND coalesce(list_bool_and(list_transform(features, lambda x: isfinite(x))), true)
+  AND (model <> 'logistic' OR y IN (0, 1))
+"""
+
+STREAM_VECTORS_SQL = f"""
+WITH p AS (
+  SELECT line_id, model, role, file_name, {_WIDTH_SQL} AS d,
+         {_vector_sql("trim(line, ' ')")} AS "values"
+  FROM ({_FIRST_ARRIVALS_SQL})
+  WHERE role = 'test' OR (role = 'train' AND model = 'kmeans'))
+SELECT line_id, model, role, file_name, "values"
+FROM p
+WHERE "values" IS NOT NULL AND len("values") = d
+  AND coalesce(list_bool_and(list_transform("values", lambda x: isfinite(x))), true)
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from mlweave.plans import itemsets, loading, matrices, models, recommend, statistics, text
+from mlweave.plans import itemsets, loading, matrices, models, recommend, statistics, streams, text
 from tests.helpers import as_bag
 
 CASES = [
@@ -40,6 +40,8 @@ CASES = [
     ("assign_doc_ids", text.assign_doc_ids, text.ASSIGN_DOC_IDS_SQL),
     ("basket_mining_report", itemsets.basket_mining_report, itemsets.BASKET_MINING_REPORT_SQL),
     ("association_rules", itemsets.association_rules, itemsets.ASSOCIATION_RULES_SQL),
+    ("stream_labeled_points", streams.stream_labeled_points, streams.STREAM_LABELED_POINTS_SQL),
+    ("stream_vectors", streams.stream_vectors, streams.STREAM_VECTORS_SQL),
 ]
 
 
