@@ -106,3 +106,54 @@ SELECT obs_id, CAST(category AS DOUBLE) AS label, [x, y] AS features
 FROM observations
 WHERE category IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
 """
+
+_NUM = common.NUMBER_SQL_PATTERN
+_BODY = r"regexp_replace(line, '^[ \t]+|[ \t]+$', '', 'g')"
+_TOKS = rf"regexp_split_to_array({_BODY}, '[ \t]+')"
+_FINITE = "coalesce(list_bool_and(list_transform({0}, lambda x: isfinite(TRY_CAST(x AS DOUBLE)))), true)"
+
+
+def _fields_sql(n: int) -> str:
+    return rf"'{_NUM}([ \t]+{_NUM}){{{n - 1}}}'"
+
+
+_TAIL_TOKS = r"regexp_split_to_array(t, '[ \t]+')"
+
+_LANDED_LINE_REASONS_SQL = rf"""
+SELECT 'svm_lines' AS source, line_id, file_name, line_no, line,
+       CASE WHEN {_BODY} = '' THEN 'blank'
+            WHEN len({_TOKS}) <> 17 THEN 'field_count'
+            WHEN NOT regexp_full_match({_BODY}, {_fields_sql(17)}) OR NOT {_FINITE.format(_TOKS)} THEN 'bad_number'
+            WHEN TRY_CAST({_TOKS}[1] AS DOUBLE) NOT IN (0, 1) THEN 'bad_label' END AS reason
+FROM svm_lines
+UNION ALL
+SELECT 'libsvm_lines', line_id, file_name, line_no, line,
+       CASE WHEN {_BODY} = '' THEN 'blank'
+            WHEN NOT (regexp_full_match({_TOKS}[1], '{_NUM}')
+                      AND coalesce(isfinite(TRY_CAST({_TOKS}[1] AS DOUBLE)), false)) THEN 'bad_label'
+            WHEN NOT regexp_full_match({_BODY}, '\S+([ \t]+[0-9]+:{_NUM})*') THEN 'bad_pair'
+            WHEN len({_TOKS}) > 1 AND NOT {_FINITE.format("list_transform(" + _TOKS + "[2:], lambda t: regexp_extract(t, ':(.*)$', 1))")} THEN 'bad_number'
+            WHEN len({_TOKS}) > 1 AND NOT coalesce(list_bool_and(list_transform({_TOKS}[2:], lambda t:
+                     coalesce(TRY_CAST(regexp_extract(t, '^([0-9]+):', 1) AS BIGINT) >= 1, false))), true) THEN 'bad_index'
+            WHEN len({_TOKS}) > 1 AND list_transform({_TOKS}[2:], lambda t: TRY_CAST(regexp_extract(t, '^([0-9]+):', 1) AS BIGINT))
+                 <> list_sort(list_distinct(list_transform({_TOKS}[2:], lambda t: TRY_CAST(regexp_extract(t, '^([0-9]+):', 1) AS BIGINT))))
+                 THEN 'index_order' END
+FROM libsvm_lines
+UNION ALL
+SELECT 'lpsa_lines', line_id, file_name, line_no, line,
+       CASE WHEN {_BODY} = '' THEN 'blank'
+            WHEN strpos(line, ',') = 0 THEN 'no_comma'
+            WHEN NOT (regexp_full_match(h, '{_NUM}') AND coalesce(isfinite(TRY_CAST(h AS DOUBLE)), false)) THEN 'bad_label'
+            WHEN len({_TAIL_TOKS}) <> 8 THEN 'field_count'
+            WHEN NOT regexp_full_match(t, {_fields_sql(8)}) OR NOT {_FINITE.format(_TAIL_TOKS)} THEN 'bad_number' END
+FROM (SELECT *, regexp_replace(substr(line, 1, strpos(line, ',') - 1), '^[ \t]+|[ \t]+$', '', 'g') AS h,
+             regexp_replace(substr(line, strpos(line, ',') + 1), '^[ \t]+|[ \t]+$', '', 'g') AS t
+      FROM lpsa_lines)
+UNION ALL
+SELECT 'vector_lines', line_id, file_name, line_no, line,
+       CASE WHEN {_BODY} = '' THEN 'blank'
+            WHEN len({_TOKS}) <> 3 THEN 'field_count'
+            WHEN NOT regexp_full_match({_BODY}, {_fields_sql(3)}) OR NOT {_FINITE.format(_TOKS)} THEN 'bad_number' END
+FROM vector_lines
+"""
+LANDED_LINE_QUARANTINE_SQL = f"SELECT * FROM ({_LANDED_LINE_REASONS_SQL}) WHERE reason IS NOT NULL"

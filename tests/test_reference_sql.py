@@ -16,6 +16,7 @@ CASES = [
     ("load_vectors", loading.load_vectors, loading.LOAD_VECTORS_SQL),
     ("load_libsvm_points", loading.load_libsvm_points, loading.LOAD_LIBSVM_POINTS_SQL),
     ("load_baskets", loading.load_baskets, loading.LOAD_BASKETS_SQL),
+    ("landed_line_quarantine", loading.landed_line_quarantine, loading.LANDED_LINE_QUARANTINE_SQL),
     ("assemble_labeled_points", loading.assemble_labeled_points, loading.ASSEMBLE_LABELED_POINTS_SQL),
     ("current_ratings", statistics.current_ratings, statistics.CURRENT_RATINGS_SQL),
     ("usage_pair_totals", statistics.usage_pair_totals, statistics.USAGE_PAIR_TOTALS_SQL),
