@@ -151,3 +151,32 @@ FROM p
 WHERE "values" IS NOT NULL AND len("values") = d
   AND coalesce(list_bool_and(list_transform("values", lambda x: isfinite(x))), true)
 """
+
+STREAM_LINE_QUARANTINE_SQL = f"""
+WITH f AS ({_FIRST_ARRIVALS_SQL}),
+t AS (
+  SELECT line_id, model, file_name, line_no, line, {_WIDTH_SQL} AS d,
+         TRY_CAST(regexp_extract(line, '{LABELED}', 1) AS DOUBLE) AS y,
+         CASE WHEN regexp_full_match(line, '{LABELED}')
+              THEN {_vector_sql(f"regexp_extract(line, '{LABELED}', 2)")} END AS v
+  FROM f WHERE role = 'train' AND model IN ('linear', 'logistic')),
+u AS (
+  SELECT line_id, model, file_name, line_no, line, {_WIDTH_SQL} AS d,
+         {_vector_sql("trim(line, ' ')")} AS v
+  FROM f WHERE role = 'test' OR (role = 'train' AND model = 'kmeans')),
+reasons AS (
+  SELECT line_id, model, file_name, line_no, line,
+         CASE WHEN y IS NULL OR NOT isfinite(y) OR v IS NULL
+                   OR NOT coalesce(list_bool_and(list_transform(v, lambda x: isfinite(x))), true)
+              THEN 'malformed'
+              WHEN len(v) <> d THEN 'width'
+              WHEN model = 'logistic' AND y NOT IN (0, 1) THEN 'bad_label' END AS reason
+  FROM t
+  UNION ALL
+  SELECT line_id, model, file_name, line_no, line,
+         CASE WHEN v IS NULL OR NOT coalesce(list_bool_and(list_transform(v, lambda x: isfinite(x))), true)
+              THEN 'malformed'
+              WHEN len(v) <> d THEN 'width' END
+  FROM u)
+SELECT * FROM reasons WHERE reason IS NOT NULL
+"""

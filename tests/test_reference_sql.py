@@ -43,6 +43,7 @@ CASES = [
     ("association_rules", itemsets.association_rules, itemsets.ASSOCIATION_RULES_SQL),
     ("stream_labeled_points", streams.stream_labeled_points, streams.STREAM_LABELED_POINTS_SQL),
     ("stream_vectors", streams.stream_vectors, streams.STREAM_VECTORS_SQL),
+    ("stream_line_quarantine", streams.stream_line_quarantine, streams.STREAM_LINE_QUARANTINE_SQL),
 ]
 
 
