@@ -1,5 +1,5 @@
 """Itemsets against brute force, rules against Spark's own, tokens and
-hashed counts against a reference MurmurHash3."""
+hashed counts against a pure-Python MurmurHash3."""
 
 import itertools
 import math

@@ -71,7 +71,7 @@ def parse_vector(text, d):
     return None
 
 
-def reference_run(rows, model):
+def numpy_run(rows, model):
     """The update rule written out with NumPy, file by file."""
     cfg = replay.CONFIGS[model]
     mine = [r for r in rows if r[1] == model]
@@ -104,11 +104,11 @@ def reference_run(rows, model):
 
 
 @pytest.mark.parametrize("model", ["linear", "logistic"])
-def test_replay_matches_reference(spark, model):
+def test_replay_matches_numpy_rule(spark, model):
     rows = make_stream()
     lines = spark.createDataFrame(rows, SCHEMA)
     res = replay.replay_online_regression(lines, model)
-    want_preds, want_states = reference_run(rows, model)
+    want_preds, want_states = numpy_run(rows, model)
     got = {r.line_id: (r.prediction if model == "linear" else r.probability)
            for r in res.predictions.collect()}
     assert set(got) == set(want_preds)
