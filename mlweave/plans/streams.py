@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mlweave.plans import common
@@ -33,6 +33,30 @@ def stream_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad_points.select(*cols).unionByName(bad_vectors.select(*cols))
 
 
+def stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per streamed file: model, role, file_name, batch_no (arrival
+    order within the model, ties by name), first arrival time, replays (later
+    arrivals under the same name, skipped), lines and valid_lines of the
+    first arrival."""
+    lines = _lines(spark, tables_dir)
+    arrivals = (lines.groupBy("model", "role", "file_name")
+                .agg(F.min("file_time").alias("first_arrival"),
+                     F.countDistinct("file_time").alias("_arrivals")))
+    first = replay.first_arrivals(lines)
+    counts = first.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    points, _ = replay.labeled_stream_points(lines)
+    vectors, _ = replay.vector_stream_points(lines)
+    valid = (points.select("file_name").unionByName(vectors.select("file_name"))
+             .groupBy("file_name").agg(F.count(F.lit(1)).alias("valid_lines")))
+    # One row per file: ordering files within a model is a small table.
+    order = Window.partitionBy("model").orderBy("first_arrival", "file_name")
+    return (arrivals.join(counts, "file_name").join(valid, "file_name", "left")
+            .select("model", "role", "file_name",
+                    F.row_number().over(order).cast("int").alias("batch_no"),
+                    "first_arrival", (F.col("_arrivals") - 1).alias("replays"), "lines",
+                    F.coalesce("valid_lines", F.lit(0)).alias("valid_lines")))
+
+
 def streaming_linear_regression_job(spark: SparkSession, tables_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
     res = replay.replay_online_regression(_lines(spark, tables_dir), "linear")
@@ -180,3 +204,17 @@ reasons AS (
   FROM u)
 SELECT * FROM reasons WHERE reason IS NOT NULL
 """
+
+STREAM_BATCHES_SQL = f"""
+WITH a AS (SELECT model, role, file_name, min(file_time) AS first_arrival,
+                  count(DISTINCT file_time) - 1 AS replays
+           FROM stream_lines GROUP BY model, role, file_name),
+c AS (SELECT file_name, count(*) AS lines FROM ({_FIRST_ARRIVALS_SQL}) GROUP BY file_name),
+v AS (SELECT file_name, count(*) AS valid_lines FROM (
+        SELECT file_name FROM ({STREAM_LABELED_POINTS_SQL})
+        UNION ALL SELECT file_name FROM ({STREAM_VECTORS_SQL})) GROUP BY file_name)
+SELECT a.model, a.role, a.file_name,
+       CAST(row_number() OVER (PARTITION BY a.model ORDER BY a.first_arrival, a.file_name) AS INTEGER) AS batch_no,
+       a.first_arrival, a.replays, c.lines, coalesce(v.valid_lines, 0) AS valid_lines
+FROM a JOIN c USING (file_name) LEFT JOIN v USING (file_name)
+"""

@@ -44,6 +44,7 @@ CASES = [
     ("stream_labeled_points", streams.stream_labeled_points, streams.STREAM_LABELED_POINTS_SQL),
     ("stream_vectors", streams.stream_vectors, streams.STREAM_VECTORS_SQL),
     ("stream_line_quarantine", streams.stream_line_quarantine, streams.STREAM_LINE_QUARANTINE_SQL),
+    ("stream_batches", streams.stream_batches, streams.STREAM_BATCHES_SQL),
 ]
 
 
