@@ -26,6 +26,19 @@ def area_under_roc(scored: DataFrame, score_col: str, label_col: str) -> float |
     return float(evaluator.evaluate(data))
 
 
+def area_under_roc_hard(scored: DataFrame, prediction_col: str, label_col: str) -> float | None:
+    """Area under the ROC curve of 0/1 predictions in one aggregate: the
+    curve has a single inner point, so the area is (TPR + TNR) / 2, which
+    equals the pair count with ties as halves."""
+    y, p = F.col(label_col) == 1.0, F.col(prediction_col) == 1.0
+    row = scored.agg(F.count(F.when(y, 1)).alias("pos"), F.count(F.when(~y, 1)).alias("neg"),
+                     F.count(F.when(y & p, 1)).alias("tp"),
+                     F.count(F.when(~y & ~p, 1)).alias("tn")).first()
+    if not row["pos"] or not row["neg"]:
+        return None
+    return 0.5 * row["tp"] / row["pos"] + 0.5 * row["tn"] / row["neg"]
+
+
 def auc_table(scored: DataFrame, score_col: str, label_col: str) -> DataFrame:
     """``(auc, positives, negatives)`` as a one-row table."""
     counts = scored.agg(

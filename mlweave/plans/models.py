@@ -117,13 +117,13 @@ def binary_classifier_eval(spark: SparkSession, tables_dir: str, seed: int = 13)
     svm = models.fit_linear_svm(train, 0.05, max_iter=100)
     scored = models.predict_linear(test, svm.coefficients)
     scored = scored.withColumn("hard", (F.col("margin") > 0).cast("double"))
-    out.append(("svm", evaluation.area_under_roc(scored, "hard", "label"),
+    out.append(("svm", evaluation.area_under_roc_hard(scored, "hard", "label"),
                 evaluation.area_under_roc(scored, "margin", "label"), n_test))
     lr = models.fit_logistic(train, 0.05, max_iter=100)
     scored = models.predict_linear(test, lr.coefficients)
     scored = scored.withColumn("prob", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
     scored = scored.withColumn("hard", (F.col("prob") > 0.5).cast("double"))
-    out.append(("logistic", evaluation.area_under_roc(scored, "hard", "label"),
+    out.append(("logistic", evaluation.area_under_roc_hard(scored, "hard", "label"),
                 evaluation.area_under_roc(scored, "prob", "label"), n_test))
     pts.unpersist()
     return spark.createDataFrame(out, "model string, auc_labels double, auc_scores double, test_rows bigint")

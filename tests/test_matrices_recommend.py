@@ -110,3 +110,14 @@ def test_rating_helpers_and_scoring(spark):
     model = models.fit_naive_bayes(pts)
     out = models.score(model, pts, ["label"]).collect()
     assert all(r.prediction == r.label for r in out)
+
+
+def test_hard_prediction_auc_equals_pair_count(spark):
+    rows = [(1.0, 1.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0), (0.0, 1.0), (0.0, 0.0), (0.0, 0.0)]
+    df = spark.createDataFrame(rows, "label double, hard double")
+    pos = [h for y, h in rows if y == 1.0]
+    neg = [h for y, h in rows if y == 0.0]
+    wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+    want = wins / (len(pos) * len(neg))
+    assert evaluation.area_under_roc_hard(df, "hard", "label") == pytest.approx(want)
+    assert evaluation.area_under_roc(df, "hard", "label") == pytest.approx(want)
