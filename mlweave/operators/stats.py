@@ -13,7 +13,7 @@ import math
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, KolmogorovSmirnovTest, Summarizer
+from pyspark.ml.stat import Correlation, KolmogorovSmirnovTest
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,24 +63,26 @@ def correlation_matrix(points: DataFrame, features_col: str, width: int) -> Data
     """The width x width Pearson matrix as ``(i, j, corr)`` rows.
 
     Spark's distributed covariance (mean-centred Gram matrix, tree
-    aggregated) gives the matrix; a one-pass min/max/count summary marks
-    constant features, whose pairs are null, as is everything with fewer
-    than two points."""
-    # Several passes follow (summary, means, covariance): keep the vectors.
-    vec = points.select(array_to_vector(features_col).alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
-    n = vec.count()
+    aggregated) gives the matrix; one aggregate (which also fills the cache)
+    counts the points and marks constant features, whose pairs are null, as
+    is everything with fewer than two points."""
+    # Several passes follow (summary, means, covariance): keep the features.
+    arr = points.select(F.col(features_col).alias("f")).persist(StorageLevel.MEMORY_AND_DISK)
+    f = [F.element_at("f", k + 1) for k in range(width)]
+    summary = arr.agg(F.count(F.lit(1)).alias("n"),
+                      *[(F.max(f[k]) > F.min(f[k])).alias(f"v{k}") for k in range(width)]).first()
+    n = int(summary["n"])
     cells = [[None] * width for _ in range(width)]
     if n >= 2:
-        summary = vec.select(Summarizer.metrics("min", "max").summary(F.col("v")).alias("s")).first()["s"]
-        lo, hi = summary["min"].toArray(), summary["max"].toArray()
-        varying = [bool(hi[k] > lo[k]) for k in range(width)]
+        varying = [bool(summary[f"v{k}"]) for k in range(width)]
+        vec = arr.select(array_to_vector("f").alias("v"))
         matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
         for a in range(width):
             for b in range(width):
                 if varying[a] and varying[b]:
                     val = 1.0 if a == b else float(matrix[a, b])
                     cells[a][b] = None if math.isnan(val) else max(-1.0, min(1.0, val))
-    vec.unpersist()
+    arr.unpersist()
     rows = [(a, b, cells[a][b]) for a in range(width) for b in range(width)]
     return points.sparkSession.createDataFrame(rows, "i int, j int, corr double")
 
