@@ -179,6 +179,8 @@ def chisq_features(points: DataFrame, features_col: str = "features",
     Cells are counted per (feature, value, label) with map-side combining.
     Label totals form a table bounded by the number of classes; it is
     checked against ``max_labels`` and inlined as a literal map."""
+    # Two passes follow (label totals, cell counts): keep the two columns.
+    points = points.select(label_col, features_col).persist(StorageLevel.MEMORY_AND_DISK)
     label_totals = points.groupBy(label_col).agg(F.count(F.lit(1)).alias("o")).collect()
     if len(label_totals) > max_labels:
         raise ValueError(f"more than {max_labels} distinct labels")
@@ -210,7 +212,9 @@ def chisq_features(points: DataFrame, features_col: str = "features",
         F.when(df_col == 0, F.lit(0.0)).otherwise(
             F.col("_nonempty") + (F.lit(float(n)) - F.col("_mass"))).alias("statistic"),
         df_col.alias("df"))
-    return _with_p_value(stats).select("feature", "statistic", "df", "p_value")
+    result = _with_p_value(stats).select("feature", "statistic", "df", "p_value")
+    points.unpersist()
+    return result
 
 
 def ks_test_normal(df: DataFrame, col: str, mean: float = 0.0, sd: float = 1.0) -> DataFrame:
