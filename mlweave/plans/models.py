@@ -194,13 +194,14 @@ FROM (SELECT list_sum(list_transform("values", lambda x: x * x)) AS d0,
 
 ROC_AUC_SQL = f"""
 WITH p AS (SELECT label, features[1] AS s FROM ({common.SVM_POINTS_SQL})),
-pos AS (SELECT s FROM p WHERE label = 1), neg AS (SELECT s FROM p WHERE label = 0),
-pairs AS (SELECT sum(CASE WHEN a.s > b.s THEN 1.0 WHEN a.s = b.s THEN 0.5 ELSE 0.0 END) AS wins
-          FROM pos a, neg b)
-SELECT CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0
-            THEN wins / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END AS auc,
-       (SELECT count(*) FROM pos) AS positives, (SELECT count(*) FROM neg) AS negatives
-FROM pairs
+r AS (SELECT label, avg(rn) OVER (PARTITION BY s) AS midrank
+      FROM (SELECT label, s, row_number() OVER (ORDER BY s) AS rn FROM p)),
+c AS (SELECT count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg,
+             sum(midrank) FILTER (WHERE label = 1) AS rank_sum FROM r)
+SELECT CASE WHEN pos > 0 AND neg > 0
+            THEN (rank_sum - pos * (pos + 1) / 2.0) / (pos * neg) END AS auc,
+       pos AS positives, neg AS negatives
+FROM c
 """
 
 MULTICLASS_METRICS_SQL = f"""

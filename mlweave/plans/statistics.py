@@ -176,8 +176,11 @@ FROM c JOIN s sa ON sa.k = c.i JOIN s sb ON sb.k = c.j
 """
 
 KERNEL_DENSITY_SQL = """
-SELECT point, avg(exp(-0.5 * ((point - x) / 1.0) * ((point - x) / 1.0)) / (1.0 * sqrt(2 * pi()))) AS density
-FROM (SELECT unnest(CAST([-1.0, 0.0, 1.0, 2.0] AS DOUBLE[])) AS point) p
-LEFT JOIN (SELECT x FROM observations WHERE x IS NOT NULL AND NOT isnan(x)) s ON true
-GROUP BY point
+SELECT unnest(points) AS point, unnest(densities) AS density
+FROM (SELECT CAST([-1.0, 0.0, 1.0, 2.0] AS DOUBLE[]) AS points,
+             [avg(exp(-0.5 * (-1.0 - x) * (-1.0 - x)) / sqrt(2 * pi())),
+              avg(exp(-0.5 * (0.0 - x) * (0.0 - x)) / sqrt(2 * pi())),
+              avg(exp(-0.5 * (1.0 - x) * (1.0 - x)) / sqrt(2 * pi())),
+              avg(exp(-0.5 * (2.0 - x) * (2.0 - x)) / sqrt(2 * pi()))] AS densities
+      FROM observations WHERE x IS NOT NULL AND NOT isnan(x))
 """
