@@ -16,6 +16,7 @@ VECTOR_WIDTH = 3
 
 
 def svm_points(spark: SparkSession, tables_dir: str) -> landed.Parsed:
+    """Binary points ``label x1 ... x16`` of the svm_lines table."""
     return landed.parse_dense_points(read_table(spark, tables_dir, "svm_lines"), SVM_WIDTH)
 
 
@@ -27,22 +28,27 @@ def libsvm_points(spark: SparkSession, tables_dir: str) -> landed.Parsed:
 
 
 def lpsa_points(spark: SparkSession, tables_dir: str) -> landed.Parsed:
+    """Regression points ``target,x1 ... x8`` of the lpsa_lines table."""
     return landed.parse_target_features(read_table(spark, tables_dir, "lpsa_lines"), LPSA_WIDTH)
 
 
 def vectors(spark: SparkSession, tables_dir: str) -> landed.Parsed:
+    """3-d vectors of the vector_lines table."""
     return landed.parse_vectors(read_table(spark, tables_dir, "vector_lines"), VECTOR_WIDTH)
 
 
 def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct items per non-blank basket line."""
     return landed.parse_baskets(read_table(spark, tables_dir, "baskets"))
 
 
 def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest valid rating per user and product."""
     return feedback.current_ratings(read_table(spark, tables_dir, "ratings"))
 
 
 def usage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage total and tally count per user and product."""
     return feedback.usage_pair_totals(read_table(spark, tables_dir, "usage"))
 
 
@@ -54,6 +60,7 @@ def write(df: DataFrame, out_dir: str | None, name: str) -> None:
 
 
 def one_row(spark: SparkSession, values: tuple, schema: str) -> DataFrame:
+    """A one-row table of the given values."""
     return spark.createDataFrame([values], schema)
 
 

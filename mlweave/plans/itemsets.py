@@ -27,6 +27,7 @@ def basket_mining_report(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules X => y of confidence at least 0.8 from the itemsets at support 0.2."""
     return itemsets.rules_from_itemsets(_itemsets(spark, tables_dir), MIN_CONFIDENCE)
 
 

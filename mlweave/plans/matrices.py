@@ -16,24 +16,29 @@ def _cells(spark, tables_dir) -> DataFrame:
 
 
 def row_matrix_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count, common width and the smallest and largest row lengths of the vectors."""
     return matrices.row_matrix_shape(common.vectors(spark, tables_dir).rows, "values")
 
 
 def indexed_row_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per row index: its columns ascending and their summed values."""
     return matrices.indexed_rows(_cells(spark, tables_dir))
 
 
 def coordinate_matrix_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Height, width, distinct entries and stored rows of the matrix entries."""
     return matrices.coordinate_shape(read_table(spark, tables_dir, "matrix_entries"))
 
 
 def rows_to_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1024 x 1024 tiles of the matrix; edge tiles are cut to its shape."""
     cells = _cells(spark, tables_dir)
     height, width = matrices.matrix_shape(cells)
     return matrices.to_blocks(cells, BLOCK_SIZE, BLOCK_SIZE, height, width)
 
 
 def entries_to_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1 x 1 tiles: one tile per distinct entry."""
     return matrices.unit_blocks(_cells(spark, tables_dir))
 
 

@@ -25,11 +25,13 @@ def least_squares_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ridge_fit(spark: SparkSession, tables_dir: str, reg: float = 0.05) -> DataFrame:
+    """Ridge weights: (1/2n)|Xw - y|^2 + reg/2 |w|^2, no intercept, unscaled features."""
     pts = common.lpsa_points(spark, tables_dir).rows
     return _weights(spark, models.fit_least_squares(pts, l2=reg).coefficients)
 
 
 def lasso_fit(spark: SparkSession, tables_dir: str, reg: float = 0.05) -> DataFrame:
+    """Lasso weights: (1/2n)|Xw - y|^2 + reg |w|_1, no intercept, unscaled features."""
     pts = common.lpsa_points(spark, tables_dir).rows
     model = models.fit_lasso(pts, reg, max_iter=1000, tol=1e-12)
     w = np.array(model.coefficients)
@@ -46,11 +48,13 @@ def elastic_net_fit(spark: SparkSession, tables_dir: str, reg: float = 0.1, mix:
 
 
 def linear_svm_fit(spark: SparkSession, tables_dir: str, reg: float = 0.05) -> DataFrame:
+    """Linear SVM weights: mean hinge loss + reg/2 |w|^2, no intercept."""
     pts = common.svm_points(spark, tables_dir).rows
     return _weights(spark, models.fit_linear_svm(pts, reg, max_iter=200, tol=1e-9).coefficients)
 
 
 def logistic_binary_fit(spark: SparkSession, tables_dir: str, reg: float = 0.05) -> DataFrame:
+    """Logistic weights: mean log loss + reg/2 |w|^2, no intercept."""
     pts = common.svm_points(spark, tables_dir).rows
     return _weights(spark, models.fit_logistic(pts, reg, max_iter=200, tol=1e-10).coefficients)
 
@@ -74,14 +78,17 @@ def random_forest_fit(spark: SparkSession, tables_dir: str, seed: int = 42) -> D
 
 
 def naive_bayes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multinomial naive Bayes log priors and log likelihoods (smoothing 0.05)."""
     return models.naive_bayes_table(common.libsvm_points(spark, tables_dir).rows, 0.05)
 
 
 def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points, squared-distance cost and first-centre count for two fixed centres."""
     return clustering.kmeans_cost(common.vectors(spark, tables_dir).rows, COST_CENTRES)
 
 
 def kmeans_report(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
+    """Two k-means clusters: centres, sizes and the total squared distance."""
     vecs = common.vectors(spark, tables_dir).rows
     model = clustering.fit_kmeans(vecs, k=2, max_iter=20, tol=1e-4, seed=seed)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
@@ -89,12 +96,14 @@ def kmeans_report(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFr
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area of the first feature as a score for the binary labels."""
     pts = common.svm_points(spark, tables_dir).rows
     scored = pts.select("label", F.element_at("features", 1).alias("score"))
     return evaluation.auc_table(scored, "score", "label")
 
 
 def multiclass_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Micro precision, recall, F1 and weighted F1 of a first-feature stand-in prediction."""
     pts = common.libsvm_points(spark, tables_dir).rows
     f = F.coalesce(F.try_element_at("features", F.lit(1)), F.lit(0.0))
     pred = F.when(f < 1.0 / 3.0, 0.0).when(f < 2.0 / 3.0, 1.0).otherwise(2.0)
@@ -102,6 +111,7 @@ def multiclass_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE, explained variance and MAE of the stand-in prediction 2.5 + first feature."""
     pts = common.lpsa_points(spark, tables_dir).rows
     scored = pts.withColumn("prediction", F.lit(2.5) + F.element_at("features", 1))
     return evaluation.regression_metrics(scored, "prediction", "label")

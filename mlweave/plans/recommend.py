@@ -19,6 +19,7 @@ def _explicit(spark, tables_dir, seed):
 
 
 def relevant_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rated user's liked products (centred rating above 0), possibly none."""
     return recommend.relevant_items(common.current_ratings(spark, tables_dir), CENTRE)
 
 

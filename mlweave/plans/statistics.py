@@ -22,59 +22,72 @@ def _obs(spark, tables_dir) -> DataFrame:
 
 
 def column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-dimension count, max, min, L1, L2, sample variance and non-zeros of the vectors."""
     return stats.column_summary(common.vectors(spark, tables_dir).rows, "values",
                                 common.VECTOR_WIDTH)
 
 
 def pearson_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of the observations' x and y over finite pairs."""
     return stats.pearson_corr(_obs(spark, tables_dir), "x", "y")
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 x 16 Pearson matrix of the binary points' features."""
     return stats.correlation_matrix(common.svm_points(spark, tables_dir).rows, "features",
                                     common.SVM_WIDTH)
 
 
 def chisq_uniform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goodness of fit of observation categories against equal frequencies."""
     return stats.chisq_uniform(_obs(spark, tables_dir), "category")
 
 
 def chisq_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goodness of fit of observation categories against given proportions."""
     return stats.chisq_expected(_obs(spark, tables_dir), "category", EXPECTED_CATEGORY_WEIGHTS)
 
 
 def chisq_independence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Independence of observation stratum and category."""
     return stats.chisq_independence(_obs(spark, tables_dir), "stratum", "category")
 
 
 def chisq_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Independence of each three-class feature from the label."""
     return stats.chisq_features(common.libsvm_points(spark, tables_dir).rows)
 
 
 def ks_test_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kolmogorov-Smirnov test of x against the standard normal."""
     return stats.ks_test_normal(_obs(spark, tables_dir), "x")
 
 
 def kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density of x at four points, bandwidth 1."""
     return stats.kernel_density(_obs(spark, tables_dir), "x", DENSITY_POINTS, 1.0)
 
 
 def sample_by_key(spark: SparkSession, tables_dir: str, seed: int = 17) -> DataFrame:
+    """Bernoulli sample of north (0.2) and south (0.3) observations."""
     return sampling.sample_by_key(_obs(spark, tables_dir), "stratum", "obs_id",
                                   STRATUM_FRACTIONS, seed).select("obs_id", "stratum")
 
 
 def sample_by_key_exact(spark: SparkSession, tables_dir: str, seed: int = 17) -> DataFrame:
+    """Exactly ceil(fraction x size) observations of north and south."""
     return sampling.sample_by_key_exact(_obs(spark, tables_dir), "stratum", "obs_id",
                                         STRATUM_FRACTIONS, seed).select("obs_id", "stratum")
 
 
 def random_normal_column(spark: SparkSession, tables_dir: str, seed: int = 19) -> DataFrame:
+    """One standard normal draw per observation row, ids 0..n-1."""
     n = _obs(spark, tables_dir).count()
     return sampling.random_normal_column(spark, n, seed)
 
 
 def random_keyed_uniform(spark: SparkSession, tables_dir: str, seed: int = 23) -> DataFrame:
+    """Ten uniform draws for each distinct stratum."""
     return sampling.random_keyed_uniform(_obs(spark, tables_dir), "stratum", 10, seed)
 
 

@@ -16,10 +16,12 @@ def _lines(spark, tables_dir) -> DataFrame:
 
 
 def stream_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid training points of the linear and logistic streams, replays skipped."""
     return replay.labeled_stream_points(_lines(spark, tables_dir))[0]
 
 
 def stream_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid test vectors of every stream and training vectors of k-means."""
     return replay.vector_stream_points(_lines(spark, tables_dir))[0]
 
 
@@ -59,6 +61,8 @@ def stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_linear_regression_job(spark: SparkSession, tables_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
+    """Online linear regression over the stream: a prediction per test
+    line; with ``out_dir`` the state history is written."""
     res = replay.replay_online_regression(_lines(spark, tables_dir), "linear")
     common.write(res.state, out_dir, "linear_state")
     return res.predictions
@@ -66,6 +70,8 @@ def streaming_linear_regression_job(spark: SparkSession, tables_dir: str,
 
 def streaming_logistic_regression_job(spark: SparkSession, tables_dir: str,
                                       out_dir: str | None = None) -> DataFrame:
+    """Online logistic regression over the stream: a class per test line;
+    with ``out_dir`` the state history is written."""
     res = replay.replay_online_regression(_lines(spark, tables_dir), "logistic")
     common.write(res.state, out_dir, "logistic_state")
     return res.predictions
@@ -85,6 +91,7 @@ def _final_weights(state: DataFrame) -> DataFrame:
 
 
 def online_linear_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of the online linear model after the whole stream."""
     state = replay.replay_online_regression(_lines(spark, tables_dir), "linear").state
     if state.isEmpty():
         return spark.createDataFrame([(i, 0.0) for i in range(8)], "feature int, weight double")
@@ -92,6 +99,7 @@ def online_linear_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def online_logistic_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of the online logistic model after the whole stream."""
     state = replay.replay_online_regression(_lines(spark, tables_dir), "logistic").state
     if state.isEmpty():
         return spark.createDataFrame([(i, 0.0) for i in range(16)], "feature int, weight double")

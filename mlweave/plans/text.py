@@ -17,14 +17,17 @@ def _docs(spark, tables_dir) -> DataFrame:
 
 
 def tokenize_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased tokens of each text, split at single white-space characters."""
     return features.tokenize(_docs(spark, tables_dir))
 
 
 def hashing_tf(spark: SparkSession, tables_dir: str, buckets: int = 10) -> DataFrame:
+    """Token counts of each document in ten MurmurHash3 buckets."""
     return features.hashed_counts_long(features.tokenize(_docs(spark, tables_dir)), buckets)
 
 
 def assign_doc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive numbers from 0 in document id order."""
     return features.assign_doc_ids(_docs(spark, tables_dir))
 
 
