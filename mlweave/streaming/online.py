@@ -189,6 +189,22 @@ def batch_steps_column(points: Column, w0, cfg: SGDConfig) -> Column:
     return F.when(F.size(points) > 0, final["w"]).otherwise(init["w"])
 
 
+def chain_steps_column(batches: Column, w0, cfg: SGDConfig) -> Column:
+    """Weights after each batch of an ordered ``array<struct<pts>>`` of
+    batches, each batch stepped as in :func:`batch_steps_column` starting
+    from the weights the previous batch left: ``array<array<double>>``."""
+    start = w0 if isinstance(w0, Column) else F.array(*[F.lit(float(v)) for v in w0])
+    init = F.struct(start.alias("w"), F.array().cast("array<array<double>>").alias("hist"))
+
+    def step(acc, batch):
+        w_new = batch_steps_column(batch["pts"], acc["w"], cfg)
+        bound = F.transform(F.array(w_new), lambda wn: F.struct(
+            wn.alias("w"), F.concat(acc["hist"], F.array(wn)).alias("hist")))
+        return F.element_at(bound, 1)
+
+    return F.aggregate(batches, init, step)["hist"]
+
+
 def collect_batches(points: DataFrame, key: str = "file_name") -> DataFrame:
     """One row per batch with its points gathered: ``(key, m, pts)``.  Use
     only for batches of bounded size."""

@@ -28,6 +28,9 @@ CONFIGS = {
 }
 # Batches up to this many points are stepped inside one task.
 SMALL_BATCH_ROWS = 100_000
+# Consecutive small batches are stepped together in one task up to this
+# many points in total.
+CHUNK_ROWS = 100_000
 # Per-batch model tables up to this many rows are broadcast to the scorer.
 BROADCAST_BATCHES = 100_000
 
@@ -96,6 +99,20 @@ class ReplayResult:
     predictions: DataFrame   # test rows with their model's output
 
 
+def _run_chunk(gathered: DataFrame, files: list[str], w, cfg: online.SGDConfig) -> dict:
+    """Step the given small files in order, in one task: ``{file: weights
+    after it}``.  The chunk's points are bounded by CHUNK_ROWS."""
+    if not files:
+        return {}
+    spark = gathered.sparkSession
+    positions = spark.createDataFrame(list(enumerate(files)), "pos int, file_name string")
+    chunk = (gathered.join(F.broadcast(positions), "file_name")
+             .agg(F.sort_array(F.collect_list(F.struct("pos", "pts"))).alias("batches")))
+    hist = chunk.select(online.chain_steps_column(F.col("batches"), _array_literal(w), cfg)
+                        .alias("h")).collect()[0]["h"]
+    return dict(zip(files, hist))
+
+
 def _resume_map(prior_state: DataFrame | None, model: str) -> dict:
     if prior_state is None:
         return {}
@@ -128,32 +145,63 @@ def replay_online_regression(lines: DataFrame, model: str,
         gathered = online.collect_batches(
             train.filter(F.col("file_name").isin(small) if small else F.lit(False)))
         gathered = gathered.coalesce(_partitions_for(sum(sizes[f] for f in small))).cache()
-        steps = online.batch_steps_column(F.col("pts"), F.col("w0"), cfg)
     w = cfg.initial()
     batch_no = 0
     state_rows, test_rows = [], []
-    for name, role in order:
+    i = 0
+    while i < len(order):
+        name, role = order[i]
         if role != "train":
             test_rows.append((name, [float(v) for v in w]))
+            i += 1
             continue
         if name in resume:
             batch_no, m, w = resume[name]
-        else:
+            state_rows.append((model, name, int(batch_no), int(m), [float(v) for v in w]))
+            i += 1
+            continue
+        if cfg.loss == "squared":
+            m, xtx, xty = stats.get(name, (0, None, None))
+            if m:
+                w = online.steps_from_statistics(w, m, xtx, xty, cfg)
+            batch_no += 1
+            state_rows.append((model, name, int(batch_no), int(m), [float(v) for v in w]))
+            i += 1
+            continue
+        m = sizes.get(name, 0)
+        if m > SMALL_BATCH_ROWS:
+            w, _ = online.update_batch(train.filter(F.col("file_name") == name), w, cfg)
+            batch_no += 1
+            state_rows.append((model, name, int(batch_no), int(m), [float(v) for v in w]))
+            i += 1
+            continue
+        # A run of consecutive small training files, bounded by CHUNK_ROWS
+        # points, is stepped file by file inside one task.
+        chunk, tests_at, rows, j = [], [], 0, i
+        while j < len(order):
+            nm, rl = order[j]
+            if rl != "train":
+                tests_at.append((len(chunk), nm))
+                j += 1
+                continue
+            size = sizes.get(nm, 0)
+            if nm in resume or size > SMALL_BATCH_ROWS or (chunk and rows + size > CHUNK_ROWS):
+                break
+            chunk.append(nm)
+            rows += size
+            j += 1
+        history = _run_chunk(gathered, [f for f in chunk if sizes.get(f, 0) > 0], w, cfg)
+        before = [float(v) for v in w]
+        after = []
+        for nm in chunk:
+            if sizes.get(nm, 0) > 0:
+                w = np.array(history[nm])
             batch_no += 1
-            if cfg.loss == "squared":
-                m, xtx, xty = stats.get(name, (0, None, None))
-                if m:
-                    w = online.steps_from_statistics(w, m, xtx, xty, cfg)
-            else:
-                m = sizes.get(name, 0)
-                if 0 < m <= SMALL_BATCH_ROWS:
-                    start = _array_literal(w)
-                    row = (gathered.filter(F.col("file_name") == name)
-                           .withColumn("w0", start).select(steps.alias("w")).collect()[0])
-                    w = np.array(row["w"])
-                elif m > SMALL_BATCH_ROWS:
-                    w, _ = online.update_batch(train.filter(F.col("file_name") == name), w, cfg)
-        state_rows.append((model, name, int(batch_no), int(m), [float(v) for v in w]))
+            after.append([float(v) for v in w])
+            state_rows.append((model, nm, int(batch_no), int(sizes.get(nm, 0)), after[-1]))
+        for pos, nm in tests_at:
+            test_rows.append((nm, before if pos == 0 else after[pos - 1]))
+        i = j
     if cfg.loss != "squared":
         gathered.unpersist()
     state = spark.createDataFrame(

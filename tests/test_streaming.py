@@ -225,3 +225,18 @@ def test_three_logistic_update_paths_agree(spark):
                                "label double, features array<double>")
     got, _ = online.update_batch(pl, np.zeros(8), lin)
     assert np.allclose(got, online.steps_on_arrays(np.zeros(8), xl, yl, lin), rtol=1e-10)
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 15])
+def test_chunked_replay_matches_numpy_rule(spark, monkeypatch, chunk_rows):
+    monkeypatch.setattr(replay, "CHUNK_ROWS", chunk_rows)
+    rows = make_stream(3)
+    res = replay.replay_online_regression(spark.createDataFrame(rows, SCHEMA), "logistic")
+    want_preds, want_states = numpy_run(rows, "logistic")
+    got = {r.line_id: r.probability for r in res.predictions.collect()}
+    assert set(got) == set(want_preds)
+    assert all(got[k] == pytest.approx(v, rel=1e-9, abs=1e-12) for k, v in want_preds.items())
+    states = sorted(res.state.collect(), key=lambda r: r.batch_no)
+    assert [(s.file_name, s.points) for s in states] == [(n, m) for n, m, _ in want_states]
+    for s, (_, _, w) in zip(states, want_states):
+        assert np.allclose(s.weights, w, rtol=1e-9, atol=1e-12)
