@@ -113,6 +113,24 @@ def _run_chunk(gathered: DataFrame, files: list[str], w, cfg: online.SGDConfig)
     return dict(zip(files, hist))
 
 
+def _run_kmeans_chunk(gathered: DataFrame, files: list[str], centres: np.ndarray,
+                      weights: np.ndarray, cfg: online.KMeansConfig) -> dict:
+    """Update the centres with the given small files in order, in one task:
+    ``{file: (centres, weights) after it}``."""
+    if not files:
+        return {}
+    spark = gathered.sparkSession
+    positions = spark.createDataFrame(list(enumerate(files)), "pos int, file_name string")
+    chunk = (gathered.join(F.broadcast(positions), "file_name")
+             .agg(F.sort_array(F.collect_list(F.struct("pos", "vals"))).alias("batches")))
+    chain = online.kmeans_chain_column(
+        F.col("batches"), _array_literal(centres, "array<array<double>>"),
+        _array_literal(weights), cfg)
+    hist = chunk.select(chain.alias("h")).collect()[0]["h"]
+    return {f: (np.array(h["c"], dtype=float), np.array(h["n"], dtype=float))
+            for f, h in zip(files, hist)}
+
+
 def _resume_map(prior_state: DataFrame | None, model: str) -> dict:
     if prior_state is None:
         return {}
@@ -235,29 +253,49 @@ def replay_online_kmeans(lines: DataFrame, cfg: online.KMeansConfig = online.KMe
     gathered = (vectors.filter(F.col("file_name").isin(small) if small else F.lit(False))
                 .groupBy("file_name").agg(F.collect_list("values").alias("vals"))
                 .coalesce(_partitions_for(sum(sizes[f] for f in small))).cache())
-    sums_col = online.cluster_sums_column(F.col("vals"), F.col("c0"), cfg.k, cfg.width)
     centres, weights = online.random_centres(spark, cfg)
     batch_no = 0
     state_rows, test_rows = [], []
-    for name, role in order:
-        if role == "test":
-            test_rows.append((name, centres.tolist()))
-            if not feedback:
+    i = 0
+    while i < len(order):
+        name, role = order[i]
+        if sizes.get(name, 0) > SMALL_BATCH_ROWS:
+            if role == "test":
+                test_rows.append((name, centres.tolist()))
+            if role == "train" or feedback:
+                centres, weights, m = online.kmeans_update(
+                    vectors.filter(F.col("file_name") == name), centres, weights, cfg)
+                batch_no += 1
+                state_rows.append(("kmeans", name, batch_no, int(m), centres.ravel().tolist(),
+                                   weights.tolist()))
+            i += 1
+            continue
+        # Consecutive small files (at most CHUNK_ROWS points together) are
+        # updated in order inside one task.
+        chunk, rows, j = [], 0, i
+        while j < len(order):
+            nm, rl = order[j]
+            size = sizes.get(nm, 0)
+            learns = rl == "train" or feedback
+            if size > SMALL_BATCH_ROWS or (chunk and learns and rows + size > CHUNK_ROWS):
+                break
+            chunk.append((nm, rl, learns))
+            rows += size if learns else 0
+            j += 1
+        hist = _run_kmeans_chunk(gathered, [nm for nm, _, learns in chunk
+                                            if learns and sizes.get(nm, 0) > 0],
+                                 centres, weights, cfg)
+        for nm, rl, learns in chunk:
+            if rl == "test":
+                test_rows.append((nm, centres.tolist()))
+            if not learns:
                 continue
-        m = sizes.get(name, 0)
-        if 0 < m <= SMALL_BATCH_ROWS:
-            current = _array_literal(centres, "array<array<double>>")
-            cells = (gathered.filter(F.col("file_name") == name).withColumn("c0", current)
-                     .select(sums_col.alias("c")).collect()[0]["c"])
-            counts = np.array([c["m"] for c in cells], dtype=float)
-            sums = np.array([c["s"] for c in cells], dtype=float)
-            centres, weights = online.apply_kmeans_sums(centres, weights, counts, sums, cfg)
-        elif m > SMALL_BATCH_ROWS:
-            centres, weights, m = online.kmeans_update(
-                vectors.filter(F.col("file_name") == name), centres, weights, cfg)
-        batch_no += 1
-        state_rows.append(("kmeans", name, batch_no, int(m), centres.ravel().tolist(),
-                           weights.tolist()))
+            if sizes.get(nm, 0) > 0:
+                centres, weights = hist[nm]
+            batch_no += 1
+            state_rows.append(("kmeans", nm, batch_no, int(sizes.get(nm, 0)),
+                               centres.ravel().tolist(), weights.tolist()))
+        i = j
     gathered.unpersist()
     state = spark.createDataFrame(
         state_rows, "model string, file_name string, batch_no int, points bigint, "

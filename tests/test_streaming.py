@@ -240,3 +240,62 @@ def test_chunked_replay_matches_numpy_rule(spark, monkeypatch, chunk_rows):
     assert [(s.file_name, s.points) for s in states] == [(n, m) for n, m, _ in want_states]
     for s, (_, _, w) in zip(states, want_states):
         assert np.allclose(s.weights, w, rtol=1e-9, atol=1e-12)
+
+
+def make_kmeans_stream(seed=5):
+    rng = np.random.default_rng(seed)
+    rows, line_id = [], 0
+    for k in range(9):
+        role = "test" if k % 3 == 2 else "train"
+        name = f"kmeans/{role}/batch-{k:03d}.txt"
+        n = 0 if k == 4 else int(rng.integers(3, 9))
+        for r in range(n):
+            centre = [0.0, 0.0, 0.0] if r % 2 else [6.0, -2.0, 1.0]
+            p = np.round(rng.normal(centre, 0.5), 3)
+            rows.append((line_id, "kmeans", role, name, T0 + datetime.timedelta(minutes=k), r + 1,
+                         "[" + ", ".join(str(v) for v in p) + "]"))
+            line_id += 1
+        rows.append((line_id, "kmeans", role, name, T0 + datetime.timedelta(minutes=k), 99, "[1,2"))
+        line_id += 1
+    return rows
+
+
+def numpy_kmeans(spark, rows, cfg):
+    centres, weights = online.random_centres(spark, cfg)
+    files = sorted({(r[4], r[3], r[2]) for r in rows})
+    states, assigned = [], {}
+    for _, name, role in files:
+        pts = []
+        for r in rows:
+            if r[3] == name:
+                v = parse_vector(r[6], 3)
+                if v is not None:
+                    pts.append((r[0], np.array(v)))
+        if role == "test":
+            for lid, p in pts:
+                assigned[lid] = int(np.argmin(((centres - p) ** 2).sum(1)))
+        counts, sums = np.zeros(cfg.k), np.zeros((cfg.k, cfg.width))
+        for _, p in pts:
+            c = int(np.argmin(((centres - p) ** 2).sum(1)))
+            counts[c] += 1
+            sums[c] += p
+        if pts:
+            centres, weights = online.apply_kmeans_sums(centres, weights, counts, sums, cfg)
+        states.append((name, len(pts), centres.copy(), weights.copy()))
+    return states, assigned
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 100_000])
+def test_kmeans_replay_matches_numpy_rule(spark, monkeypatch, chunk_rows):
+    monkeypatch.setattr(replay, "CHUNK_ROWS", chunk_rows)
+    rows = make_kmeans_stream()
+    cfg = online.KMeansConfig(k=3, width=3, seed=2)
+    res = replay.replay_online_kmeans(spark.createDataFrame(rows, SCHEMA), cfg)
+    want, assigned = numpy_kmeans(spark, rows, cfg)
+    got = sorted(res.state.collect(), key=lambda r: r.batch_no)
+    assert [(r.file_name, r.points) for r in got] == [(n, m) for n, m, _, _ in want]
+    for r, (_, _, c, n) in zip(got, want):
+        assert np.allclose(r.centres, c.ravel(), rtol=1e-9, atol=1e-12)
+        assert np.allclose(r.weights, n, rtol=1e-9)
+    clusters = {r.line_id: r.cluster for r in res.predictions.collect()}
+    assert clusters == assigned
