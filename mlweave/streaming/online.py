@@ -254,11 +254,12 @@ def cluster_sums_column(values: Column, centres, k: int | None = None,
                               F.array_repeat(F.lit(0.0), width).alias("s")) for _ in range(k)])
 
     def add(acc, v):
-        c = nearest_index(v, centres)
-        return F.transform(acc, lambda cell, i: F.when(
-            i == c, F.struct((cell["m"] + 1).alias("m"),
-                             F.zip_with(cell["s"], v, lambda a, b: a + b).alias("s"))
-        ).otherwise(cell))
+        # Bind the nearest centre once per point, then bump its cell.
+        return F.element_at(F.transform(F.array(nearest_index(v, centres)), lambda c: F.transform(
+            acc, lambda cell, i: F.when(
+                i == c, F.struct((cell["m"] + 1).alias("m"),
+                                 F.zip_with(cell["s"], v, lambda a, b: a + b).alias("s"))
+            ).otherwise(cell))), 1)
 
     return F.aggregate(values, zero, add)
 
@@ -272,10 +273,12 @@ def kmeans_chain_column(batches: Column, centres0, weights0, cfg: KMeansConfig)
     init = F.struct(centres0.alias("c"), weights0.alias("n"),
                     F.array().cast("array<struct<c:array<array<double>>,n:array<double>>>").alias("hist"))
 
-    def step(acc, batch):
-        c, n = acc["c"], acc["n"]
-        cells = cluster_sums_column(batch["vals"], c, k, width)
-        moved = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.struct(
+    def bind(value, body):
+        """Evaluate ``value`` once and pass it to ``body`` as a variable."""
+        return F.element_at(F.transform(F.array(value), body), 1)
+
+    def move(c, n, cells):
+        return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.struct(
             (F.lit(a) * F.element_at(n, i + 1) + F.element_at(cells, i + 1)["m"]).alias("n"),
             F.when(F.element_at(cells, i + 1)["m"] > 0, F.zip_with(
                 F.element_at(c, i + 1), F.element_at(cells, i + 1)["s"],
@@ -283,26 +286,27 @@ def kmeans_chain_column(batches: Column, centres0, weights0, cfg: KMeansConfig)
                 / (F.lit(a) * F.element_at(n, i + 1) + F.element_at(cells, i + 1)["m"])))
             .otherwise(F.element_at(c, i + 1)).alias("c")))
 
-        def split(m):
-            n2 = F.transform(m, lambda u: u["n"])
-            c2 = F.transform(m, lambda u: u["c"])
-            hi = F.array_position(n2, F.array_max(n2)).cast("int")
-            lo = F.array_position(n2, F.array_min(n2)).cast("int")
-            shared = (F.element_at(n2, hi) + F.element_at(n2, lo)) / 2.0
-            base = F.element_at(c2, hi)
-            up = F.transform(base, lambda x: x + F.lit(1e-14) * F.greatest(F.abs(x), F.lit(1.0)))
-            down = F.transform(base, lambda x: x - F.lit(1e-14) * F.greatest(F.abs(x), F.lit(1.0)))
-            do = F.element_at(n2, lo) < F.lit(1e-8) * F.element_at(n2, hi)
-            n3 = F.transform(n2, lambda v, i: F.when(do & ((i + 1 == hi) | (i + 1 == lo)), shared)
-                             .otherwise(v))
-            c3 = F.transform(c2, lambda cc, i: F.when(do & (i + 1 == hi), up)
-                             .when(do & (i + 1 == lo), down).otherwise(cc))
-            return F.struct(c3.alias("c"), n3.alias("n"))
-
-        bound = F.transform(F.array(split(moved)), lambda st: F.struct(
-            st["c"].alias("c"), st["n"].alias("n"),
-            F.concat(acc["hist"], F.array(st)).alias("hist")))
-        return F.element_at(bound, 1)
+    def split(m):
+        n2 = F.transform(m, lambda u: u["n"])
+        c2 = F.transform(m, lambda u: u["c"])
+        hi = F.array_position(n2, F.array_max(n2)).cast("int")
+        lo = F.array_position(n2, F.array_min(n2)).cast("int")
+        shared = (F.element_at(n2, hi) + F.element_at(n2, lo)) / 2.0
+        base = F.element_at(c2, hi)
+        up = F.transform(base, lambda x: x + F.lit(1e-14) * F.greatest(F.abs(x), F.lit(1.0)))
+        down = F.transform(base, lambda x: x - F.lit(1e-14) * F.greatest(F.abs(x), F.lit(1.0)))
+        do = F.element_at(n2, lo) < F.lit(1e-8) * F.element_at(n2, hi)
+        n3 = F.transform(n2, lambda v, i: F.when(do & ((i + 1 == hi) | (i + 1 == lo)), shared)
+                         .otherwise(v))
+        c3 = F.transform(c2, lambda cc, i: F.when(do & (i + 1 == hi), up)
+                         .when(do & (i + 1 == lo), down).otherwise(cc))
+        return F.struct(c3.alias("c"), n3.alias("n"))
+
+    def step(acc, batch):
+        cells = cluster_sums_column(batch["vals"], acc["c"], k, width)
+        return bind(cells, lambda cl: bind(move(acc["c"], acc["n"], cl), lambda mv: bind(
+            split(mv), lambda st: F.struct(st["c"].alias("c"), st["n"].alias("n"),
+                                           F.concat(acc["hist"], F.array(st)).alias("hist")))))
 
     return F.aggregate(batches, init, step)["hist"]
 
