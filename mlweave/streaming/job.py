@@ -28,23 +28,26 @@ from pyspark.sql.streaming import StreamingQuery
 from mlweave.streaming import online
 from mlweave.streaming.parsing import parse_training_lines, parse_vector_lines, vector_text
 from mlweave.sources.tables import write_once
-from mlweave.streaming.replay import CONFIGS
+from mlweave.streaming.replay import CONFIGS, replay_online_regression
 
 STATE_SCHEMA = "batch_id long, file_name string, points long, weights array<double>"
 KMEANS_STATE_SCHEMA = ("batch_id long, file_name string, points long, "
                        "centres array<double>, weights array<double>")
 
 
-def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Streaming lines of new files under ``folder``: ``role`` (from the
-    ``train``/``test`` sub-folder), ``file_name`` and ``line``; one file per
-    micro-batch in arrival order."""
-    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", 1)
+    ``train``/``test`` sub-folder), ``file_name``, ``file_time`` (the file's
+    modification time) and ``line``; up to ``files_per_trigger`` files per
+    micro-batch, taken in arrival order."""
+    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_trigger)
              .option("recursiveFileLookup", "true").load(folder))
     path = F.col("_metadata.file_path")
     return lines.select(
         F.when(path.contains("/train/"), F.lit("train")).otherwise(F.lit("test")).alias("role"),
-        path.alias("file_name"), F.col("value").alias("line"))
+        path.alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_time"),
+        F.col("value").alias("line"))
 
 
 def _latest_state(spark: SparkSession, state_dir: str, batch_id: int, schema: str):
@@ -101,14 +104,46 @@ def online_regression_batch(model: str, state_dir: str, out_dir: str):
     return process
 
 
+def online_regression_files(model: str, state_dir: str, out_dir: str):
+    """The ``foreachBatch`` function for micro-batches of several files:
+    each file is still its own update, in arrival order (as in the replay of
+    a landed stream), starting from the state the previous micro-batch
+    left; state N holds the weights after the micro-batch's last file."""
+    cfg = CONFIGS[model]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        prior = _latest_state(spark, state_dir, batch_id, STATE_SCHEMA)
+        w0 = np.array(prior["weights"]) if prior is not None else cfg.initial()
+        lines = batch.select(F.monotonically_increasing_id().alias("line_id"),
+                             F.lit(model).alias("model"), "role", "file_name", "file_time",
+                             F.lit(0).alias("line_no"), "line")
+        res = replay_online_regression(lines, model, initial_weights=w0)
+        states = sorted(res.state.collect(), key=lambda r: r["batch_no"])
+        w = states[-1]["weights"] if states else [float(v) for v in w0]
+        names = [r["file_name"] for r in states]
+        _write_state(spark, state_dir, batch_id,
+                     (batch_id, ",".join(names), int(sum(r["points"] for r in states)),
+                      [float(v) for v in w]), STATE_SCHEMA)
+        _publish(res.predictions.drop("line_id"), out_dir, batch_id)
+        batch.unpersist()
+
+    return process
+
+
 def start_online_regression(spark: SparkSession, model: str, folder: str, out_dir: str,
                             checkpoint_dir: str, state_dir: str | None = None,
-                            available_now: bool = True,
-                            interval: str = "20 seconds") -> StreamingQuery:
-    """Start the online ``linear`` or ``logistic`` learner on ``folder``."""
+                            available_now: bool = True, interval: str = "20 seconds",
+                            files_per_trigger: int = 1) -> StreamingQuery:
+    """Start the online ``linear`` or ``logistic`` learner on ``folder``.
+    With ``files_per_trigger`` above 1 a micro-batch takes several files and
+    still learns from them one by one, in arrival order."""
     state_dir = state_dir or f"{checkpoint_dir.rstrip('/')}/model_state"
-    writer = (watch_lines(spark, folder).writeStream
-              .foreachBatch(online_regression_batch(model, state_dir, out_dir))
+    handler = (online_regression_batch(model, state_dir, out_dir) if files_per_trigger == 1
+               else online_regression_files(model, state_dir, out_dir))
+    writer = (watch_lines(spark, folder, files_per_trigger).writeStream
+              .foreachBatch(handler)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -140,11 +140,14 @@ def _resume_map(prior_state: DataFrame | None, model: str) -> dict:
 
 
 def replay_online_regression(lines: DataFrame, model: str,
-                             prior_state: DataFrame | None = None) -> ReplayResult:
+                             prior_state: DataFrame | None = None,
+                             initial_weights=None) -> ReplayResult:
     """Train the online ``linear`` or ``logistic`` model over the landed
     stream and score every test line with the weights current at its
     file's arrival.  ``prior_state`` (a state table written by an earlier
-    run) is resumed from: its batches are not learned again."""
+    run) is resumed from: its batches are not learned again.
+    ``initial_weights`` replaces the zero start (a live stream passes the
+    weights its previous micro-batch left)."""
     spark = lines.sparkSession
     cfg = CONFIGS[model]
     mine = lines.filter(F.col("model") == model)
@@ -163,7 +166,7 @@ def replay_online_regression(lines: DataFrame, model: str,
         gathered = online.collect_batches(
             train.filter(F.col("file_name").isin(small) if small else F.lit(False)))
         gathered = gathered.coalesce(_partitions_for(sum(sizes[f] for f in small))).cache()
-    w = cfg.initial()
+    w = cfg.initial() if initial_weights is None else np.asarray(initial_weights, dtype=float)
     batch_no = 0
     state_rows, test_rows = [], []
     i = 0

@@ -299,3 +299,24 @@ def test_kmeans_replay_matches_numpy_rule(spark, monkeypatch, chunk_rows):
         assert np.allclose(r.weights, n, rtol=1e-9)
     clusters = {r.line_id: r.cluster for r in res.predictions.collect()}
     assert clusters == assigned
+
+
+@pytest.mark.parametrize("model", ["linear", "logistic"])
+def test_multi_file_triggers_match_replay(spark, model):
+    rows = make_stream(6)
+    res = replay.replay_online_regression(spark.createDataFrame(rows, SCHEMA), model)
+    col = "prediction" if model == "linear" else "probability"
+    want = sorted(round(r[col], 9) for r in res.predictions.collect())
+    final = sorted(res.state.collect(), key=lambda r: r.batch_no)[-1].weights
+    work = tempfile.mkdtemp(prefix="stream-multi-")
+    folder, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
+    land_files(rows, folder, model, upto=4)
+    for _ in range(2):
+        q = start_online_regression(spark, model, folder, out, ckpt, files_per_trigger=3)
+        q.awaitTermination(300)
+        q.stop()
+        land_files(rows, folder, model)
+    got = sorted(round(r[col], 9) for r in spark.read.parquet(out).collect())
+    assert got == want
+    states = spark.read.parquet(os.path.join(ckpt, "model_state")).orderBy("batch_id").collect()
+    assert np.allclose(states[-1].weights, final, rtol=1e-9)
