@@ -3,6 +3,7 @@ latent Dirichlet allocation by expectation-maximisation."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
@@ -70,13 +71,17 @@ def fit_lda_em(term_counts_long: DataFrame, k: int = 3, max_iter: int = 5, seed:
     term (CountVectorizer with no size or frequency cut)."""
     use_configured_checkpoint_dir(term_counts_long.sparkSession)
     alpha = doc_concentration if doc_concentration is not None else 50.0 / k + 1.0
+    # The terms are read twice (vocabulary, then counts): keep them.
+    docs = term_counts_long.persist(StorageLevel.MEMORY_AND_DISK)
     cv = CountVectorizer(inputCol="terms", outputCol="vec", vocabSize=1 << 30, minDF=1.0)
-    cv_model = cv.fit(term_counts_long)
-    corpus = cv_model.transform(term_counts_long).select(F.col(id_col).alias("id"), "vec")
+    cv_model = cv.fit(docs)
+    corpus = cv_model.transform(docs).select(F.col(id_col).alias("id"), "vec")
     lda = LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="vec",
               docConcentration=[float(alpha)], topicConcentration=float(topic_concentration),
               checkpointInterval=10)
-    return lda.fit(corpus), list(cv_model.vocabulary)
+    model = lda.fit(corpus)
+    docs.unpersist()
+    return model, list(cv_model.vocabulary)
 
 
 def topic_term_table(spark, model, vocabulary) -> DataFrame:
