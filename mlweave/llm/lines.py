@@ -15,7 +15,8 @@ from mlweave.llm.common import stored
 
 #: Shortest line that may match another by one word: 4 of 5 words agree.
 LEAST_WORDS = 5
-STEP = 0x9E3779B97F4A7C15 | 1
+STEP = 0x9E3779B97F4A7C15
+SIDES = np.array(["swap", "long", "short"], dtype=object)
 
 
 def _digest(words: list[str], tag: int) -> int:
@@ -60,13 +61,24 @@ def variants(words: list[str]) -> tuple[np.ndarray, int]:
 def _emit_variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each line its variants as (side, key): side `swap` joins lines that
     differ at one place, `long` a line to the `short` ones it extends."""
+    def table() -> pd.DataFrame:
+        counts = [len(k) for k in keys]
+        return pd.DataFrame({"line": np.repeat(np.array(names, dtype=object), counts), "key": np.concatenate(keys),
+                             "side": np.concatenate([np.repeat(SIDES, [(n - 1) // 2, (n - 1) // 2, 1]) for n in counts])})
+
+    names, keys = [], []
     for batch in batches:
         for line, text in zip(batch["line"], batch["text"]):
             words = text.split()
             shorter, whole = variants(words)
             place = (shorter.view(np.uint64) * np.uint64(STEP) + np.arange(len(words), dtype=np.uint64)).view(np.int64)
-            yield pd.DataFrame({"line": line, "key": np.concatenate((place, shorter, [whole])),
-                                "side": ["swap"] * len(words) + ["long"] * len(words) + ["short"]})
+            names.append(line)
+            keys.append(np.concatenate((place, shorter, [whole])))
+            if len(names) == 1000:
+                yield table()
+                names, keys = [], []
+    if names:
+        yield table()
 
 
 @F.pandas_udf(BooleanType())
