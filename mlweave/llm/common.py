@@ -3,30 +3,14 @@ connected components."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors can read and write: `spark.checkpoint.dir`.
+from mlweave.session import ensure_checkpoint_dir
 
-    Only a local session may leave it unset; it then gets a new temporary
-    folder.  Anywhere else that would scatter files over machines, so it
-    raises.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="mlweave-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -37,7 +21,7 @@ def stored(df: DataFrame) -> DataFrame:
     session's JVM ends.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     jvm = spark._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
