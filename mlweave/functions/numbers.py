@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # point and digits), and an optional exponent.  NaN, Infinity, hex and
 # suffixed forms are not numbers.
 NUMBER_BODY = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-NUMBER_PATTERN = "^" + NUMBER_BODY + "$"
+# ``\\z`` is the very end: ``$`` would also match before a final line terminator.
+NUMBER_PATTERN = "^" + NUMBER_BODY + r"\z"
 
 # Spaces and tabs: the separators of landed point files.
 BLANKS = "[ \\t]"
@@ -19,7 +20,7 @@ WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 def strip_blanks(col: Column) -> Column:
     """Trim spaces and tabs at both ends."""
-    return F.regexp_replace(col, f"^{BLANKS}+|{BLANKS}+$", "")
+    return F.regexp_replace(col, f"^{BLANKS}+|{BLANKS}+\\z", "")
 
 
 def to_number(tok: Column) -> Column:

@@ -28,8 +28,9 @@ def tokenize_column(text: Column) -> Column:
     """Lower-case, then split at every single white-space character
     (space, tab, LF, VT, FF, CR).  Leading and inner empty tokens stay,
     trailing ones go; '' gives [''] and separators alone give []."""
-    lowered = F.lower(text)
-    body = F.regexp_replace(lowered, WHITESPACE + "+$", "")
+    # Sigma is lowered apart: at the end of a word F.lower would write it differently.
+    lowered = F.lower(F.translate(text, "\u03a3", "\u03c3"))
+    body = F.regexp_replace(lowered, WHITESPACE + r"+\z", "")
     return (F.when(text == "", F.array(F.lit("")))
             .when(body == "", F.array().cast("array<string>"))
             .otherwise(F.split(body, WHITESPACE, -1)))

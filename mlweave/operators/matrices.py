@@ -59,8 +59,8 @@ def to_blocks(cells: DataFrame, rows_per_block: int, cols_per_block: int,
     are cut to the matrix shape."""
     r, c = int(rows_per_block), int(cols_per_block)
     tiled = cells.select(
-        F.floor(F.col("i") / r).cast("bigint").alias("block_i"),
-        F.floor(F.col("j") / c).cast("bigint").alias("block_j"),
+        F.expr(f"i div {r}").alias("block_i"),
+        F.expr(f"j div {c}").alias("block_j"),
         F.struct(F.pmod("i", F.lit(r)).cast("bigint").alias("i"),
                  F.pmod("j", F.lit(c)).cast("bigint").alias("j"),
                  F.col("value").cast("double").alias("value")).alias("_e"))

@@ -54,7 +54,7 @@ def ordinal_positions(df: DataFrame, key: str, out_col: str = "seq",
     cuts = quantile_cuts(df, key, n_rows, rows_per_bucket)
     bucketed = bucket_by_cuts(df, key, cuts)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: a bounded table (n_rows / rows_per_bucket rows).
+    # One row per bucket: n_rows / rows_per_bucket rows.
     offsets = counts.select(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket")
@@ -62,7 +62,7 @@ def ordinal_positions(df: DataFrame, key: str, out_col: str = "seq",
          - F.col("_n")).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(F.col(key), *[F.col(c) for c in order_cols or []])
     ranked = bucketed.withColumn("_rank", F.row_number().over(within) - 1)
-    return (ranked.join(F.broadcast(offsets), "_bucket")
+    return (ranked.join(offsets, "_bucket")
             .withColumn(out_col, (F.col("_offset") + F.col("_rank")).cast("bigint"))
             .drop("_bucket", "_rank", "_offset"))
 

@@ -8,6 +8,7 @@ partition.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,9 +69,9 @@ def sample_by_key_exact(df: DataFrame, stratum: str, key: str, fractions: dict,
     sizes = {r[0]: r[1] for r in eligible.groupBy(stratum).count().collect()}
     if not sizes:
         return eligible.drop("_u").limit(0)
-    n_buckets = max(1, min(1 << 20, math.ceil(max(sizes.values()) / rows_per_bucket)))
-    need = {k: math.ceil(wanted[k] * n - 1e-12) for k, n in sizes.items()}
-    staged = eligible.withColumn("_b", F.floor(F.col("_u") * n_buckets).cast("int"))
+    n_buckets = max(1, math.ceil(max(sizes.values()) / rows_per_bucket))
+    need = {k: math.ceil(Decimal(str(wanted[k])) * n) for k, n in sizes.items()}
+    staged = eligible.withColumn("_b", F.floor(F.col("_u") * n_buckets).cast("bigint"))
     counts = staged.groupBy(stratum, "_b").agg(F.count(F.lit(1)).alias("_n"))
     # One row per (stratum, bucket): at most len(fractions) * n_buckets rows.
     need_col = F.create_map(*[x for k, v in need.items() for x in (F.lit(k), F.lit(int(v)))])
@@ -80,7 +81,7 @@ def sample_by_key_exact(df: DataFrame, stratum: str, key: str, fractions: dict,
             .filter((F.col("_before") < F.col("_need")))
             .select(stratum, "_b", (F.col("_need") - F.col("_before")).alias("_room"),
                     (F.col("_before") + F.col("_n") <= F.col("_need")).alias("_whole")))
-    joined = staged.join(F.broadcast(cuts), [stratum, "_b"])
+    joined = staged.join(cuts, [stratum, "_b"])
     whole = joined.filter("_whole")
     edge = joined.filter(~F.col("_whole"))
     ranked = (edge.withColumn("_r", F.row_number().over(

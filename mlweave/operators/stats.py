@@ -129,7 +129,8 @@ def chisq_expected(df: DataFrame, category: str, weights: dict) -> DataFrame:
     checked = obs.withColumn("_w", F.when(known.isNotNull(), known).otherwise(
         F.raise_error(F.concat(F.lit("category without an expected weight: "),
                                F.col(category).cast("string")))))
-    counts = checked.groupBy(category).agg(F.count(F.lit(1)).alias("o"))
+    # Grouping by the weight keeps its check in the plan.
+    counts = checked.groupBy(category, "_w").agg(F.count(F.lit(1)).alias("o"))
     agg = counts.agg(F.coalesce(F.sum("o"), F.lit(0)).alias("n"),
                      F.map_from_entries(F.collect_list(F.struct(F.col(category), F.col("o"))))
                      .alias("obs"))
@@ -172,40 +173,24 @@ def chisq_independence(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def chisq_features(points: DataFrame, features_col: str = "features",
-                   label_col: str = "label", max_labels: int = 10_000) -> DataFrame:
+                   label_col: str = "label") -> DataFrame:
     """One independence test per feature position against the label, every
     distinct feature value a category.
 
-    Cells are counted per (feature, value, label) with map-side combining.
-    Label totals form a table bounded by the number of classes; it is
-    checked against ``max_labels`` and inlined as a literal map."""
+    Cells are counted per (feature, value, label) with map-side combining and
+    joined with the totals of their label and of their value."""
     # Two passes follow (label totals, cell counts): keep the two columns.
     points = points.select(label_col, features_col).persist(StorageLevel.MEMORY_AND_DISK)
-    label_totals = points.groupBy(label_col).agg(F.count(F.lit(1)).alias("o")).collect()
-    if len(label_totals) > max_labels:
-        raise ValueError(f"more than {max_labels} distinct labels")
-    n = sum(r["o"] for r in label_totals)
-    n_labels = len(label_totals)
-    totals = F.create_map(*[x for r in label_totals
-                            for x in (F.lit(r[label_col]), F.lit(float(r["o"])))])
+    label_totals = points.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("label_total"))
+    n, n_labels = label_totals.agg(F.coalesce(F.sum("label_total"), F.lit(0)), F.count(F.lit(1))).first()
     cells = (points.select(F.col(label_col).alias("label"),
                            F.posexplode(features_col).alias("pos", "value"))
              .groupBy("pos", "value", "label").agg(F.count(F.lit(1)).alias("o")))
-    # One row per (feature, value): at most n_labels cells each.
-    per_value = (cells.groupBy("pos", "value")
-                 .agg(F.sum("o").alias("row_total"),
-                      F.collect_list(F.struct("label", "o")).alias("cells")))
-
-    def e(cell):
-        return F.col("row_total") * F.element_at(totals, cell["label"]) / F.lit(float(n))
-
-    per_value = per_value.select(
-        "pos",
-        F.aggregate("cells", F.lit(0.0), lambda acc, c: acc + (c["o"] - e(c)) ** 2 / e(c)).alias("_nonempty"),
-        F.aggregate("cells", F.lit(0.0), lambda acc, c: acc + e(c)).alias("_mass"))
-    stats = (per_value.groupBy("pos")
-             .agg(F.sum("_nonempty").alias("_nonempty"), F.sum("_mass").alias("_mass"),
-                  F.count(F.lit(1)).alias("_values")))
+    value_totals = cells.groupBy("pos", "value").agg(F.sum("o").alias("value_total"))
+    e = F.col("value_total") * F.col("label_total") / F.lit(float(n))
+    stats = (cells.join(label_totals, "label").join(value_totals, ["pos", "value"])
+             .groupBy("pos").agg(F.sum((F.col("o") - e) ** 2 / e).alias("_nonempty"), F.sum(e).alias("_mass"))
+             .join(value_totals.groupBy("pos").agg(F.count(F.lit(1)).alias("_values")), "pos"))
     df_col = ((F.col("_values") - 1) * F.lit(n_labels - 1)).cast("bigint")
     stats = stats.select(
         (F.col("pos") + 1).cast("int").alias("feature"),

@@ -46,7 +46,7 @@ def _split(staged: DataFrame, reason: Column, row_cols: list) -> Parsed:
 
 def _fields_pattern(n: int) -> str:
     """A whole trimmed line of exactly ``n`` numbers separated by blanks."""
-    return f"^{NUMBER_BODY}({BLANKS}+{NUMBER_BODY}){{{n - 1}}}$"
+    return f"^{NUMBER_BODY}({BLANKS}+{NUMBER_BODY}){{{n - 1}}}\\z"
 
 
 def _finite(values: Column) -> Column:
@@ -80,7 +80,7 @@ def parse_dense_points(lines: DataFrame, n_features: int,
     return _split(staged, reason, ["line_id", "label", "features"])
 
 
-_PAIRS_LINE = rf"^\S+({BLANKS}+[0-9]+:{NUMBER_BODY})*$"
+_PAIRS_LINE = rf"^\S+({BLANKS}+[0-9]+:{NUMBER_BODY})*\z"
 
 
 def parse_sparse_points(lines: DataFrame) -> Parsed:
@@ -164,7 +164,7 @@ def parse_rating_lines(lines: DataFrame) -> Parsed:
     staged = lines.withColumn("_n", F.size(fields))
     reason = (F.when(strip_blanks(F.col("line")) == "", F.lit("blank"))
               .when(F.col("_n") != 3, F.lit("field_count"))
-              .when(~f[0].rlike(f"^{_INT}$") | ~f[1].rlike(f"^{_INT}$")
+              .when(~f[0].rlike(f"^{_INT}\\z") | ~f[1].rlike(f"^{_INT}\\z")
                     | f[0].try_cast("bigint").isNull() | f[1].try_cast("bigint").isNull(),
                     F.lit("bad_id"))
               .when(to_number(f[2]).isNull(), F.lit("bad_number")))

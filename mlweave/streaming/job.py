@@ -43,8 +43,10 @@ def watch_lines(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
     lines = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_trigger)
              .option("recursiveFileLookup", "true").load(folder))
     path = F.col("_metadata.file_path")
+    # The role is the first folder below the watched one, wherever that lies.
+    below = F.substring_index(path, f"/{folder.rstrip('/').rpartition('/')[2]}/", -1)
     return lines.select(
-        F.when(path.contains("/train/"), F.lit("train")).otherwise(F.lit("test")).alias("role"),
+        F.when(below.startswith("train/"), F.lit("train")).otherwise(F.lit("test")).alias("role"),
         path.alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_time"),
         F.col("value").alias("line"))

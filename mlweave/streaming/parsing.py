@@ -16,39 +16,41 @@ _INT_LIST = r"\[" + _S + r"(?:[0-9]+" + _S + r"(?:," + _S + r"[0-9]+" + _S + r")
 DENSE = _LIST
 SPARSE = r"\(" + _S + "[0-9]+" + _S + "," + _S + _INT_LIST + _S + "," + _S + _LIST + _S + r"\)"
 VECTOR = "(?:" + DENSE + "|" + SPARSE + ")"
-LABELED = r"^" + _S + r"\(" + _S + "(" + _NUM + ")" + _S + "," + _S + "(" + VECTOR + ")" + _S + r"\)" + _S + "$"
+LABELED = r"^" + _S + r"\(" + _S + "(" + _NUM + ")" + _S + "," + _S + "(" + VECTOR + ")" + _S + r"\)" + _S + r"\z"
 
 
 def _numbers(list_text: Column) -> Column:
-    inner = F.regexp_replace(list_text, r"^\s*\[\s*|\s*\]\s*$", "")
+    inner = F.regexp_replace(list_text, r"^\s*\[\s*|\s*\]\s*\z", "")
     toks = F.split(inner, r"\s*,\s*")
     return F.when(inner == "", F.array().cast("array<double>")).otherwise(
         F.transform(toks, lambda t: to_number(t)))
 
 
-def vector_values(text: Column) -> Column:
+def vector_values(text: Column, width: Column) -> Column:
     """Dense values of a vector literal, or null when it is malformed or a
-    sparse index repeats or is out of range."""
+    sparse index repeats or is out of range.  A sparse vector that declares
+    more than ``width`` values is cut after one more, which tells that it is
+    too wide without building it."""
     t = F.trim(text)
     dense = _numbers(t)
     size = F.regexp_extract(t, r"^\(\s*([0-9]+)", 1).try_cast("int")
     lists = F.regexp_extract_all(t, F.lit(r"(\[[^\]]*\])"), 1)
-    idx = F.transform(_numbers(F.element_at(lists, 1)), lambda v: v.cast("int"))
+    idx = F.transform(_numbers(F.element_at(lists, 1)), lambda v: v.try_cast("int"))
     vals = _numbers(F.element_at(lists, 2))
     ok_sparse = ((F.size(idx) == F.size(vals)) & (F.size(F.array_distinct(idx)) == F.size(idx))
-                 & F.forall(idx, lambda i: (i >= 0) & (i < size)))
-    lookup = F.map_from_arrays(idx, vals)
+                 & F.forall(idx, lambda i: i.isNotNull() & (i >= 0) & (i < size)))
+    lookup = F.when(ok_sparse, F.map_from_arrays(idx, vals))
     sparse = F.when(ok_sparse & (size > 0), F.transform(
-        F.sequence(F.lit(0), size - 1), lambda k: F.coalesce(F.element_at(lookup, k), F.lit(0.0)))
+        F.sequence(F.lit(0), F.least(size - 1, width)), lambda k: F.coalesce(F.element_at(lookup, k), F.lit(0.0)))
     ).when(ok_sparse & (size == 0), F.array().cast("array<double>"))
-    good = F.when(t.rlike("^" + DENSE + "$"), dense).when(t.rlike("^" + SPARSE + "$"), sparse)
+    good = F.when(t.rlike("^" + DENSE + r"\z"), dense).when(t.rlike("^" + SPARSE + r"\z"), sparse)
     return F.when(F.forall(good, lambda v: v.isNotNull()), good)
 
 
-def labeled_point(line: Column) -> tuple[Column, Column]:
+def labeled_point(line: Column, width: Column) -> tuple[Column, Column]:
     """(label, dense features) of a ``(y,vector)`` line, nulls when invalid."""
     label = to_number(F.regexp_extract(line, LABELED, 1))
-    feats = vector_values(F.regexp_extract(line, LABELED, 2))
+    feats = vector_values(F.regexp_extract(line, LABELED, 2), width)
     ok = line.rlike(LABELED)
     return F.when(ok, label), F.when(ok, feats)
 
@@ -73,7 +75,7 @@ def parse_training_lines(lines: DataFrame, width, binary) -> DataFrame:
     a ``reason`` (null for valid lines)."""
     width = width if isinstance(width, Column) else F.lit(int(width))
     binary = binary if isinstance(binary, Column) else F.lit(bool(binary))
-    label, feats = labeled_point(F.col("line"))
+    label, feats = labeled_point(F.col("line"), width)
     staged = lines.withColumn("label", label).withColumn("features", feats)
     reason = (F.when(F.col("label").isNull() | F.col("features").isNull(), F.lit("malformed"))
               .when(F.size("features") != width, F.lit("width"))
@@ -85,7 +87,7 @@ def parse_training_lines(lines: DataFrame, width, binary) -> DataFrame:
 def parse_vector_lines(lines: DataFrame, width) -> DataFrame:
     """Adds dense ``values`` and a ``reason`` (null for valid lines)."""
     width = width if isinstance(width, Column) else F.lit(int(width))
-    staged = lines.withColumn("values", vector_values(F.col("line")))
+    staged = lines.withColumn("values", vector_values(F.col("line"), width))
     reason = (F.when(F.col("values").isNull(), F.lit("malformed"))
               .when(F.size("values") != width, F.lit("width")))
     return staged.withColumn("reason", reason)

@@ -38,3 +38,45 @@ def test_writers_never_replace(spark, tmp_path):
     with pytest.raises(Exception):
         write_new(b, fresh)
     assert [r.x for r in spark.read.parquet(fresh).collect()] == [1]
+
+
+def test_unknown_category_fails(spark):
+    import pytest
+    rows = spark.createDataFrame([(1,), (2,), (9,)], "category int")
+    with pytest.raises(Exception, match="without an expected weight"):
+        stats.chisq_expected(rows, "category", {1: 0.5, 2: 0.5}).collect()
+
+
+def test_line_terminators_are_not_blanks(spark):
+    from mlweave.sources import landed
+    ends = ["", "\r", "\n", "\u0085", "\u2028"]
+    rows = spark.createDataFrame([(i, "f", i, "1 2 3" + end) for i, end in enumerate(ends)],
+                                 "line_id long, file_name string, line_no int, line string")
+    parsed = landed.parse_vectors(rows, 3)
+    assert [(r.line_id, r["values"]) for r in parsed.rows.collect()] == [(0, [1.0, 2.0, 3.0])]
+
+
+def test_tokens_of_sigma_and_line_separators(spark):
+    from mlweave.operators.features import tokenize_column
+    rows = spark.createDataFrame([("ΟΔΟΣ a",), ("a \u2028",)], "text string")
+    assert [r[0] for r in rows.select(tokenize_column(rows["text"])).collect()] == [["οδοσ", "a"], ["a", "\u2028"]]
+
+
+def test_huge_sparse_vectors_are_rejected(spark):
+    from mlweave.streaming.parsing import parse_vector_lines
+    texts = ["(8,[99999999999],[1.0])", "(2000000000,[0],[1.0])", "(3,[1],[2.0])"]
+    rows = parse_vector_lines(spark.createDataFrame([(t,) for t in texts], "line string"), 3).collect()
+    assert [r.reason for r in rows] == ["malformed", "width", None]
+    assert rows[2]["values"] == [0.0, 2.0, 0.0]
+
+
+def test_block_of_a_huge_row_index(spark):
+    cells = spark.createDataFrame([((1 << 60) - 1, 0, 1.0)], "i long, j long, value double")
+    block = matrices.to_blocks(cells, 1024, 1024, 1 << 60, 1).first()
+    assert (block.block_i, block.n_rows) == ((1 << 50) - 1, 1024)
+
+
+def test_exact_sample_takes_the_ceiling_of_the_exact_share(spark):
+    from mlweave.operators.sampling import sample_by_key_exact
+    rows = spark.range(273_100).selectExpr("id", "'a' as stratum")
+    assert sample_by_key_exact(rows, "stratum", "id", {"a": 0.07}, seed=1).count() == 19_117

@@ -108,7 +108,7 @@ def test_random_split_law(spark, data_dir):
 
 def test_exported_text_reads_back_exactly(spark, data_dir):
     lines = loading.export_points_text(spark, data_dir)
-    label, feats = labeled_point(F.col("line"))
+    label, feats = labeled_point(F.col("line"), F.lit(16))
     back = lines.select("line_id", label.alias("label"), feats.alias("features"))
     pts = common.svm_points(spark, data_dir).rows
     joined = back.join(pts.withColumnRenamed("label", "l").withColumnRenamed("features", "f"), "line_id")
