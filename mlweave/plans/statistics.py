@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mlweave.operators import sampling, stats
 from mlweave.plans import common
 from mlweave.sources import feedback
-from mlweave.sources.tables import read_table
+from mlweave.sources.tables import read_table, write_once
 
 # Expected category proportions of the goodness-of-fit test, categories 1..6.
 EXPECTED_CATEGORY_WEIGHTS = {1: 0.30, 2: 0.25, 3: 0.20, 4: 0.12, 5: 0.08, 6: 0.05}
@@ -109,9 +109,10 @@ def current_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """The latest valid rating per user and product.
 
     With ``out_dir`` the landed rows are upserted into the versioned table
-    ``out_dir/current_ratings`` (each run appends version n + 1 merged from
-    version n and the new rows, so rerunning on the same input changes
-    nothing) and invalid rows go to ``out_dir/ratings_quarantine``."""
+    ``out_dir/current_ratings``: version n + 1 is merged from version n and
+    the landed rows, and appears only when it is complete.  Invalid rows go to
+    ``out_dir/ratings_quarantine``.  A run that changes no rating adds no
+    version."""
     ratings = read_table(spark, tables_dir, "ratings")
     current = feedback.current_ratings(ratings)
     if not out_dir:
@@ -122,15 +123,16 @@ def current_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None =
         versions = spark.read.parquet(target)
         version = int(versions.agg(F.max("version")).first()[0])
         latest = versions.filter(F.col("version") == version).drop("version")
-        current = feedback.merge_current_ratings(latest, ratings)
+        current = feedback.merge_current_ratings(latest, ratings).select(latest.columns)
+        if current.exceptAll(latest).isEmpty():  # a merge never loses a pair
+            return latest
     except Exception as err:  # the first run finds no table
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    (current.withColumn("version", F.lit(version + 1))
-     .write.mode("append").partitionBy("version").parquet(target))
-    (feedback.rating_rejects(ratings).withColumn("version", F.lit(version + 1))
-     .write.mode("append").partitionBy("version").parquet(f"{out_dir.rstrip('/')}/ratings_quarantine"))
-    return (spark.read.parquet(target).filter(F.col("version") == version + 1).drop("version"))
+    rejects = feedback.rating_rejects(ratings)
+    write_once(rejects, f"{out_dir.rstrip('/')}/ratings_quarantine/version={version + 1}")
+    write_once(current, f"{target}/version={version + 1}")
+    return spark.read.parquet(f"{target}/version={version + 1}")
 
 
 # Reference SQL (DuckDB) for the statistics whose result SQL can state.

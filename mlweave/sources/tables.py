@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +28,23 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """Write ``df`` to ``path`` unless a complete write is already there.
 
-    Nothing is ever deleted: a finished earlier write (say, of a replayed
-    stream batch) is kept and the call returns False; otherwise the rows are
-    appended to the folder, which an interrupted earlier attempt left without
-    committed files."""
-    if is_complete(df.sparkSession, path):
+    A finished earlier write (say, of a replayed stream batch) is kept and the
+    call returns False.  Every attempt writes to a folder of its own beside
+    ``path``, which readers pass over, and takes the name ``path`` once it is
+    complete, so rows never appear in part or twice.  A folder that holds an
+    incomplete write is set aside there, never deleted."""
+    spark = df.sparkSession
+    if is_complete(spark, path):
         return False
-    df.write.mode("append").format(fmt).save(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(attempt)
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(to_path(path)):
+        files.rename(to_path(path), to_path(f"{attempt}-unfinished"))
+    if not files.rename(to_path(attempt), to_path(path)):
+        raise OSError(f"could not publish {attempt} as {path}")
     return True
 
 

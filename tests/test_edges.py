@@ -40,6 +40,17 @@ def test_writers_never_replace(spark, tmp_path):
     assert [r.x for r in spark.read.parquet(fresh).collect()] == [1]
 
 
+def test_interrupted_write_is_not_doubled(spark, tmp_path):
+    from mlweave.sources.tables import write_once
+    rows = spark.createDataFrame([(1,), (2,)], "x int")
+    path = tmp_path / "out" / "batch_id=3"
+    rows.coalesce(1).write.parquet(str(path))
+    (path / "_SUCCESS").unlink()  # as if the first attempt had stopped here
+    assert write_once(rows, str(path))
+    assert not write_once(rows, str(path))
+    assert sorted(r.x for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2]
+
+
 def test_unknown_category_fails(spark):
     import pytest
     rows = spark.createDataFrame([(1,), (2,), (9,)], "category int")

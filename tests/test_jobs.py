@@ -197,6 +197,6 @@ def test_current_ratings_merge_in_batches_and_rerun(spark, data_dir, tmp_path):
     second = sorted(map(tuple, statistics.current_ratings(spark, data_dir, out_dir=out).collect()))
     assert first == second == sorted(map(tuple, whole.collect()))
     versions = spark.read.parquet(f"{out}/current_ratings").select("version").distinct().count()
-    assert versions == 2
-    bad = spark.read.parquet(f"{out}/ratings_quarantine").filter("version = 2")
+    assert versions == 1  # the second run changed nothing
+    bad = spark.read.parquet(f"{out}/ratings_quarantine")
     assert bad.count() == bad.select("rating_id").distinct().count() > 0
