@@ -3,14 +3,13 @@ latent Dirichlet allocation by expectation-maximisation."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mlweave.functions.draws import uniform
 from mlweave.operators.models import with_vectors
-from mlweave.session import use_configured_checkpoint_dir
+from mlweave.sources.tables import stored
 
 
 def squared_distance(values: Column, centre) -> Column:
@@ -62,32 +61,58 @@ def cluster_report(vectors: DataFrame, centres, values_col: str = "values") -> D
     return row.select(F.inline(cells), F.coalesce("cost", F.lit(0.0)).alias("cost"))
 
 
-def fit_lda_em(term_counts_long: DataFrame, k: int = 3, max_iter: int = 5, seed: int = 1,
-               doc_concentration: float | None = None, topic_concentration: float = 1.1,
-               id_col: str = "doc_id"):
-    """LDA by expectation-maximisation over ``(doc, tokens)`` documents.
-
-    Returns ``(model, vocabulary)``.  The vocabulary is every distinct
-    term (CountVectorizer with no size or frequency cut)."""
-    use_configured_checkpoint_dir(term_counts_long.sparkSession)
-    alpha = doc_concentration if doc_concentration is not None else 50.0 / k + 1.0
-    # The terms are read twice (vocabulary, then counts): keep them.
-    docs = term_counts_long.persist(StorageLevel.MEMORY_AND_DISK)
-    cv = CountVectorizer(inputCol="terms", outputCol="vec", vocabSize=1 << 30, minDF=1.0)
-    cv_model = cv.fit(docs)
-    corpus = cv_model.transform(docs).select(F.col(id_col).alias("id"), "vec")
-    lda = LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="vec",
-              docConcentration=[float(alpha)], topicConcentration=float(topic_concentration),
-              checkpointInterval=10)
-    model = lda.fit(corpus)
-    docs.unpersist()
-    return model, list(cv_model.vocabulary)
-
-
-def topic_term_table(spark, model, vocabulary) -> DataFrame:
-    """``(topic, term, weight)`` from the fitted topic matrix; under EM the
-    weights are expected term counts per topic."""
-    matrix = model.topicsMatrix().toArray()
-    rows = [(int(t), vocabulary[v], float(matrix[v, t]))
-            for v in range(matrix.shape[0]) for t in range(matrix.shape[1])]
-    return spark.createDataFrame(rows, "topic int, term string, weight double")
+def _mass(k: int, shares: str = "share") -> Column:
+    """Expected tokens per topic, summed over a group of (n, share) cells."""
+    return F.array(*[F.sum(F.col("n") * F.col(shares)[t]) for t in range(k)])
+
+
+def fit_topics(tokens: DataFrame, k: int = 3, rounds: int = 5, seed: int = 1,
+               doc_prior: float | None = None, topic_prior: float = 1.1,
+               id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
+    """Latent Dirichlet allocation by expectation-maximisation.
+
+    Returns one row per document and distinct non-empty token: ``id_col``,
+    ``term``, ``n`` (occurrences) and ``share``, the expected share of them
+    that each topic holds.  Every round sums the shares per document and per
+    term, joins both sums to the cells and shares each cell out anew.  The
+    vocabulary stays a distributed table; only one total per topic reaches
+    the caller.  Each term starts with shares drawn from its hash, so a fit
+    depends on the seed and the texts alone.
+    """
+    doc_prior = 50.0 / k + 1.0 if doc_prior is None else doc_prior
+    draws = F.array(*[-F.log(F.lit(1.0) - uniform(seed, F.col("term"), stream=t)) + 1e-9 for t in range(k)])
+
+    def shared_out(cells, weights):
+        weighed = cells.select(id_col, "term", "n", weights.alias("_w"))
+        total = F.aggregate("_w", F.lit(0.0), lambda a, b: a + b)
+        return stored(weighed.select(id_col, "term", "n", F.transform("_w", lambda w: w / total).alias("share")))
+
+    counts = (tokens.select(id_col, F.explode(tokens_col).alias("term")).filter(F.col("term") != "")
+              .groupBy(id_col, "term").agg(F.count(F.lit(1)).cast("double").alias("n")))
+    cells = shared_out(counts, draws)
+    for _ in range(rounds):
+        per_doc = cells.groupBy(id_col).agg(_mass(k).alias("_doc"))
+        per_term = cells.groupBy("term").agg(_mass(k).alias("_term"))
+        size, *totals = per_term.agg(F.count(F.lit(1)), *[F.sum(F.col("_term")[t]) for t in range(k)]).first()
+        if not size:
+            break
+        weights = F.array(*[(F.col("_term")[t] + (topic_prior - 1.0)) * (F.col("_doc")[t] + (doc_prior - 1.0))
+                            / (totals[t] + size * (topic_prior - 1.0)) for t in range(k)])
+        cells = shared_out(cells.join(per_doc, id_col).join(per_term, "term"), weights)
+    return cells
+
+
+def topic_term_table(cells: DataFrame, k: int = 3) -> DataFrame:
+    """``(topic, term, weight)``: the expected occurrences of every term that
+    each topic holds, from the cells of :func:`fit_topics`."""
+    return (cells.groupBy("term").agg(_mass(k).alias("_mass"))
+            .select(F.posexplode("_mass").alias("topic", "weight"), "term").select("topic", "term", "weight"))
+
+
+def document_mixes(cells: DataFrame, k: int = 3, id_col: str = "doc_id") -> DataFrame:
+    """``(id, tokens, mix, topic)``: each document's topic shares and the
+    largest of them, ties to the lower topic."""
+    per_doc = cells.groupBy(id_col).agg(F.sum("n").alias("_n"), _mass(k).alias("_mass"))
+    mixed = per_doc.select(id_col, F.col("_n").cast("bigint").alias("tokens"),
+                           F.transform("_mass", lambda m: m / F.col("_n")).alias("mix"))
+    return mixed.withColumn("topic", (F.array_position("mix", F.array_max("mix")) - 1).cast("int"))

@@ -45,3 +45,19 @@ def rules_from_itemsets(itemsets: DataFrame, min_confidence: float = 0.8) -> Dat
             .withColumn("confidence", F.col("freq") / F.col("_fx"))
             .filter(F.col("confidence") >= F.lit(min_confidence))
             .select("antecedent", "consequent", "confidence", "freq"))
+
+
+def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(basket_id, item, confidence, rules)``: items that a basket lacks and
+    rules imply from those it holds, with the best confidence and the number
+    of rules.
+
+    A rule is looked up by the first item of its antecedent, so it meets each
+    basket at most once; the rest of the antecedent is then checked in place."""
+    rules = rules.withColumn("_first", F.element_at("antecedent", 1))
+    held = baskets.select("basket_id", "items", F.explode("items").alias("_first"))
+    complete = F.size(F.array_except("antecedent", "items")) == 0
+    return (held.join(rules, "_first")
+            .filter(complete & ~F.array_contains("items", F.col("consequent")))
+            .groupBy("basket_id", F.col("consequent").alias("item"))
+            .agg(F.max("confidence").alias("confidence"), F.count_distinct("antecedent").alias("rules")))

@@ -147,6 +147,25 @@ def chisq_expected(df: DataFrame, category: str, weights: dict) -> DataFrame:
     return _with_p_value(stats).select("n", "statistic", "df", "p_value")
 
 
+def chisq_frequencies(cells: DataFrame, observed: str, expected: str | None = None) -> DataFrame:
+    """Goodness of fit of given frequencies, one row of ``cells`` per
+    category: ``(total, statistic, df, p_value)``.
+
+    Frequencies are expected in proportion to the ``expected`` column, or
+    equal without one.  A negative frequency or a total of zero fails."""
+    everything = Window.partitionBy()  # one row per category
+    share = F.col(expected).cast("double") if expected else F.lit(1.0)
+    cells = cells.select(F.col(observed).cast("double").alias("o"), share.alias("w"))
+    cells = cells.select("o", (F.sum("o").over(everything) * F.col("w") / F.sum("w").over(everything)).alias("e"))
+    total = F.coalesce(F.sum("o"), F.lit(0.0))
+    checked = F.when((total == 0) | (F.min("o") < 0), F.raise_error(
+        F.lit("frequencies must not be negative or all zero")).cast("double")).otherwise(total)
+    stats = cells.agg(checked.alias("total"),
+                      F.sum(F.try_divide((F.col("o") - F.col("e")) ** 2, F.col("e"))).alias("statistic"),
+                      (F.count(F.lit(1)) - 1).cast("int").alias("df"))
+    return _with_p_value(stats)
+
+
 def chisq_independence(df: DataFrame, a: str, b: str) -> DataFrame:
     """Pearson independence test of two categorical columns, empty cells
     included, no continuity correction."""

@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from mlweave.operators import itemsets
 from mlweave.plans import common
 from mlweave.plans.loading import LOAD_BASKETS_SQL
+from mlweave.sources.tables import stored
 
 MIN_SUPPORT = 0.2
 MIN_CONFIDENCE = 0.8
 
 
 def _itemsets(spark, tables_dir) -> DataFrame:
-    return itemsets.frequent_itemsets(common.baskets(spark, tables_dir), MIN_SUPPORT)
+    """Frequent itemsets, mined once: every use below reads them twice."""
+    return stored(itemsets.frequent_itemsets(common.baskets(spark, tables_dir), MIN_SUPPORT))
 
 
 def basket_mining_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ranked frequent itemsets; with ``out_dir`` also the rules."""
-    found = _itemsets(spark, tables_dir).cache()
+    found = _itemsets(spark, tables_dir)
     ranked = itemsets.rank_itemsets(found)
     if out_dir:
         common.write(ranked, out_dir, "itemsets")
@@ -31,6 +33,12 @@ def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itemsets.rules_from_itemsets(_itemsets(spark, tables_dir), MIN_CONFIDENCE)
 
 
+def basket_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items to suggest to each basket: those that the association rules imply
+    from what it holds and that it lacks."""
+    return itemsets.suggest_items(common.baskets(spark, tables_dir), association_rules(spark, tables_dir))
+
+
 # Reference SQL (DuckDB): frequent itemsets level by level (Apriori as a
 # recursive query), their ranks, and the single-consequent rules.
 _FREQUENT_ITEMSETS_CTES = f"""
@@ -63,3 +71,11 @@ SELECT r.antecedent, r.consequent, r.freq / f.freq AS confidence, CAST(r.freq AS
 FROM r JOIN fi f ON f.items = r.antecedent
 WHERE r.freq / f.freq >= {MIN_CONFIDENCE}
 """
+
+BASKET_RECOMMENDATIONS_SQL = f"""
+SELECT b.basket_id, r.consequent AS item, max(r.confidence) AS confidence,
+       count(DISTINCT r.antecedent) AS rules
+FROM ({LOAD_BASKETS_SQL}) b JOIN ({ASSOCIATION_RULES_SQL}) r
+  ON list_has_all(b.items, r.antecedent) AND NOT list_contains(b.items, r.consequent)
+GROUP BY b.basket_id, r.consequent
+"""

@@ -9,7 +9,7 @@ from mlweave.operators.features import labeled_points
 from mlweave.plans import common
 from mlweave.sources import landed
 from mlweave.sources.tables import read_table, write_new
-from mlweave.streaming.parsing import point_text
+from mlweave.streaming.parsing import parse_training_lines, point_text, vector_text
 
 
 def _land(parsed, out_dir, name) -> DataFrame:
@@ -74,6 +74,32 @@ def export_points_text(spark: SparkSession, tables_dir: str, out_dir: str | None
     return lines
 
 
+def export_points_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Binary points read back from their exported lines, each marked with
+    whether it is ``same`` as the point it came from, to the last bit."""
+    read = parse_training_lines(export_points_text(spark, tables_dir), common.SVM_WIDTH, binary=True)
+    valid = F.col("reason").isNull()
+    # Doubles are written in their shortest exact form, so equal text means equal bits.
+    same = valid & (point_text(F.col("label"), F.col("features")) == F.col("line"))
+    return read.select("line_id", F.when(valid, F.col("label")).alias("label"),
+                       F.when(valid, F.col("features")).alias("features"),
+                       F.coalesce(same, F.lit(False)).alias("same"))
+
+
+def seed_training_folders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Regression points and 3-d vectors as lines that the online linear and
+    k-means learners read; with ``out_dir`` each model's lines are written to
+    its training folder, ``out_dir/<model>/train``."""
+    points = common.lpsa_points(spark, tables_dir).rows.select(
+        F.lit("linear").alias("model"), "line_id", point_text(F.col("label"), F.col("features")).alias("line"))
+    vectors = common.vectors(spark, tables_dir).rows.select(
+        F.lit("kmeans").alias("model"), "line_id", vector_text(F.col("values")).alias("line"))
+    if out_dir:
+        for model, lines in (("linear", points), ("kmeans", vectors)):
+            write_new(lines.select("line"), f"{out_dir.rstrip('/')}/{model}/train", "text")
+    return points.union(vectors)
+
+
 def random_split_points(spark: SparkSession, tables_dir: str, seed: int = 13) -> DataFrame:
     """Each binary point to 'test' with probability 0.3, else 'train'."""
     pts = common.svm_points(spark, tables_dir).rows

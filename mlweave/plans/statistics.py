@@ -98,6 +98,19 @@ def usage_pair_totals(spark: SparkSession, tables_dir: str, out_dir: str | None
     return totals
 
 
+def chisq_weighted_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether product usage is spread evenly over weekdays: summed counts
+    against equal frequencies ('equal') and against the number of dates with
+    tallies on each weekday ('days')."""
+    tallies = read_table(spark, tables_dir, "usage").select("usage_id", "day", "count").dropDuplicates(["usage_id"])
+    dates = tallies.filter("day is not null").groupBy(F.to_date("day").alias("date")).agg(F.sum("count").alias("used"))
+    weekdays = dates.groupBy(F.weekday("date")).agg(F.sum("used").alias("used"), F.count(F.lit(1)).alias("dates")).cache()
+    tests = [stats.chisq_frequencies(weekdays, "used", expected).select(F.lit(name).alias("test"), "*")
+             for name, expected in (("equal", None), ("days", "dates"))]
+    weekdays.unpersist()
+    return tests[0].union(tests[1])
+
+
 def ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating rows that can never become current (null rating, or outside
     1..5), once per rating_id, with the reason."""

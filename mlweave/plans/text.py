@@ -67,20 +67,27 @@ def text_cross_validation_job(spark: SparkSession, tables_dir: str, seed: int =
     return spark.createDataFrame(rows, "num_features int, reg_param double, mean_auc double, chosen boolean")
 
 
+def _topics(spark: SparkSession, tables_dir: str, seed: int) -> DataFrame:
+    """Three topics by five rounds of expectation-maximisation, document
+    prior 50/3 + 1, topic prior 1.1."""
+    return clustering.fit_topics(features.tokenize(_docs(spark, tables_dir)), k=3, rounds=5, seed=seed,
+                                 doc_prior=50.0 / 3.0 + 1.0, topic_prior=1.1)
+
+
 def lda_topics_report(spark: SparkSession, tables_dir: str, seed: int = 3,
                       out_dir: str | None = None) -> DataFrame:
-    """Three-topic LDA by EM (5 iterations, document prior 50/3 + 1, topic
-    prior 1.1) over non-empty tokens: each topic's weight for every term."""
-    toks = features.tokenize(_docs(spark, tables_dir))
-    terms = toks.select(F.col("doc_id"), F.filter("tokens", lambda t: t != "").alias("terms"))
-    model, vocab = clustering.fit_lda_em(terms, k=3, max_iter=5, seed=seed,
-                                         doc_concentration=50.0 / 3.0 + 1.0,
-                                         topic_concentration=1.1)
-    table = clustering.topic_term_table(spark, model, vocab)
+    """Each topic's weight for every term of the documents."""
+    table = clustering.topic_term_table(_topics(spark, tables_dir, seed))
     common.write(table, out_dir, "topic_terms")
     return table
 
 
+def document_topics(spark: SparkSession, tables_dir: str, seed: int = 3) -> DataFrame:
+    """Each document's mix of the topics of ``lda_topics_report`` and its
+    leading topic, for grouping documents by subject."""
+    return clustering.document_mixes(_topics(spark, tables_dir, seed))
+
+
 # Reference SQL (DuckDB) for the text jobs SQL can state.
 TOKENIZE_DOCS_SQL = r"""
 SELECT doc_id,

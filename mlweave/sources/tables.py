@@ -7,12 +7,37 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from mlweave.session import ensure_checkpoint_dir
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared checkpoint folder, removed when the session's
+    JVM ends."""
+    path = f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return path
+
+
+def stored(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write `df` to a new table in the shared folder and read it back.
+
+    This cuts the lineage: a lost executor costs only the tasks it ran.  With
+    ``partition_by`` a filter on that column reads only its own files; rows
+    are gathered by it first, large groups in several tasks."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession)
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker
     exists)."""

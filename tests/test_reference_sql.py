@@ -41,6 +41,7 @@ CASES = [
     ("assign_doc_ids", text.assign_doc_ids, text.ASSIGN_DOC_IDS_SQL),
     ("basket_mining_report", itemsets.basket_mining_report, itemsets.BASKET_MINING_REPORT_SQL),
     ("association_rules", itemsets.association_rules, itemsets.ASSOCIATION_RULES_SQL),
+    ("basket_recommendations", itemsets.basket_recommendations, itemsets.BASKET_RECOMMENDATIONS_SQL),
     ("stream_labeled_points", streams.stream_labeled_points, streams.STREAM_LABELED_POINTS_SQL),
     ("stream_vectors", streams.stream_vectors, streams.STREAM_VECTORS_SQL),
     ("stream_line_quarantine", streams.stream_line_quarantine, streams.STREAM_LINE_QUARANTINE_SQL),
