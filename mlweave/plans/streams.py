@@ -6,33 +6,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mlweave.plans import common
-from mlweave.sources.tables import read_table
+from mlweave.sources.tables import is_complete, read_table, stored, write_once
 from mlweave.streaming import replay
 from mlweave.streaming.parsing import DENSE, LABELED, SPARSE
 
+STATE_SCHEMA = "model string, file_name string, batch_no int, points bigint, weights array<double>"
+
 
 def _lines(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "stream_lines")
 
 
-def stream_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _parsed(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """The parsed stream; with ``out_dir`` its invalid lines are written there."""
+    parsed = replay.parsed_stream(_lines(spark, tables_dir))
+    if out_dir:
+        parsed = stored(parsed)
+        common.write(replay.stream_rejects(parsed), out_dir, "stream_quarantine")
+    return parsed
+
+
+def stream_labeled_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid training points of the linear and logistic streams, replays skipped."""
-    return replay.labeled_stream_points(_lines(spark, tables_dir))[0]
+    return replay.labeled_stream_points(_parsed(spark, tables_dir, out_dir))
 
 
-def stream_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid test vectors of every stream and training vectors of k-means."""
-    return replay.vector_stream_points(_lines(spark, tables_dir))[0]
+    return replay.vector_stream_points(_parsed(spark, tables_dir, out_dir))
 
 
 def stream_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed lines of non-replayed files that do not parse as the point
     or vector their model and role expect, with the reason."""
-    lines = _lines(spark, tables_dir)
-    _, bad_points = replay.labeled_stream_points(lines)
-    _, bad_vectors = replay.vector_stream_points(lines)
-    cols = ["line_id", "model", "file_name", "line_no", "line", "reason"]
-    return bad_points.select(*cols).unionByName(bad_vectors.select(*cols))
+    return replay.stream_rejects(_parsed(spark, tables_dir))
 
 
 def stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,41 +47,59 @@ def stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     order within the model, ties by name), first arrival time, replays (later
     arrivals under the same name, skipped), lines and valid_lines of the
     first arrival."""
-    lines = _lines(spark, tables_dir)
-    arrivals = (lines.groupBy("model", "role", "file_name")
+    arrivals = (_lines(spark, tables_dir).groupBy("model", "role", "file_name")
                 .agg(F.min("file_time").alias("first_arrival"),
                      F.countDistinct("file_time").alias("_arrivals")))
-    first = replay.first_arrivals(lines)
-    counts = first.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    points, _ = replay.labeled_stream_points(lines)
-    vectors, _ = replay.vector_stream_points(lines)
-    valid = (points.select("file_name").unionByName(vectors.select("file_name"))
-             .groupBy("file_name").agg(F.count(F.lit(1)).alias("valid_lines")))
+    counts = _parsed(spark, tables_dir).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_lines"))
     # One row per file: ordering files within a model is a small table.
     order = Window.partitionBy("model").orderBy("first_arrival", "file_name")
-    return (arrivals.join(counts, "file_name").join(valid, "file_name", "left")
+    return (arrivals.join(counts, "file_name")
             .select("model", "role", "file_name",
                     F.row_number().over(order).cast("int").alias("batch_no"),
-                    "first_arrival", (F.col("_arrivals") - 1).alias("replays"), "lines",
-                    F.coalesce("valid_lines", F.lit(0)).alias("valid_lines")))
+                    "first_arrival", (F.col("_arrivals") - 1).alias("replays"), "lines", "valid_lines"))
+
+
+def _regression_job(spark: SparkSession, tables_dir: str, model: str, out_dir: str | None) -> DataFrame:
+    """Learn and score one model's stream.  With ``out_dir`` every state row
+    is written to ``<model>_state`` as soon as its batch is learned, and a
+    later run resumes from there; then each test file's scores are written
+    once, below ``<model>_scored``, and the invalid lines."""
+    lines = _lines(spark, tables_dir)
+    if not out_dir:
+        return replay.replay_online_regression(lines, model).predictions.drop("values")
+    base = f"{out_dir.rstrip('/')}/{model}"
+
+    def keep(row: tuple) -> None:
+        write_once(spark.createDataFrame([row], STATE_SCHEMA).coalesce(1), f"{base}_state/batch-{row[2]:08d}")
+
+    first = is_complete(spark, f"{base}_state/batch-{1:08d}")
+    prior = spark.read.schema(STATE_SCHEMA).parquet(f"{base}_state/batch-*") if first else None
+    result = replay.replay_online_regression(lines, model, prior, keep=keep)
+    scored = result.predictions.drop("values")
+    for file in scored.select("file_name").distinct().toLocalIterator():
+        name = file["file_name"]
+        write_once(scored.filter(F.col("file_name") == name), f"{base}_scored/{name.replace('/', '-')}")
+    write_once(result.rejects, f"{base}_quarantine")
+    return scored
 
 
 def streaming_linear_regression_job(spark: SparkSession, tables_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
-    """Online linear regression over the stream: a prediction per test
-    line; with ``out_dir`` the state history is written."""
-    res = replay.replay_online_regression(_lines(spark, tables_dir), "linear")
-    common.write(res.state, out_dir, "linear_state")
-    return res.predictions
+    """Online linear regression over the stream: a prediction per test line."""
+    return _regression_job(spark, tables_dir, "linear", out_dir)
 
 
 def streaming_logistic_regression_job(spark: SparkSession, tables_dir: str,
                                       out_dir: str | None = None) -> DataFrame:
-    """Online logistic regression over the stream: a class per test line;
-    with ``out_dir`` the state history is written."""
-    res = replay.replay_online_regression(_lines(spark, tables_dir), "logistic")
-    common.write(res.state, out_dir, "logistic_state")
-    return res.predictions
+    """Online logistic regression over the stream: a class per test line."""
+    return _regression_job(spark, tables_dir, "logistic", out_dir)
+
+
+def online_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the online linear and logistic models predict each training
+    batch just before they learn from it."""
+    return replay.batch_errors(_lines(spark, tables_dir), online_state_history(spark, tables_dir))
 
 
 def streaming_kmeans_job(spark: SparkSession, tables_dir: str) -> DataFrame:

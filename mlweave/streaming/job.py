@@ -5,14 +5,14 @@ with ``maxFilesPerTrigger=1`` each micro-batch is one newly arrived file, in
 arrival order, and a path already seen is never read again.  For micro-batch
 N, ``foreachBatch``:
 
-1. loads the newest model state with a batch id below N (or the initial
-   model), so a replayed batch starts from the same state and nothing is
-   learned twice;
+1. loads the state of batch N - 1 (or the initial model), so a replayed
+   batch starts from the same state and nothing is learned twice;
 2. updates the model with the batch's valid training lines (every pass a
    distributed aggregate) and writes state N;
 3. scores the batch's valid test lines with the updated model and writes
    ``out_dir/batch_id=N`` once, when there is anything to write (a replayed
-   batch finds its complete output and leaves it as it is).
+   batch finds its complete output and leaves it as it is), and the lines
+   that do not parse beside it.
 
 The state table lives beside the stream checkpoint, because batch ids start
 again from 0 with a new checkpoint.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mlweave.streaming import online
-from mlweave.streaming.parsing import parse_training_lines, parse_vector_lines, vector_text
+from mlweave.streaming.parsing import parse_vector_lines, vector_text
 from mlweave.sources.tables import write_once
 from mlweave.streaming.replay import CONFIGS, replay_online_regression
 
@@ -52,15 +52,9 @@ def watch_lines(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
         F.col("value").alias("line"))
 
 
-def _latest_state(spark: SparkSession, state_dir: str, batch_id: int, schema: str):
-    try:
-        states = spark.read.schema(schema).parquet(state_dir)
-    except Exception as err:  # no state written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    rows = states.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return rows[0] if rows else None
+def _latest_state(spark: SparkSession, state_dir: str, batch_id: int):
+    """The state that the micro-batch before this one left."""
+    return spark.read.parquet(f"{state_dir}/batch_id={batch_id - 1}").first() if batch_id else None
 
 
 def _write_state(spark: SparkSession, state_dir: str, batch_id: int, row: tuple, schema: str) -> None:
@@ -76,60 +70,28 @@ def _publish(df: DataFrame, out_dir: str, batch_id: int) -> None:
         write_once(df, f"{out_dir}/batch_id={batch_id}")
 
 
-def online_regression_batch(model: str, state_dir: str, out_dir: str):
-    """The ``foreachBatch`` function of an online linear or logistic model."""
+def online_regression_batch(model: str, state_dir: str, out_dir: str, rejects_dir: str):
+    """The ``foreachBatch`` function of an online linear or logistic model.
+    Each file of a micro-batch is its own update, in arrival order (as in the
+    replay of a landed stream), starting from the state the previous
+    micro-batch left; state N holds the weights after the last file."""
     cfg = CONFIGS[model]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        prior = _latest_state(spark, state_dir, batch_id, STATE_SCHEMA)
-        w = np.array(prior["weights"]) if prior is not None else cfg.initial()
-        train = parse_training_lines(batch.filter(F.col("role") == "train"), cfg.width,
-                                     cfg.loss == "logistic").filter(F.col("reason").isNull())
-        w, m = online.update_batch(train, w, cfg)
-        names = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
-        _write_state(spark, state_dir, batch_id,
-                     (batch_id, ",".join(sorted(names)), int(m), [float(v) for v in w]), STATE_SCHEMA)
-        test = parse_vector_lines(batch.filter(F.col("role") == "test"), cfg.width).filter(
-            F.col("reason").isNull())
-        margin = online.dot(F.col("values"), w)
-        if cfg.loss == "squared":
-            scored = test.select("file_name", "values", margin.alias("prediction"))
-        else:
-            prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-            scored = test.select("file_name", "values", prob.alias("probability"),
-                                 F.when(prob > 0.5, 1.0).otherwise(0.0).alias("prediction"))
-        _publish(scored, out_dir, batch_id)
-        batch.unpersist()
-
-    return process
-
-
-def online_regression_files(model: str, state_dir: str, out_dir: str):
-    """The ``foreachBatch`` function for micro-batches of several files:
-    each file is still its own update, in arrival order (as in the replay of
-    a landed stream), starting from the state the previous micro-batch
-    left; state N holds the weights after the micro-batch's last file."""
-    cfg = CONFIGS[model]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        prior = _latest_state(spark, state_dir, batch_id, STATE_SCHEMA)
+        prior = _latest_state(spark, state_dir, batch_id)
         w0 = np.array(prior["weights"]) if prior is not None else cfg.initial()
         lines = batch.select(F.monotonically_increasing_id().alias("line_id"),
                              F.lit(model).alias("model"), "role", "file_name", "file_time",
-                             F.lit(0).alias("line_no"), "line")
+                             F.lit(None).cast("int").alias("line_no"), "line")
         res = replay_online_regression(lines, model, initial_weights=w0)
-        states = sorted(res.state.collect(), key=lambda r: r["batch_no"])
-        w = states[-1]["weights"] if states else [float(v) for v in w0]
-        names = [r["file_name"] for r in states]
+        states = res.state.orderBy("batch_no").collect()  # one row per file of the micro-batch
+        w = states[-1]["weights"] if states else w0.tolist()
         _write_state(spark, state_dir, batch_id,
-                     (batch_id, ",".join(names), int(sum(r["points"] for r in states)),
-                      [float(v) for v in w]), STATE_SCHEMA)
+                     (batch_id, ",".join(r["file_name"] for r in states), sum(r["points"] for r in states), w),
+                     STATE_SCHEMA)
         _publish(res.predictions.drop("line_id"), out_dir, batch_id)
-        batch.unpersist()
+        _publish(res.rejects.select("file_name", "line", "reason"), rejects_dir, batch_id)
 
     return process
 
@@ -140,10 +102,10 @@ def start_online_regression(spark: SparkSession, model: str, folder: str, out_di
                             files_per_trigger: int = 1) -> StreamingQuery:
     """Start the online ``linear`` or ``logistic`` learner on ``folder``.
     With ``files_per_trigger`` above 1 a micro-batch takes several files and
-    still learns from them one by one, in arrival order."""
+    still learns from them one by one, in arrival order.  Lines that do not
+    parse go to ``<out_dir>_quarantine``."""
     state_dir = state_dir or f"{checkpoint_dir.rstrip('/')}/model_state"
-    handler = (online_regression_batch(model, state_dir, out_dir) if files_per_trigger == 1
-               else online_regression_files(model, state_dir, out_dir))
+    handler = online_regression_batch(model, state_dir, out_dir, f"{out_dir.rstrip('/')}_quarantine")
     writer = (watch_lines(spark, folder, files_per_trigger).writeStream
               .foreachBatch(handler)
               .option("checkpointLocation", checkpoint_dir))
@@ -151,7 +113,7 @@ def start_online_regression(spark: SparkSession, model: str, folder: str, out_di
     return writer.start()
 
 
-def online_kmeans_batch(cfg: online.KMeansConfig, state_dir: str, out_dir: str,
+def online_kmeans_batch(cfg: online.KMeansConfig, state_dir: str, out_dir: str, rejects_dir: str,
                         feedback_dir: str | None = None):
     """The ``foreachBatch`` function of streaming k-means.  Scored test
     points are written once to ``feedback_dir`` (a training folder), named
@@ -159,19 +121,19 @@ def online_kmeans_batch(cfg: online.KMeansConfig, state_dir: str, out_dir: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        prior = _latest_state(spark, state_dir, batch_id, KMEANS_STATE_SCHEMA)
+        prior = _latest_state(spark, state_dir, batch_id)
         if prior is None:
             centres, weights = online.random_centres(spark, cfg)
         else:
             centres = np.array(prior["centres"]).reshape(cfg.k, cfg.width)
             weights = np.array(prior["weights"])
-        parsed = parse_vector_lines(batch, cfg.width).filter(F.col("reason").isNull())
+        lines = parse_vector_lines(batch, cfg.width).persist()
+        parsed = lines.filter(F.col("reason").isNull())
         scored = parsed.filter(F.col("role") == "test").select(
-            "file_name", "values", online.nearest_index(F.col("values"), centres.tolist()).alias("cluster"))
+            "file_name", "values", F.expr(online.nearest(online.constants(centres, "array<array<double>>"))).alias("cluster"))
         centres, weights, m = online.kmeans_update(parsed.filter(F.col("role") == "train"),
                                                    centres, weights, cfg)
-        names = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
+        names = [r["file_name"] for r in lines.select("file_name").distinct().collect()]
         _write_state(spark, state_dir, batch_id,
                      (batch_id, ",".join(sorted(names)), int(m), centres.ravel().tolist(),
                       weights.tolist()), KMEANS_STATE_SCHEMA)
@@ -179,7 +141,8 @@ def online_kmeans_batch(cfg: online.KMeansConfig, state_dir: str, out_dir: str,
         if feedback_dir and not scored.isEmpty():
             write_once(scored.select(vector_text(F.col("values")).alias("value")).coalesce(1),
                        f"{feedback_dir.rstrip('/')}/fed-{batch_id:08d}", "text")
-        batch.unpersist()
+        _publish(lines.filter(F.col("reason").isNotNull()).select("file_name", "line", "reason"), rejects_dir, batch_id)
+        lines.unpersist()
 
     return process
 
@@ -193,7 +156,8 @@ def start_online_kmeans(spark: SparkSession, folder: str, out_dir: str, checkpoi
     state_dir = state_dir or f"{checkpoint_dir.rstrip('/')}/model_state"
     feedback_dir = f"{folder.rstrip('/')}/train/feedback" if feedback else None
     writer = (watch_lines(spark, folder).writeStream
-              .foreachBatch(online_kmeans_batch(cfg, state_dir, out_dir, feedback_dir))
+              .foreachBatch(online_kmeans_batch(cfg, state_dir, out_dir, f"{out_dir.rstrip('/')}_quarantine",
+                                                feedback_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -12,8 +12,7 @@ Gradient update (linear and logistic), for t = 1..iterations::
 
 For squared loss the mean gradient is (X'X w - X'y) / m, so one aggregate
 of the batch's sufficient statistics serves all steps.  For logistic loss
-each step needs a pass; a batch known to be small is stepped inside one
-task by a single JVM expression instead of one job per step.
+each step needs a pass.
 
 K-means update, with decay a, centre weight n and m new points summing to
 s: n' = a n + m and c' = (a n c + s) / n'.  When the lightest centre falls
@@ -22,11 +21,12 @@ below 1e-8 of the heaviest, the heaviest is split in two.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mlweave.functions.draws import standard_normal
@@ -66,30 +66,22 @@ def steps_from_statistics(w: np.ndarray, m: int, xtx: np.ndarray, xty: np.ndarra
     return w
 
 
-def steps_on_arrays(w: np.ndarray, x: np.ndarray, y: np.ndarray, cfg: SGDConfig) -> np.ndarray:
-    """Gradient steps on a batch held in NumPy arrays: the update rule for
-    data already in memory (a unit of work inside one task, or a check)."""
-    if len(y) == 0:
-        return w
-    w = np.asarray(w, dtype=float)
-    for t in range(1, cfg.iterations + 1):
-        eta = cfg.step / math.sqrt(t)
-        margin = x @ w
-        r = 1.0 / (1.0 + np.exp(-margin)) - y if cfg.loss == "logistic" else margin - y
-        g = (x * r[:, None]).mean(axis=0)
-        w_new = w * (1.0 - eta * cfg.reg) - eta * g
-        done = t >= 2 and _stopped(w_new, w, cfg.tol)
-        w = w_new
-        if done:
-            break
-    return w
+# Expressions are SQL text: one is built for every gradient step, and building
+# it from column objects would take longer than the step.
+
+def constants(values, type_: str = "array<double>") -> str:
+    """A model-sized array as one SQL literal; doubles keep every bit."""
+    return f"from_json('{json.dumps(np.asarray(values, dtype=float).tolist())}', '{type_}')"
+
+
+def dot(x: str, w: str) -> str:
+    """SQL for the dot product of two arrays."""
+    return f"aggregate(zip_with({x}, {w}, (a, b) -> a * b), 0D, (s, v) -> s + v)"
 
 
-def dot(features: Column, w) -> Column:
-    """w.x with the weights as constants (w a sequence) or a column."""
-    wc = w if isinstance(w, Column) else F.array(*[F.lit(float(v)) for v in w])
-    return F.aggregate(F.zip_with(features, wc, lambda a, b: a * b), F.lit(0.0),
-                       lambda acc, v: acc + v)
+def sigmoid(margin: str) -> str:
+    """SQL for the logistic function."""
+    return f"1 / (1 + exp(-{margin}))"
 
 
 def sufficient_statistics(points: DataFrame, width: int, keys: list[str] | None = None) -> DataFrame:
@@ -115,14 +107,10 @@ def statistics_from_row(row, width: int) -> tuple[int, np.ndarray, np.ndarray]:
 
 def logistic_gradient(points: DataFrame, w: np.ndarray) -> tuple[int, np.ndarray]:
     """(m, mean of (sigmoid(w.x) - y) x) over the points: one aggregate."""
-    width = len(w)
-    r = F.lit(1.0) / (F.lit(1.0) + F.exp(-dot(F.col("features"), w))) - F.col("label")
-    aggs = [F.count(F.lit(1)).alias("m")]
-    aggs += [F.sum(r * F.element_at("features", i + 1)).alias(f"g{i}") for i in range(width)]
-    row = points.agg(*aggs).first()
-    m = int(row["m"] or 0)
-    g = np.array([row[f"g{i}"] or 0.0 for i in range(width)])
-    return m, (g / m if m else g)
+    sums = ", ".join(f"sum(r * features[{i}])" for i in range(len(w)))
+    row = (points.selectExpr(f"{sigmoid(dot('features', constants(w)))} - label AS r", "features")
+           .selectExpr("count(1) AS m", f"array({sums}) AS g").collect()[0])
+    return row["m"], np.array(row["g"], dtype=float) / max(row["m"], 1)
 
 
 def update_batch(points: DataFrame, w: np.ndarray, cfg: SGDConfig) -> tuple[np.ndarray, int]:
@@ -133,84 +121,19 @@ def update_batch(points: DataFrame, w: np.ndarray, cfg: SGDConfig) -> tuple[np.n
         m, xtx, xty = statistics_from_row(row, cfg.width)
         return steps_from_statistics(w, m, xtx, xty, cfg), m
     w = np.asarray(w, dtype=float)
-    m = None
+    points = points.persist()
     for t in range(1, cfg.iterations + 1):
         m, g = logistic_gradient(points, w)
         if m == 0:
-            return w, 0
+            break
         eta = cfg.step / math.sqrt(t)
         w_new = w * (1.0 - eta * cfg.reg) - eta * g
         done = t >= 2 and _stopped(w_new, w, cfg.tol)
         w = w_new
         if done:
             break
-    return w, int(m or 0)
-
-
-def _norm(arr: Column) -> Column:
-    return F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v * v))
-
-
-def batch_steps_column(points: Column, w0, cfg: SGDConfig) -> Column:
-    """All gradient steps of one batch as a single expression over the
-    batch's ``array<struct<label, features>>``; evaluates to the new
-    weights.  ``w0`` is the starting weights (constants or an array
-    column).  Runs in the JVM inside one task, for batches of bounded size.
-    """
-    zeros = F.array_repeat(F.lit(0.0), cfg.width)
-    m = F.size(points).cast("double")
-
-    def residual(p, w):
-        margin = F.aggregate(F.zip_with(p["features"], w, lambda a, b: a * b), F.lit(0.0),
-                             lambda acc, v: acc + v)
-        if cfg.loss == "logistic":
-            return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - p["label"]
-        return margin - p["label"]
-
-    def step(state, t):
-        w = state["w"]
-        eta = F.lit(cfg.step) / F.sqrt(t.cast("double"))
-        terms = F.transform(points, lambda p: F.struct(residual(p, w).alias("r"),
-                                                       p["features"].alias("x")))
-        g_sum = F.aggregate(terms, zeros, lambda acc, q: F.zip_with(
-            acc, q["x"], lambda a, x: a + q["r"] * x))
-        w_new = F.zip_with(w, g_sum, lambda wi, gi: wi * (F.lit(1.0) - eta * F.lit(cfg.reg))
-                           - eta * (gi / m))
-        # Bind w_new once, then test the stopping rule on it.
-        bound = F.transform(F.array(w_new), lambda wn: F.struct(
-            wn.alias("w"),
-            ((t >= 2) & (_norm(F.zip_with(wn, w, lambda a, b: a - b))
-                         < F.lit(cfg.tol) * F.greatest(_norm(wn), F.lit(1.0)))).alias("done")))
-        return F.when(state["done"], state).otherwise(F.element_at(bound, 1))
-
-    w_start = w0 if isinstance(w0, Column) else F.array(*[F.lit(float(v)) for v in w0])
-    init = F.struct(w_start.alias("w"), F.lit(False).alias("done"))
-    final = F.aggregate(F.sequence(F.lit(1), F.lit(cfg.iterations)), init, step)
-    return F.when(F.size(points) > 0, final["w"]).otherwise(init["w"])
-
-
-def chain_steps_column(batches: Column, w0, cfg: SGDConfig) -> Column:
-    """Weights after each batch of an ordered ``array<struct<pts>>`` of
-    batches, each batch stepped as in :func:`batch_steps_column` starting
-    from the weights the previous batch left: ``array<array<double>>``."""
-    start = w0 if isinstance(w0, Column) else F.array(*[F.lit(float(v)) for v in w0])
-    init = F.struct(start.alias("w"), F.array().cast("array<array<double>>").alias("hist"))
-
-    def step(acc, batch):
-        w_new = batch_steps_column(batch["pts"], acc["w"], cfg)
-        bound = F.transform(F.array(w_new), lambda wn: F.struct(
-            wn.alias("w"), F.concat(acc["hist"], F.array(wn)).alias("hist")))
-        return F.element_at(bound, 1)
-
-    return F.aggregate(batches, init, step)["hist"]
-
-
-def collect_batches(points: DataFrame, key: str = "file_name") -> DataFrame:
-    """One row per batch with its points gathered: ``(key, m, pts)``.  Use
-    only for batches of bounded size."""
-    return (points.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("m"),
-                 F.collect_list(F.struct("label", "features")).alias("pts")))
+    points.unpersist()
+    return w, m
 
 
 # ---------------------------------------------------------------- k-means
@@ -232,83 +155,12 @@ def random_centres(spark, cfg: KMeansConfig) -> tuple[np.ndarray, np.ndarray]:
     return c, np.full(cfg.k, float(cfg.initial_weight))
 
 
-def nearest_index(values: Column, centres) -> Column:
-    """Index of the nearest centre (ties to the lower index); ``centres`` a
-    nested sequence of constants or an ``array<array<double>>`` column."""
-    cc = centres if isinstance(centres, Column) else F.array(
-        *[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-    dist = F.transform(cc, lambda c: F.aggregate(
-        F.zip_with(values, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v))
-    best = F.array_min(dist)
-    return (F.array_position(dist, best) - 1).cast("int")
-
-
-def cluster_sums_column(values: Column, centres, k: int | None = None,
-                        width: int | None = None) -> Column:
-    """Per-centre ``(count, coordinate sums)`` of a batch's
-    ``array<array<double>>`` of points, as one expression.  ``centres`` are
-    constants or an ``array<array<double>>`` column (then give k, width)."""
-    if not isinstance(centres, Column):
-        k, width = len(centres), len(centres[0])
-    zero = F.array(*[F.struct(F.lit(0).cast("bigint").alias("m"),
-                              F.array_repeat(F.lit(0.0), width).alias("s")) for _ in range(k)])
-
-    def add(acc, v):
-        # Bind the nearest centre once per point, then bump its cell.
-        return F.element_at(F.transform(F.array(nearest_index(v, centres)), lambda c: F.transform(
-            acc, lambda cell, i: F.when(
-                i == c, F.struct((cell["m"] + 1).alias("m"),
-                                 F.zip_with(cell["s"], v, lambda a, b: a + b).alias("s"))
-            ).otherwise(cell))), 1)
-
-    return F.aggregate(values, zero, add)
-
-
-def kmeans_chain_column(batches: Column, centres0, weights0, cfg: KMeansConfig) -> Column:
-    """Centres and weights after each batch of an ordered
-    ``array<struct<vals>>`` of batches, each an assign-and-update pass with
-    the decay and split rule of :func:`apply_kmeans_sums`:
-    ``array<struct<c: array<array<double>>, n: array<double>>>``."""
-    k, width, a = cfg.k, cfg.width, float(cfg.decay)
-    init = F.struct(centres0.alias("c"), weights0.alias("n"),
-                    F.array().cast("array<struct<c:array<array<double>>,n:array<double>>>").alias("hist"))
-
-    def bind(value, body):
-        """Evaluate ``value`` once and pass it to ``body`` as a variable."""
-        return F.element_at(F.transform(F.array(value), body), 1)
-
-    def move(c, n, cells):
-        return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.struct(
-            (F.lit(a) * F.element_at(n, i + 1) + F.element_at(cells, i + 1)["m"]).alias("n"),
-            F.when(F.element_at(cells, i + 1)["m"] > 0, F.zip_with(
-                F.element_at(c, i + 1), F.element_at(cells, i + 1)["s"],
-                lambda ci, si: (F.lit(a) * F.element_at(n, i + 1) * ci + si)
-                / (F.lit(a) * F.element_at(n, i + 1) + F.element_at(cells, i + 1)["m"])))
-            .otherwise(F.element_at(c, i + 1)).alias("c")))
-
-    def split(m):
-        n2 = F.transform(m, lambda u: u["n"])
-        c2 = F.transform(m, lambda u: u["c"])
-        hi = F.array_position(n2, F.array_max(n2)).cast("int")
-        lo = F.array_position(n2, F.array_min(n2)).cast("int")
-        shared = (F.element_at(n2, hi) + F.element_at(n2, lo)) / 2.0
-        base = F.element_at(c2, hi)
-        up = F.transform(base, lambda x: x + F.lit(1e-14) * F.greatest(F.abs(x), F.lit(1.0)))
-        down = F.transform(base, lambda x: x - F.lit(1e-14) * F.greatest(F.abs(x), F.lit(1.0)))
-        do = F.element_at(n2, lo) < F.lit(1e-8) * F.element_at(n2, hi)
-        n3 = F.transform(n2, lambda v, i: F.when(do & ((i + 1 == hi) | (i + 1 == lo)), shared)
-                         .otherwise(v))
-        c3 = F.transform(c2, lambda cc, i: F.when(do & (i + 1 == hi), up)
-                         .when(do & (i + 1 == lo), down).otherwise(cc))
-        return F.struct(c3.alias("c"), n3.alias("n"))
-
-    def step(acc, batch):
-        cells = cluster_sums_column(batch["vals"], acc["c"], k, width)
-        return bind(cells, lambda cl: bind(move(acc["c"], acc["n"], cl), lambda mv: bind(
-            split(mv), lambda st: F.struct(st["c"].alias("c"), st["n"].alias("n"),
-                                           F.concat(acc["hist"], F.array(st)).alias("hist")))))
-
-    return F.aggregate(batches, init, step)["hist"]
+def nearest(centres: str) -> str:
+    """SQL for the index of the centre nearest to ``values``, ties to the
+    lower index."""
+    squares = "aggregate(zip_with(values, c, (a, b) -> (a - b) * (a - b)), 0D, (s, v) -> s + v)"
+    distances = f"transform({centres}, c -> {squares})"
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
 def apply_kmeans_sums(centres: np.ndarray, weights: np.ndarray, counts: np.ndarray,
@@ -337,15 +189,13 @@ def kmeans_update(points: DataFrame, centres: np.ndarray, weights: np.ndarray,
                   cfg: KMeansConfig) -> tuple[np.ndarray, np.ndarray, int]:
     """One assign-and-update pass: per-centre counts and coordinate sums in
     one aggregate, then the weighted move of each centre."""
-    idx = nearest_index(F.col("values"), centres)
-    assigned = points.select(idx.alias("c"), "values")
-    aggs = [F.count(F.lit(1)).alias("m")]
-    aggs += [F.sum(F.element_at("values", d + 1)).alias(f"s{d}") for d in range(cfg.width)]
-    rows = assigned.groupBy("c").agg(*aggs).collect()
+    sums = ", ".join(f"sum(values[{d}])" for d in range(cfg.width))
+    rows = (points.selectExpr(f"{nearest(constants(centres, 'array<array<double>>'))} AS c", "values")
+            .groupBy("c").agg(F.expr("count(1)").alias("m"), F.expr(f"array({sums})").alias("s")).collect())
     counts = np.zeros(cfg.k)
-    sums = np.zeros((cfg.k, cfg.width))
+    totals = np.zeros((cfg.k, cfg.width))
     for r in rows:
         counts[r["c"]] = r["m"]
-        sums[r["c"]] = [r[f"s{d}"] for d in range(cfg.width)]
-    centres, weights = apply_kmeans_sums(centres, weights, counts, sums, cfg)
+        totals[r["c"]] = r["s"]
+    centres, weights = apply_kmeans_sums(centres, weights, counts, totals, cfg)
     return centres, weights, int(counts.sum())

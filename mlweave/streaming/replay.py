@@ -3,48 +3,32 @@
 A landed stream table has one row per line of an arrived file:
 ``line_id, model, role, file_name, file_time, line_no, line``.  Each file is
 one batch, in order of arrival time then name; a file name seen before is a
-replay and is skipped.  Parsing and scoring are distributed projections and
-joins; only the per-batch model updates are sequential, and each of those is
-a Spark aggregate (or, for a small batch, one task).
+replay and is skipped.  Lines are parsed once into a table with one folder
+per file.  The model then learns file by file, each step a distributed
+aggregate over that file alone, whatever its size; scoring is one join.
+
+The loop over files is sequential by nature and keeps one row per file, its
+place and the model after it.
 """
 
 from __future__ import annotations
 
-import json
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mlweave.sources.tables import stored
 from mlweave.streaming import online
-from mlweave.streaming.parsing import parse_training_lines, parse_vector_lines
+from mlweave.streaming.parsing import parse_lines
 
-WIDTHS = {"linear": 8, "logistic": 16, "kmeans": 3}
 CONFIGS = {
     "linear": online.SGDConfig(width=8, loss="squared", reg=0.0),
     "logistic": online.SGDConfig(width=16, loss="logistic", reg=0.05),
 }
-# Batches up to this many points are stepped inside one task.
-SMALL_BATCH_ROWS = 100_000
-# Consecutive small batches are stepped together in one task up to this
-# many points in total.
-CHUNK_ROWS = 100_000
-# Per-batch model tables up to this many rows are broadcast to the scorer.
-BROADCAST_BATCHES = 100_000
-
-
-def _partitions_for(rows: int, rows_per_partition: int = 100_000) -> int:
-    """Partitions for the table of gathered small batches: each per-batch
-    job scans it, so keep it as few partitions as its size allows."""
-    return max(1, math.ceil(rows / rows_per_partition))
-
-
-def _array_literal(values, type_: str = "array<double>"):
-    """A model-sized array as one JSON literal (doubles round-trip exactly),
-    cheaper to build than one literal per element."""
-    return F.from_json(F.lit(json.dumps(np.asarray(values, dtype=float).tolist())), type_)
 
 
 def first_arrivals(lines: DataFrame) -> DataFrame:
@@ -59,186 +43,126 @@ def width_of(model_col: str = "model"):
     return F.when(m == "linear", 8).when(m == "logistic", 16).when(m == "kmeans", 3)
 
 
-def labeled_stream_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(points, rejects) of training lines of the linear and logistic
-    models: ``line_id, model, file_name, label, features``."""
-    rows = first_arrivals(lines).filter((F.col("role") == "train")
-                                        & F.col("model").isin("linear", "logistic"))
-    parsed = parse_training_lines(rows, width_of(), F.col("model") == "logistic")
-    points = parsed.filter(F.col("reason").isNull()).select(
-        "line_id", "model", "file_name", "label", "features")
-    rejects = parsed.filter(F.col("reason").isNotNull()).select(
-        "line_id", "model", "file_name", "line_no", "line", "reason")
-    return points, rejects
+def parsed_stream(lines: DataFrame) -> DataFrame:
+    """Every line of the files' first arrivals, read as its model and role
+    expect: the landed columns with ``label`` (training points of the linear
+    and logistic models), ``values`` and ``reason`` (null for valid lines)."""
+    known = F.col("role").isin("train", "test") & F.col("model").isin("linear", "logistic", "kmeans")
+    labelled = (F.col("role") == "train") & (F.col("model") != "kmeans")
+    return parse_lines(first_arrivals(lines.filter(known)), width_of(), labelled, F.col("model") == "logistic")
+
+
+def labeled_stream_points(parsed: DataFrame) -> DataFrame:
+    """Valid training points of the linear and logistic models:
+    ``line_id, model, file_name, label, features``."""
+    return parsed.filter((F.col("role") == "train") & (F.col("model") != "kmeans") & F.col("reason").isNull()).select(
+        "line_id", "model", "file_name", "label", F.col("values").alias("features"))
 
 
-def vector_stream_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(vectors, rejects) of test lines of every model and training lines
-    of k-means: ``line_id, model, role, file_name, values``."""
-    rows = first_arrivals(lines).filter(
-        (F.col("role") == "test") | ((F.col("role") == "train") & (F.col("model") == "kmeans")))
-    parsed = parse_vector_lines(rows, width_of())
-    vectors = parsed.filter(F.col("reason").isNull()).select(
+def vector_stream_points(parsed: DataFrame) -> DataFrame:
+    """Valid test vectors of every model and training vectors of k-means:
+    ``line_id, model, role, file_name, values``."""
+    return parsed.filter(((F.col("role") == "test") | (F.col("model") == "kmeans")) & F.col("reason").isNull()).select(
         "line_id", "model", "role", "file_name", "values")
-    rejects = parsed.filter(F.col("reason").isNotNull()).select(
-        "line_id", "model", "role", "file_name", "line_no", "line", "reason")
-    return vectors, rejects
 
 
-def batch_order(lines: DataFrame, model: str) -> list:
-    """The model's files in batch order: (file_name, role) per file."""
-    files = (first_arrivals(lines.filter(F.col("model") == model))
-             .groupBy("file_name", "role").agg(F.min("file_time").alias("t0"))
-             .orderBy("t0", "file_name").collect())
-    return [(r["file_name"], r["role"]) for r in files]
+def stream_rejects(parsed: DataFrame) -> DataFrame:
+    """Lines that do not parse as their model and role expect, with the reason."""
+    return parsed.filter(F.col("reason").isNotNull()).select(
+        "line_id", "model", "file_name", "line_no", "line", "reason")
 
 
 @dataclass
 class ReplayResult:
     state: DataFrame         # model, file_name, batch_no, points, weights
     predictions: DataFrame   # test rows with their model's output
+    rejects: DataFrame       # lines that do not parse
 
 
-def _run_chunk(gathered: DataFrame, files: list[str], w, cfg: online.SGDConfig) -> dict:
-    """Step the given small files in order, in one task: ``{file: weights
-    after it}``.  The chunk's points are bounded by CHUNK_ROWS."""
-    if not files:
-        return {}
-    spark = gathered.sparkSession
-    positions = spark.createDataFrame(list(enumerate(files)), "pos int, file_name string")
-    chunk = (gathered.join(F.broadcast(positions), "file_name")
-             .agg(F.sort_array(F.collect_list(F.struct("pos", "pts"))).alias("batches")))
-    hist = chunk.select(online.chain_steps_column(F.col("batches"), _array_literal(w), cfg)
-                        .alias("h")).collect()[0]["h"]
-    return dict(zip(files, hist))
-
-
-def _run_kmeans_chunk(gathered: DataFrame, files: list[str], centres: np.ndarray,
-                      weights: np.ndarray, cfg: online.KMeansConfig) -> dict:
-    """Update the centres with the given small files in order, in one task:
-    ``{file: (centres, weights) after it}``."""
-    if not files:
-        return {}
-    spark = gathered.sparkSession
-    positions = spark.createDataFrame(list(enumerate(files)), "pos int, file_name string")
-    chunk = (gathered.join(F.broadcast(positions), "file_name")
-             .agg(F.sort_array(F.collect_list(F.struct("pos", "vals"))).alias("batches")))
-    chain = online.kmeans_chain_column(
-        F.col("batches"), _array_literal(centres, "array<array<double>>"),
-        _array_literal(weights), cfg)
-    hist = chunk.select(chain.alias("h")).collect()[0]["h"]
-    return {f: (np.array(h["c"], dtype=float), np.array(h["n"], dtype=float))
-            for f, h in zip(files, hist)}
+def _by_file(lines: DataFrame, model: str) -> tuple[DataFrame, list]:
+    """The model's parsed lines, one folder per file, and its files in order
+    with their numbers of valid lines."""
+    parsed = stored(parsed_stream(lines.filter(F.col("model") == model)), partition_by="file_name")
+    files = (parsed.groupBy("file_name", "role")
+             .agg(F.min("file_time").alias("t0"), F.count(F.when(F.col("reason").isNull(), 1)).alias("points"))
+             .orderBy("t0", "file_name").collect())
+    return parsed, files
 
 
-def _resume_map(prior_state: DataFrame | None, model: str) -> dict:
-    if prior_state is None:
-        return {}
-    rows = prior_state.filter(F.col("model") == model).collect()
-    return {r["file_name"]: (int(r["batch_no"]), int(r["points"]), np.array(r["weights"]))
-            for r in rows}
+def _file_table(spark: SparkSession, names: list[str], arrays: list, depth: int = 1) -> DataFrame:
+    """``(file_name, w)``: a local table whose size Spark knows, so that it
+    alone decides whether to broadcast it."""
+    kind = pa.float64()
+    for _ in range(depth):
+        kind = pa.list_(kind)
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string()), "w": pa.array(arrays, kind)}))
 
 
-def replay_online_regression(lines: DataFrame, model: str,
-                             prior_state: DataFrame | None = None,
-                             initial_weights=None) -> ReplayResult:
+def replay_online_regression(lines: DataFrame, model: str, prior_state: DataFrame | None = None,
+                             initial_weights=None, keep: Callable[[tuple], None] | None = None) -> ReplayResult:
     """Train the online ``linear`` or ``logistic`` model over the landed
     stream and score every test line with the weights current at its
     file's arrival.  ``prior_state`` (a state table written by an earlier
     run) is resumed from: its batches are not learned again.
     ``initial_weights`` replaces the zero start (a live stream passes the
-    weights its previous micro-batch left)."""
-    spark = lines.sparkSession
-    cfg = CONFIGS[model]
-    mine = lines.filter(F.col("model") == model)
-    order = batch_order(mine, model)
-    points, _ = labeled_stream_points(mine)
-    vectors, _ = vector_stream_points(mine)
-    resume = _resume_map(prior_state, model)
-    todo = {f for f, role in order if role == "train" and f not in resume}
-    train = points.filter(F.col("file_name").isin(list(todo)) if todo else F.lit(False))
-    if cfg.loss == "squared":
-        stats = {r["file_name"]: online.statistics_from_row(r, cfg.width)
-                 for r in online.sufficient_statistics(train, cfg.width, ["file_name"]).collect()}
-    else:
-        sizes = {r["file_name"]: int(r["count"]) for r in train.groupBy("file_name").count().collect()}
-        small = [f for f, m in sizes.items() if m <= SMALL_BATCH_ROWS]
-        gathered = online.collect_batches(
-            train.filter(F.col("file_name").isin(small) if small else F.lit(False)))
-        gathered = gathered.coalesce(_partitions_for(sum(sizes[f] for f in small))).cache()
+    weights its previous micro-batch left).  ``keep`` is called with each new
+    state row as soon as its batch is learned."""
+    spark, cfg = lines.sparkSession, CONFIGS[model]
+    parsed, files = _by_file(lines, model)
+    done = {} if prior_state is None else {
+        r["file_name"]: r for r in prior_state.filter(F.col("model") == model).collect()}
+    points = parsed.filter((F.col("role") == "train") & F.col("reason").isNull()).select(
+        "file_name", "file_time", "label", F.col("values").alias("features"))
+    if cfg.loss == "squared":  # one pass over all files; their statistics arrive one by one, in order
+        statistics = (online.sufficient_statistics(points, cfg.width, ["file_time", "file_name"])
+                      .orderBy("file_time", "file_name").toLocalIterator())
     w = cfg.initial() if initial_weights is None else np.asarray(initial_weights, dtype=float)
-    batch_no = 0
-    state_rows, test_rows = [], []
-    i = 0
-    while i < len(order):
-        name, role = order[i]
-        if role != "train":
-            test_rows.append((name, [float(v) for v in w]))
-            i += 1
-            continue
-        if name in resume:
-            batch_no, m, w = resume[name]
-            state_rows.append((model, name, int(batch_no), int(m), [float(v) for v in w]))
-            i += 1
-            continue
-        if cfg.loss == "squared":
-            m, xtx, xty = stats.get(name, (0, None, None))
-            if m:
-                w = online.steps_from_statistics(w, m, xtx, xty, cfg)
-            batch_no += 1
-            state_rows.append((model, name, int(batch_no), int(m), [float(v) for v in w]))
-            i += 1
-            continue
-        m = sizes.get(name, 0)
-        if m > SMALL_BATCH_ROWS:
-            w, _ = online.update_batch(train.filter(F.col("file_name") == name), w, cfg)
-            batch_no += 1
-            state_rows.append((model, name, int(batch_no), int(m), [float(v) for v in w]))
-            i += 1
+    state, names, current = [], [], []
+    for file in files:
+        name = file["file_name"]
+        if file["role"] == "test":
+            names.append(name)
+            current.append(w.tolist())
             continue
-        # A run of consecutive small training files, bounded by CHUNK_ROWS
-        # points, is stepped file by file inside one task.
-        chunk, tests_at, rows, j = [], [], 0, i
-        while j < len(order):
-            nm, rl = order[j]
-            if rl != "train":
-                tests_at.append((len(chunk), nm))
-                j += 1
-                continue
-            size = sizes.get(nm, 0)
-            if nm in resume or size > SMALL_BATCH_ROWS or (chunk and rows + size > CHUNK_ROWS):
-                break
-            chunk.append(nm)
-            rows += size
-            j += 1
-        history = _run_chunk(gathered, [f for f in chunk if sizes.get(f, 0) > 0], w, cfg)
-        before = [float(v) for v in w]
-        after = []
-        for nm in chunk:
-            if sizes.get(nm, 0) > 0:
-                w = np.array(history[nm])
-            batch_no += 1
-            after.append([float(v) for v in w])
-            state_rows.append((model, nm, int(batch_no), int(sizes.get(nm, 0)), after[-1]))
-        for pos, nm in tests_at:
-            test_rows.append((nm, before if pos == 0 else after[pos - 1]))
-        i = j
-    if cfg.loss != "squared":
-        gathered.unpersist()
-    state = spark.createDataFrame(
-        state_rows, "model string, file_name string, batch_no int, points bigint, weights array<double>")
-    current = spark.createDataFrame(test_rows, "file_name string, w array<double>")
-    if len(test_rows) <= BROADCAST_BATCHES:
-        current = F.broadcast(current)
-    scored = vectors.filter(F.col("role") == "test").join(current, "file_name")
-    margin = online.dot(F.col("values"), F.col("w"))
+        totals = next(statistics) if cfg.loss == "squared" and file["points"] else None
+        if name in done:
+            w = np.array(done[name]["weights"])
+        elif totals:
+            w = online.steps_from_statistics(w, *online.statistics_from_row(totals, cfg.width), cfg)
+        elif file["points"]:
+            w, _ = online.update_batch(points.filter(F.col("file_name") == name), w, cfg)
+        state.append((model, name, len(state) + 1, file["points"], w.tolist()))
+        if keep and name not in done:
+            keep(state[-1])
+    table = spark.createDataFrame(
+        state, "model string, file_name string, batch_no int, points bigint, weights array<double>")
+    tests = parsed.filter((F.col("role") == "test") & F.col("reason").isNull())
+    scored = tests.join(_file_table(spark, names, current), "file_name")
+    columns, margin = ["line_id", "file_name", "values"], online.dot("values", "w")
     if cfg.loss == "squared":
-        preds = scored.select("line_id", "file_name", margin.alias("prediction"))
+        scored = scored.selectExpr(*columns, f"{margin} AS prediction")
     else:
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-        preds = scored.select("line_id", "file_name", prob.alias("probability"),
-                              F.when(prob > 0.5, 1.0).otherwise(0.0).alias("prediction"))
-    return ReplayResult(state, preds)
+        scored = scored.selectExpr(*columns, f"{online.sigmoid(margin)} AS probability").selectExpr(
+            "*", "if(probability > 0.5, 1D, 0D) AS prediction")
+    return ReplayResult(table, scored, stream_rejects(parsed))
+
+
+def batch_errors(lines: DataFrame, state: DataFrame) -> DataFrame:
+    """How well each training batch was predicted by the weights its model had
+    before learning it: ``model, file_name, batch_no, points, error``, the root
+    mean square error of the linear model and the share of wrong classes of
+    the logistic one.  Files without a valid point give no row."""
+    before = Window.partitionBy("model").orderBy("batch_no")  # one row per file
+    zeros = F.transform("weights", lambda _: F.lit(0.0))
+    models = state.select("model", "file_name", "batch_no", "points",
+                          F.coalesce(F.lag("weights").over(before), zeros).alias("w"))
+    margin = online.dot("features", "w")
+    loss = F.expr(f"if(model = 'linear', power({margin} - label, 2), "
+                  f"double(double({online.sigmoid(margin)} > 0.5) <> label))")
+    mean = (labeled_stream_points(parsed_stream(lines)).join(models, ["model", "file_name"])
+            .groupBy("model", "file_name", "batch_no", "points").agg(F.avg(loss).alias("_mean")))
+    return mean.select("model", "file_name", "batch_no", "points",
+                       F.when(F.col("model") == "linear", F.sqrt("_mean")).otherwise(F.col("_mean")).alias("error"))
 
 
 def replay_online_kmeans(lines: DataFrame, cfg: online.KMeansConfig = online.KMeansConfig(),
@@ -248,65 +172,24 @@ def replay_online_kmeans(lines: DataFrame, cfg: online.KMeansConfig = online.KMe
     arrival and, with ``feedback``, its points are then learned as the next
     batch.  State rows hold the centres and weights after every batch."""
     spark = lines.sparkSession
-    mine = lines.filter(F.col("model") == "kmeans")
-    order = batch_order(mine, "kmeans")
-    vectors, _ = vector_stream_points(mine)
-    sizes = {r["file_name"]: int(r["count"]) for r in vectors.groupBy("file_name").count().collect()}
-    small = [f for f, m in sizes.items() if m <= SMALL_BATCH_ROWS]
-    gathered = (vectors.filter(F.col("file_name").isin(small) if small else F.lit(False))
-                .groupBy("file_name").agg(F.collect_list("values").alias("vals"))
-                .coalesce(_partitions_for(sum(sizes[f] for f in small))).cache())
+    parsed, files = _by_file(lines, "kmeans")
+    vectors = parsed.filter(F.col("reason").isNull())
     centres, weights = online.random_centres(spark, cfg)
-    batch_no = 0
-    state_rows, test_rows = [], []
-    i = 0
-    while i < len(order):
-        name, role = order[i]
-        if sizes.get(name, 0) > SMALL_BATCH_ROWS:
-            if role == "test":
-                test_rows.append((name, centres.tolist()))
-            if role == "train" or feedback:
-                centres, weights, m = online.kmeans_update(
-                    vectors.filter(F.col("file_name") == name), centres, weights, cfg)
-                batch_no += 1
-                state_rows.append(("kmeans", name, batch_no, int(m), centres.ravel().tolist(),
-                                   weights.tolist()))
-            i += 1
+    state, names, current = [], [], []
+    for file in files:
+        name = file["file_name"]
+        if file["role"] == "test":
+            names.append(name)
+            current.append(centres.tolist())
+        if file["role"] == "test" and not feedback:
             continue
-        # Consecutive small files (at most CHUNK_ROWS points together) are
-        # updated in order inside one task.
-        chunk, rows, j = [], 0, i
-        while j < len(order):
-            nm, rl = order[j]
-            size = sizes.get(nm, 0)
-            learns = rl == "train" or feedback
-            if size > SMALL_BATCH_ROWS or (chunk and learns and rows + size > CHUNK_ROWS):
-                break
-            chunk.append((nm, rl, learns))
-            rows += size if learns else 0
-            j += 1
-        hist = _run_kmeans_chunk(gathered, [nm for nm, _, learns in chunk
-                                            if learns and sizes.get(nm, 0) > 0],
-                                 centres, weights, cfg)
-        for nm, rl, learns in chunk:
-            if rl == "test":
-                test_rows.append((nm, centres.tolist()))
-            if not learns:
-                continue
-            if sizes.get(nm, 0) > 0:
-                centres, weights = hist[nm]
-            batch_no += 1
-            state_rows.append(("kmeans", nm, batch_no, int(sizes.get(nm, 0)),
-                               centres.ravel().tolist(), weights.tolist()))
-        i = j
-    gathered.unpersist()
-    state = spark.createDataFrame(
-        state_rows, "model string, file_name string, batch_no int, points bigint, "
-                    "centres array<double>, weights array<double>")
-    current = spark.createDataFrame(test_rows, "file_name string, c array<array<double>>")
-    if len(test_rows) <= BROADCAST_BATCHES:
-        current = F.broadcast(current)
-    scored = vectors.filter(F.col("role") == "test").join(current, "file_name")
-    preds = scored.select("line_id", "file_name", "values",
-                          online.nearest_index(F.col("values"), F.col("c")).alias("cluster"))
-    return ReplayResult(state, preds)
+        if file["points"]:
+            centres, weights, _ = online.kmeans_update(vectors.filter(F.col("file_name") == name), centres, weights, cfg)
+        state.append(("kmeans", name, len(state) + 1, file["points"], centres.ravel().tolist(), weights.tolist()))
+    table = spark.createDataFrame(
+        state, "model string, file_name string, batch_no int, points bigint, "
+               "centres array<double>, weights array<double>")
+    scored = vectors.filter(F.col("role") == "test").join(_file_table(spark, names, current, depth=2), "file_name")
+    return ReplayResult(table, scored.select(
+        "line_id", "file_name", "values", F.expr(online.nearest("w")).alias("cluster")),
+        stream_rejects(parsed))

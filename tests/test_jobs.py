@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mlweave.plans import (common, itemsets, loading, models, recommend, selection, statistics,
                            streams, text)
-from mlweave.streaming.parsing import labeled_point
+from mlweave.streaming.parsing import parse_training_lines
 
 
 def test_lda_weights_cover_all_tokens(spark, data_dir):
@@ -108,8 +108,7 @@ def test_random_split_law(spark, data_dir):
 
 def test_exported_text_reads_back_exactly(spark, data_dir):
     lines = loading.export_points_text(spark, data_dir)
-    label, feats = labeled_point(F.col("line"), F.lit(16))
-    back = lines.select("line_id", label.alias("label"), feats.alias("features"))
+    back = parse_training_lines(lines, 16, True).select("line_id", "label", "features")
     pts = common.svm_points(spark, data_dir).rows
     joined = back.join(pts.withColumnRenamed("label", "l").withColumnRenamed("features", "f"), "line_id")
     assert joined.count() == pts.count()

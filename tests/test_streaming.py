@@ -11,6 +11,7 @@ import time
 import numpy as np
 import pytest
 
+from mlweave.plans import streams
 from mlweave.streaming import online, replay
 from mlweave.streaming.job import start_online_kmeans, start_online_regression
 
@@ -71,6 +72,24 @@ def parse_vector(text, d):
     return None
 
 
+def steps_on_arrays(w: np.ndarray, x: np.ndarray, y: np.ndarray, cfg) -> np.ndarray:
+    """The update rule written out for a batch held in NumPy arrays."""
+    if len(y) == 0:
+        return w
+    w = np.asarray(w, dtype=float)
+    for t in range(1, cfg.iterations + 1):
+        eta = cfg.step / math.sqrt(t)
+        margin = x @ w
+        r = 1.0 / (1.0 + np.exp(-margin)) - y if cfg.loss == "logistic" else margin - y
+        g = (x * r[:, None]).mean(axis=0)
+        w_new = w * (1.0 - eta * cfg.reg) - eta * g
+        done = t >= 2 and np.linalg.norm(w_new - w) < cfg.tol * max(np.linalg.norm(w_new), 1.0)
+        w = w_new
+        if done:
+            break
+    return w
+
+
 def numpy_run(rows, model):
     """The update rule written out with NumPy, file by file."""
     cfg = replay.CONFIGS[model]
@@ -98,7 +117,7 @@ def numpy_run(rows, model):
                 xs.append(v)
                 ys.append(float(m.group(1)))
         if xs:
-            w = online.steps_on_arrays(w, np.array(xs), np.array(ys), cfg)
+            w = steps_on_arrays(w, np.array(xs), np.array(ys), cfg)
         states.append((name, len(xs), w.copy()))
     return preds, states
 
@@ -203,43 +222,22 @@ def test_streaming_kmeans_job_runs_and_feeds_back(spark):
     assert os.path.isdir(os.path.join(folder, "train", "feedback"))
 
 
-def test_three_logistic_update_paths_agree(spark):
-    from pyspark.sql import functions as F
-    rng = np.random.default_rng(9)
-    x = rng.normal(size=(200, 16))
-    y = (rng.random(200) < 0.5).astype(float)
-    cfg = replay.CONFIGS["logistic"]
-    w0 = rng.normal(size=16) * 0.1
-    want = online.steps_on_arrays(w0, x, y, cfg)
-    pts = spark.createDataFrame([(float(b), [float(v) for v in a]) for a, b in zip(x, y)],
-                                "label double, features array<double>")
-    got, m = online.update_batch(pts, w0, cfg)
-    assert m == 200 and np.allclose(got, want, rtol=1e-10, atol=1e-12)
-    gathered = online.collect_batches(pts.withColumn("file_name", F.lit("f")))
-    row = gathered.select(online.batch_steps_column(F.col("pts"), w0, cfg).alias("w")).collect()[0]
-    assert np.allclose(row.w, want, rtol=1e-10, atol=1e-12)
-    lin = replay.CONFIGS["linear"]
-    xl = x[:, :8]
-    yl = xl @ np.arange(8) + rng.normal(size=200)
-    pl = spark.createDataFrame([(float(b), [float(v) for v in a]) for a, b in zip(xl, yl)],
-                               "label double, features array<double>")
-    got, _ = online.update_batch(pl, np.zeros(8), lin)
-    assert np.allclose(got, online.steps_on_arrays(np.zeros(8), xl, yl, lin), rtol=1e-10)
-
-
-@pytest.mark.parametrize("chunk_rows", [1, 15])
-def test_chunked_replay_matches_numpy_rule(spark, monkeypatch, chunk_rows):
-    monkeypatch.setattr(replay, "CHUNK_ROWS", chunk_rows)
+def test_resumed_job_publishes_every_batch_once(spark, tmp_path):
+    tables, out = tmp_path / "tables", str(tmp_path / "out")
     rows = make_stream(3)
-    res = replay.replay_online_regression(spark.createDataFrame(rows, SCHEMA), "logistic")
-    want_preds, want_states = numpy_run(rows, "logistic")
-    got = {r.line_id: r.probability for r in res.predictions.collect()}
-    assert set(got) == set(want_preds)
-    assert all(got[k] == pytest.approx(v, rel=1e-9, abs=1e-12) for k, v in want_preds.items())
-    states = sorted(res.state.collect(), key=lambda r: r.batch_no)
-    assert [(s.file_name, s.points) for s in states] == [(n, m) for n, m, _ in want_states]
-    for s, (_, _, w) in zip(states, want_states):
-        assert np.allclose(s.weights, w, rtol=1e-9, atol=1e-12)
+    cut = sorted({r[4] for r in rows})[7]
+    for part in ("early", "all"):
+        kept = [r for r in rows if part == "all" or r[4] < cut]
+        spark.createDataFrame(kept, SCHEMA).write.parquet(str(tables / part / "stream_lines.parquet"))
+        got = streams.streaming_logistic_regression_job(spark, str(tables / part), out_dir=out).collect()
+    want, states = numpy_run(rows, "logistic")
+    assert {r["line_id"]: r["probability"] for r in got} == pytest.approx(want, rel=1e-9)
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/logistic_scored/*").collect())) == sorted(map(tuple, got))
+    assert spark.read.parquet(f"{out}/logistic_state/*").count() == len(states)
+    errors = replay.batch_errors(spark.createDataFrame(rows, SCHEMA), streams.online_state_history(spark, str(tables / "all")))
+    first = errors.filter("model = 'logistic' and batch_no = 1").first()
+    labels = [float(r[6].strip()[1:4]) for r in rows if r[3] == first["file_name"] and r[4] < T0 + datetime.timedelta(days=1) and r[5] < 99]
+    assert (first["points"], first["error"]) == (len(labels), pytest.approx(np.mean(labels)))  # zero weights say class 0
 
 
 def make_kmeans_stream(seed=5):
@@ -285,9 +283,7 @@ def numpy_kmeans(spark, rows, cfg):
     return states, assigned
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 100_000])
-def test_kmeans_replay_matches_numpy_rule(spark, monkeypatch, chunk_rows):
-    monkeypatch.setattr(replay, "CHUNK_ROWS", chunk_rows)
+def test_kmeans_replay_matches_numpy_rule(spark):
     rows = make_kmeans_stream()
     cfg = online.KMeansConfig(k=3, width=3, seed=2)
     res = replay.replay_online_kmeans(spark.createDataFrame(rows, SCHEMA), cfg)
