@@ -8,66 +8,41 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 
-_TINY = 1e-300
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(40)
+# Beyond this distance from its mode, the density below is under 1e-21 of its peak.
+_REACH = 7.0
 
 
-def _lower_series(a: float, x: float) -> float:
-    """Regularised lower incomplete gamma P(a, x) by its power series."""
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(1_000_000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * 1e-17:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _upper_fraction(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x) by a continued fraction."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 1_000_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        if abs(d) < _TINY:
-            d = _TINY
-        c = b + an / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_upper_regularized(a: float, x: float) -> float:
-    """Q(a, x) = Gamma(a, x) / Gamma(a)."""
-    if a <= 0:
-        raise ValueError("shape must be positive")
-    if x <= 0:
-        return 1.0
-    if x < a + 1.0:
-        return max(0.0, 1.0 - _lower_series(a, x))
-    return _upper_fraction(a, x)
+def _mass(df: float, low: float, high: float) -> float:
+    """Integral of exp(-s^2) s^(df-1), scaled to 1 at its mode, from ``low`` to
+    ``high`` on either side of the mode, by Gauss-Legendre quadrature."""
+    mode = math.sqrt((df - 1.0) / 2.0)
+    edges = np.linspace(low, high, 33)
+    half = np.diff(edges)[:, None] / 2.0
+    d = edges[:-1, None] + half * (1.0 + _NODES)
+    log_density = -d * d
+    if mode:
+        log_density += (df - 1.0) * (np.log1p(d / mode) - d / mode)
+    return float((np.exp(log_density) * half * _WEIGHTS).sum())
 
 
 def chi2_sf(statistic: float | None, df: float | None) -> float | None:
-    """Upper tail probability of the chi-square distribution."""
+    """Upper tail probability of the chi-square distribution with a whole
+    number ``df`` of degrees of freedom.
+
+    The root of half a chi-square value is close to normal around its mode
+    with the same spread for every ``df``, so one fixed grid serves all sizes."""
     if statistic is None or df is None or math.isnan(statistic):
         return None
-    if df <= 0:
+    if df <= 0 or statistic <= 0:
         return 1.0
-    return gamma_upper_regularized(df / 2.0, statistic / 2.0)
-
-
-def normal_cdf(x: float) -> float:
-    return 0.5 * math.erfc(-x / math.sqrt(2.0))
+    if math.isinf(statistic):
+        return 0.0
+    mode = math.sqrt((df - 1.0) / 2.0)
+    floor = -min(mode, _REACH)
+    start = (statistic - (df - 1.0)) / 2.0 / (math.sqrt(statistic / 2.0) + mode)
+    if start <= floor:
+        return 1.0
+    return min(1.0, _mass(df, start, max(start, 0.0) + _REACH) / _mass(df, floor, _REACH))

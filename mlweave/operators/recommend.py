@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mlweave.operators.ordering import dense_index
 from mlweave.session import use_configured_checkpoint_dir
+from mlweave.sources.tables import stored
 
 
 @dataclass
@@ -27,9 +28,11 @@ class Factorisation:
 
 def index_pairs(pairs: DataFrame, user_col: str = "user_id",
                 product_col: str = "product_id") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Add int ``user`` and ``item`` columns; return (indexed, users, products)."""
-    users = dense_index(pairs, user_col, "user").cache()
-    products = dense_index(pairs, product_col, "item").cache()
+    """Add int ``user`` and ``item`` columns; return (indexed, users, products).
+    The pairs are computed once, for both maps, the fit and the scoring."""
+    pairs = stored(pairs)
+    users = stored(dense_index(pairs, user_col, "user"))
+    products = stored(dense_index(pairs, product_col, "item"))
     indexed = pairs.join(users, user_col).join(products, product_col)
     return indexed, users, products
 

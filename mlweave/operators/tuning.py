@@ -20,31 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mlweave.functions.draws import uniform
+from mlweave.operators.features import hashed_counts
 from mlweave.operators.ordering import ordinal_positions
 
 
 def assign_folds(df: DataFrame, key: str, label_col: str, k: int, seed: int) -> DataFrame:
-    """Add an int ``fold`` in [0, k) from a hash of the key.  If some fold
-    would miss a label value, fall back to stratified folds: within each
-    label, rows in draw order take folds round-robin."""
-    u = uniform(seed, F.col(key), stream=7)
-    folded = df.withColumn("_u", u).withColumn("fold", F.floor(F.col("_u") * k).cast("int"))
-    seen = folded.groupBy("fold", label_col).count().collect()
-    labels = {r[label_col] for r in seen}
-    by_fold: dict = {}
-    for r in seen:
-        by_fold.setdefault(r["fold"], set()).add(r[label_col])
-    if len(by_fold) == k and all(v == labels for v in by_fold.values()):
-        return folded.drop("_u")
-    parts = []
-    for lab in labels:
-        part = folded.filter(F.col(label_col) == F.lit(lab))
+    """Add an int ``fold`` in [0, k): within each label, rows take the folds in
+    turn, in the order of a seeded draw from their key, so that every fold
+    holds its share of every label."""
+    drawn = df.withColumn("_u", uniform(seed, F.col(key), stream=7))
+    folded = drawn.limit(0).withColumn("fold", F.lit(0))
+    for row in df.select(label_col).distinct().collect():  # the classes
+        part = drawn.filter(F.col(label_col) == F.lit(row[0]))
         ranked = ordinal_positions(part, "_u", "_pos", order_cols=[key])
-        parts.append(ranked.withColumn("fold", (F.col("_pos") % k).cast("int")).drop("_pos"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("_u")
+        folded = folded.unionByName(ranked.withColumn("fold", (F.col("_pos") % k).cast("int")).drop("_pos"))
+    return folded.drop("_u")
 
 
 def text_logistic_pipeline(max_iter: int, reg: float, num_features: int = 10,
@@ -54,37 +44,39 @@ def text_logistic_pipeline(max_iter: int, reg: float, num_features: int = 10,
     return Pipeline(stages=[tf, lr]), tf, lr
 
 
-def fit_parallelism(df: DataFrame, cap: int = 10) -> int:
-    """Candidates fitted at once: the cluster's parallelism, at most ``cap``
-    (each fit is itself a set of distributed jobs)."""
-    return max(1, min(cap, int(df.sparkSession.sparkContext.defaultParallelism)))
+def with_hashed_counts(tokens: DataFrame, bucket_counts: list[int]) -> DataFrame:
+    """Add term counts in n buckets as column ``tf_n``, for each n."""
+    for n in bucket_counts:
+        tokens = hashed_counts(tokens, n, out_col=f"tf_{n}")
+    return tokens
 
 
 def cross_validate_text(labelled: DataFrame, bucket_counts: list[int], regs: list[float],
                         folds: int = 5, max_iter: int = 10, seed: int = 11,
-                        key: str = "doc_id", parallelism: int | None = None):
+                        key: str = "doc_id", parallelism: int = 8):
     """Grid search by mean held-out AUC over folds; returns (cv_model,
-    metrics rows [(num_features, reg, mean_auc, chosen)])."""
-    pipeline, tf, lr = text_logistic_pipeline(max_iter, regs[0])
-    grid = (ParamGridBuilder().addGrid(tf.numFeatures, bucket_counts)
-            .addGrid(lr.regParam, regs).build())
-    folded = assign_folds(labelled, key, "label", folds, seed).cache()
+    metrics rows [(num_features, reg, mean_auc, chosen)]).  ``labelled`` has
+    the columns of :func:`with_hashed_counts`, which are kept for all fits."""
+    columns = {f"tf_{n}": n for n in bucket_counts}
+    lr = LogisticRegression(labelCol="label", maxIter=max_iter)
+    grid = ParamGridBuilder().addGrid(lr.featuresCol, list(columns)).addGrid(lr.regParam, regs).build()
+    folded = assign_folds(labelled.select(key, "label", *columns), key, "label", folds, seed).cache()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, foldCol="fold", seed=seed,
-                        parallelism=parallelism or fit_parallelism(labelled))
+                        parallelism=parallelism)
     model = cv.fit(folded)
     folded.unpersist()
     metrics = list(model.avgMetrics)
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    rows = [(int(pm[tf.numFeatures]), float(pm[lr.regParam]), float(m), i == best)
+    rows = [(columns[pm[lr.featuresCol]], float(pm[lr.regParam]), float(m), i == best)
             for i, (pm, m) in enumerate(zip(grid, metrics))]
     return model, rows
 
 
 def train_validation_search(train: DataFrame, validation: DataFrame, estimator: Estimator,
-                            param_maps: list, parallelism: int | None = None) -> list[float]:
+                            param_maps: list, parallelism: int = 8) -> list[float]:
     """Fit every candidate on ``train`` and return its RMSE on
     ``validation`` (candidates run in parallel threads)."""
     evaluator = RegressionEvaluator(predictionCol="prediction", labelCol="label",
@@ -93,7 +85,7 @@ def train_validation_search(train: DataFrame, validation: DataFrame, estimator:
     def score(pm):
         return float(evaluator.evaluate(estimator.fit(train, pm).transform(validation)))
 
-    with ThreadPoolExecutor(max_workers=parallelism or fit_parallelism(train)) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(score, param_maps))
 
 

@@ -117,10 +117,14 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.regression_metrics(scored, "prediction", "label")
 
 
-def binary_classifier_eval(spark: SparkSession, tables_dir: str, seed: int = 13) -> DataFrame:
+def binary_classifier_eval(spark: SparkSession, tables_dir: str, seed: int = 13,
+                           out_dir: str | None = None) -> DataFrame:
     """Test AUC of a linear SVM and a logistic regression (no intercept,
-    L2 0.05, 100 iterations) on a 70/30 split."""
-    pts = common.split_part(common.svm_points(spark, tables_dir).rows, "line_id", 0.3, seed).cache()
+    L2 0.05, 100 iterations) on a 70/30 split; with ``out_dir``
+    the result and the lines that do not parse are written there."""
+    parsed = common.svm_points(spark, tables_dir)
+    common.write(parsed.rejects, out_dir, "svm_quarantine")
+    pts = common.split_part(parsed.rows, "line_id", 0.3, seed).cache()
     train, test = pts.filter("part = 'train'"), pts.filter("part = 'test'")
     n_test = test.count()
     out = []
@@ -136,13 +140,19 @@ def binary_classifier_eval(spark: SparkSession, tables_dir: str, seed: int = 13)
     out.append(("logistic", evaluation.area_under_roc_hard(scored, "hard", "label"),
                 evaluation.area_under_roc(scored, "prob", "label"), n_test))
     pts.unpersist()
-    return spark.createDataFrame(out, "model string, auc_labels double, auc_scores double, test_rows bigint")
+    result = spark.createDataFrame(out, "model string, auc_labels double, auc_scores double, test_rows bigint")
+    common.write(result, out_dir, "binary_classifier_eval")
+    return result
 
 
-def multiclass_classifier_eval(spark: SparkSession, tables_dir: str, seed: int = 29) -> DataFrame:
+def multiclass_classifier_eval(spark: SparkSession, tables_dir: str, seed: int = 29,
+                               out_dir: str | None = None) -> DataFrame:
     """Micro precision, recall and F1 of softmax regression, naive Bayes
-    and a random forest on an 80/20 split."""
-    pts = common.split_part(common.libsvm_points(spark, tables_dir).rows, "line_id", 0.2, seed).cache()
+    and a random forest on an 80/20 split; with ``out_dir`` the result
+    and the lines that do not parse are written there."""
+    parsed = common.libsvm_points(spark, tables_dir)
+    common.write(parsed.rejects, out_dir, "libsvm_quarantine")
+    pts = common.split_part(parsed.rows, "line_id", 0.2, seed).cache()
     train, test = pts.filter("part = 'train'"), pts.filter("part = 'test'")
     fitted = {
         "logistic": models.fit_logistic(train, 0.05, max_iter=100, family="multinomial"),
@@ -155,14 +165,20 @@ def multiclass_classifier_eval(spark: SparkSession, tables_dir: str, seed: int =
         m = evaluation.multiclass_metrics(model.transform(test_vec), "prediction", "label").first()
         rows.append((name, m.precision, m.recall, m.f1, int(m.n)))
     pts.unpersist()
-    return spark.createDataFrame(
+    result = spark.createDataFrame(
         rows, "model string, precision double, recall double, f1 double, test_rows bigint")
+    common.write(result, out_dir, "multiclass_classifier_eval")
+    return result
 
 
-def regression_eval(spark: SparkSession, tables_dir: str, seed: int = 12345) -> DataFrame:
+def regression_eval(spark: SparkSession, tables_dir: str, seed: int = 12345,
+                    out_dir: str | None = None) -> DataFrame:
     """Test RMSE and explained variance of least squares, lasso and ridge
-    (no intercept, unscaled features) on a 90/10 split."""
-    pts = common.split_part(common.lpsa_points(spark, tables_dir).rows, "line_id", 0.1, seed).cache()
+    (no intercept, unscaled features) on a 90/10 split; with ``out_dir``
+    the result and the lines that do not parse are written there."""
+    parsed = common.lpsa_points(spark, tables_dir)
+    common.write(parsed.rejects, out_dir, "lpsa_quarantine")
+    pts = common.split_part(parsed.rows, "line_id", 0.1, seed).cache()
     train, test = pts.filter("part = 'train'"), pts.filter("part = 'test'")
     fitted = {
         "least_squares": models.fit_least_squares(train),
@@ -175,8 +191,10 @@ def regression_eval(spark: SparkSession, tables_dir: str, seed: int = 12345) ->
         m = evaluation.regression_metrics(scored, "margin", "label").first()
         rows.append((name, m.rmse, m.explained_variance, int(m.n)))
     pts.unpersist()
-    return spark.createDataFrame(
+    result = spark.createDataFrame(
         rows, "model string, rmse double, explained_variance double, test_rows bigint")
+    common.write(result, out_dir, "regression_eval")
+    return result
 
 
 

@@ -17,23 +17,29 @@ def _lines(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "stream_lines")
 
 
-def _parsed(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
-    """The parsed stream; with ``out_dir`` its invalid lines are written there."""
-    parsed = replay.parsed_stream(_lines(spark, tables_dir))
+def _parsed(spark, tables_dir) -> DataFrame:
+    return replay.parsed_stream(_lines(spark, tables_dir))
+
+
+def _land(spark, tables_dir, select, name: str, out_dir: str | None) -> DataFrame:
+    """The rows that ``select`` takes from the parsed stream; with ``out_dir``
+    they and the lines that do not parse are written there."""
+    parsed = _parsed(spark, tables_dir)
     if out_dir:
         parsed = stored(parsed)
-        common.write(replay.stream_rejects(parsed), out_dir, "stream_quarantine")
-    return parsed
+        common.write(select(parsed), out_dir, name)
+        common.write(replay.stream_rejects(parsed), out_dir, f"{name}_quarantine")
+    return select(parsed)
 
 
 def stream_labeled_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid training points of the linear and logistic streams, replays skipped."""
-    return replay.labeled_stream_points(_parsed(spark, tables_dir, out_dir))
+    return _land(spark, tables_dir, replay.labeled_stream_points, "stream_labeled_points", out_dir)
 
 
 def stream_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid test vectors of every stream and training vectors of k-means."""
-    return replay.vector_stream_points(_parsed(spark, tables_dir, out_dir))
+    return _land(spark, tables_dir, replay.vector_stream_points, "stream_vectors", out_dir)
 
 
 def stream_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,9 +55,10 @@ def text_cross_validation_job(spark: SparkSession, tables_dir: str, seed: int =
     """Five-fold cross-validated AUC for bucket counts {10, 100, 1000} x L2
     penalty {0.1, 0.01}; the best candidate is refitted on all labelled
     documents and scores the unlabelled ones."""
-    docs = _tokens_with_labels(spark, tables_dir)
+    buckets = [10, 100, 1000]
+    docs = tuning.with_hashed_counts(_tokens_with_labels(spark, tables_dir), buckets)
     labelled = docs.filter(F.col("label").isNotNull())
-    model, rows = tuning.cross_validate_text(labelled, [10, 100, 1000], [0.1, 0.01],
+    model, rows = tuning.cross_validate_text(labelled, buckets, [0.1, 0.01],
                                              folds=5, max_iter=10, seed=seed)
     if out_dir:
         scored = model.bestModel.transform(docs.filter(F.col("label").isNull())).select(

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from mlweave.functions.distributions import chi2_sf, normal_cdf
+from mlweave.functions.distributions import chi2_sf
 from mlweave.operators import stats
 
 
@@ -14,6 +14,11 @@ def test_chi2_tail_known_values():
     assert chi2_sf(1.777415, 1) == pytest.approx(0.182467, abs=1e-6)
     assert chi2_sf(0.0, 0) == 1.0
     assert chi2_sf(2000.0, 2000) == pytest.approx(0.4957, abs=1e-3)
+    assert chi2_sf(1e12, 10**12) == pytest.approx(0.5, abs=1e-6)
+    for x in (1e-9, 0.3, 5.0, 80.0, 900.0):  # closed forms of one, two and four degrees
+        assert chi2_sf(x, 1) == pytest.approx(math.erfc(math.sqrt(x / 2)), rel=1e-11)
+        assert chi2_sf(x, 2) == pytest.approx(math.exp(-x / 2), rel=1e-11)
+        assert chi2_sf(x, 4) == pytest.approx(math.exp(-x / 2) * (1 + x / 2), rel=1e-11)
 
 
 def test_chisq_uniform_and_expected(spark):
@@ -94,7 +99,7 @@ def test_ks_statistic_matches_brute_force(spark):
     r = stats.ks_test_normal(df, "x").first()
     s = np.sort(xs)
     n = len(s)
-    f = np.array([normal_cdf(v) for v in s])
+    f = np.array([0.5 * math.erfc(-v / math.sqrt(2.0)) for v in s])
     d = max((np.arange(1, n + 1) / n - f).max(), (f - np.arange(0, n) / n).max())
     assert r.n == n
     assert r.statistic == pytest.approx(d, rel=1e-9)

@@ -316,3 +316,17 @@ def test_multi_file_triggers_match_replay(spark, model):
     assert got == want
     states = spark.read.parquet(os.path.join(ckpt, "model_state")).orderBy("batch_id").collect()
     assert np.allclose(states[-1].weights, final, rtol=1e-9)
+
+
+def test_command_line_starts_live_learners_and_lands_files(spark, tmp_path):
+    from mlweave.__main__ import main
+    folder, out = tmp_path / "in", tmp_path / "out"
+    rows = make_stream(7)
+    land_files(rows, str(folder), "linear")
+    main(["learn_linear", "--tables", str(folder), "--out", str(out), "--once"])
+    want, _ = numpy_run(rows, "linear")
+    got = spark.read.parquet(str(out / "linear_scored")).collect()
+    assert sorted(r["prediction"] for r in got) == pytest.approx(sorted(want.values()), rel=1e-9)
+    assert {r["line"] for r in spark.read.parquet(str(out / "linear_scored_quarantine")).collect()} == {"(1.0,[1,2"}
+    main(["land_text_files", "--tables", str(folder / "train"), "--out", str(out)])
+    assert spark.read.parquet(str(out / "landed_lines")).count() > 0
