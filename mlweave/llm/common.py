@@ -1,34 +1,15 @@
-"""Helpers shared by the corpus operators: shared intermediate tables and
-connected components."""
+"""Helpers shared by the corpus operators: words and connected components."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mlweave.session import ensure_checkpoint_dir
+from mlweave.sources.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write `df` to a new table in the shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs only the tasks it ran, and
-    generated row numbers stay what they are.  The table goes when the
-    session's JVM ends.
-    """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    jvm = spark._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of undirected `edges` (a long, b long).
 
