@@ -24,7 +24,7 @@ def libsvm_points(spark: SparkSession, tables_dir: str) -> landed.Parsed:
     """Dense three-class points; the width is the largest valid index."""
     sparse = landed.parse_sparse_points(read_table(spark, tables_dir, "libsvm_lines"))
     width = landed.sparse_width(sparse.rows)
-    return landed.Parsed(landed.densify(sparse.rows, width), sparse.rejects)
+    return landed.Parsed(landed.densify(sparse.rows, width), sparse.rejects, sparse.lines)
 
 
 def lpsa_points(spark: SparkSession, tables_dir: str) -> landed.Parsed:

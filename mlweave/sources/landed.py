@@ -28,12 +28,15 @@ class Parsed:
 
     rows: DataFrame
     rejects: DataFrame
+    lines: DataFrame          # both, as parsed
 
     def write(self, rows_path: str, rejects_path: str) -> None:
         """Write rows and quarantine to new folders (existing ones are an
-        error, never replaced)."""
+        error, never replaced).  The lines are parsed once for both."""
+        self.lines.persist()
         self.rows.write.mode("errorifexists").parquet(rows_path)
         self.rejects.write.mode("errorifexists").parquet(rejects_path)
+        self.lines.unpersist()
 
 
 def _split(staged: DataFrame, reason: Column, row_cols: list) -> Parsed:
@@ -41,7 +44,7 @@ def _split(staged: DataFrame, reason: Column, row_cols: list) -> Parsed:
     rows = tagged.filter(F.col("reason").isNull()).select(*row_cols)
     cols = [c for c in QUARANTINE_COLUMNS if c in tagged.columns]
     rejects = tagged.filter(F.col("reason").isNotNull()).select(*cols)
-    return Parsed(rows, rejects)
+    return Parsed(rows, rejects, tagged)
 
 
 def _fields_pattern(n: int) -> str:
