@@ -25,11 +25,33 @@ def unit_rows(vectors: pd.Series, width: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), BLOCK):
+            yield batch.iloc[at:at + BLOCK]
+
+
+def merge_close(centres: np.ndarray, at_least: float) -> np.ndarray:
+    """One centre for each set of centres with a cosine of `at_least` or more to
+    the first of them, so that a large group of near copies is one cell."""
+    free = np.ones(len(centres), dtype=bool)
+    merged = []
+    for i, centre in enumerate(centres):
+        if free[i]:
+            near = free & (centres @ centre >= at_least)
+            near[i] = True
+            free &= ~near
+            total = centres[near].sum(axis=0)
+            merged.append(total / max(np.linalg.norm(total), 1e-300))
+    return np.array(merged)
+
+
 def fit_cells(vectors: DataFrame, cells: int, width: int, per_cell: int = 40, steps: int = 4) -> np.ndarray:
     """Centres of spherical k-means, fitted on about `per_cell` vectors a cell.
 
     Starts from `cells` vectors in hash order; each step assigns the sample to
-    its nearest centre and takes the direction of each cell's sum.
+    its nearest centre and takes the direction of each cell's sum, which tasks
+    add up before the shuffle.
     """
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
     share = min(1.0, cells * per_cell / max(1, vectors.count()))
@@ -39,9 +61,12 @@ def fit_cells(vectors: DataFrame, cells: int, width: int, per_cell: int = 40, st
 
     for _ in range(steps):
         def nearest(batches: Iterator[pd.DataFrame], centres: np.ndarray = centres) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                rows = unit_rows(batch["vector"], width)
-                yield pd.DataFrame({"cell": (rows @ centres.T).argmax(axis=1), "vector": list(rows)})
+            for part in _parts(batches):
+                rows = unit_rows(part["vector"], width)
+                cells, at = np.unique((rows @ centres.T).argmax(axis=1), return_inverse=True)
+                sums = np.zeros((len(cells), width))
+                np.add.at(sums, at, rows)
+                yield pd.DataFrame({"cell": cells, "vector": list(sums)})
 
         def direction(group: pd.DataFrame) -> pd.DataFrame:
             total = np.stack(group["vector"]).sum(axis=0)
@@ -104,9 +129,11 @@ def near_duplicate_vectors(table: DataFrame, id_column: str, vector_column: str,
 
     Equal vectors count as one in the search.  Each distinct vector joins the
     `probes` nearest of about sqrt(n) k-means cells, and cells are compared in
-    blocks, so no task grows with a cell.  Links are exact; a pair is missed
-    only if the two share none of their cells.  Vectors that are null, empty,
-    zero or hold null or non-finite values link with nothing.  Vectors of
+    blocks, so no task grows with a cell.  Vectors within half the linking angle
+    of one centre all link with each other; where more than a block of them
+    meet, this core is counted and not compared.  Links are exact; a pair is
+    missed only if the two share none of their cells.  Vectors that are null,
+    empty, zero or hold null or non-finite values link with nothing.  Vectors of
     different lengths compare as if padded with zeros.
     """
     usable = (F.col("vector").isNotNull() & F.exists("vector", lambda x: x != 0)
@@ -120,26 +147,41 @@ def near_duplicate_vectors(table: DataFrame, id_column: str, vector_column: str,
     alone = rows.where("not usable").select(
         "row_id", F.lit(0).cast("long").alias("n_links"), F.col("row_id").alias("component_id"))
     if n:
-        centres = fit_cells(distinct, ceil(sqrt(n)), width)
+        centres = merge_close(fit_cells(distinct, ceil(sqrt(n)), width), at_least)
         wide = min(probes, len(centres))
+        half_angle = sqrt((1 + at_least) / 2) + 1e-9
 
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for at in range(0, len(batch), BLOCK):
-                    part = batch.iloc[at:at + BLOCK]
-                    score = unit_rows(part["vector"], width) @ centres.T
-                    yield part.assign(cells=np.argpartition(-score, wide - 1, axis=1)[:, :wide].tolist())
-
-        member = stored(distinct.select("id", "vector", "copies")
-                        .mapInPandas(assign, "id long, vector array<double>, copies long, cells array<long>")
-                        .withColumn("cell", F.explode("cells")))
-        blocks = member.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-        block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-        pairs = (member.join(blocks, "cell").withColumn("block", block)
-                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-                 .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
+            for part in _parts(batches):
+                score = unit_rows(part["vector"], width) @ centres.T
+                yield part.assign(cells=np.argpartition(-score, wide - 1, axis=1)[:, :wide].tolist(),
+                                  core=np.where(score.max(axis=1) >= half_angle, score.argmax(axis=1), -1))
+
+        assigned = stored(distinct.select("id", "vector", "copies")
+                          .mapInPandas(assign, "id long, vector array<double>, copies long, cells array<long>, core long"))
+        cores = (assigned.where("core >= 0").groupBy("core")
+                 .agg(F.count("*").alias("n"), F.sum("copies").alias("all_copies"), F.min("id").alias("root"))
+                 .where(F.col("n") > BLOCK).drop("n"))
+        # at most one row per centre, and the centres are in every task anyway
+        assigned = assigned.join(F.broadcast(cores), "core", "left")
+        counted = assigned.where("root is not null").select(
+            F.col("id").alias("a"), F.col("root").alias("b"), (F.col("all_copies") - F.col("copies")).alias("links"))
+        member = (assigned.withColumn("core", F.when(F.col("root").isNull(), -1).otherwise(F.col("core")))
+                  .select("id", "vector", "copies", "cells", "core", F.explode("cells").alias("cell")))
+        # blocks of a cell: those of each core, and those of all other vectors (core -1)
+        sizes = (member.groupBy("cell", "core").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+                 .groupBy("cell").agg(F.map_from_entries(F.collect_list(F.struct("core", "blocks"))).alias("sizes")))
+        block = lambda core, number: F.shiftleft(F.col(core) + 1, 32) + number
+        pairs = (member.join(sizes, "cell")
+                 .withColumn("block", block("core", F.pmod(F.xxhash64("id"), F.col("sizes")[F.col("core")])))
+                 .select("id", "vector", "copies", "cells", "cell", "core", "block", F.explode("sizes").alias("facing", "blocks"))
+                 .where("core <> facing or core = -1")
+                 .withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                 .withColumn("other", block("facing", F.col("number")))
+                 .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+                 .select("id", "vector", "copies", "cells", "cell", "block", "i", "j"))
         found = stored(pairs.groupBy("cell", "i", "j")
-                       .applyInPandas(_compare(at_least, width), "a long, b long, links long"))
+                       .applyInPandas(_compare(at_least, width), "a long, b long, links long").union(counted))
         links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
         roots = components(found.select("a", "b"))
         grouped = (distinct.join(links, "id", "left").join(roots, "id", "left")
