@@ -14,6 +14,8 @@ from pyspark.sql.window import Window
 UNKNOWN = "und"
 GRAM = 5
 HASHES = 3
+#: N-grams that are looked up or counted at once; bounds the memory for long texts.
+CHUNK = 1 << 20
 #: Every ASCII byte that is no letter becomes a space.
 LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 #: Odd multipliers of the filter's hash functions (fractions of the golden
@@ -56,8 +58,14 @@ def slots(found: np.ndarray, size: int) -> Iterator[np.ndarray]:
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            found, n = np.unique(np.concatenate([grams(t) for t in texts]), return_counts=True)
-            yield pd.DataFrame({"lang": lang, "gram": found.astype(np.int64), "n": n})
+            waiting, size = [], 0
+            for last, text in enumerate(texts, 1 - len(texts)):
+                waiting.append(grams(text))
+                size += len(waiting[-1])
+                if size >= CHUNK or last == 0:
+                    found, n = np.unique(np.concatenate(waiting), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "gram": found.astype(np.int64), "n": n})
+                    waiting, size = [], 0
 
 
 def fit_filters(labelled: DataFrame, docs_per_language: int = 3000, grams_per_language: int = 30_000,
@@ -101,14 +109,15 @@ def coverage(text: str, model: LanguageFilters) -> np.ndarray:
     """Share of the text's n-grams that each language contains, corrected for
     the filter's false positives."""
     found = grams(text)
-    at = list(slots(found, model.masks.shape[1]))
-    hits = np.empty(len(model.languages))
-    for word, table in enumerate(model.masks):
-        both = table[at[0]]
-        for slot in at[1:]:
-            both = both & table[slot]
-        for k in range(word * 64, min(len(hits), word * 64 + 64)):
-            hits[k] = np.count_nonzero(both & np.uint64(1 << (k % 64)))
+    hits = np.zeros(len(model.languages))
+    for start in range(0, len(found), CHUNK):
+        at = list(slots(found[start:start + CHUNK], model.masks.shape[1]))
+        for word, table in enumerate(model.masks):
+            both = table[at[0]]
+            for slot in at[1:]:
+                both = both & table[slot]
+            for k in range(word * 64, min(len(hits), word * 64 + 64)):
+                hits[k] += np.count_nonzero(both & np.uint64(1 << (k % 64)))
     return np.clip((hits / len(found) - model.false_positive) / (1 - model.false_positive), 0.0, 1.0)
 
 
