@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from mlweave.llm.common import components, stored
 
 #: Most vectors of a cell that meet in one product.
-BLOCK = 1024
+BLOCK = 4096
+#: Vectors that meet all centres at once.
+ROWS = 1024
 
 
 def unit_rows(vectors: pd.Series, width: int) -> np.ndarray:
@@ -27,8 +29,8 @@ def unit_rows(vectors: pd.Series, width: int) -> np.ndarray:
 
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for at in range(0, len(batch), BLOCK):
-            yield batch.iloc[at:at + BLOCK]
+        for at in range(0, len(batch), ROWS):
+            yield batch.iloc[at:at + ROWS]
 
 
 def merge_close(centres: np.ndarray, at_least: float) -> np.ndarray:
@@ -79,6 +81,19 @@ def fit_cells(vectors: DataFrame, cells: int, width: int, per_cell: int = 40, st
     return centres
 
 
+def cells_in_reach(score: np.ndarray, centres: np.ndarray, at_least: float) -> np.ndarray:
+    """Which cells hold vectors that may link with each row of `score`, the
+    cosines with all centres.
+
+    A vector of another cell lies beyond the plane halfway between the two
+    centres; the row is in reach of it if its angle to that plane is at most
+    the linking angle.
+    """
+    apart = np.sqrt(np.maximum(0.0, (centres ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1) - 2 * centres @ centres.T))
+    reach = sqrt(1 - max(0.0, at_least) ** 2)
+    return score.max(axis=1, keepdims=True) - score <= reach * apart[score.argmax(axis=1)] + 1e-7
+
+
 def _compare(at_least: float, width: int):
     def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         """Links between two blocks of a cell (or within one): for each vector
@@ -120,19 +135,21 @@ def _compare(at_least: float, width: int):
 
 
 def near_duplicate_vectors(table: DataFrame, id_column: str, vector_column: str,
-                           at_least: float = 0.9, probes: int = 4) -> DataFrame:
+                           at_least: float = 0.9) -> DataFrame:
     """Link vectors whose cosine is `at_least` and give every row its group.
 
     Returns the id, `n_links` (other rows linked directly), `component_id`
     (smallest id reachable by links) and `kept` (one row per group: id equals
     component_id).
 
-    Equal vectors count as one in the search.  Each distinct vector joins the
-    `probes` nearest of about sqrt(n) k-means cells, and cells are compared in
-    blocks, so no task grows with a cell.  Vectors within half the linking angle
+    Equal vectors count as one in the search.  Each distinct vector joins all
+    of about sqrt(n) k-means cells that may hold a vector it links with, and
+    cells are compared in blocks, so no task grows with a cell.  Where vectors
+    have so little direction in common that this takes more comparisons than all
+    pairs do, all form one cell; the work then grows with the square of n.  Vectors within half the linking angle
     of one centre all link with each other; where more than a block of them
-    meet, this core is counted and not compared.  Links are exact; a pair is
-    missed only if the two share none of their cells.  Vectors that are null,
+    meet, this core is counted and not compared.  Links are exact and
+    complete.  Vectors that are null,
     empty, zero or hold null or non-finite values link with nothing.  Vectors of
     different lengths compare as if padded with zeros.
     """
@@ -148,17 +165,22 @@ def near_duplicate_vectors(table: DataFrame, id_column: str, vector_column: str,
         "row_id", F.lit(0).cast("long").alias("n_links"), F.col("row_id").alias("component_id"))
     if n:
         centres = merge_close(fit_cells(distinct, ceil(sqrt(n)), width), at_least)
-        wide = min(probes, len(centres))
+        some = unit_rows(distinct.orderBy(F.xxhash64("id"), "id").limit(4 * ROWS).select("vector").toPandas()["vector"], width)
+        joined = cells_in_reach(some @ centres.T, centres, at_least).mean(axis=0)
+        divided = (joined ** 2).sum() < 1  # fewer comparisons than all pairs
         half_angle = sqrt((1 + at_least) / 2) + 1e-9
 
+        kind = distinct.schema["vector"].dataType.simpleString()
+
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for part in _parts(batches):
                 score = unit_rows(part["vector"], width) @ centres.T
-                yield part.assign(cells=np.argpartition(-score, wide - 1, axis=1)[:, :wide].tolist(),
+                cells = map(np.flatnonzero, cells_in_reach(score, centres, at_least)) if divided else [[0]] * len(part)
+                yield part.assign(cells=list(cells),
                                   core=np.where(score.max(axis=1) >= half_angle, score.argmax(axis=1), -1))
 
         assigned = stored(distinct.select("id", "vector", "copies")
-                          .mapInPandas(assign, "id long, vector array<double>, copies long, cells array<long>, core long"))
+                          .mapInPandas(assign, f"id long, vector {kind}, copies long, cells array<long>, core long"))
         cores = (assigned.where("core >= 0").groupBy("core")
                  .agg(F.count("*").alias("n"), F.sum("copies").alias("all_copies"), F.min("id").alias("root"))
                  .where(F.col("n") > BLOCK).drop("n"))
