@@ -9,7 +9,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BinaryType, BooleanType
 
 from mlweave.llm.common import stored
 
@@ -33,6 +33,16 @@ def halves(words: list[str]) -> list[int]:
     return keys
 
 
+def _name(words: list[str]) -> bytes:
+    """Digest that stands for a line."""
+    return xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
+
+
+@F.pandas_udf(BinaryType())
+def _name_of(texts: pd.Series) -> pd.Series:
+    return pd.Series([_name(text.split()) for text in texts], dtype=object)
+
+
 def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["doc_id", "line_no", "line", "halves"]
     for batch in batches:
@@ -40,7 +50,7 @@ def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
             for number, line in enumerate((text or "").split("\n")):
                 if words := line.split():
-                    rows.append((doc_id, number, xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")), halves(words)))
+                    rows.append((doc_id, number, _name(words), halves(words)))
                 if len(rows) == 20_000:
                     yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
                     rows = []
@@ -122,6 +132,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     wanted = near.select("line", "first", F.col("first.doc_id").alias("d"), F.col("first.line_no").alias("l"))
     near_text = stored(split.join(wanted, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("line_no") == F.col("l")))
+                       .where(_name_of("text") == F.col("line"))  # other texts may have the same doc_id
                        .select("line", "first", "text").dropDuplicates(["line"]))
     keyed = near_text.select("line", "text").mapInPandas(_emit_variants, "line binary, key long, side string")
     keyed = stored(keyed.join(near_text.select("line", "first"), "line"))
