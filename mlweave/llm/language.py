@@ -148,11 +148,14 @@ def language_of(text: str | Column, model: LanguageFilters) -> Column:
 
 def keep_known(docs: DataFrame, least_score: float) -> DataFrame:
     """`docs` without those in no learned language: texts without letters and
-    texts of which no language contains `least_score` of the n-grams.  Learns
+    texts of which no language contains `least_score` of the n-grams.  Texts too
+    short for an n-gram tell nothing about their language and stay.  Learns
     from the labelled rows of `docs`; without any, every text with a letter
     stays."""
     if docs.where("text is not null and lang is not null").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_of("text", fit_filters(docs)))
-    known = (F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least_score)
+    letters = F.trim(F.regexp_replace(F.lower("text"), r"[\x00-\x7F&&[^a-z]]+", " "))
+    short = F.octet_length(letters) + 2 < GRAM
+    known = (F.col("_found.lang") != UNKNOWN) & ((F.col("_found.score") >= least_score) | short)
     return found.where(known).drop("_found")
