@@ -1,7 +1,13 @@
-"""Helpers shared by the corpus operators: words and connected components."""
+"""Helpers shared by the corpus operators: words, parts of batches and
+connected components."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +43,14 @@ def components(edges: DataFrame) -> DataFrame:
     roots = edges.select("b").distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(
         roots.select("b", "b"))
+
+
+def text_parts(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows whose texts have about `limit` bytes together, a longer
+    text included, so that a task holds few texts at a time."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes) // limit
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        for start, end in zip(cuts, [*cuts[1:], len(sizes)]):
+            yield batch.slice(start, end - start)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mlweave.llm import language, leaks, lines, mixing, secrets, sharding, simhash, tokens, urls, vectors
+from mlweave.llm import alignment, chat, language, leaks, lines, mixing, runs, secrets, sharding, simhash, tokens, urls, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,36 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     TOKENIZER_DIR names the folder of the vocabulary."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return tokens.count_tokens(_table(spark, tables_dir, "documents").select("doc_id", "text"), model_file)
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """How repetitive each document is: its number of runs, the longest run
+    (the earliest, then the one of smallest period, among equals), and digests of
+    all runs and of the collapsed text."""
+    found = runs.find_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("longest.col2")).alias("start"), F.col("longest.length"), (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary overlap in every
+    document, and how usual those overlaps are in all of them.  TOKENIZER_DIR
+    names the folder of both vocabularies."""
+    folder = os.environ["TOKENIZER_DIR"]
+    both = alignment.Tokenizers.read(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    aligned = alignment.align_tokens(_table(spark, tables_dir, "documents").select("doc_id", "text"), both)
+    digest = F.when(F.col("n_left") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.link_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def conversation_windows(turns: DataFrame) -> DataFrame:
+    """Format conversations as training windows and report, read back from
+    them, what each conversation says and learns.  TOKENIZER_DIR names the folder of
+    the vocabulary that measures turns."""
+    return chat.read_back(chat.training_windows(turns, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
