@@ -1,7 +1,8 @@
 """Update rules of the online learners, one batch at a time.
 
-Weights and centres are model-sized NumPy arrays held by the caller; every
-pass over a batch's points is a Spark aggregate.
+Weights and centres are model-sized NumPy arrays held by the caller.  Points
+stay with the executors as NumPy blocks; every pass over a batch is a job on the
+partitions that hold it, in which each partition adds up a model-sized array.
 
 Gradient update (linear and logistic), for t = 1..iterations::
 
@@ -10,9 +11,9 @@ Gradient update (linear and logistic), for t = 1..iterations::
     w <- w * (1 - eta * reg) - eta * g
     stop after t >= 2 when |w_new - w| < tol * max(|w_new|, 1)
 
-For squared loss the mean gradient is (X'X w - X'y) / m, so one aggregate
-of the batch's sufficient statistics serves all steps.  For logistic loss
-each step needs a pass.
+For squared loss the mean gradient is (X'X w - X'y) / m, so one pass for the
+batch's sufficient statistics serves all steps.  For logistic loss each step
+needs a pass.
 
 K-means update, with decay a, centre weight n and m new points summing to
 s: n' = a n + m and c' = (a n c + s) / n'.  When the lightest centre falls
@@ -23,9 +24,12 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,9 +70,6 @@ def steps_from_statistics(w: np.ndarray, m: int, xtx: np.ndarray, xty: np.ndarra
     return w
 
 
-# Expressions are SQL text: one is built for every gradient step, and building
-# it from column objects would take longer than the step.
-
 def constants(values, type_: str = "array<double>") -> str:
     """A model-sized array as one SQL literal; doubles keep every bit."""
     return f"from_json('{json.dumps(np.asarray(values, dtype=float).tolist())}', '{type_}')"
@@ -84,56 +85,77 @@ def sigmoid(margin: str) -> str:
     return f"1 / (1 + exp(-{margin}))"
 
 
-def sufficient_statistics(points: DataFrame, width: int, keys: list[str] | None = None) -> DataFrame:
-    """m, X'X (upper triangle) and X'y of the points, per group of ``keys``."""
-    x = [F.element_at("features", i + 1) for i in range(width)]
-    aggs = [F.count(F.lit(1)).alias("m")]
-    aggs += [F.sum(x[i] * x[j]).alias(f"xx{i}_{j}") for i in range(width) for j in range(i, width)]
-    aggs += [F.sum(x[i] * F.col("label")).alias(f"xy{i}") for i in range(width)]
-    return points.groupBy(*(keys or [])).agg(*aggs)
+class BatchPoints:
+    """Points of many batches (``file_name``, ``values``, maybe ``label``) that
+    the executors keep as NumPy blocks, one row per point with the label last.
+
+    A lost executor's blocks are read again from the table they came from."""
+
+    def __init__(self, points: DataFrame):
+        labels = ["label"] if "label" in points.columns else []
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                names = batch.column(0).dictionary_encode()
+                rows = np.column_stack([batch.column(1).flatten().to_numpy().reshape(len(batch), -1),
+                                        *(batch.column(c).to_numpy() for c in labels)])
+                which = names.indices.to_numpy()
+                blocks = [rows[which == k] for k in range(len(names.dictionary))]
+                yield pa.RecordBatch.from_arrays([names.dictionary, pa.array(list(map(len, blocks)), pa.int64()),
+                                                  pa.array([b.tobytes() for b in blocks], pa.binary())], ["file_name", "points", "block"])
+
+        packed = points.select("file_name", "values", *labels).mapInArrow(pack, "file_name string, points long, block binary")
+        self.blocks = (packed.rdd.map(lambda r: (r["file_name"], np.frombuffer(r["block"]).reshape(r["points"], -1)))
+                       .persist(StorageLevel.MEMORY_AND_DISK))
+        held = self.blocks.mapPartitionsWithIndex(lambda part, rows: {(name, part) for name, _ in rows}).collect()
+        self.places: dict[str, list[int]] = {}
+        for name, part in sorted(held):
+            self.places.setdefault(name, []).append(part)
+
+    def total(self, name: str, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Sum of ``summed(block)`` over one batch, in the order of partitions."""
+
+        def run(rows: Iterator[tuple[str, np.ndarray]]) -> Iterator[np.ndarray]:
+            yield sum(summed(block) for held, block in rows if held == name)
+
+        return sum(self.blocks.context.runJob(self.blocks, run, self.places[name]))
 
+    def release(self) -> None:
+        self.blocks.unpersist()
 
-def statistics_from_row(row, width: int) -> tuple[int, np.ndarray, np.ndarray]:
-    m = int(row["m"] or 0)
-    xtx = np.zeros((width, width))
-    for i in range(width):
-        for j in range(i, width):
-            v = row[f"xx{i}_{j}"] or 0.0
-            xtx[i, j] = v
-            xtx[j, i] = v
-    xty = np.array([row[f"xy{i}"] or 0.0 for i in range(width)])
-    return m, xtx, xty
 
+def sufficient_statistics(block: np.ndarray) -> np.ndarray:
+    """X'X, X'y and y'y of rows whose label stands last, as one matrix with the
+    number of rows below."""
+    return np.vstack([block.T @ block, np.full(block.shape[1], len(block))])
 
-def logistic_gradient(points: DataFrame, w: np.ndarray) -> tuple[int, np.ndarray]:
-    """(m, mean of (sigmoid(w.x) - y) x) over the points: one aggregate."""
-    sums = ", ".join(f"sum(r * features[{i}])" for i in range(len(w)))
-    row = (points.selectExpr(f"{sigmoid(dot('features', constants(w)))} - label AS r", "features")
-           .selectExpr("count(1) AS m", f"array({sums}) AS g").collect()[0])
-    return row["m"], np.array(row["g"], dtype=float) / max(row["m"], 1)
 
+def logistic_gradient(w: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """For the sum of (sigmoid(w.x) - y) x, and the number of points."""
 
-def update_batch(points: DataFrame, w: np.ndarray, cfg: SGDConfig) -> tuple[np.ndarray, int]:
-    """New weights after one batch of ``(label, features)`` points, and the
-    number of points.  Every pass is a distributed aggregate."""
+    def summed(block: np.ndarray) -> np.ndarray:
+        x, y = block[:, :-1], block[:, -1]
+        probability = (1 + np.tanh(x @ w / 2)) / 2  # the logistic function, without overflow
+        return np.append((probability - y) @ x, len(x))
+
+    return summed
+
+
+def update_batch(points: BatchPoints, name: str, w: np.ndarray, cfg: SGDConfig) -> np.ndarray:
+    """New weights after one batch that has points."""
     if cfg.loss == "squared":
-        row = sufficient_statistics(points, cfg.width).first()
-        m, xtx, xty = statistics_from_row(row, cfg.width)
-        return steps_from_statistics(w, m, xtx, xty, cfg), m
+        found = points.total(name, sufficient_statistics)
+        return steps_from_statistics(w, int(found[-1, 0]), found[:-2, :-1], found[:-2, -1], cfg)
     w = np.asarray(w, dtype=float)
-    points = points.persist()
     for t in range(1, cfg.iterations + 1):
-        m, g = logistic_gradient(points, w)
-        if m == 0:
-            break
+        *g, m = points.total(name, logistic_gradient(w))
         eta = cfg.step / math.sqrt(t)
-        w_new = w * (1.0 - eta * cfg.reg) - eta * g
+        w_new = w * (1.0 - eta * cfg.reg) - eta * np.array(g) / m
         done = t >= 2 and _stopped(w_new, w, cfg.tol)
         w = w_new
         if done:
             break
-    points.unpersist()
-    return w, m
+    return w
 
 
 # ---------------------------------------------------------------- k-means
@@ -185,17 +207,15 @@ def apply_kmeans_sums(centres: np.ndarray, weights: np.ndarray, counts: np.ndarr
     return centres, weights
 
 
-def kmeans_update(points: DataFrame, centres: np.ndarray, weights: np.ndarray,
-                  cfg: KMeansConfig) -> tuple[np.ndarray, np.ndarray, int]:
-    """One assign-and-update pass: per-centre counts and coordinate sums in
-    one aggregate, then the weighted move of each centre."""
-    sums = ", ".join(f"sum(values[{d}])" for d in range(cfg.width))
-    rows = (points.selectExpr(f"{nearest(constants(centres, 'array<array<double>>'))} AS c", "values")
-            .groupBy("c").agg(F.expr("count(1)").alias("m"), F.expr(f"array({sums})").alias("s")).collect())
-    counts = np.zeros(cfg.k)
-    totals = np.zeros((cfg.k, cfg.width))
-    for r in rows:
-        counts[r["c"]] = r["m"]
-        totals[r["c"]] = r["s"]
-    centres, weights = apply_kmeans_sums(centres, weights, counts, totals, cfg)
-    return centres, weights, int(counts.sum())
+def kmeans_update(points: BatchPoints, name: str, centres: np.ndarray, weights: np.ndarray,
+                  cfg: KMeansConfig) -> tuple[np.ndarray, np.ndarray]:
+    """Assign one batch's points to their nearest centres, ties to the lower
+    index, and move each centre by the count and sum of its points."""
+
+    def summed(block: np.ndarray) -> np.ndarray:
+        near = ((block[:, None, :] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        member = (near == np.arange(cfg.k)[:, None]).astype(float)
+        return np.column_stack([member @ block, member.sum(axis=1)])
+
+    found = points.total(name, summed)
+    return apply_kmeans_sums(centres, weights, found[:, -1], found[:, :-1], cfg)

@@ -3,9 +3,9 @@
 A landed stream table has one row per line of an arrived file:
 ``line_id, model, role, file_name, file_time, line_no, line``.  Each file is
 one batch, in order of arrival time then name; a file name seen before is a
-replay and is skipped.  Lines are parsed once into a table with one folder
-per file.  The model then learns file by file, each step a distributed
-aggregate over that file alone, whatever its size; scoring is one join.
+replay and is skipped.  Lines are parsed once into a table, and executors keep
+the training points as NumPy blocks.  The model then learns file by file, each
+step a job on that file's partitions, whatever its size; scoring is one join.
 
 The loop over files is sequential by nature and keeps one row per file, its
 place and the model after it.
@@ -80,9 +80,9 @@ class ReplayResult:
 
 
 def _by_file(lines: DataFrame, model: str) -> tuple[DataFrame, list]:
-    """The model's parsed lines, one folder per file, and its files in order
-    with their numbers of valid lines."""
-    parsed = stored(parsed_stream(lines.filter(F.col("model") == model)), partition_by="file_name")
+    """The model's parsed lines, and its files in order with their numbers of
+    valid lines."""
+    parsed = stored(parsed_stream(lines.filter(F.col("model") == model)))
     files = (parsed.groupBy("file_name", "role")
              .agg(F.min("file_time").alias("t0"), F.count(F.when(F.col("reason").isNull(), 1)).alias("points"))
              .orderBy("t0", "file_name").collect())
@@ -111,11 +111,7 @@ def replay_online_regression(lines: DataFrame, model: str, prior_state: DataFram
     parsed, files = _by_file(lines, model)
     done = {} if prior_state is None else {
         r["file_name"]: r for r in prior_state.filter(F.col("model") == model).collect()}
-    points = parsed.filter((F.col("role") == "train") & F.col("reason").isNull()).select(
-        "file_name", "file_time", "label", F.col("values").alias("features"))
-    if cfg.loss == "squared":  # one pass over all files; their statistics arrive one by one, in order
-        statistics = (online.sufficient_statistics(points, cfg.width, ["file_time", "file_name"])
-                      .orderBy("file_time", "file_name").toLocalIterator())
+    points = online.BatchPoints(parsed.filter((F.col("role") == "train") & F.col("reason").isNull()))
     w = cfg.initial() if initial_weights is None else np.asarray(initial_weights, dtype=float)
     state, names, current = [], [], []
     for file in files:
@@ -124,16 +120,14 @@ def replay_online_regression(lines: DataFrame, model: str, prior_state: DataFram
             names.append(name)
             current.append(w.tolist())
             continue
-        totals = next(statistics) if cfg.loss == "squared" and file["points"] else None
         if name in done:
             w = np.array(done[name]["weights"])
-        elif totals:
-            w = online.steps_from_statistics(w, *online.statistics_from_row(totals, cfg.width), cfg)
         elif file["points"]:
-            w, _ = online.update_batch(points.filter(F.col("file_name") == name), w, cfg)
+            w = online.update_batch(points, name, w, cfg)
         state.append((model, name, len(state) + 1, file["points"], w.tolist()))
         if keep and name not in done:
             keep(state[-1])
+    points.release()
     table = spark.createDataFrame(
         state, "model string, file_name string, batch_no int, points bigint, weights array<double>")
     tests = parsed.filter((F.col("role") == "test") & F.col("reason").isNull())
@@ -174,6 +168,7 @@ def replay_online_kmeans(lines: DataFrame, cfg: online.KMeansConfig = online.KMe
     spark = lines.sparkSession
     parsed, files = _by_file(lines, "kmeans")
     vectors = parsed.filter(F.col("reason").isNull())
+    points = online.BatchPoints((vectors if feedback else vectors.filter(F.col("role") == "train")).drop("label"))
     centres, weights = online.random_centres(spark, cfg)
     state, names, current = [], [], []
     for file in files:
@@ -184,8 +179,9 @@ def replay_online_kmeans(lines: DataFrame, cfg: online.KMeansConfig = online.KMe
         if file["role"] == "test" and not feedback:
             continue
         if file["points"]:
-            centres, weights, _ = online.kmeans_update(vectors.filter(F.col("file_name") == name), centres, weights, cfg)
+            centres, weights = online.kmeans_update(points, name, centres, weights, cfg)
         state.append(("kmeans", name, len(state) + 1, file["points"], centres.ravel().tolist(), weights.tolist()))
+    points.release()
     table = spark.createDataFrame(
         state, "model string, file_name string, batch_no int, points bigint, "
                "centres array<double>, weights array<double>")
