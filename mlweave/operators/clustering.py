@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mlweave.functions.draws import uniform
 from mlweave.operators.models import with_vectors
-from mlweave.sources.tables import stored
+from mlweave.sources.tables import LatestTable, stored
 
 
 def squared_distance(values: Column, centre) -> Column:
@@ -73,33 +73,39 @@ def fit_topics(tokens: DataFrame, k: int = 3, rounds: int = 5, seed: int = 1,
 
     Returns one row per document and distinct non-empty token: ``id_col``,
     ``term``, ``n`` (occurrences) and ``share``, the expected share of them
-    that each topic holds.  Every round sums the shares per document and per
-    term, joins both sums to the cells and shares each cell out anew.  The
-    vocabulary stays a distributed table; only one total per topic reaches
-    the caller.  Each term starts with shares drawn from its hash, so a fit
-    depends on the seed and the texts alone.
+    that each topic holds.  The shares follow from how much of each document
+    and of each term the topics hold, so only those sums are kept: a round is
+    one aggregate over the counts, by document and by term at once, and
+    replaces the sums of the round before.  The vocabulary stays a distributed
+    table; only one total per topic reaches the caller.  Each term starts with
+    shares drawn from its hash, so a fit depends on the seed and the texts alone.
     """
     doc_prior = 50.0 / k + 1.0 if doc_prior is None else doc_prior
     draws = F.array(*[-F.log(F.lit(1.0) - uniform(seed, F.col("term"), stream=t)) + 1e-9 for t in range(k)])
+    counts = stored(tokens.select(id_col, F.explode(tokens_col).alias("term")).filter(F.col("term") != "")
+                    .groupBy(id_col, "term").agg(F.count(F.lit(1)).cast("double").alias("n")))
 
-    def shared_out(cells, weights):
-        weighed = cells.select(id_col, "term", "n", weights.alias("_w"))
-        total = F.aggregate("_w", F.lit(0.0), lambda a, b: a + b)
-        return stored(weighed.select(id_col, "term", "n", F.transform("_w", lambda w: w / total).alias("share")))
+    def shared_out(weighed: DataFrame, weights: Column) -> DataFrame:
+        weighed = weighed.select(id_col, "term", "n", weights.alias("_w"))
+        total = sum((F.col("_w")[t] for t in range(1, k)), F.col("_w")[0])
+        return weighed.select(id_col, "term", "n", F.array(*[F.col("_w")[t] / total for t in range(k)]).alias("share"))
 
-    counts = (tokens.select(id_col, F.explode(tokens_col).alias("term")).filter(F.col("term") != "")
-              .groupBy(id_col, "term").agg(F.count(F.lit(1)).cast("double").alias("n")))
     cells = shared_out(counts, draws)
+    latest, size = LatestTable(), 0
     for _ in range(rounds):
-        per_doc = cells.groupBy(id_col).agg(_mass(k).alias("_doc"))
-        per_term = cells.groupBy("term").agg(_mass(k).alias("_term"))
-        size, *totals = per_term.agg(F.count(F.lit(1)), *[F.sum(F.col("_term")[t]) for t in range(k)]).first()
-        if not size:
+        sums = latest.store(cells.groupingSets([[id_col], ["term"], []], id_col, "term")
+                            .agg(_mass(k).alias("_mass"), F.grouping_id().alias("_by")))
+        totals = sums.filter("_by = 3").first()
+        if totals is None or totals["_mass"][0] is None:
             break
-        weights = F.array(*[(F.col("_term")[t] + (topic_prior - 1.0)) * (F.col("_doc")[t] + (doc_prior - 1.0))
-                            / (totals[t] + size * (topic_prior - 1.0)) for t in range(k)])
-        cells = shared_out(cells.join(per_doc, id_col).join(per_term, "term"), weights)
-    return cells
+        size = size or sums.filter("_by = 2").count()
+        # the totals stay in this small table, so that all rounds run the same compiled code
+        per_term = sums.filter("_by = 2").select("term", F.array(*[
+            (F.col("_mass")[t] + (topic_prior - 1.0)) / (totals["_mass"][t] + size * (topic_prior - 1.0)) for t in range(k)]).alias("_term"))
+        per_doc = sums.filter("_by = 1").select(id_col, F.col("_mass").alias("_doc"))
+        weights = F.array(*[F.col("_term")[t] * (F.col("_doc")[t] + (doc_prior - 1.0)) for t in range(k)])
+        cells = shared_out(counts.join(per_doc, id_col).join(per_term, "term"), weights)
+    return latest.store(cells)
 
 
 def topic_term_table(cells: DataFrame, k: int = 3) -> DataFrame:

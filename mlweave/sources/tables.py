@@ -38,6 +38,26 @@ def stored(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class LatestTable:
+    """Keeps the newest of a series of tables, each made from the one before.
+
+    ``store`` writes the next table and then deletes the last one it wrote, so an
+    iteration holds two copies at most.  Frames that still read the deleted table
+    must not be used again."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        spark, path = df.sparkSession, scratch_path(df.sparkSession)
+        df.write.parquet(path)
+        if self._path:
+            last = spark._jvm.org.apache.hadoop.fs.Path(self._path)
+            last.getFileSystem(spark._jsc.hadoopConfiguration()).delete(last, True)
+        self._path = path
+        return spark.read.schema(df.schema).parquet(path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker
     exists)."""
