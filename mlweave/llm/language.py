@@ -76,12 +76,13 @@ def fit_filters(labelled: DataFrame, docs_per_language: int = 3000, grams_per_la
     chosen by a hash of the text.  A language's filter holds its
     `grams_per_language` most frequent n-grams, without those that some other
     language uses more than 1 / `rarest` times as often (quoted foreign lines).
-    Null texts and languages are ignored.  Raises if nothing is left to learn.
+    Null texts and languages are ignored.  If nothing is left to learn, the model
+    knows no language.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageFilters((), np.zeros((0, 1), dtype=np.uint64), np.zeros(0))
     languages = tuple(sorted(sizes))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / sizes[k]))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
@@ -126,7 +127,8 @@ def language_of(text: str | Column, model: LanguageFilters) -> Column:
 
     `lang` is the language that contains most of the text's n-grams (the first
     in code-point order on a tie), `score` the share it contains, 0 to 1.
-    Null texts and texts without a letter give `und` and 0.
+    Null texts, texts without a letter, and all texts if the model knows no
+    language, give `und` and 0.
     """
     shared = [model.languages, model.masks, model.false_positive]
 
@@ -135,7 +137,7 @@ def language_of(text: str | Column, model: LanguageFilters) -> Column:
         filters = LanguageFilters(*shared)
         rows = []
         for text in texts:
-            if text is None or not any(map(str.isalpha, text)):
+            if text is None or not filters.languages or not any(map(str.isalpha, text)):
                 rows.append((UNKNOWN, 0.0))
                 continue
             shares = coverage(text, filters)

@@ -6,10 +6,13 @@ from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mlweave.llm.common import stored
 
 BITS = 63
+#: Neighbouring rows that are numbered together.
+PART = 10_000
 
 
 def _split(cells: DataFrame, length: int, least: int, limit: int) -> DataFrame:
@@ -34,7 +37,7 @@ def shard_documents(docs: DataFrame, limit: int = 32 << 20) -> DataFrame:
     A directory over the first bits of a hash of document id and text starts
     with one bucket; only buckets over the limit split on another bit.  A text
     over the limit gets a shard of its own.  Rows that repeat in full share
-    their hash; if they exceed the limit together, they are dealt in turn.
+    their hash; if they exceed the limit together, each shard takes as many as fit.
     Null texts have no bytes.  A column named `shard` is replaced.
     """
     key = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
@@ -49,15 +52,37 @@ def shard_documents(docs: DataFrame, limit: int = 32 << 20) -> DataFrame:
     # texts that crowd one of the finest buckets: few, so each brings all its bits
     crowded = rows.withColumn("_top", top("cell")).join(directory.where(F.col("_depth") > coarse), "_top", "left_semi")
     fine = (_split(crowded.select("cell", "bytes"), BITS, coarse + 1, limit)
-            .join(crowded.select("cell", F.when(F.col("bytes") > F.col("largest"), F.ceil(2 * F.col("bytes") / limit))
-                                 .otherwise(1).alias("_ways")), "cell")
-            .withColumnsRenamed({"cell": "_cell", "depth": "_own"}))
+            .join(crowded.select("cell", "bytes", "largest"), "cell")
+            .select(F.col("cell").alias("_cell"), F.col("depth").alias("_own"),
+                    # rows that repeat until they exceed the limit: how many fit a shard
+                    F.when((F.col("depth") > BITS) & (F.col("bytes") > F.col("largest")),
+                           F.greatest(F.floor(limit / F.col("largest")), F.lit(1))).alias("_each")))
     kept = [c for c in docs.columns if c.lower() != "shard"]
-    placed = (docs.select(*kept, key.alias("_cell")).withColumn("_top", top("_cell"))
-              .join(directory, "_top").join(stored(fine), "_cell", "left"))
+    fine = stored(fine)
+    placed = (docs.select(F.struct(*kept).alias("_row"), key.alias("_cell")).withColumn("_top", top("_cell"))
+              .join(directory, "_top").join(fine, "_cell", "left"))
     depth = F.least(F.coalesce("_own", "_depth"), F.lit(BITS))
     bucket = F.call_function("shiftright", F.col("_cell"), F.lit(BITS) - depth)
-    turn = F.when((F.col("_own") > BITS) & (F.col("_ways") > 1),
-                  F.concat(F.lit("-"), F.pmod(F.monotonically_increasing_id(), F.col("_ways"))))
-    return placed.select(*kept, F.concat(F.lpad(depth.cast("string"), 2, "0"), F.lit("-"), F.lower(F.hex(bucket)),
-                                         F.coalesce(turn, F.lit(""))).alias("shard"))
+    name = F.concat(F.lpad(depth.cast("string"), 2, "0"), F.lit("-"), F.lower(F.hex(bucket)))
+    copies = F.coalesce(F.col("_each"), F.lit(0)) > 0
+    shards = placed.where(~copies).select("_row.*", name.alias("shard"))
+    if fine.where("_each > 0").isEmpty():
+        return shards
+    dealt = _numbered(placed.where(copies).select("_row", "_cell", "_each", name.alias("_name")))
+    turn = F.floor(F.col("_number") / F.col("_each")).cast("string")
+    return shards.union(dealt.select("_row.*", F.concat("_name", F.lit("-"), turn).alias("shard")))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """`rows` with their `_number` within each `_cell`, from 0.
+
+    Rows are written once, so that a task that runs again finds the same order.
+    They are counted within parts of the table; earlier parts add their counts,
+    so that no task gets all rows of a cell."""
+    rows = stored(rows.withColumn("_at", F.monotonically_increasing_id()).withColumn("_part", F.floor(F.col("_at") / PART)))
+    earlier = Window.partitionBy("_cell").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy("_cell", "_part").agg(F.count("*").alias("_n"))
+              .select("_cell", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    within = Window.partitionBy("_cell", "_part").orderBy("_at")
+    return (rows.withColumn("_place", F.row_number().over(within) - 1).join(before, ["_cell", "_part"])
+            .withColumn("_number", F.col("_before") + F.col("_place")))

@@ -147,12 +147,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, reach: int = 3) -> D
     groups = near_duplicate_groups(docs, shingle, reach)
     first = (groups.groupBy("group")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
-             .select("first.doc_id", "first.text_hash"))
-    first = stored(groups.join(first.withColumnsRenamed({"doc_id": "d", "text_hash": "h"}),
-                               F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
-                   .groupBy("d", "h").agg((F.count("*") > 1).alias("repeated")))
-    key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
-    kept = docs.withColumn("_key", key).join(
-        first, F.col("_key.doc_id").eqNullSafe(F.col("d")) & (F.col("_key.text_hash") == F.col("h")))
-    once = kept.where("not repeated").select(*docs.columns)
-    return once.union(kept.where("repeated").dropDuplicates(["_key"]).select(*docs.columns))
+             .select(F.struct("first.doc_id", "first.text_hash").alias("_first")))
+    first = stored(groups.select(F.struct("doc_id", "text_hash").alias("_key")).join(first, F.col("_key").eqNullSafe(F.col("_first")))
+                   .groupBy("_first").agg((F.count("*") > 1).alias("_repeated")))
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("_key"))
+    kept = keyed.join(first, F.col("_key").eqNullSafe(F.col("_first")))
+    once = kept.where("not _repeated").select("_row.*")
+    return once.union(kept.where("_repeated").dropDuplicates(["_key"]).select("_row.*"))
