@@ -159,9 +159,11 @@ def parse_vectors(lines: DataFrame, width: int) -> Parsed:
 _INT = "[+-]?[0-9]+"
 
 
-def parse_rating_lines(lines: DataFrame) -> Parsed:
+def parse_rating_lines(lines: DataFrame, keys: tuple[str, ...] = ("line_id",),
+                       bounds: tuple[float, float] | None = None) -> Parsed:
     """``user,product,value`` lines (explicit ratings or usage counts):
-    two integer ids and a finite number, spaces around fields allowed."""
+    two integer ids and a finite number, within ``bounds`` if given, spaces
+    around fields allowed.  Rows keep the columns ``keys`` of their line."""
     fields = F.split(F.col("line"), ",")
     f = [strip_blanks(fields[k]) for k in range(3)]
     staged = lines.withColumn("_n", F.size(fields))
@@ -171,10 +173,12 @@ def parse_rating_lines(lines: DataFrame) -> Parsed:
                     | f[0].try_cast("bigint").isNull() | f[1].try_cast("bigint").isNull(),
                     F.lit("bad_id"))
               .when(to_number(f[2]).isNull(), F.lit("bad_number")))
+    if bounds:
+        reason = reason.when(~to_number(f[2]).between(*bounds), F.lit("out_of_range"))
     staged = staged.select("*", f[0].try_cast("bigint").alias("user_id"),
                            f[1].try_cast("bigint").alias("product_id"),
                            to_number(f[2]).alias("rating"))
-    return _split(staged, reason, ["line_id", "user_id", "product_id", "rating"])
+    return _split(staged, reason, [*keys, "user_id", "product_id", "rating"])
 
 
 def parse_baskets(baskets: DataFrame, id_col: str = "basket_id",
