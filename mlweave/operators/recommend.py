@@ -8,8 +8,11 @@ number of users and products.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,14 +61,99 @@ def score_pairs(fact: Factorisation, indexed: DataFrame) -> DataFrame:
     return fact.model.transform(indexed)
 
 
-def recommend_top_k(fact: Factorisation, k: int = 10) -> DataFrame:
-    """``(user_id, rank, product_id, score)``: each user's k best products
-    over every product the model knows (Spark's blocked top-k)."""
-    recs = fact.model.recommendForAllUsers(k)
-    flat = recs.select("user", F.posexplode("recommendations").alias("pos", "rec")).select(
-        "user", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
-    return (flat.join(fact.users, "user").join(fact.products, "item")
+#: Products that are searched in one pass over the users: what a pass broadcasts.
+PRODUCTS_A_PASS = 1 << 20
+#: Products of similar length that are scored or skipped together.
+BLOCK = 1024
+
+
+@dataclass(frozen=True)
+class Catalogue:
+    """Products by decreasing length of their factors."""
+
+    items: np.ndarray
+    factors: np.ndarray
+    lengths: np.ndarray
+    place: np.ndarray  # where a product stands, by its number; -1 if it does not
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> Catalogue:
+        items, factors = rows["item"].to_numpy(np.int64), np.array(rows["features"].to_list(), dtype=float)
+        lengths = np.linalg.norm(factors, axis=1)
+        order = np.lexsort((items, -lengths))
+        place = np.full(items.max() + 1, -1)
+        place[items[order]] = np.arange(len(items))
+        return cls(items[order], factors[order], lengths[order], place)
+
+
+def _best(users: np.ndarray, seen: list[np.ndarray], catalogue: Catalogue, k: int) -> tuple[np.ndarray, ...]:
+    """Row of `users`, product and score of the k best products of each user.
+
+    A score is at most the product of both lengths, so a block is skipped for
+    every user whose k-th score its first product cannot reach."""
+    row, item, score = np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0)
+    least, lengths = np.full(len(users), -np.inf), np.linalg.norm(users, axis=1) * (1 + 1e-9)
+    hidden_row = np.repeat(np.arange(len(seen)), list(map(len, seen)))
+    known = np.concatenate(seen).astype(int) if len(hidden_row) else np.zeros(0, dtype=int)
+    hidden = np.where(known < len(catalogue.place), catalogue.place[np.minimum(known, len(catalogue.place) - 1)], -1)
+    for start in range(0, len(catalogue.items), BLOCK):
+        alive = np.flatnonzero(lengths * catalogue.lengths[start] >= least)
+        if not len(alive):
+            break
+        scores = np.full((len(users), min(BLOCK, len(catalogue.items) - start)), -np.inf)
+        scores[alive] = users[alive] @ catalogue.factors[start:start + BLOCK].T
+        inside = (hidden >= start) & (hidden < start + BLOCK)
+        scores[hidden_row[inside], hidden[inside] - start] = -np.inf
+        r, c = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        row, item, score = np.append(row, r), np.append(item, catalogue.items[start + c]), np.append(score, scores[r, c])
+        order = np.lexsort((item, -score, row))  # ties to the lower product
+        row, item, score = row[order], item[order], score[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        least[row[rank == k - 1]] = score[rank == k - 1]
+        row, item, score = row[rank < k], item[rank < k], score[rank < k]
+    return row, item, score
+
+
+def best_products(users: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """``(user, rank, item, score)``: each user's k products with the largest dot
+    product of factors, ties to the lower ``item``.
+
+    ``users`` holds ``user``, ``features`` and, if some products are not to be
+    suggested, ``seen``, an array of their items; ``products`` holds ``item`` and
+    ``features``.  Every pass over the users compares them with a bounded share of
+    the products, and skips those too short to matter; the result is exact."""
+    spark = users.sparkSession
+    seen = ["seen"] if "seen" in users.columns else []
+    passes = -(-products.count() // PRODUCTS_A_PASS)
+    found = spark.createDataFrame([], "user int, item int, score double")
+    for number in range(passes):
+        share = products.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number).select("item", "features").toPandas()
+        if share.empty:
+            continue
+        sent = spark.sparkContext.broadcast(Catalogue.of(share))
+
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch), 256):
+                    part = batch.iloc[at:at + 256]
+                    hidden = [np.asarray(x) for x in part["seen"]] if seen else []
+                    row, item, score = _best(np.array(part["features"].to_list(), dtype=float), hidden, sent.value, k)
+                    yield pd.DataFrame({"user": part["user"].to_numpy()[row], "item": item, "score": score})
+
+        found = found.union(users.select("user", "features", *seen).mapInPandas(search, found.schema))
+    best = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user", "rank", "item", "score"))
+
+
+def recommend_top_k(fact: Factorisation, k: int = 10, seen: DataFrame | None = None) -> DataFrame:
+    """``(user_id, rank, product_id, score)``: each user's k best products over
+    every product the model knows.  With ``seen`` (``user``, ``seen``) only its
+    users are served, with products that are new to them."""
+    users = fact.model.userFactors.withColumnRenamed("id", "user")
+    users = users.join(seen, "user") if seen is not None else users
+    best = best_products(users, fact.model.itemFactors.withColumnRenamed("id", "item"), k)
+    return (best.join(fact.users, "user").join(fact.products, "item")
             .select("user_id", "rank", "product_id", "score"))
 
 

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from mlweave.operators import evaluation, recommend
 from mlweave.plans import common
+from mlweave.sources import feedback
+from mlweave.sources.tables import read_table, stored
 
 CENTRE = 2.5
+#: What backtests learn from lies before this day.
+CUT = "2026-05-01"
 
 
 def _explicit(spark, tables_dir, seed):
@@ -76,6 +80,70 @@ def implicit_recommender_report(spark: SparkSession, tables_dir: str, seed: int
                          F.col("prediction").cast("float").alias("prediction"))
 
 
+def rating_backtest(spark: SparkSession, tables_dir: str, seed: int = 7, out_dir: str | None = None) -> DataFrame:
+    """Predict every rating from the cut on with a factorisation of earlier ones.
+
+    One row per later rating: ``centred``, ``liked``, ``baseline`` (the product's mean
+    earlier rating), ``known`` (user and product have earlier ratings) and
+    ``prediction``, null for unknown pairs.  With ``out_dir`` a report compares
+    prediction and baseline over the known pairs."""
+    current = stored(recommend.centre_ratings(common.current_ratings(spark, tables_dir), CENTRE))
+    is_earlier = F.col("rated_at") < F.lit(CUT).cast("timestamp_ntz")
+    earlier = current.filter(is_earlier)
+    fact, _ = recommend.fit_als(recommend.rating_pairs(earlier, "centred"), "centred", rank=5, max_iter=10, reg=0.1, seed=seed)
+    later = (recommend.binarize_ratings(current.filter(~is_earlier))
+             .join(earlier.groupBy("product_id").agg(F.avg("centred").alias("baseline")), "product_id", "left")
+             .join(fact.users, "user_id", "left").join(fact.products, "product_id", "left")
+             .withColumn("known", F.col("user").isNotNull() & F.col("item").isNotNull()))
+    columns = ["user_id", "product_id", "centred", "liked", "baseline", "known"]
+    known = stored(recommend.score_pairs(fact, later.filter("known")).select(*columns, F.col("prediction").cast("float").alias("prediction")))
+    if out_dir:
+        rows = []
+        for name in ("prediction", "baseline"):
+            errors = evaluation.regression_metrics(known, name, "centred").first()
+            rows.append((name, errors["n"], errors["rmse"], evaluation.area_under_roc(known, name, "liked")))
+        common.write(spark.createDataFrame(rows, "model string, pairs long, rmse double, auc double"), out_dir, "rating_backtest_report")
+    return known.union(later.filter("not known").select(*columns, F.lit(None).cast("float").alias("prediction")))
+
+
+def next_products_backtest(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 7,
+                           out_dir: str | None = None) -> DataFrame:
+    """Which products users take up from the cut on, foretold from earlier usage.
+
+    Only products that a user has not used before are suggested.  One row per
+    model and user with a new product: the first k suggestions, the number of new
+    products, how many were suggested, and their average precision.  Model
+    ``implicit`` ranks by the factorisation of earlier usage, ``popular`` by the
+    number of earlier users.  With ``out_dir`` a report gives each model's means."""
+    usage = read_table(spark, tables_dir, "usage")
+    is_earlier = F.col("day") < F.lit(CUT).cast("timestamp_ntz")
+    fact, earlier = recommend.fit_als(feedback.usage_pair_totals(usage.filter(is_earlier)), "total_count", rank=5, max_iter=10,
+                                      reg=0.01, implicit=True, alpha=0.01, seed=seed)
+    earlier = stored(earlier.select("user", "item"))
+    later = feedback.usage_pair_totals(usage.filter(~is_earlier)).filter("total_count > 0")
+    new = (later.join(fact.users, "user_id").join(fact.products, "product_id")
+           .join(earlier, ["user", "item"], "left_anti").groupBy("user", "user_id").agg(F.collect_set("product_id").alias("new")))
+    new = stored(new)
+    seen = stored(earlier.join(new.select("user"), "user", "left_semi").groupBy("user").agg(F.collect_set("item").alias("seen")))
+    # popularity as factors: every user's score of a product is its number of users
+    one = F.array(F.lit(1.0)).alias("features")
+    users = earlier.groupBy("item").agg(F.array(F.count(F.lit(1)).cast("double")).alias("features"))
+    popular = (recommend.best_products(seen.select("user", one, "seen"), users, k).join(fact.users, "user").join(fact.products, "item")
+               .select("user_id", "rank", "product_id", "score"))
+    ranked = (recommend.recommend_top_k(fact, k, seen).withColumn("model", F.lit("implicit"))
+              .union(popular.withColumn("model", F.lit("popular")))
+              .groupBy("model", "user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "product_id"))).alias("_l"))
+              .select("model", "user_id", F.col("_l.product_id").alias("products")))
+    models = new.select("user_id", "new", F.explode(F.array(F.lit("implicit"), F.lit("popular"))).alias("model"))
+    lists = models.join(ranked, ["model", "user_id"], "left").withColumn("products", F.coalesce("products", F.array().cast("array<bigint>")))
+    scored = stored(evaluation.ranking_scores(lists, "products", "new", k).select(
+        "model", "user_id", "products", F.size("new").cast("long").alias("new_products"),
+        F.size(F.array_intersect("products", "new")).alias("hits"), "ap", "precision"))
+    common.write(scored.groupBy("model").agg(F.count(F.lit(1)).alias("users"), F.avg("precision").alias(f"precision_at_{k}"), F.avg("ap").alias("map")),
+                 out_dir, "next_products_report")
+    return scored.drop("precision")
+
+
 # Reference SQL (DuckDB) for the ranking jobs.
 _CURRENT_SQL = """
 SELECT user_id, product_id, rating

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mlweave.operators.features import union_points
 from mlweave.plans import common
 from mlweave.sources.tables import is_complete, read_table, stored, write_once
 from mlweave.streaming import replay
+from mlweave.streaming.online import retrain_centres
 from mlweave.streaming.parsing import DENSE, LABELED, SPARSE
 
 STATE_SCHEMA = "model string, file_name string, batch_no int, points bigint, weights array<double>"
@@ -160,6 +163,23 @@ def online_kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, center array<double>, weight double")
 
 
+def kmeans_retrain_job(spark: SparkSession, tables_dir: str, rounds: int = 20, tol: float = 1e-4) -> DataFrame:
+    """Retrain the online clusters on all landed and streamed points, and report
+    how far each centre had strayed and what that cost."""
+    streamed = replay.vector_stream_points(_parsed(spark, tables_dir)).filter("model = 'kmeans'").select("values")
+    points = union_points(common.vectors(spark, tables_dir).rows.select("values"), streamed)
+    start = online_kmeans_centres(spark, tables_dir).orderBy("cluster").collect()  # one row per centre
+    schema = ("cluster int, online_center array<double>, center array<double>, moved double, points bigint, "
+              "cost_before double, cost_after double")
+    if not start or points.isEmpty():
+        return spark.createDataFrame([], schema)
+    online_centres = np.array([r["center"] for r in start])
+    centres, sums, before, after = retrain_centres(points, online_centres, rounds, tol)
+    moved = np.linalg.norm(centres - online_centres, axis=1)
+    rows = [(r["cluster"], r["center"], centres[c].tolist(), float(moved[c]), int(sums[c]), before, after) for c, r in enumerate(start)]
+    return spark.createDataFrame(rows, schema)
+
+
 # Reference SQL (DuckDB) for the stream parsers, with the same line patterns.
 def _vector_sql(text: str) -> str:
     """DuckDB expression: dense values of a vector literal, or NULL."""

@@ -219,3 +219,33 @@ def kmeans_update(points: BatchPoints, name: str, centres: np.ndarray, weights:
 
     found = points.total(name, summed)
     return apply_kmeans_sums(centres, weights, found[:, -1], found[:, :-1], cfg)
+
+
+def retrain_centres(points: DataFrame, centres: np.ndarray, rounds: int, tol: float) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """Move ``centres`` to the means of their nearest points until none moves by
+    more than ``tol``, for at most ``rounds`` rounds; one without points stays.
+
+    Returns the centres, how many points are nearest to each, and the sum of
+    squared distances to the nearest centre before and after."""
+    held = BatchPoints(points.select(F.lit("all").alias("file_name"), "values"))
+
+    def nearest_sums(centres: np.ndarray) -> np.ndarray:
+        """Per centre the sum, number and squared distances of its points."""
+
+        def summed(block: np.ndarray) -> np.ndarray:
+            distance = ((block[:, None, :] - centres) ** 2).sum(axis=2)
+            member = (distance.argmin(axis=1) == np.arange(len(centres))[:, None]).astype(float)
+            return np.column_stack([member @ block, member.sum(axis=1), member @ distance.min(axis=1)])
+
+        return held.total("all", summed)
+
+    found = nearest_sums(centres)
+    before = float(found[:, -1].sum())
+    for _ in range(rounds):
+        last, count = centres, found[:, -2:-1]
+        centres = np.where(count > 0, found[:, :-2] / np.maximum(count, 1), centres)
+        found = nearest_sums(centres)
+        if np.linalg.norm(centres - last, axis=1).max() <= tol:
+            break
+    held.release()
+    return centres, found[:, -2], before, float(found[:, -1].sum())
