@@ -13,6 +13,8 @@ from pyspark.ml.classification import (LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.regression import LinearRegression
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,16 +56,10 @@ def label_std(points: DataFrame) -> float:
 
 
 def gram_matrix(points: DataFrame, width: int) -> np.ndarray:
-    """X'X of the points' features from one aggregation pass (upper
-    triangle summed in the executors, d x d on the driver)."""
-    x = [F.element_at("features", i + 1) for i in range(width)]
-    row = points.agg(*[F.sum(x[i] * x[j]).alias(f"g{i}_{j}")
-                       for i in range(width) for j in range(i, width)]).first()
-    g = np.zeros((width, width))
-    for i in range(width):
-        for j in range(i, width):
-            g[i, j] = g[j, i] = row[f"g{i}_{j}"] or 0.0
-    return g
+    """X'X of the points' features: each task adds up one d x d matrix, and
+    these are merged in a tree."""
+    vectors = MLUtils.convertVectorColumnsFromML(with_vectors(points).select("vec"), "vec")
+    return RowMatrix(vectors, numCols=width).computeGramianMatrix().toArray()
 
 
 def require_full_rank(points: DataFrame, width: int) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mlweave.functions.distributions import chi2_sf
+from mlweave.functions.distributions import chi2_sf, ks_sf
 
 
 def _finite(c: Column) -> Column:
@@ -194,44 +194,65 @@ def chisq_independence(df: DataFrame, a: str, b: str) -> DataFrame:
 def chisq_features(points: DataFrame, features_col: str = "features",
                    label_col: str = "label") -> DataFrame:
     """One independence test per feature position against the label, every
-    distinct feature value a category.
-
-    Cells are counted per (feature, value, label) with map-side combining and
-    joined with the totals of their label and of their value."""
-    # Two passes follow (label totals, cell counts): keep the two columns.
-    points = points.select(label_col, features_col).persist(StorageLevel.MEMORY_AND_DISK)
-    label_totals = points.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("label_total"))
+    distinct feature value a category.  See :func:`chisq_sparse_features`."""
+    features = F.col(features_col)
+    width = points.agg(F.max(F.size(features))).first()[0] or 0
+    if not width:
+        return points.sparkSession.createDataFrame([], "feature int, statistic double, df bigint, p_value double")
+    positions = F.filter(F.sequence(F.lit(1), F.size(features)), lambda k: F.element_at(features, k) != 0)
+    return chisq_sparse_features(points.select(F.col(label_col).alias("label"), positions.alias("indices"),
+                                               F.filter(features, lambda v: v != 0).alias("values")), width)
+
+
+def chisq_sparse_features(points: DataFrame, width: int) -> DataFrame:
+    """One independence test against ``label`` for each of ``width`` features,
+    given by ``indices`` (from 1) and ``values``; absent values are 0.
+
+    Only values other than 0 become rows, counted per (feature, value, label) with
+    map-side combining.  How often a feature is 0 follows from the label's total."""
+    # Two passes follow (label totals, cell counts): keep the columns.
+    points = points.select("label", "indices", "values").persist(StorageLevel.MEMORY_AND_DISK)
+    label_totals = points.groupBy("label").agg(F.count(F.lit(1)).alias("label_total"))
     n, n_labels = label_totals.agg(F.coalesce(F.sum("label_total"), F.lit(0)), F.count(F.lit(1))).first()
-    cells = (points.select(F.col(label_col).alias("label"),
-                           F.posexplode(features_col).alias("pos", "value"))
-             .groupBy("pos", "value", "label").agg(F.count(F.lit(1)).alias("o")))
-    value_totals = cells.groupBy("pos", "value").agg(F.sum("o").alias("value_total"))
+    stored_cells = (points.select("label", F.inline(F.arrays_zip("indices", "values"))).filter("values <> 0")
+                    .groupBy(F.col("indices").cast("int").alias("feature"), F.col("values").alias("value"), "label")
+                    .agg(F.count(F.lit(1)).alias("o")))
+    zeros = (label_totals.select("label", "label_total", F.explode(F.sequence(F.lit(1), F.lit(width))).alias("feature"))
+             .join(stored_cells.groupBy("feature", "label").agg(F.sum("o").alias("_other")), ["feature", "label"], "left")
+             .select("feature", F.lit(0.0).alias("value"), "label", (F.col("label_total") - F.coalesce("_other", F.lit(0))).alias("o")))
+    cells = stored_cells.union(zeros.filter("o > 0"))
+    value_totals = cells.groupBy("feature", "value").agg(F.sum("o").alias("value_total"))
     e = F.col("value_total") * F.col("label_total") / F.lit(float(n))
-    stats = (cells.join(label_totals, "label").join(value_totals, ["pos", "value"])
-             .groupBy("pos").agg(F.sum((F.col("o") - e) ** 2 / e).alias("_nonempty"), F.sum(e).alias("_mass"))
-             .join(value_totals.groupBy("pos").agg(F.count(F.lit(1)).alias("_values")), "pos"))
+    stats = (cells.join(label_totals, "label").join(value_totals, ["feature", "value"])
+             .groupBy("feature").agg(F.sum((F.col("o") - e) ** 2 / e).alias("_nonempty"), F.sum(e).alias("_mass"))
+             .join(value_totals.groupBy("feature").agg(F.count(F.lit(1)).alias("_values")), "feature"))
     df_col = ((F.col("_values") - 1) * F.lit(n_labels - 1)).cast("bigint")
-    stats = stats.select(
-        (F.col("pos") + 1).cast("int").alias("feature"),
-        F.when(df_col == 0, F.lit(0.0)).otherwise(
-            F.col("_nonempty") + (F.lit(float(n)) - F.col("_mass"))).alias("statistic"),
-        df_col.alias("df"))
-    result = _with_p_value(stats).select("feature", "statistic", "df", "p_value")
+    stats = stats.select("feature", F.when(df_col == 0, F.lit(0.0)).otherwise(
+        F.col("_nonempty") + (F.lit(float(n)) - F.col("_mass"))).alias("statistic"), df_col.alias("df"))
+    result = _with_p_value(stats)
     points.unpersist()
     return result
 
 
+#: Sample size from which the tail series replaces the exact distribution, whose
+#: routine takes the size as a 32-bit number.
+LARGE_SAMPLE = 1_000_000
+
+
 def ks_test_normal(df: DataFrame, col: str, mean: float = 0.0, sd: float = 1.0) -> DataFrame:
     """Two-sided one-sample Kolmogorov-Smirnov test against N(mean, sd^2)
     over the finite values of ``col``.  The statistic comes from Spark's
-    distributed sort-based implementation; the p-value is the exact
-    finite-sample distribution of D."""
+    distributed sort-based implementation; the p-value is that of the exact
+    finite-sample distribution of D, or of its series for large samples."""
     sample = df.filter(_finite(F.col(col))).select(F.col(col).cast("double").alias("x"))
     n = sample.count()
     if n == 0:
         return df.sparkSession.createDataFrame(
             [(0, None, None)], "n bigint, statistic double, p_value double")
     res = KolmogorovSmirnovTest.test(sample, "x", "norm", float(mean), float(sd))
+    if n >= LARGE_SAMPLE:
+        statistic = float(res.first()["statistic"])
+        return df.sparkSession.createDataFrame([(n, statistic, ks_sf(statistic, n))], "n bigint, statistic double, p_value double")
     return res.select(F.lit(n).cast("bigint").alias("n"),
                       F.col("statistic").cast("double").alias("statistic"),
                       F.col("pValue").cast("double").alias("p_value"))

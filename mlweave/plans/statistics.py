@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mlweave.operators import sampling, stats
 from mlweave.plans import common
-from mlweave.sources import feedback
+from mlweave.sources import feedback, landed
 from mlweave.sources.tables import read_table, write_once
 
 # Expected category proportions of the goodness-of-fit test, categories 1..6.
@@ -55,7 +55,8 @@ def chisq_independence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chisq_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Independence of each three-class feature from the label."""
-    return stats.chisq_features(common.libsvm_points(spark, tables_dir).rows)
+    points = landed.parse_sparse_points(read_table(spark, tables_dir, "libsvm_lines")).rows
+    return stats.chisq_sparse_features(points, landed.sparse_width(points))
 
 
 def ks_test_normal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,3 +110,11 @@ def test_singular_least_squares_fails(spark):
         models.require_full_rank(df, 2)
     ok = spark.createDataFrame([(1.0, [1.0, 0.0]), (2.0, [0.0, 1.0])], "label double, features array<double>")
     models.require_full_rank(ok, 2)
+
+
+def test_gram_matrix_of_many_features(spark):
+    import numpy as np
+    x = np.random.default_rng(1).normal(size=(600, 500))
+    points = spark.createDataFrame([(1.0, row.tolist()) for row in x], "label double, features array<double>").repartition(3)
+    assert np.allclose(models.gram_matrix(points, 500), x.T @ x)
+    models.require_full_rank(points, 500)

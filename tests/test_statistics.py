@@ -163,3 +163,29 @@ def test_ks_p_value_matches_exact_distribution(spark):
         df = spark.createDataFrame([(float(v),) for v in xs], "x double")
         r = stats.ks_test_normal(df, "x").first()
         assert r.p_value == pytest.approx(1.0 - exact_ks_cdf(r.statistic, n), abs=1e-4)
+
+
+def test_sparse_and_dense_features_give_the_same_tests(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    dense = rng.integers(0, 4, size=(400, 6)) * (rng.random((400, 6)) < 0.5) / 2
+    dense[:, 5] = 0
+    labels = (dense[:, 0] > 0.5).astype(float) + rng.integers(0, 2, 400)
+    rows = [(float(y), x.tolist(), (np.flatnonzero(x) + 1).tolist(), x[x != 0].tolist()) for x, y in zip(dense, labels)]
+    points = spark.createDataFrame(rows, "label double, features array<double>, indices array<bigint>, values array<double>")
+    sparse = {r["feature"]: r for r in stats.chisq_sparse_features(points, 6).collect()}
+    assert sparse == {r["feature"]: r for r in stats.chisq_features(points).collect()} and len(sparse) == 6
+    for k in range(6):
+        o = np.array([[np.sum((dense[:, k] == v) & (labels == y)) for y in np.unique(labels)] for v in np.unique(dense[:, k])])
+        e = o.sum(axis=1, keepdims=True) * o.sum(axis=0) / 400
+        assert np.isclose(sparse[k + 1]["statistic"], ((o - e) ** 2 / e).sum()) and sparse[k + 1]["df"] == (len(o) - 1) * (o.shape[1] - 1)
+
+
+def test_tail_of_large_samples_meets_the_exact_one(spark):
+    from mlweave.functions.distributions import ks_sf
+    exact = spark.sparkContext._jvm.org.apache.commons.math3.stat.inference.KolmogorovSmirnovTest()
+    for n in (1000, 20_000):
+        for t in (0.3, 0.6, 0.99, 1.01, 1.5, 2.2):
+            assert abs(1 - exact.cdf(t / n ** 0.5, n) - ks_sf(t / n ** 0.5, n)) < 1e-4
+    assert abs(ks_sf(1.3581 / 2 ** 16, 2 ** 32) - 0.05) < 1e-4  # the limit's 5 % point
+    assert ks_sf(0.0, 2 ** 32) == 1 and ks_sf(1.0, 2 ** 32) == 0
