@@ -60,14 +60,6 @@ def hashed_counts_long(tokens: DataFrame, num_features: int, id_col: str = "doc_
             .withColumn("bucket", F.col("bucket").cast("int")))
 
 
-def term_counts(tokens: DataFrame, id_col: str = "doc_id",
-                tokens_col: str = "tokens") -> DataFrame:
-    """``(id, term, count)`` over non-empty tokens."""
-    return (tokens.select(id_col, F.explode(tokens_col).alias("term"))
-            .filter(F.col("term") != "")
-            .groupBy(id_col, "term").agg(F.count(F.lit(1)).cast("double").alias("count")))
-
-
 def assign_doc_ids(docs: DataFrame, id_col: str = "doc_id", out_col: str = "seq") -> DataFrame:
     """Consecutive numbers from 0 in ascending ``id_col`` order (ids are
     assumed unique): ``seq`` is the number of documents with a smaller id."""

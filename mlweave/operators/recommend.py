@@ -154,7 +154,7 @@ def recommend_top_k(fact: Factorisation, k: int = 10, seen: DataFrame | None = N
     users = users.join(seen, "user") if seen is not None else users
     best = best_products(users, fact.model.itemFactors.withColumnRenamed("id", "item"), k)
     return (best.join(fact.users, "user").join(fact.products, "item")
-            .select("user_id", "rank", "product_id", "score"))
+            .select("user_id", "rank", "product_id", F.col("score").cast("float").alias("score")))
 
 
 def centre_ratings(ratings: DataFrame, offset: float = 2.5, rating_col: str = "rating",

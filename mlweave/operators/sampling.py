@@ -31,13 +31,6 @@ def split_column(key: Column, weights: list[float], names: list[str], seed: int)
     return last if expr is None else expr.otherwise(last)
 
 
-def random_split(df: DataFrame, key: str, weights: list[float], seed: int) -> list[DataFrame]:
-    """Disjoint parts of ``df`` of sizes proportional to ``weights``."""
-    names = [str(k) for k in range(len(weights))]
-    tagged = df.withColumn("_part", split_column(F.col(key), weights, names, seed))
-    return [tagged.filter(F.col("_part") == n).drop("_part") for n in names]
-
-
 def fraction_column(stratum: Column, fractions: dict) -> Column:
     """The stratum's sampling fraction; strata without one (and null) get 0."""
     fmap = F.create_map(*[x for k, f in fractions.items() for x in (F.lit(k), F.lit(float(f)))])

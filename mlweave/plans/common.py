@@ -59,11 +59,6 @@ def write(df: DataFrame, out_dir: str | None, name: str) -> None:
         write_new(df, f"{out_dir.rstrip('/')}/{name}")
 
 
-def one_row(spark: SparkSession, values: tuple, schema: str) -> DataFrame:
-    """A one-row table of the given values."""
-    return spark.createDataFrame([values], schema)
-
-
 def split_part(df: DataFrame, key: str, test_fraction: float, seed: int) -> DataFrame:
     """Add ``part``: 'test' with probability ``test_fraction``, else 'train'."""
     return df.withColumn("part", split_column(F.col(key), [1.0 - test_fraction, test_fraction],

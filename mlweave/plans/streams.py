@@ -69,27 +69,35 @@ def stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "first_arrival", (F.col("_arrivals") - 1).alias("replays"), "lines", "valid_lines"))
 
 
-def _regression_job(spark: SparkSession, tables_dir: str, model: str, out_dir: str | None) -> DataFrame:
-    """Learn and score one model's stream.  With ``out_dir`` every state row
-    is written to ``<model>_state`` as soon as its batch is learned, and a
-    later run resumes from there; then each test file's scores are written
-    once, below ``<model>_scored``, and the invalid lines."""
+def _learned(spark: SparkSession, tables_dir: str, model: str, out_dir: str | None) -> replay.ReplayResult:
+    """Learn and score one model's stream.  With ``out_dir`` every state row is
+    written to ``<model>_state`` as soon as its batch is learned, and a later run
+    resumes from there."""
     lines = _lines(spark, tables_dir)
     if not out_dir:
-        return replay.replay_online_regression(lines, model).predictions.drop("values")
-    base = f"{out_dir.rstrip('/')}/{model}"
+        return replay.replay_online_regression(lines, model)
+    folder = f"{out_dir.rstrip('/')}/{model}_state"
 
     def keep(row: tuple) -> None:
-        write_once(spark.createDataFrame([row], STATE_SCHEMA).coalesce(1), f"{base}_state/batch-{row[2]:08d}")
+        write_once(spark.createDataFrame([row], STATE_SCHEMA).coalesce(1), f"{folder}/batch-{row[2]:08d}")
+
+    first = is_complete(spark, f"{folder}/batch-{1:08d}")
+    prior = spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/batch-*") if first else None
+    return replay.replay_online_regression(lines, model, prior, keep=keep)
+
 
-    first = is_complete(spark, f"{base}_state/batch-{1:08d}")
-    prior = spark.read.schema(STATE_SCHEMA).parquet(f"{base}_state/batch-*") if first else None
-    result = replay.replay_online_regression(lines, model, prior, keep=keep)
+def _regression_job(spark: SparkSession, tables_dir: str, model: str, out_dir: str | None) -> DataFrame:
+    """Scores of one model's test lines.  With ``out_dir`` each test file's scores
+    are written once, below ``<model>_scored``, next to the state and the invalid
+    lines."""
+    result = _learned(spark, tables_dir, model, out_dir)
     scored = result.predictions.drop("values")
-    for file in scored.select("file_name").distinct().toLocalIterator():
-        name = file["file_name"]
-        write_once(scored.filter(F.col("file_name") == name), f"{base}_scored/{name.replace('/', '-')}")
-    write_once(result.rejects, f"{base}_quarantine")
+    if out_dir:
+        base = f"{out_dir.rstrip('/')}/{model}"
+        for file in scored.select("file_name").distinct().toLocalIterator():
+            name = file["file_name"]
+            write_once(scored.filter(F.col("file_name") == name), f"{base}_scored/{name.replace('/', '-')}")
+        write_once(result.rejects, f"{base}_quarantine")
     return scored
 
 
@@ -124,17 +132,19 @@ def _final_weights(state: DataFrame) -> DataFrame:
         F.col("feature").cast("int"), "weight")
 
 
-def online_linear_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weights of the online linear model after the whole stream."""
-    state = replay.replay_online_regression(_lines(spark, tables_dir), "linear").state
+def online_linear_weights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weights of the online linear model after the whole stream; with ``out_dir``
+    the weights after every batch are kept there."""
+    state = _learned(spark, tables_dir, "linear", out_dir).state
     if state.isEmpty():
         return spark.createDataFrame([(i, 0.0) for i in range(8)], "feature int, weight double")
     return _final_weights(state)
 
 
-def online_logistic_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weights of the online logistic model after the whole stream."""
-    state = replay.replay_online_regression(_lines(spark, tables_dir), "logistic").state
+def online_logistic_weights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weights of the online logistic model after the whole stream; with ``out_dir``
+    the weights after every batch are kept there."""
+    state = _learned(spark, tables_dir, "logistic", out_dir).state
     if state.isEmpty():
         return spark.createDataFrame([(i, 0.0) for i in range(16)], "feature int, weight double")
     return _final_weights(state)

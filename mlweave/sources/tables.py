@@ -24,18 +24,13 @@ def scratch_path(spark: SparkSession) -> str:
     return path
 
 
-def stored(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
     """Write `df` to a new table in the shared folder and read it back.
 
-    This cuts the lineage: a lost executor costs only the tasks it ran.  With
-    ``partition_by`` a filter on that column reads only its own files; rows
-    are gathered by it first, large groups in several tasks."""
-    spark, path = df.sparkSession, scratch_path(df.sparkSession)
-    if partition_by:
-        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-    else:
-        df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    This cuts the lineage: a lost executor costs only the tasks it ran."""
+    path = scratch_path(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class LatestTable:
