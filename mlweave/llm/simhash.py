@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mlweave.llm.common import components, stored
@@ -15,6 +15,8 @@ from mlweave.llm.common import components, stored
 SEED = 42
 #: Shingles whose bits are summed at once; bounds the memory for long texts.
 CHUNK = 1 << 16
+#: Most fingerprints that one search takes, where distances can divide them.
+PART = 1 << 16
 
 
 def fingerprint_of(text: str | None, shingle: int) -> int:
@@ -105,21 +107,53 @@ def _links(reach: int):
     return run
 
 
-def fingerprint_links(prints: DataFrame, reach: int = 3) -> DataFrame:
+def divide_shards(shards: DataFrame, reach: int, most: int = PART) -> DataFrame:
+    """`shards` (print, shard) with every shard of over `most` prints divided as
+    a vantage-point tree.
+
+    Each level orders a large shard by distance to one of its prints and cuts it
+    where the larger side is smallest.  Prints less than `reach` bits inside the
+    cut go to both sides, so two prints within `reach` bits always share a leaf.
+    A shard stays whole if no cut takes a tenth off it; its prints then lie at
+    nearly one distance, as those of a dense group do.
+    """
+    leaves = None
+    while True:
+        large = (shards.groupBy("shard").agg(F.count("*").alias("n"), F.min_by("print", F.xxhash64("print")).alias("vantage"))
+                 .where(F.col("n") > most))
+        ring = F.bit_count(F.col("print").bitwiseXOR(F.col("vantage")))
+        inward = Window.partitionBy("shard").orderBy("ring")
+        inside = F.sum("m").over(inward)
+        outside = F.col("n") - F.coalesce(F.sum("m").over(inward.rangeBetween(Window.unboundedPreceding, -reach)), F.lit(0))
+        cuts = stored(shards.join(large, "shard").groupBy("shard", "n", "vantage", ring.alias("ring")).agg(F.count("*").alias("m"))
+                      .withColumn("larger", F.greatest(inside, outside))
+                      .groupBy("shard", "n", "vantage").agg(F.min(F.struct("larger", "ring")).alias("cut"))
+                      .where(F.col("cut.larger") <= 0.9 * F.col("n")).select("shard", "vantage", F.col("cut.ring").alias("cut")))
+        whole = shards if cuts.isEmpty() else shards.join(cuts, "shard", "left_anti")
+        leaves = whole if leaves is None else leaves.unionByName(whole)
+        if whole is shards:
+            return leaves
+        sides = (F.when(ring > F.col("cut"), F.array(F.lit(1)))
+                 .when(ring > F.col("cut") - reach, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+        shards = stored(shards.join(cuts, "shard").select("print", "shard", F.explode(sides).alias("side"))
+                        .select("print", F.xxhash64("shard", "side").alias("shard")))
+
+
+def fingerprint_links(prints: DataFrame, reach: int = 3, most: int = PART) -> DataFrame:
     """Links (a, b) that connect all distinct values of `print` within `reach`
     bits of each other, directly or by a chain.
 
     Two values within `reach` bits agree on at least one of `reach` + 1 slices,
-    where their distance to any vantage point is then the same.  So every
-    value goes to one shard per slice, shards overlap exactly where pairs can
-    lie, and each shard is searched as a vantage-point node of its own.
+    so every value goes to one shard per slice.  Shards of over `most` values are
+    divided further by Hamming distance, and each part is searched as a
+    vantage-point node of its own.
     """
     cuts = [64 * k // (reach + 1) for k in range(reach + 2)]
     part = [F.shiftrightunsigned("print", a).bitwiseAND((1 << (b - a)) - 1 if b - a < 64 else -1)
             for a, b in zip(cuts, cuts[1:])]
     shards = F.array(*[F.shiftleft(p, 3).bitwiseOR(k) if reach < 8 else F.xxhash64(p, F.lit(k))
                        for k, p in enumerate(part)])
-    return (prints.select("print", F.explode(shards).alias("shard"))
+    return (divide_shards(prints.select("print", F.explode(shards).alias("shard")), reach, most)
             .repartition("shard").sortWithinPartitions("shard")
             .mapInPandas(_links(reach), "a long, b long"))
 
@@ -134,7 +168,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, reach: int = 3) ->
     rows stay; a null doc_id is never a group's smallest unless all are null.
     """
     rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint("text", shingle).alias("print")))
-    prints = rows.groupBy("print").agg(F.min("doc_id").alias("least"))
+    prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("least")))
     roots = components(fingerprint_links(prints, reach)).withColumnRenamed("id", "print")
     grouped = prints.join(roots, "print", "left").withColumn("group", F.coalesce("root", "print")).drop("root")
     least = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
