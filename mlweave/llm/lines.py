@@ -9,14 +9,16 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType
 
 from mlweave.llm.common import stored
 
 #: Shortest line that may match another by one word: 4 of 5 words agree.
 LEAST_WORDS = 5
 STEP = 0x9E3779B97F4A7C15
-SIDES = np.array(["swap", "long", "short"], dtype=object)
+#: Lines with more than this share of all lines are joined by broadcast; there are
+#: fewer of them than its inverse.
+COMMON = 1 / 1000
 
 
 def _digest(words: list[str], tag: int) -> int:
@@ -68,27 +70,16 @@ def variants(words: list[str]) -> tuple[np.ndarray, int]:
     return (before[:n] + after).view(np.int64), int(before[n:].view(np.int64)[0])
 
 
-def _emit_variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each line its variants as (side, key): side `swap` joins lines that
-    differ at one place, `long` a line to the `short` ones it extends."""
-    def table() -> pd.DataFrame:
-        counts = [len(k) for k in keys]
-        return pd.DataFrame({"line": np.repeat(np.array(names, dtype=object), counts), "key": np.concatenate(keys),
-                             "side": np.concatenate([np.repeat(SIDES, [(n - 1) // 2, (n - 1) // 2, 1]) for n in counts])})
+@F.pandas_udf(ArrayType(LongType()))
+def _variant_keys(texts: pd.Series) -> pd.Series:
+    """For each line one key per place with the other words, which lines that
+    differ there share; then one key per lost word; then the key of the whole."""
+    def keys(words: list[str]) -> np.ndarray:
+        shorter, whole = variants(words)
+        place = (shorter.view(np.uint64) * np.uint64(STEP) + np.arange(len(words), dtype=np.uint64)).view(np.int64)
+        return np.concatenate((place, shorter, [whole]))
 
-    names, keys = [], []
-    for batch in batches:
-        for line, text in zip(batch["line"], batch["text"]):
-            words = text.split()
-            shorter, whole = variants(words)
-            place = (shorter.view(np.uint64) * np.uint64(STEP) + np.arange(len(words), dtype=np.uint64)).view(np.int64)
-            names.append(line)
-            keys.append(np.concatenate((place, shorter, [whole])))
-            if len(names) == 1000:
-                yield table()
-                names, keys = [], []
-    if names:
-        yield table()
+    return pd.Series([keys(text.split()) for text in texts], dtype=object)
 
 
 @F.pandas_udf(BooleanType())
@@ -117,7 +108,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Only lines that share a half with another line emit their deletion
     variants.  Variants meet in minimums per key, so a frequent line costs no
-    pairs.
+    pairs, and its copies are reported where they were read.
     """
     texts = docs.select("doc_id", "text")
     lines = stored(texts.mapInPandas(_read_lines, "doc_id long, line_no int, line binary, halves array<long>"))
@@ -134,8 +125,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near_text = stored(split.join(wanted, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("line_no") == F.col("l")))
                        .where(_name_of("text") == F.col("line"))  # other texts may have the same doc_id
                        .select("line", "first", "text").dropDuplicates(["line"]))
-    keyed = near_text.select("line", "text").mapInPandas(_emit_variants, "line binary, key long, side string")
-    keyed = stored(keyed.join(near_text.select("line", "first"), "line"))
+    keys = near_text.select("line", "first", _variant_keys("text").alias("keys"))
+    keyed = stored(keys.select("line", "first", ((F.size("keys") - 1) / 2).cast("int").alias("words"), F.posexplode("keys").alias("at", "key"))
+                   .select("line", "first", "key", F.when(F.col("at") < F.col("words"), "swap")
+                           .when(F.col("at") < 2 * F.col("words"), "long").otherwise("short").alias("side")))
     least = keyed.groupBy("key", "side").agg(F.min(F.struct("first", "line")).alias("earliest"))
     facing = F.when(F.col("side") == "long", "short").when(F.col("side") == "short", "long").otherwise("swap")
     met = (keyed.join(least.withColumn("side", facing), ["key", "side"])
@@ -144,9 +137,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     close = (met.join(near_text.select("line", "text"), "line").join(other, F.col("earliest.line") == F.col("other"))
              .where(_one_word_apart("text", "other_text")).groupBy("line").agg(F.min("earliest.first").alias("near")))
 
-    known = distinct.join(close, "line", "left").where("n > 1 or near is not null").select("line", "first", "near")
+    known = stored(distinct.join(close, "line", "left").where("n > 1 or near is not null").select("line", "first", "near", "n"))
+    total = distinct.agg(F.sum("n")).first()[0] or 0
+    common = F.broadcast(known.where(F.col("n") > COMMON * total))
+    rows = lines.select("doc_id", "line_no", "line")
+    found = (rows.join(common, "line")
+             .unionByName(rows.join(common, "line", "left_anti").join(known.where(F.col("n") <= COMMON * total), "line")))
     earliest = F.least("first", F.coalesce("near", "first"))
-    return (lines.select("doc_id", "line_no", "line", place.alias("place")).join(known, "line")
-            .where("place <> first or near is not null")
+    return (found.where((place != F.col("first")) | F.col("near").isNotNull())
             .select("doc_id", "line_no", earliest["doc_id"].alias("first_doc_id"), earliest["line_no"].alias("first_line_no"),
                     F.when(F.col("near") < F.col("first"), 1).otherwise(0).alias("edits")))
