@@ -89,9 +89,11 @@ def cells_in_reach(score: np.ndarray, centres: np.ndarray, at_least: float) -> n
     centres; the row is in reach of it if its angle to that plane is at most
     the linking angle.
     """
-    apart = np.sqrt(np.maximum(0.0, (centres ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1) - 2 * centres @ centres.T))
+    nearest, of_row = np.unique(score.argmax(axis=1), return_inverse=True)
+    own, squares = centres[nearest], (centres ** 2).sum(axis=1)
+    apart = np.sqrt(np.maximum(0.0, squares[nearest][:, None] + squares - 2 * own @ centres.T))
     reach = sqrt(1 - max(0.0, at_least) ** 2)
-    return score.max(axis=1, keepdims=True) - score <= reach * apart[score.argmax(axis=1)] + 1e-7
+    return score.max(axis=1, keepdims=True) - score <= reach * apart[of_row] + 1e-7
 
 
 def _compare(at_least: float, width: int):
@@ -202,7 +204,9 @@ def near_duplicate_vectors(table: DataFrame, id_column: str, vector_column: str,
                  .withColumn("other", block("facing", F.col("number")))
                  .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
                  .select("id", "vector", "copies", "cells", "cell", "block", "i", "j"))
-        found = stored(pairs.groupBy("cell", "i", "j")
+        # a set number of partitions: these groups are small in bytes but long in work
+        tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        found = stored(pairs.repartition(tasks, "cell", "i", "j").groupBy("cell", "i", "j")
                        .applyInPandas(_compare(at_least, width), "a long, b long, links long").union(counted))
         links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
         roots = components(found.select("a", "b"))
