@@ -70,19 +70,18 @@ def stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _learned(spark: SparkSession, tables_dir: str, model: str, out_dir: str | None) -> replay.ReplayResult:
-    """Learn and score one model's stream.  With ``out_dir`` every state row is
-    written to ``<model>_state`` as soon as its batch is learned, and a later run
-    resumes from there."""
+    """Learn and score one model's stream.  With ``out_dir`` the state rows of every
+    run of files are written to ``<model>_state`` as soon as it is learned, and a
+    later run resumes from there."""
     lines = _lines(spark, tables_dir)
     if not out_dir:
         return replay.replay_online_regression(lines, model)
     folder = f"{out_dir.rstrip('/')}/{model}_state"
 
-    def keep(row: tuple) -> None:
-        write_once(spark.createDataFrame([row], STATE_SCHEMA).coalesce(1), f"{folder}/batch-{row[2]:08d}")
+    def keep(rows: list[tuple]) -> None:
+        write_once(spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1), f"{folder}/batch-{rows[-1][2]:08d}")
 
-    first = is_complete(spark, f"{folder}/batch-{1:08d}")
-    prior = spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/batch-*") if first else None
+    prior = spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/batch-*") if is_complete(spark, f"{folder}/batch-*") else None
     return replay.replay_online_regression(lines, model, prior, keep=keep)
 
 

@@ -131,11 +131,11 @@ def online_kmeans_batch(cfg: online.KMeansConfig, state_dir: str, out_dir: str,
         parsed = lines.filter(F.col("reason").isNull())
         scored = parsed.filter(F.col("role") == "test").select(
             "file_name", "values", F.expr(online.nearest(online.constants(centres, "array<array<double>>"))).alias("cluster"))
-        points = parsed.filter(F.col("role") == "train").select(F.lit("batch").alias("file_name"), "values")  # one update for all
+        points = parsed.filter(F.col("role") == "train").select(F.lit(0).alias("batch"), "values")  # one update for all
         m = points.count()
         if m:
             held = online.BatchPoints(points)
-            centres, weights = online.kmeans_update(held, "batch", centres, weights, cfg)
+            centres, weights = online.kmeans_update(held.total, centres, weights, cfg)
             held.release()
         names = [r["file_name"] for r in lines.select("file_name").distinct().collect()]
         _write_state(spark, state_dir, batch_id,

@@ -1,8 +1,9 @@
 """Update rules of the online learners, one batch at a time.
 
-Weights and centres are model-sized NumPy arrays held by the caller.  Points
-stay with the executors as NumPy blocks; every pass over a batch is a job on the
-partitions that hold it, in which each partition adds up a model-sized array.
+Weights and centres are model-sized NumPy arrays.  Points stay with the executors
+as NumPy blocks, from which an update needs nothing but model-sized sums over its
+batch.  Neighbouring small batches share a partition, whose task learns them in
+turn; a batch over several partitions is summed by a job for every pass.
 
 Gradient update (linear and logistic), for t = 1..iterations::
 
@@ -24,8 +25,10 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,13 @@ from pyspark.sql import functions as F
 
 from mlweave.functions.draws import standard_normal
 
+#: Points that a partition of whole batches holds at most.
+RUN_POINTS = 1 << 18
+
+#: A model-sized array of a block of points, and its sum over a batch.
+Summed = Callable[[np.ndarray], np.ndarray]
+Total = Callable[[Summed], np.ndarray]
+
 
 @dataclass(frozen=True)
 class SGDConfig:
@@ -86,8 +96,8 @@ def sigmoid(margin: str) -> str:
 
 
 class BatchPoints:
-    """Points of many batches (``file_name``, ``values``, maybe ``label``) that
-    the executors keep as NumPy blocks, one row per point with the label last.
+    """Points (``batch``, a number, ``values``, maybe ``label``) that the executors
+    keep as NumPy blocks, one row per point with the label last.
 
     A lost executor's blocks are read again from the table they came from."""
 
@@ -96,34 +106,90 @@ class BatchPoints:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                names = batch.column(0).dictionary_encode()
+                numbers = batch.column(0).to_numpy()
                 rows = np.column_stack([batch.column(1).flatten().to_numpy().reshape(len(batch), -1),
                                         *(batch.column(c).to_numpy() for c in labels)])
-                which = names.indices.to_numpy()
-                blocks = [rows[which == k] for k in range(len(names.dictionary))]
-                yield pa.RecordBatch.from_arrays([names.dictionary, pa.array(list(map(len, blocks)), pa.int64()),
-                                                  pa.array([b.tobytes() for b in blocks], pa.binary())], ["file_name", "points", "block"])
+                starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+                blocks = np.split(rows, starts[1:])
+                yield pa.RecordBatch.from_arrays([pa.array(numbers[starts], pa.int64()), pa.array(list(map(len, blocks)), pa.int64()),
+                                                  pa.array([b.tobytes() for b in blocks], pa.binary())], ["batch", "points", "block"])
 
-        packed = points.select("file_name", "values", *labels).mapInArrow(pack, "file_name string, points long, block binary")
-        self.blocks = (packed.rdd.map(lambda r: (r["file_name"], np.frombuffer(r["block"]).reshape(r["points"], -1)))
+        packed = points.select(F.col("batch").cast("long"), "values", *labels).mapInArrow(pack, "batch long, points long, block binary")
+        self.blocks = (packed.rdd.map(lambda r: (r["batch"], np.frombuffer(r["block"]).reshape(r["points"], -1)))
                        .persist(StorageLevel.MEMORY_AND_DISK))
-        held = self.blocks.mapPartitionsWithIndex(lambda part, rows: {(name, part) for name, _ in rows}).collect()
-        self.places: dict[str, list[int]] = {}
-        for name, part in sorted(held):
-            self.places.setdefault(name, []).append(part)
 
-    def total(self, name: str, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Sum of ``summed(block)`` over one batch, in the order of partitions."""
+    def total(self, summed: Summed, parts: Sequence[int] | None = None) -> np.ndarray:
+        """Sum of ``summed(block)`` over the partitions, or some, in their order."""
+
+        def run(rows: Iterator[tuple[int, np.ndarray]]) -> Iterator[np.ndarray]:
+            yield sum(summed(block) for _, block in rows)
+
+        return sum(self.blocks.context.runJob(self.blocks, run, parts))
 
-        def run(rows: Iterator[tuple[str, np.ndarray]]) -> Iterator[np.ndarray]:
-            yield sum(summed(block) for held, block in rows if held == name)
+    def learn(self, part: int, batches: Sequence[int], model, learn: Callable, known: dict) -> list:
+        """The model after each of the batches that one partition holds whole."""
 
-        return sum(self.blocks.context.runJob(self.blocks, run, self.places[name]))
+        def run(rows: Iterator[tuple[int, np.ndarray]]) -> Iterator:
+            held = {number: [block for _, block in blocks] for number, blocks in groupby(rows, itemgetter(0))}
+            now = model
+            for number in batches:
+                if number in known:
+                    now = known[number]
+                elif number in held:
+                    now = learn(lambda summed, blocks=held[number]: sum(map(summed, blocks)), now)
+                yield now
+
+        return self.blocks.context.runJob(self.blocks, run, [part])
 
     def release(self) -> None:
         self.blocks.unpersist()
 
 
+def runs_of(sizes: Sequence[int], limit: int) -> list[tuple[range, range]]:
+    """Batches, given their points, in runs of neighbours with up to ``limit``
+    points together, and the partitions of each run: one, or several for a single
+    batch that is larger."""
+    runs, first, held, part = [], 0, 0, 0
+    for number, size in enumerate([*sizes, limit + 1]):  # the last one closes the run before it
+        if number > first and held + size > limit:
+            parts = range(part, part + max(1, math.ceil(held / limit)))
+            runs.append((range(first, number), parts))
+            first, held, part = number, 0, parts.stop
+        held += size
+    return runs
+
+
+def learn_in_order(points: DataFrame, batches: Sequence[tuple[str, int]], model, learn: Callable[[Total, object], object],
+                   known: dict | None = None, limit: int = RUN_POINTS) -> Iterator[list]:
+    """Learn batches, each a file name and its number of points, one after the
+    other, and yield the models after them, a run of neighbours at a time.
+
+    ``learn`` makes the next model from sums over a batch and the model before.
+    ``known`` has the models after batches, by number, that are not learned again.
+    ``points``: ``line_id, line, file_name, values``, maybe ``label``."""
+    known = known or {}
+    runs = runs_of([0 if number in known else size for number, (_, size) in enumerate(batches)], limit)
+    places = [(batches[number][0], number, parts.start, len(parts)) for numbers, parts in runs
+              for number in numbers if number not in known and batches[number][1]]
+    if places:
+        table = pa.table(dict(zip(["file_name", "batch", "part", "parts"], map(pa.array, zip(*places)))))
+        placed = points.join(points.sparkSession.createDataFrame(table), "file_name")
+        held = BatchPoints(placed.repartitionById(runs[-1][1].stop, F.expr("int(part + pmod(xxhash64(line_id, line), parts))"))
+                           .sortWithinPartitions("batch", "line_id", "line"))
+        held.blocks.count()  # all partitions at once, before they are needed in turn
+    for numbers, parts in runs:
+        if all(number in known or not batches[number][1] for number in numbers):
+            models = [model := known.get(number, model) for number in numbers]
+        elif len(parts) == 1:
+            models = held.learn(parts.start, numbers, model, learn, {n: known[n] for n in numbers if n in known})
+        else:
+            models = [learn(lambda summed: held.total(summed, parts), model)]
+        model = models[-1]
+        yield models
+    if places:
+        held.release()
+
+
 def sufficient_statistics(block: np.ndarray) -> np.ndarray:
     """X'X, X'y and y'y of rows whose label stands last, as one matrix with the
     number of rows below."""
@@ -141,14 +207,14 @@ def logistic_gradient(w: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return summed
 
 
-def update_batch(points: BatchPoints, name: str, w: np.ndarray, cfg: SGDConfig) -> np.ndarray:
+def update_batch(total: Total, w: np.ndarray, cfg: SGDConfig) -> np.ndarray:
     """New weights after one batch that has points."""
     if cfg.loss == "squared":
-        found = points.total(name, sufficient_statistics)
+        found = total(sufficient_statistics)
         return steps_from_statistics(w, int(found[-1, 0]), found[:-2, :-1], found[:-2, -1], cfg)
     w = np.asarray(w, dtype=float)
     for t in range(1, cfg.iterations + 1):
-        *g, m = points.total(name, logistic_gradient(w))
+        *g, m = total(logistic_gradient(w))
         eta = cfg.step / math.sqrt(t)
         w_new = w * (1.0 - eta * cfg.reg) - eta * np.array(g) / m
         done = t >= 2 and _stopped(w_new, w, cfg.tol)
@@ -207,7 +273,7 @@ def apply_kmeans_sums(centres: np.ndarray, weights: np.ndarray, counts: np.ndarr
     return centres, weights
 
 
-def kmeans_update(points: BatchPoints, name: str, centres: np.ndarray, weights: np.ndarray,
+def kmeans_update(total: Total, centres: np.ndarray, weights: np.ndarray,
                   cfg: KMeansConfig) -> tuple[np.ndarray, np.ndarray]:
     """Assign one batch's points to their nearest centres, ties to the lower
     index, and move each centre by the count and sum of its points."""
@@ -217,7 +283,7 @@ def kmeans_update(points: BatchPoints, name: str, centres: np.ndarray, weights:
         member = (near == np.arange(cfg.k)[:, None]).astype(float)
         return np.column_stack([member @ block, member.sum(axis=1)])
 
-    found = points.total(name, summed)
+    found = total(summed)
     return apply_kmeans_sums(centres, weights, found[:, -1], found[:, :-1], cfg)
 
 
@@ -227,7 +293,7 @@ def retrain_centres(points: DataFrame, centres: np.ndarray, rounds: int, tol: fl
 
     Returns the centres, how many points are nearest to each, and the sum of
     squared distances to the nearest centre before and after."""
-    held = BatchPoints(points.select(F.lit("all").alias("file_name"), "values"))
+    held = BatchPoints(points.select(F.lit(0).alias("batch"), "values"))
 
     def nearest_sums(centres: np.ndarray) -> np.ndarray:
         """Per centre the sum, number and squared distances of its points."""
@@ -237,7 +303,7 @@ def retrain_centres(points: DataFrame, centres: np.ndarray, rounds: int, tol: fl
             member = (distance.argmin(axis=1) == np.arange(len(centres))[:, None]).astype(float)
             return np.column_stack([member @ block, member.sum(axis=1), member @ distance.min(axis=1)])
 
-        return held.total("all", summed)
+        return held.total(summed)
 
     found = nearest_sums(centres)
     before = float(found[:, -1].sum())

@@ -4,17 +4,18 @@ A landed stream table has one row per line of an arrived file:
 ``line_id, model, role, file_name, file_time, line_no, line``.  Each file is
 one batch, in order of arrival time then name; a file name seen before is a
 replay and is skipped.  Lines are parsed once into a table, and executors keep
-the training points as NumPy blocks.  The model then learns file by file, each
-step a job on that file's partitions, whatever its size; scoring is one join.
+the training points as NumPy blocks.  The model then learns file by file, a run
+of neighbouring files per job; scoring is one join.
 
-The loop over files is sequential by nature and keeps one row per file, its
-place and the model after it.
+Learning is sequential by nature.  The caller keeps one row per file, its place
+and the model after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,14 @@ def width_of(model_col: str = "model"):
 def parsed_stream(lines: DataFrame) -> DataFrame:
     """Every line of the files' first arrivals, read as its model and role
     expect: the landed columns with ``label`` (training points of the linear
-    and logistic models), ``values`` and ``reason`` (null for valid lines)."""
+    and logistic models), ``values`` and ``reason`` (null for valid lines).
+
+    Lines are short but slow to parse, so they are spread over all cores first,
+    however few files they were stored in."""
     known = F.col("role").isin("train", "test") & F.col("model").isin("linear", "logistic", "kmeans")
     labelled = (F.col("role") == "train") & (F.col("model") != "kmeans")
-    return parse_lines(first_arrivals(lines.filter(known)), width_of(), labelled, F.col("model") == "logistic")
+    spread = first_arrivals(lines.filter(known)).repartition("line_id", "line")
+    return parse_lines(spread, width_of(), labelled, F.col("model") == "logistic")
 
 
 def labeled_stream_points(parsed: DataFrame) -> DataFrame:
@@ -98,36 +103,44 @@ def _file_table(spark: SparkSession, names: list[str], arrays: list, depth: int
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string()), "w": pa.array(arrays, kind)}))
 
 
+def _on_arrival(files: list, learned: set[str], start, after: list) -> tuple[list[str], list]:
+    """Names of the test files, and the model that each finds: ``start`` or the one
+    after the last file before it with a role in ``learned``."""
+    names, found, model, models = [], [], start, iter(after)
+    for file in files:
+        if file["role"] == "test":
+            names.append(file["file_name"])
+            found.append(model)
+        if file["role"] in learned:
+            model = next(models)
+    return names, found
+
+
 def replay_online_regression(lines: DataFrame, model: str, prior_state: DataFrame | None = None,
-                             initial_weights=None, keep: Callable[[tuple], None] | None = None) -> ReplayResult:
+                             initial_weights=None, keep: Callable[[list[tuple]], None] | None = None) -> ReplayResult:
     """Train the online ``linear`` or ``logistic`` model over the landed
     stream and score every test line with the weights current at its
     file's arrival.  ``prior_state`` (a state table written by an earlier
     run) is resumed from: its batches are not learned again.
     ``initial_weights`` replaces the zero start (a live stream passes the
-    weights its previous micro-batch left).  ``keep`` is called with each new
-    state row as soon as its batch is learned."""
+    weights its previous micro-batch left).  ``keep`` is called with the new
+    state rows of every run of files as soon as it is learned."""
     spark, cfg = lines.sparkSession, CONFIGS[model]
     parsed, files = _by_file(lines, model)
     done = {} if prior_state is None else {
         r["file_name"]: r for r in prior_state.filter(F.col("model") == model).collect()}
-    points = online.BatchPoints(parsed.filter((F.col("role") == "train") & F.col("reason").isNull()))
     w = cfg.initial() if initial_weights is None else np.asarray(initial_weights, dtype=float)
-    state, names, current = [], [], []
-    for file in files:
-        name = file["file_name"]
-        if file["role"] == "test":
-            names.append(name)
-            current.append(w.tolist())
-            continue
-        if name in done:
-            w = np.array(done[name]["weights"])
-        elif file["points"]:
-            w = online.update_batch(points, name, w, cfg)
-        state.append((model, name, len(state) + 1, file["points"], w.tolist()))
-        if keep and name not in done:
-            keep(state[-1])
-    points.release()
+    trained = [(f["file_name"], f["points"]) for f in files if f["role"] == "train"]
+    known = {k: np.array(done[name]["weights"]) for k, (name, _) in enumerate(trained) if name in done}
+    points = parsed.filter((F.col("role") == "train") & F.col("reason").isNull())
+    state = []
+    for run in online.learn_in_order(points, trained, w, partial(online.update_batch, cfg=cfg), known):
+        rows = [(model, trained[k][0], k + 1, trained[k][1], after.tolist()) for k, after in enumerate(run, len(state))]
+        new = [row for row in rows if row[1] not in done]
+        if keep and new:
+            keep(new)
+        state += rows
+    names, current = _on_arrival(files, {"train"}, w.tolist(), [row[-1] for row in state])
     table = spark.createDataFrame(
         state, "model string, file_name string, batch_no int, points bigint, weights array<double>")
     tests = parsed.filter((F.col("role") == "test") & F.col("reason").isNull())
@@ -159,6 +172,10 @@ def batch_errors(lines: DataFrame, state: DataFrame) -> DataFrame:
                        F.when(F.col("model") == "linear", F.sqrt("_mean")).otherwise(F.col("_mean")).alias("error"))
 
 
+def _kmeans_step(total: online.Total, model: tuple, cfg: online.KMeansConfig) -> tuple:
+    return online.kmeans_update(total, *model, cfg)
+
+
 def replay_online_kmeans(lines: DataFrame, cfg: online.KMeansConfig = online.KMeansConfig(),
                          feedback: bool = True) -> ReplayResult:
     """Streaming k-means over the landed stream: training files update the
@@ -168,20 +185,14 @@ def replay_online_kmeans(lines: DataFrame, cfg: online.KMeansConfig = online.KMe
     spark = lines.sparkSession
     parsed, files = _by_file(lines, "kmeans")
     vectors = parsed.filter(F.col("reason").isNull())
-    points = online.BatchPoints((vectors if feedback else vectors.filter(F.col("role") == "train")).drop("label"))
-    centres, weights = online.random_centres(spark, cfg)
-    state, names, current = [], [], []
-    for file in files:
-        name = file["file_name"]
-        if file["role"] == "test":
-            names.append(name)
-            current.append(centres.tolist())
-        if file["role"] == "test" and not feedback:
-            continue
-        if file["points"]:
-            centres, weights = online.kmeans_update(points, name, centres, weights, cfg)
-        state.append(("kmeans", name, len(state) + 1, file["points"], centres.ravel().tolist(), weights.tolist()))
-    points.release()
+    learned = {"train", "test"} if feedback else {"train"}
+    batches = [(f["file_name"], f["points"]) for f in files if f["role"] in learned]
+    start = online.random_centres(spark, cfg)
+    points = vectors.filter(F.col("role").isin(learned)).drop("label")
+    after = [m for run in online.learn_in_order(points, batches, start, partial(_kmeans_step, cfg=cfg)) for m in run]
+    state = [("kmeans", name, k + 1, size, centres.ravel().tolist(), weights.tolist())
+             for k, ((name, size), (centres, weights)) in enumerate(zip(batches, after))]
+    names, current = _on_arrival(files, learned, start[0].tolist(), [centres.tolist() for centres, _ in after])
     table = spark.createDataFrame(
         state, "model string, file_name string, batch_no int, points bigint, "
                "centres array<double>, weights array<double>")

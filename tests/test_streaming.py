@@ -7,6 +7,7 @@ import os
 import re
 import tempfile
 import time
+from functools import partial
 
 import numpy as np
 import pytest
@@ -330,3 +331,32 @@ def test_command_line_starts_live_learners_and_lands_files(spark, tmp_path):
     assert {r["line"] for r in spark.read.parquet(str(out / "linear_scored_quarantine")).collect()} == {"(1.0,[1,2"}
     main(["land_text_files", "--tables", str(folder / "train"), "--out", str(out)])
     assert spark.read.parquet(str(out / "landed_lines")).count() > 0
+
+
+def jobs_of(spark, group, run):
+    spark.sparkContext.setJobGroup(group, group)
+    run()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def days_of(rows, days):
+    """The same files again on later days, under new names."""
+    return [(r[0] + 10_000 * day, *r[1:3], f"{day}/{r[3]}", r[4] + datetime.timedelta(days=2 * day), *r[5:])
+            for day in range(days) for r in rows]
+
+
+@pytest.mark.parametrize("model", ["linear", "logistic"])
+def test_more_small_files_take_no_more_jobs(spark, model):
+    few, many = (spark.createDataFrame(days_of(make_stream(8), days), SCHEMA) for days in (1, 6))
+    first = jobs_of(spark, f"few-{model}", lambda: replay.replay_online_regression(few, model))
+    assert jobs_of(spark, f"many-{model}", lambda: replay.replay_online_regression(many, model)) <= first + 2
+
+
+@pytest.mark.parametrize("model", ["linear", "logistic"])
+def test_files_over_several_partitions_match_numpy_rule(spark, monkeypatch, model):
+    monkeypatch.setattr(online, "learn_in_order", partial(online.learn_in_order, limit=8))
+    rows = make_stream(9)
+    state = replay.replay_online_regression(spark.createDataFrame(rows, SCHEMA), model).state.orderBy("batch_no").collect()
+    want = numpy_run(rows, model)[1]
+    assert max(n for _, n, _ in want) > 8 > min(n for _, n, _ in want)
+    assert np.allclose([r["weights"] for r in state], [w for _, _, w in want], rtol=1e-9, atol=1e-12)
