@@ -360,3 +360,16 @@ def test_files_over_several_partitions_match_numpy_rule(spark, monkeypatch, mode
     want = numpy_run(rows, model)[1]
     assert max(n for _, n, _ in want) > 8 > min(n for _, n, _ in want)
     assert np.allclose([r["weights"] for r in state], [w for _, _, w in want], rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("job", ["online_error_report"])
+def test_jobs_do_not_grow_with_the_number_of_files(spark, tmp_path, job):
+    taken = []
+    for days in (1, 6):
+        folder = str(tmp_path / str(days))
+        rows = days_of(make_stream(8) + make_kmeans_stream(), days)
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/stream_lines.parquet")
+        spark.createDataFrame([(k, f"{k % 7} {k % 5} 1.5") for k in range(50)], "line_id bigint, line string").write.parquet(f"{folder}/vector_lines.parquet")
+        options = {"rounds": 1} if job == "kmeans_retrain_job" else {}
+        taken.append(jobs_of(spark, f"{job}-{days}", lambda: getattr(streams, job)(spark, folder, **options)))
+    assert taken[1] <= taken[0] + 4
