@@ -362,7 +362,9 @@ def test_files_over_several_partitions_match_numpy_rule(spark, monkeypatch, mode
     assert np.allclose([r["weights"] for r in state], [w for _, _, w in want], rtol=1e-9, atol=1e-12)
 
 
-@pytest.mark.parametrize("job", ["online_error_report", "online_state_history", "streaming_logistic_regression_job"])
+@pytest.mark.parametrize("job", [
+    "online_error_report", "online_state_history", "streaming_logistic_regression_job",
+    "streaming_linear_regression_job"])
 def test_jobs_do_not_grow_with_the_number_of_files(spark, tmp_path, job):
     taken = []
     for days in (1, 6):
