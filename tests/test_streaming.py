@@ -365,7 +365,7 @@ def test_files_over_several_partitions_match_numpy_rule(spark, monkeypatch, mode
 @pytest.mark.parametrize("job", [
     "online_error_report", "online_state_history", "streaming_logistic_regression_job",
     "streaming_linear_regression_job", "online_kmeans_centres", "online_linear_weights",
-    "streaming_kmeans_job"])
+    "streaming_kmeans_job", "kmeans_retrain_job"])
 def test_jobs_do_not_grow_with_the_number_of_files(spark, tmp_path, job):
     taken = []
     for days in (1, 6):
