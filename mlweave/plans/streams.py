@@ -115,7 +115,9 @@ def streaming_logistic_regression_job(spark: SparkSession, tables_dir: str,
 def online_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the online linear and logistic models predict each training
     batch just before they learn from it."""
-    return replay.batch_errors(_lines(spark, tables_dir), online_state_history(spark, tables_dir))
+    lines = _lines(spark, tables_dir)
+    linear, logistic = (replay.replay_online_regression(lines, model) for model in ("linear", "logistic"))
+    return replay.batch_errors(lines, linear.state.unionByName(logistic.state), linear.points.unionByName(logistic.points))
 
 
 def streaming_kmeans_job(spark: SparkSession, tables_dir: str) -> DataFrame:

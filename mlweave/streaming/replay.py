@@ -82,6 +82,7 @@ class ReplayResult:
     state: DataFrame         # model, file_name, batch_no, points, weights
     predictions: DataFrame   # test rows with their model's output
     rejects: DataFrame       # lines that do not parse
+    points: DataFrame | None = None  # training points, as of labeled_stream_points
 
 
 def _by_file(lines: DataFrame, model: str) -> tuple[DataFrame, list]:
@@ -151,14 +152,17 @@ def replay_online_regression(lines: DataFrame, model: str, prior_state: DataFram
     else:
         scored = scored.selectExpr(*columns, f"{online.sigmoid(margin)} AS probability").selectExpr(
             "*", "if(probability > 0.5, 1D, 0D) AS prediction")
-    return ReplayResult(table, scored, stream_rejects(parsed))
+    return ReplayResult(table, scored, stream_rejects(parsed), labeled_stream_points(parsed))
 
 
-def batch_errors(lines: DataFrame, state: DataFrame) -> DataFrame:
+def batch_errors(lines: DataFrame, state: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """How well each training batch was predicted by the weights its model had
     before learning it: ``model, file_name, batch_no, points, error``, the root
     mean square error of the linear model and the share of wrong classes of
-    the logistic one.  Files without a valid point give no row."""
+    the logistic one.  Files without a valid point give no row.  ``points`` are
+    the training points of ``lines``, where they have been parsed already."""
+    if points is None:
+        points = labeled_stream_points(parsed_stream(lines))
     before = Window.partitionBy("model").orderBy("batch_no")  # one row per file
     zeros = F.transform("weights", lambda _: F.lit(0.0))
     models = state.select("model", "file_name", "batch_no", "points",
@@ -166,7 +170,7 @@ def batch_errors(lines: DataFrame, state: DataFrame) -> DataFrame:
     margin = online.dot("features", "w")
     loss = F.expr(f"if(model = 'linear', power({margin} - label, 2), "
                   f"double(double({online.sigmoid(margin)} > 0.5) <> label))")
-    mean = (labeled_stream_points(parsed_stream(lines)).join(models, ["model", "file_name"])
+    mean = (points.join(models, ["model", "file_name"])
             .groupBy("model", "file_name", "batch_no", "points").agg(F.avg(loss).alias("_mean")))
     return mean.select("model", "file_name", "batch_no", "points",
                        F.when(F.col("model") == "linear", F.sqrt("_mean")).otherwise(F.col("_mean")).alias("error"))

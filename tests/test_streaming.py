@@ -376,3 +376,10 @@ def test_jobs_do_not_grow_with_the_number_of_files(spark, tmp_path, job):
         options = {"rounds": 1} if job == "kmeans_retrain_job" else {}
         taken.append(jobs_of(spark, f"{job}-{days}", lambda: getattr(streams, job)(spark, folder, **options)))
     assert taken[1] <= taken[0] + 4
+
+
+def test_error_report_parses_no_line_again(spark, tmp_path):
+    spark.createDataFrame(make_stream(8), SCHEMA).write.parquet(f"{tmp_path}/stream_lines.parquet")
+    report = streams.online_error_report(spark, str(tmp_path))
+    assert report.count() > 0
+    assert "RLIKE" not in report._jdf.queryExecution().optimizedPlan().toString()
