@@ -23,6 +23,9 @@ from mlweave.functions.draws import uniform
 from mlweave.operators.features import hashed_counts
 from mlweave.operators.ordering import ordinal_positions
 
+#: Rows that are ranked together when folds are dealt; they carry their vectors.
+FOLD_ROWS = 20_000
+
 
 def assign_folds(df: DataFrame, key: str, label_col: str, k: int, seed: int) -> DataFrame:
     """Add an int ``fold`` in [0, k): within each label, rows take the folds in
@@ -32,7 +35,7 @@ def assign_folds(df: DataFrame, key: str, label_col: str, k: int, seed: int) ->
     folded = drawn.limit(0).withColumn("fold", F.lit(0))
     for row in df.select(label_col).distinct().collect():  # the classes
         part = drawn.filter(F.col(label_col) == F.lit(row[0]))
-        ranked = ordinal_positions(part, "_u", "_pos", order_cols=[key])
+        ranked = ordinal_positions(part, "_u", "_pos", order_cols=[key], rows_per_bucket=FOLD_ROWS)
         folded = folded.unionByName(ranked.withColumn("fold", (F.col("_pos") % k).cast("int")).drop("_pos"))
     return folded.drop("_u")
 

@@ -6,7 +6,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from mlweave.operators import ordering, sampling
+from mlweave.operators import ordering, sampling, tuning
 
 
 def strata(spark):
@@ -84,3 +84,16 @@ def test_ordinal_positions_across_buckets(spark):
     rows = got.collect()
     assert sorted(r.seq for r in rows) == list(range(len(rows)))
     assert all(r.seq == r.k // 3 for r in rows)
+
+
+def test_folds_are_dealt_in_groups_of_bounded_size(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows = spark.range(200_000).selectExpr("id AS doc_id", "1D AS label")
+    spark.conf.set(coalesce, "false")
+    try:
+        folded = tuning.assign_folds(rows, "doc_id", "label", 5, 11)
+        in_task = folded.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.unset(coalesce)
+    assert in_task < 120_000
+    assert [r["count"] for r in folded.groupBy("fold").count().collect()] == [40_000] * 5
