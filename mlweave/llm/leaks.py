@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 from math import ceil
 
 import numpy as np
@@ -28,38 +29,21 @@ UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3
 CHUNK = 128 * STRIDE
 #: Texts read or searched between two results; bounds what a task holds.
 ROWS = 500
+#: Benchmark items searched for at once; bounds what a task holds.
+ITEMS = 256
+#: Random dimensions beyond those kept, which make the fit of the latent space closer.
+SPARE = 24
 #: Final words of an item that count as its answer.
 ANSWER = 5
 
 
-def forms_of(text: str | None) -> list[str]:
-    """Lower-cased stretches between spaces; letters of scripts without spaces
-    stand alone."""
-    lower = (text or "").lower()
-    return (lower if lower.isascii() else UNSPACED.sub(r" \1 ", lower)).split()
-
-
 def words_of(text: str | None) -> list[str]:
-    """The forms of a text without the punctuation around them."""
-    return [w.strip(AROUND) for w in forms_of(text)]
-
-
-class WordNumbers(dict):
-    """Numbers of the vocabulary's words (0 for others) by the form they have
-    in a text; remembers up to `limit` forms, then starts afresh."""
-
-    def __init__(self, vocabulary: dict[str, int], limit: int = 200_000):
-        super().__init__()
-        self.vocabulary, self.limit = vocabulary, limit
-
-    def __missing__(self, form: str) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        number = self[form] = self.vocabulary.get(form.strip(AROUND), 0)
-        return number
-
-    def of_text(self, text: str | None) -> np.ndarray:
-        return np.array(list(map(self.__getitem__, forms_of(text))), dtype=np.int32)
+    """Lower-cased stretches between spaces without the punctuation around them;
+    letters of scripts without spaces stand alone."""
+    lower = (text or "").lower()
+    if lower.isascii():
+        return list(map(str.strip, lower.split(), repeat(string.punctuation)))
+    return list(map(str.strip, UNSPACED.sub(r" \1 ", lower).split(), repeat(AROUND)))
 
 
 def common_length(item: list[int], text: list[int]) -> int:
@@ -88,11 +72,10 @@ def _read_words(vocabulary: dict[str, int]):
         in how many of the partition's texts each word occurs."""
         seen = np.zeros(len(vocabulary) + 1, dtype=np.int64)
         here = np.zeros(len(seen), dtype=bool)
-        numbers = WordNumbers(vocabulary)
         for batch in _parts(batches):
             rows = []
             for text in batch["text"]:
-                row = numbers.of_text(text)
+                row = np.array(list(map(vocabulary.get, words_of(text), repeat(0))), dtype=np.int32)
                 here[:] = False
                 here[row] = True
                 seen += here
@@ -103,36 +86,57 @@ def _read_words(vocabulary: dict[str, int]):
     return run
 
 
-def latent_basis(items: list[np.ndarray], weight: np.ndarray) -> np.ndarray:
-    """Right singular vectors of the TF-IDF matrix of `items` (word numbers):
-    words by at most as many dimensions as there are items."""
-    matrix = np.zeros((len(items), len(weight)))
-    for row, words in zip(matrix, items):
-        np.add.at(row, words, weight[words])
-    return np.linalg.svd(matrix, full_matrices=False)[2].T
+def latent_basis(texts: DataFrame, weight: np.ndarray, rank: int) -> np.ndarray:
+    """Leading right singular vectors, words by at most `rank`, of the TF-IDF matrix
+    of all passages of `texts` (`words`, numbers), by randomised SVD in one pass.
+
+    Tasks multiply their passages by random directions and back.  Only the sum of
+    these products, words by dimensions, reaches the driver (Nystrom's method).
+    """
+    size, width = len(weight), min(rank + SPARE, len(weight))
+    start = np.linalg.qr(np.random.default_rng(7).standard_normal((size, width)))[0]
+    scaled = texts.sparkSession.sparkContext.broadcast((weight[:, None] * start).astype(np.float32))
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, fill = np.zeros((width, size)), np.zeros(PASSAGE, dtype=np.int32)
+        for batch in _parts(batches):
+            # side by side, passages hold every word once
+            words = np.concatenate([part for row in batch["words"] for part in (row, fill[:-len(row) % PASSAGE])])
+            for at in range(0, len(words), PASSAGE * CHUNK):
+                some = words[at:at + PASSAGE * CHUNK]
+                passages = scaled.value[some].reshape(-1, PASSAGE, width).sum(axis=1).T
+                places = np.flatnonzero(some)
+                numbers, holders = some[places], places // PASSAGE
+                for sums, products in zip(total, passages):
+                    sums += np.bincount(numbers, products[holders], size)
+        yield pd.DataFrame({"total": [total.tobytes()]})
+
+    totals = texts.select("words").mapInPandas(multiply, "total binary").rdd.map(lambda r: np.frombuffer(r["total"]))
+    product = weight[:, None] * totals.treeAggregate(np.zeros(width * size), np.add, np.add).reshape(width, size).T
+    strength, turned = np.linalg.eigh(start.T @ product)
+    sound = strength > 1e-6 * strength[-1]
+    return np.linalg.svd(product @ (turned[:, sound] / np.sqrt(strength[sound])), full_matrices=False)[0][:, :rank]
 
 
 @dataclass(frozen=True)
 class Searched:
     """Benchmark items as word numbers, and how much each word adds to a passage's
-    product with each item in latent space, scaled so that a passage worth
-    checking has 1 or more."""
+    likeness to each item, scaled so that a passage worth checking has 1 or more."""
 
     ids: list
-    local: np.ndarray  # number among these items' words (0: none) per word of the benchmark
     words: list[list[int]]
     times: list[dict[int, int]]  # how often each word stands in an item
     products: np.ndarray  # (words, items)
 
 
 def least_product(parts: np.ndarray, near: float, verbatim: float, paraphrase: float) -> float:
-    """Product with an item that a passage needs to be worth checking, given
-    what each word of the item adds to it.
+    """Likeness to an item that a passage needs to be worth checking, given
+    what each word of the item adds to it at least.
 
     It is `near` of what a passage of the item has on average, or less where a
     copy that counts as leaked may have less: the copy keeps at least the
     lightest words allowed, and its best passage an even part of them.  Words
-    around a copy add nothing and take nothing away.
+    around a copy take nothing away.
     """
     n = len(parts)
     answer = parts[-ANSWER:].sum()
@@ -170,7 +174,7 @@ def _holds(span: list[int], answer: list[int]) -> bool:
     return any(span[i:i + len(answer)] == answer for i in range(len(span) - len(answer) + 1))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, near: float = 0.4,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 40, near: float = 0.4,
                verbatim: float = 0.8, paraphrase: float = 0.6) -> DataFrame:
     """Benchmark items (`item_id`, `text`) that documents contain.
 
@@ -178,11 +182,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, near: flo
     the item's words found in order (longest common subsequence) and
     `first_word`, where the searched span starts.
 
-    Passages of all documents are compared with the items in latent spaces of
-    `rank` items each, so that a space has a dimension for every item in it and
-    no part of an item lies outside.  Only words of the item decide which
-    passages are checked, not those around it or the number of documents, and
-    every copy with words changed in place is.  Documents are read once.  An item
+    Passages of all documents are compared with the items in a latent space of
+    `rank` dimensions, fitted to all those passages.  Words thus count for an item
+    that holds others used like them.  As the space is smaller than the benchmark,
+    an item's own words count at least as much as without it, and no word counts
+    against an item: every copy with words changed in place is checked, whatever
+    surrounds it.  Documents' texts are read once.  An item
     counts as leaked if at least `verbatim` of it is found, or at least
     `paraphrase` of it together with its answer, the final words.  Items under
     five words are too common to search for; in scripts without spaces a letter
@@ -201,32 +206,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, near: flo
     total = read.where("seen is null").count()
     counts = reduce(np.add, (np.array(r["seen"]) for r in read.where("seen is not null").select("seen").toLocalIterator()))
     weight = np.log((1 + total) / (1 + counts)) + 0.1  # the commonest words count a little
+    weight[0] = 0
     numbered = [(i, np.array([vocabulary[w] for w in words])) for i, words in items]
     rows = read.where("seen is null").select("doc_id", "text_hash", "words")
-    return reduce(DataFrame.union, (_search(rows, id_type, numbered[at:at + rank], weight, near, verbatim, paraphrase)
-                                    for at in range(0, len(numbered), rank)))
-
-
-def _search(rows: DataFrame, id_type: str, items: list[tuple], weight: np.ndarray, near: float, verbatim: float, paraphrase: float) -> DataFrame:
-    own = np.unique(np.concatenate([words for _, words in items]))
-    local = np.zeros(len(weight), dtype=np.int32)
-    local[own] = np.arange(1, len(own) + 1)
-    weight = weight[np.concatenate(([0], own))]
-    numbers = [local[words] for _, words in items]
-    projection = (weight[:, None] * latent_basis(numbers, weight)).astype(np.float32)
-    projection[0] = 0
-    vectors = np.stack([projection[w].sum(axis=0) for w in numbers])
-    # basis and items span the same space, so these are the products of the whole vectors
-    least = [least_product(projection[w] @ v, near, verbatim, paraphrase) for w, v in zip(numbers, vectors)]
-    vectors /= np.array(least, dtype=np.float32)[:, None] * (1 - 1e-3)
+    basis = latent_basis(rows, weight, rank)
+    return reduce(DataFrame.union, (_search(rows, id_type, numbered[at:at + ITEMS], weight, basis, near, verbatim, paraphrase)
+                                    for at in range(0, len(numbered), ITEMS)))
+
+
+def likeness(items: list[np.ndarray], weight: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each word adds to a passage's product with each item (words by items):
+    by its TF-IDF weight alone, and in latent space."""
+    vectors = np.zeros((len(weight), len(items)))
+    for i, words in enumerate(items):
+        np.add.at(vectors[:, i], words, weight[words])
+    return weight[:, None] * vectors, weight[:, None] * (basis @ (basis.T @ vectors))
+
+
+def _search(rows: DataFrame, id_type: str, items: list[tuple], weight: np.ndarray, basis: np.ndarray, near: float, verbatim: float, paraphrase: float) -> DataFrame:
+    numbers = [words for _, words in items]
+    own, latent = likeness(numbers, weight, basis)
+    least = np.array([least_product(own[w, i], near, verbatim, paraphrase) for i, w in enumerate(numbers)])
+    products = (np.maximum(own, latent) / (least * (1 - 1e-3))).astype(np.float32)
     words = [w.tolist() for w in numbers]
     searched = rows.sparkSession.sparkContext.broadcast(
-        Searched([i for i, _ in items], local, words, [dict(Counter(w)) for w in words], projection @ vectors.T))
+        Searched([i for i, _ in items], words, [dict(Counter(w)) for w in words], products))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _parts(batches):
             found = [(d, h, *leak) for d, h, w in zip(batch["doc_id"].array, batch["text_hash"], batch["words"])
-                     for leak in leaks_in(searched.value.local[w], searched.value, verbatim, paraphrase)]
+                     for leak in leaks_in(w, searched.value, verbatim, paraphrase)]
             yield pd.DataFrame(found, columns=["doc_id", "text_hash", "item_id", "share", "first_word"]).astype({"doc_id": "Int64"})
 
     return rows.mapInPandas(search, f"doc_id long, text_hash long, item_id {id_type}, share double, first_word long")
