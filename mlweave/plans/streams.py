@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mlweave.operators.features import union_points
 from mlweave.plans import common
-from mlweave.sources.tables import is_complete, read_table, stored, write_once
+from mlweave.sources.tables import is_complete, read_table, stored, write_each_once, write_once
 from mlweave.streaming import replay
 from mlweave.streaming.online import retrain_centres
 from mlweave.streaming.parsing import DENSE, LABELED, SPARSE
@@ -93,9 +93,7 @@ def _regression_job(spark: SparkSession, tables_dir: str, model: str, out_dir: s
     scored = result.predictions.drop("values")
     if out_dir:
         base = f"{out_dir.rstrip('/')}/{model}"
-        for file in scored.select("file_name").distinct().toLocalIterator():
-            name = file["file_name"]
-            write_once(scored.filter(F.col("file_name") == name), f"{base}_scored/{name.replace('/', '-')}")
+        write_each_once(scored, f"{base}_scored", F.translate("file_name", "/", "-"))
         write_once(result.rejects, f"{base}_quarantine")
     return scored
 

@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mlweave.plans import streams
 from mlweave.streaming import online, replay
@@ -378,6 +379,32 @@ def test_jobs_do_not_grow_with_the_number_of_files(spark, tmp_path, job):
     assert taken[1] <= taken[0] + 4
 
 
+@pytest.mark.parametrize("model", ["logistic"])
+def test_published_scores_take_no_job_per_file(spark, tmp_path, model):
+    taken = []
+    for days in (1, 6):
+        folder, rows = str(tmp_path / str(days)), days_of(make_stream(8), days)
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/stream_lines.parquet")
+        job = getattr(streams, f"streaming_{model}_regression_job")
+        taken.append(jobs_of(spark, f"published-{model}-{days}", lambda: job(spark, folder, out_dir=f"{folder}/out")))
+        names = {r[3] for r in rows if r[1:3] == (model, "test")}
+        for name in names:
+            kept = spark.read.parquet(f"{folder}/out/{model}_scored/{name.replace('/', '-')}")
+            assert {r["file_name"] for r in kept.collect()} == {name}
+    assert taken[1] <= taken[0] + 4
+
+
+def test_each_name_is_written_once(spark, tmp_path):
+    from mlweave.sources.tables import write_each_once
+    first, second = (spark.createDataFrame(rows, "name string, x int") for rows in (
+        [("a", 1), ("b: 50%=é", 2)], [("a", 3), ("b: 50%=é", 4), ("c", 5), ("c", 6)]))
+    write_each_once(first, str(tmp_path), F.col("name"))
+    (tmp_path / "a" / "_SUCCESS").unlink()  # as if that write had stopped here
+    write_each_once(second, str(tmp_path), F.col("name"))
+    assert {f.name for f in tmp_path.iterdir()} == {"_attempts", "a", "b: 50%=é", "c"}
+    assert sorted(r["x"] for f in ("a", "b: 50%=é", "c") for r in spark.read.parquet(f"{tmp_path}/{f}").collect()) == [2, 3, 5, 6]
+
+
 def test_error_report_parses_no_line_again(spark, tmp_path):
     spark.createDataFrame(make_stream(8), SCHEMA).write.parquet(f"{tmp_path}/stream_lines.parquet")
     report = streams.online_error_report(spark, str(tmp_path))
