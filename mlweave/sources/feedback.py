usage_pair_totals: shuffle the tallies once instead of twice

Symptom: usage_pair_totals wrote and read about twice as much shuffle data as its input holds.
Evidence: On 0.05 GB (3.0M tallies) it shuffled 98 MB: 59 MB to remove copies by usage_id, then 39 MB to total by user and product, as most pairs have a single tally and nothing combined in between.
Fix: Shuffle by user and product, sort by usage_id so that copies follow each other, and total there; pairs too large for one task are found by a small count first and keep the two spread shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 370 -> 414 s, shuffle 0.97 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.80 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 671 -> 168 MB; at 6 GB of input CPU 1239 -> 1125 s, shuffle 5.86 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 4.79 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 359 -> 367 s, shuffle 0.87 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.76 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -1,18 +1,24 @@
 """Typed feedback tables reduced to their current state.
 
 Both tables arrive with exact copies of some rows (a row id seen twice).
-Reductions are written as hash aggregates so Spark combines map-side before
-the shuffle; a hot user or product never sends its raw rows to one task.
+Reductions combine map-side before the shuffle or keep hot keys apart; a hot
+user or product never sends its raw rows to one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RATING_MIN = 1.0
 RATING_MAX = 5.0
 
+#: Tallies are counted in this many groups to find those too large for one task:
+#: over EASY_ROWS rows and over EASY_SHARE of all.
+GROUPS = 4096
+EASY_ROWS = 100_000
+EASY_SHARE = 0.001
+
 
 def rating_reason(rating: str = "rating"):
     """Why a rating row cannot become a current rating (null when it can)."""
@@ -54,15 +60,41 @@ def rating_rejects(ratings: DataFrame) -> DataFrame:
 def usage_pair_totals(usage: DataFrame) -> DataFrame:
     """Total count and number of distinct tallies per (user_id, product_id).
 
-    Copies of a tally share a usage_id: de-duplicating by usage_id first
-    collapses copies map-side (however many there are), and the totals are
-    then a hash aggregate that combines map-side too, so neither a hot user,
-    a hot (user, product) pair nor a heavily copied tally sends its raw rows
-    to one task.
+    Copies of a tally share its usage_id, user and product, and count once.
+    One shuffle brings the tallies of a pair together.  Pairs with too many
+    for one task, found by a first count, are spread by usage_id and take a
+    second shuffle; which pairs these are changes the work, never the result.
     """
     tallies = (usage.filter(F.col("product_id").isNotNull())
-               .select("usage_id", "user_id", "product_id", "count")
-               .dropDuplicates(["usage_id"]))
-    return (tallies.groupBy("user_id", "product_id")
+               .select("usage_id", "user_id", "product_id", "count"))
+    group = F.pmod(F.hash("user_id", "product_id"), F.lit(GROUPS))
+    sizes = {row["group"]: row["count"] for row in tallies.groupBy(group.alias("group")).count().collect()}
+    most = max(EASY_ROWS, sum(sizes.values()) * EASY_SHARE)
+    heavy = [number for number, size in sizes.items() if size > most]
+    if not heavy:
+        return _gathered_totals(tallies)
+    return _gathered_totals(tallies.filter(~group.isin(heavy))).union(_spread_totals(tallies.filter(group.isin(heavy))))
+
+
+def _gathered_totals(tallies: DataFrame) -> DataFrame:
+    """Pair totals with one shuffle: sorted by usage_id, copies follow each other."""
+    pair = Window.partitionBy("user_id", "product_id")
+    by_id = pair.orderBy("usage_id")
+    is_new = (F.col("_place") == 1) | ~F.col("usage_id").eqNullSafe(F.col("_previous"))
+    return (tallies.repartition("user_id", "product_id")
+            .select("*", F.row_number().over(by_id).alias("_place"),
+                    F.lag("usage_id").over(by_id).alias("_previous"))
+            .select("user_id", "product_id", "_place",
+                    F.sum(F.when(is_new, F.col("count"))).over(pair).alias("total_count"),
+                    F.count(F.when(is_new, 1)).over(pair).alias("tallies"))
+            .filter(F.col("_place") == 1).drop("_place"))
+
+
+def _spread_totals(tallies: DataFrame) -> DataFrame:
+    """Pair totals with two shuffles, each after a hash aggregate that combines
+    map-side: neither a hot pair nor a much copied tally sends its raw rows to
+    one task."""
+    return (tallies.dropDuplicates(["usage_id"])
+            .groupBy("user_id", "product_id")
             .agg(F.sum("count").alias("total_count"),
                  F.count(F.lit(1)).alias("tallies")))
