ranking_metrics: gather usage by user, so that rankings shuffle less

Symptom: ranking_metrics wrote and read far more shuffle data than its input holds.
Evidence: On 0.06 GB (3.0M tallies, 0.6M ratings) it shuffled 145 MB, and 106 MB once tallies were shuffled only once; 29 MB of that moved every pair's total to its user, as a user's totals were scattered and few fell out of the top ten before the shuffle.
Fix: Bring tallies together by user instead of by pair, so that each user's top ten are picked before that shuffle, or without one; users too large for one task are still spread by usage_id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 533 -> 600 s, shuffle 1.48 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.91 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 2522 -> 1789 s, shuffle 9.08 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 5.47 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 654 -> 597 s, shuffle 1.25 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.87 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 RATING_MIN = 1.0
 RATING_MAX = 5.0
 
-#: Tallies are counted in this many groups to find those too large for one task:
+#: Tallies are counted in this many groups of users to find those too large for one task:
 #: over EASY_ROWS rows and over EASY_SHARE of all.
 GROUPS = 4096
-EASY_ROWS = 100_000
+EASY_ROWS = 10_000
 EASY_SHARE = 0.001
 
 
@@ -61,13 +61,15 @@ def usage_pair_totals(usage: DataFrame) -> DataFrame:
     """Total count and number of distinct tallies per (user_id, product_id).
 
     Copies of a tally share its usage_id, user and product, and count once.
-    One shuffle brings the tallies of a pair together.  Pairs with too many
-    for one task, found by a first count, are spread by usage_id and take a
-    second shuffle; which pairs these are changes the work, never the result.
+    One shuffle brings the tallies of a user together, so that what ranks or
+    groups the totals by user has little or nothing left to shuffle.  Users
+    with too many for one task, found by a first count, are spread by usage_id
+    and take a second shuffle; which users these are changes the work, never
+    the result.
     """
     tallies = (usage.filter(F.col("product_id").isNotNull())
                .select("usage_id", "user_id", "product_id", "count"))
-    group = F.pmod(F.hash("user_id", "product_id"), F.lit(GROUPS))
+    group = F.pmod(F.hash("user_id"), F.lit(GROUPS))
     sizes = {row["group"]: row["count"] for row in tallies.groupBy(group.alias("group")).count().collect()}
     most = max(EASY_ROWS, sum(sizes.values()) * EASY_SHARE)
     heavy = [number for number, size in sizes.items() if size > most]
@@ -81,7 +83,7 @@ def _gathered_totals(tallies: DataFrame) -> DataFrame:
     pair = Window.partitionBy("user_id", "product_id")
     by_id = pair.orderBy("usage_id")
     is_new = (F.col("_place") == 1) | ~F.col("usage_id").eqNullSafe(F.col("_previous"))
-    return (tallies.repartition("user_id", "product_id")
+    return (tallies.repartition("user_id")
             .select("*", F.row_number().over(by_id).alias("_place"),
                     F.lag("usage_id").over(by_id).alias("_previous"))
             .select("user_id", "product_id", "_place",
@@ -92,7 +94,7 @@ def _gathered_totals(tallies: DataFrame) -> DataFrame:
 
 def _spread_totals(tallies: DataFrame) -> DataFrame:
     """Pair totals with two shuffles, each after a hash aggregate that combines
-    map-side: neither a hot pair nor a much copied tally sends its raw rows to
+    map-side: no hot user, hot pair or much copied tally sends its raw rows to
     one task."""
     return (tallies.dropDuplicates(["usage_id"])
             .groupBy("user_id", "product_id")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from mlweave.operators import recommend
 from mlweave.sources import feedback
 
 SCHEMA = "usage_id long, user_id long, product_id long, count double"
@@ -21,8 +22,8 @@ def shuffles(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
-@pytest.mark.parametrize("easy_rows", [100_000, 2, 0])
-def test_odd_tallies_with_and_without_heavy_pairs(spark, monkeypatch, easy_rows):
+@pytest.mark.parametrize("easy_rows", [10_000, 2, 0])
+def test_odd_tallies_with_and_without_heavy_users(spark, monkeypatch, easy_rows):
     monkeypatch.setattr(feedback, "EASY_ROWS", easy_rows)
     found = feedback.usage_pair_totals(spark.createDataFrame(TALLIES, SCHEMA).repartition(3)).collect()
     assert len(found) == len(TOTALS)
@@ -37,7 +38,14 @@ def test_tallies_are_shuffled_once(spark):
     assert shuffles(feedback.usage_pair_totals(spark.createDataFrame(TALLIES, SCHEMA))) == 1
 
 
-def test_a_heavy_pair_is_spread(spark, monkeypatch):
+def test_a_ranking_by_user_shuffles_nothing_more(spark):
+    totals = feedback.usage_pair_totals(spark.createDataFrame(TALLIES, SCHEMA))
+    ranked = recommend.top_by_user(totals, "total_count", "product_id", 2)
+    assert shuffles(ranked) == 1
+    assert {(r["user_id"], *r["ranked"]) for r in ranked.collect()} == {(1, 10, 11), (2, 10), (None, 10), (3, 10, 13)}
+
+
+def test_a_heavy_user_is_spread(spark, monkeypatch):
     monkeypatch.setattr(feedback, "EASY_ROWS", 50)
     tallies = spark.range(1000).selectExpr("1000 - id as usage_id", "if(id < 200, 0, id) as user_id", "1L as product_id", "1D as count")
     totals = feedback.usage_pair_totals(tallies)
